@@ -1,0 +1,18 @@
+"""Weekly retail sales from a maker's ERP and two retail panels, harmonized, curated and analysed on Spark."""
+
+from salesweave.operators.enrich import Masters
+from salesweave.plans.settings import Outputs, Settings
+from salesweave.plans.weekly import RunResult, run_weekly
+from salesweave.session import build_session
+from salesweave.sources.folders import read_feed_files, read_master
+
+__all__ = [
+    "Masters",
+    "Outputs",
+    "RunResult",
+    "Settings",
+    "build_session",
+    "read_feed_files",
+    "read_master",
+    "run_weekly",
+]

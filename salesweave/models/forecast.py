@@ -72,7 +72,7 @@ def forecast(history: DataFrame, first_week: Column, weeks: int = 8) -> DataFram
     units = F.expr(f"exp(y + sine * ({_SINE} - s) + cosine * ({_COSINE} - c))")
     # Six decimals are far finer than the model, and hide the order in which floating-point sums were merged.
     total = F.round(F.sum(units), 6).alias("forecast_units")
-    return ahead.groupBy(*PAIR, F.date_add(first_week, "step").alias("week")).agg(total)
+    return ahead.groupBy(*PAIR, F.date_add(first_week, F.col("step") * 7).alias("week")).agg(total)
 
 
 def backtest(history: DataFrame, weeks: int = 8, active_weeks: int = 13) -> DataFrame:
@@ -90,7 +90,7 @@ def backtest(history: DataFrame, weeks: int = 8, active_weeks: int = 13) -> Data
         (F.min(step) < 0).alias("is_active"),
     )
     grid = pairs.where("is_active").select(*PAIR, F.posexplode("actuals").alias("step", "actual_units"), "naive_units")
-    grid = grid.select(*PAIR, F.date_add(first_week, step).alias("week"), "actual_units", "naive_units")
+    grid = grid.select(*PAIR, F.date_add(first_week, step * 7).alias("week"), "actual_units", "naive_units")
     return join_on(grid, forecast(history, first_week, weeks), [*PAIR, "week"], "left").fillna({"forecast_units": 0.0})
 
 

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesweave.functions.columns import nulls_last, sums
+from salesweave.functions.columns import as_double, nulls_last, sums
 from salesweave.functions.weeks import monday_of
 from salesweave.operators.dedupe import distinct_rows, keep_first, keep_last
 from salesweave.operators.enrich import Masters, first_known
@@ -27,7 +27,7 @@ def current_values(history: DataFrame) -> DataFrame:
     """The latest load of each key in the history, with `action` kept until a merge changes the row."""
     rows = history.select(*CURRENT_KEY, *CURRENT_VALUES, "loaded_at")
     latest = keep_last(rows, CURRENT_KEY, ["loaded_at", "source_file", "units", "net_sales"])
-    return latest.select(*CURRENT_KEY, *CURRENT_VALUES, F.lit("kept").alias("action"))
+    return latest.select(*CURRENT_KEY, "units", as_double("net_sales"), "source_file", F.lit("kept").alias("action"))
 
 
 def sell_out_changes(curated: DataFrame) -> DataFrame:

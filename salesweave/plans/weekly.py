@@ -20,7 +20,7 @@ from salesweave.schema import CURATED_COLUMNS, LAYOUTS, PROVIDERS
 from salesweave.session import side_by_side
 from salesweave.sinks.dead_letters import DeadLetters
 from salesweave.sinks.partitioned import PartitionedTable
-from salesweave.sources.folders import read_files
+from salesweave.sources.folders import read_feed_files
 from salesweave.storage import checkpoint, scratch_table
 
 log = logging.getLogger(__name__)
@@ -116,8 +116,8 @@ def run_weekly(
     """
     if not set(writes) <= set(ALL_WRITES):
         raise ValueError(f"Unknown outputs in {writes!r}; choose from {ALL_WRITES}.")
-    given = {provider: feed for provider, feed in feeds.items() if feed is not None} or {PROVIDERS[0]: None}
-    raw = {name: feed if isinstance(feed, DataFrame) else read_files(spark, feed) for name, feed in given.items()}
+    given = dict(feeds) or {PROVIDERS[0]: None}
+    raw = given | read_feed_files(spark, {name: feed for name, feed in given.items() if not isinstance(feed, DataFrame)})
     curator = Curator.prepare(spark, masters, settings)
     planned = curator.counted_winners(curator.harmonize(raw), by_units=_delivers_units(raw))
     tables = Publication.plan(without_counts(planned), outputs, settings, run_date)

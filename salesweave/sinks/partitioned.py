@@ -44,8 +44,11 @@ class PartitionedTable:
         return self.spark.read.format("parquet").schema(self.schema)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        rows = rows.select(*map(quoted, self.schema.names))
+        if rows.schema.simpleString() != self.schema.simpleString():
+            raise TypeError(f"{self.path} holds {self.schema.simpleString()}, not {rows.schema.simpleString()}.")
         # Rebalancing gives a small folder one file and splits a large one among as many tasks as its size needs.
-        arranged = rows.select(*map(quoted, self.schema.names)).hint("rebalance", column(self.folder_column))
+        arranged = rows.hint("rebalance", column(self.folder_column))
         ordered = arranged.sortWithinPartitions(*map(quoted, (self.folder_column, *self.sort_by)))
         return ordered.write.format("parquet").partitionBy(self.folder_column).option("compression", self.compression)
 

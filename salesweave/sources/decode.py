@@ -1,9 +1,10 @@
-"""Decode the bytes of landed files into Arrow batches. This is the only part of reading that runs in Python tasks."""
+"""The part of reading that runs in Python tasks: decoding the bytes of landed files, and looking at footers."""
 
 from __future__ import annotations
 
 import csv
 import io
+import json
 import sys
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import islice
@@ -13,14 +14,29 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.csv as arrow_csv
 import pyarrow.parquet as arrow_parquet
+from pyarrow import fs as arrow_fs
 from pyspark import cloudpickle
+from pyspark.sql.pandas.types import from_arrow_type
 
 # Tasks receive these functions by value, so executors need PyArrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+NANOSECONDS = "nanoseconds"
+
 _BATCH_ROWS = 50_000
 
 
+def stored_types(path: str) -> str:
+    """JSON of a Parquet file's column names, in lower case, and their Spark types or NANOSECONDS."""
+    is_local = path.startswith("file:")
+    file_system, name = (None, path.removeprefix("file:")) if is_local else arrow_fs.FileSystem.from_uri(path)
+    with arrow_parquet.ParquetFile(name, filesystem=file_system, coerce_int96_timestamp_unit="us") as stored:
+        fields = [field for field in stored.schema_arrow if not pa.types.is_null(field.type)]
+    types = {field.name.lower(): from_arrow_type(field.type, prefer_timestamp_ntz=True).simpleString() for field in fields}
+    too_fine = (field.name.lower() for field in fields if pa.types.is_timestamp(field.type) and field.type.unit == "ns")
+    return json.dumps(types | dict.fromkeys(too_fine, NANOSECONDS), sort_keys=True)
+
+
 def _open(content: pa.Buffer, file_format: str) -> pa.NativeFile:
     return pa.input_stream(content, compression="gzip" if file_format == "csv.gz" else None)
 

@@ -8,14 +8,19 @@ from __future__ import annotations
 
 import csv
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from salesweave.functions.columns import column
+from salesweave.functions.columns import column, quoted
 from salesweave.operators.harmonize import union_by_name
 from salesweave.operators.joins import lookup_join
+from salesweave.session import side_by_side
+from salesweave.sources.decode import NANOSECONDS, stored_types
 from salesweave.sources.formats import NULL_TOKENS, format_of, warn_about_skipped
 from salesweave.storage import checkpoint, empty_table, has_match, literal_path
 
@@ -81,19 +86,10 @@ def _read_csv(spark: SparkSession, pattern: str, null_tokens: Sequence[str], mul
     return [bound.select(*_LINEAGE, *(named_cell(position, name) for position, name in enumerate(names.values())))]
 
 
-def _mergeable_groups(paths: DataFrame) -> list[list[str]]:
-    """Group Parquet files so that no column has two types within a group. Executors read the footers."""
-
-    @F.udf("string", useArrow=True)
-    def stored_types(path: str) -> str:
-        from pyarrow import fs, parquet
-
-        file_system, name = (fs.LocalFileSystem(), path[5:]) if path[:5] == "file:" else fs.FileSystem.from_uri(path)
-        schema = parquet.read_schema(name, filesystem=file_system)
-        return json.dumps({field.name.lower(): str(field.type) for field in schema}, sort_keys=True)
-
-    layouts = paths.groupBy(stored_types("path")).agg(F.collect_list("path")).collect()
-    groups: list[tuple[dict[str, str], list[str]]] = []
+def _mergeable_groups(paths: DataFrame) -> list[tuple[dict[str, str], list[str]]]:
+    """(column types, files) for groups of Parquet files in which no column has two types. Executors read the footers."""
+    layouts = paths.groupBy(F.udf(stored_types, useArrow=True)("path")).agg(F.collect_list("path")).collect()
+    groups = []
     for encoded, files in sorted(layouts):
         types = json.loads(encoded)
         for known, members in groups:
@@ -103,17 +99,28 @@ def _mergeable_groups(paths: DataFrame) -> list[list[str]]:
                 break
         else:
             groups.append((types, files))
-    return [members for _, members in groups]
+    return groups
+
+
+def _read_group(spark: SparkSession, types: dict[str, str], files: list[str]) -> DataFrame:
+    """Spark has no nanosecond timestamps, so those are read as the integers they are stored as, and converted."""
+    in_nanoseconds = {
+        name: F.expr(f"timestampadd(MICROSECOND, {quoted(name)} DIV 1000, TIMESTAMP_NTZ '1970-01-01')")
+        for name, kind in types.items()
+        if kind == NANOSECONDS
+    }
+    schema = ", ".join(f"{quoted(name)} {'bigint' if name in in_nanoseconds else kind}" for name, kind in types.items())
+    return spark.read.schema(schema).parquet(*map(literal_path, files)).withColumns(in_nanoseconds)
 
 
 def _read_parquet(spark: SparkSession, pattern: str, paths: DataFrame) -> list[DataFrame]:
-    """One scan if the files' types agree, else one per group of files that do."""
+    """One scan if Spark can merge the files' schemas, else one per group of files whose types agree."""
     try:
         scans = [_reader(spark, "parquet").parquet(pattern, mergeSchema=True)]
-    except Exception as error:
-        if "CANNOT_MERGE" not in str(error):
+    except (AnalysisException, Py4JJavaError) as error:
+        if "CANNOT_MERGE" not in str(error) and "PARQUET_TYPE_ILLEGAL" not in str(error):
             raise
-        scans = [spark.read.parquet(*map(literal_path, group), mergeSchema=True) for group in _mergeable_groups(paths)]
+        scans = [_read_group(spark, types, files) for types, files in _mergeable_groups(paths)]
     return [
         scan.select(
             _source_file(),
@@ -146,6 +153,12 @@ def read_files(
     return union_by_name(parts) if parts else empty_table(spark, "source_file string, row_id bigint")
 
 
+def read_feed_files(spark: SparkSession, patterns: Mapping[str, str | None], **options) -> dict[str, DataFrame]:
+    """Each provider's raw feed, from the files that match its pattern. See read_files for the options."""
+    readers = (partial(read_files, spark, pattern, **options) for pattern in patterns.values())
+    return dict(zip(patterns, side_by_side(spark, *readers)))
+
+
 def read_master(spark: SparkSession, path: str | None) -> DataFrame | None:
     """Load a master from one CSV or Parquet path. Its rows rank by its own `row_id` if it has one, else as stored.
 
