@@ -1,5 +1,5 @@
 """Reports on curated sales.
 
-Rows are summed before any window sees them. A window then spans one series' weeks or one market's brands; totals
-over products, retailers or rows, which have no such bound, are joined back instead.
+Rows are summed before any window sees them. A window then spans no more than one series' weeks, which the calendar
+bounds. Totals over brands, products or retailers have no such bound, and are joined back instead.
 """

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesweave.functions.columns import as_double, ratio, sum_where, sums
+from salesweave.functions.leave_one_out import separable_sum, sum_without
 from salesweave.functions.packs import parse_pack
 from salesweave.functions.weeks import iso_year, monday_of
 from salesweave.operators.joins import join_on, lookup_join
@@ -19,18 +20,18 @@ PRICE_LADDER = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
 def rival_price_index(history: DataFrame) -> DataFrame:
     """Per week and retailer: its sales over what the same units would have cost at the other retailers' prices."""
-    product = ["fiscal_week", "upc"]
+    product, units = ["fiscal_week", "upc"], F.col("units")
     own = checkpoint(priced_rows(history).groupBy(*product, "retailer").agg(*sums("units", "net_sales")))
     everyone = own.groupBy(*product).agg(
-        F.sum("units").alias("all_units"), F.sum("net_sales").alias("all_sales"), F.count("*").alias("sellers")
+        separable_sum(units).alias("all_units"), F.sum("net_sales").alias("all_sales"), F.count("*").alias("sellers")
     )
     # The rivals are everyone less the retailer itself, so no retailer is ever paired with another.
-    rival_price = ratio(F.col("all_sales") - F.col("net_sales"), F.col("all_units") - F.col("units"))
+    rival_price = ratio(F.col("all_sales") - F.col("net_sales"), sum_without(F.col("all_units"), units))
     baskets = lookup_join(own, everyone.where("sellers > 1"), product, "inner").groupBy("fiscal_week", "retailer")
     baskets = baskets.agg(
         F.count("*").alias("product_count"),
         F.sum("net_sales").cast("double").alias("net_sales"),
-        F.sum(F.col("units") * rival_price).alias("sales_at_rival_prices"),
+        F.sum(units * rival_price).alias("sales_at_rival_prices"),
     )
     return baskets.withColumn("price_index", ratio("net_sales", "sales_at_rival_prices"))
 
@@ -46,8 +47,8 @@ def measure_prices(history: DataFrame) -> DataFrame:
     measure, amount = parse_pack("packsize")
     packs = history.groupBy("fiscal_week", "category", "brand", "packsize").agg(*sums("units", "net_sales"))
     volumes = packs.withColumns({"measure": measure, "volume": F.col("units") * amount})
-    brands = volumes.groupBy(*market, "brand").agg(*sums("net_sales", "volume"))
-    return brands.withColumn("market_volume", F.sum("volume").over(Window.partitionBy(*market))).select(
+    brands = checkpoint(volumes.groupBy(*market, "brand").agg(*sums("net_sales", "volume")))
+    return lookup_join(brands, brands.groupBy(*market).agg(F.sum("volume").alias("market_volume")), market).select(
         *market,
         "brand",
         as_double("net_sales"),

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesweave.functions.columns import as_double, ratio, sum_where, sums
+from salesweave.functions.columns import as_double, ratio, sums
 from salesweave.functions.weeks import monday_of, week_number
 from salesweave.operators.joins import join_on, lookup_join
 from salesweave.operators.metrics import with_brand_share, with_unit_price
@@ -121,20 +121,28 @@ def rolling_brand_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def concentration(history: DataFrame) -> DataFrame:
     """Per weekly market bucket with sales: its leader, the top three brands' share and the Herfindahl index."""
     bucket = ["fiscal_week", "retailer", "channel", "region"]
-    brands = history.groupBy(*bucket, "brand").agg(*sums("net_sales")).where("net_sales > 0")
+    brands = checkpoint(history.groupBy(*bucket, "brand").agg(*sums("net_sales")).where("net_sales > 0"))
+    totals = brands.groupBy(*bucket).agg(
+        F.sum("net_sales").cast("double").alias("total"),
+        F.count("*").alias("brand_count"),
+        F.sum(F.pow("net_sales", 2)).alias("squares"),
+    )
+    # With the limit on the rank, each task keeps only its own three best ahead of the shuffle.
     place = F.row_number().over(Window.partitionBy(*bucket).orderBy(F.desc("net_sales"), F.asc_nulls_last("brand")))
-    share = F.col("market_share")
-    return (
-        with_brand_share(brands.withColumn("place", place), bucket)
+    podiums = (
+        brands.withColumn("place", place)
+        .where("place <= 3")
         .groupBy(*bucket)
-        .agg(
-            F.first("bucket_total_sales").alias("bucket_total_sales"),
-            F.count("*").alias("brand_count"),
-            F.min_by("brand", "place").alias("leader_brand"),
-            F.max(share).alias("leader_share"),
-            sum_where(F.col("place") <= 3, share).alias("top3_share"),
-            F.sum(share * share).alias("hhi"),
-        )
+        .agg(F.min_by("brand", "place").alias("leader_brand"), F.max("net_sales").alias("best"), *sums("net_sales"))
+    )
+    return join_on(totals, podiums, bucket).select(
+        *bucket,
+        F.col("total").alias("bucket_total_sales"),
+        "brand_count",
+        "leader_brand",
+        ratio("best", "total").alias("leader_share"),
+        ratio("net_sales", "total").alias("top3_share"),
+        ratio("squares", F.pow("total", 2)).alias("hhi"),
     )
 
 

@@ -1,0 +1,32 @@
+"""The sum of a group's other rows, from one total per group rather than by pairing the rows.
+
+Plain subtraction would not do: it wipes out small values beside a huge one, and cannot take an infinity back out.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Values below this are summed as decimals, which leaves room for 10**13 of them.
+_ORDINARY_LIMIT = 1e10
+
+
+def _parts(value: Column) -> dict[str, Column]:
+    is_infinite = value == float("inf")
+    return {
+        "ordinary": F.when(value < _ORDINARY_LIMIT, value).otherwise(0).cast("decimal(28,15)"),
+        "huge": F.when((value >= _ORDINARY_LIMIT) & ~is_infinite, value).otherwise(0),
+        "infinite": F.when(is_infinite, 1).otherwise(0),
+    }
+
+
+def separable_sum(value: Column) -> Column:
+    """Aggregate: the sum of non-negative doubles, in a form that `sum_without` can take one of them out of."""
+    return F.struct(*(F.sum(part).alias(name) for name, part in _parts(value).items()))
+
+
+def sum_without(total: Column, value: Column) -> Column:
+    """A `separable_sum` less one of its values."""
+    rest = {name: total[name] - part for name, part in _parts(value).items()}
+    return F.when(rest["infinite"] > 0, float("inf")).otherwise(rest["ordinary"].cast("double") + rest["huge"])

@@ -32,11 +32,12 @@ def _lines(past: DataFrame) -> DataFrame:
     """Per line: recency-weighted means, and the centred moments from which its category's wave is fitted."""
     line = ["provider", "upc", *OUTLET]
     weeks = past.where("units > 0 AND units < double('inf')").groupBy(*line, "step")
-    # A week loaded twice was still sold once, hence the mean.
+    # A week loaded twice was still sold once, hence the mean. The category travels as a hash, because with a text
+    # among the aggregates Spark would have to sort.
     weeks = weeks.agg(
         F.ln(F.avg("units")).alias("y"),
         F.bool_or(F.col("promo_flag").eqNullSafe(True)).alias("promoted"),
-        F.max("category").alias("category"),
+        F.max(F.when(F.col("category").isNotNull(), F.xxhash64("category"))).alias("category"),
     )
     weight = f"pow(2, step / {_HALF_LIFE_WEEKS}) * if(promoted, {_PROMOTED_WEIGHT}, 1) AS weight"
     weeks = weeks.selectExpr("*", f"{_SINE} AS s", f"{_COSINE} AS c", weight)

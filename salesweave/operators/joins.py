@@ -74,14 +74,14 @@ class Lookup:
 
         salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         key_hash = F.xxhash64(*map(quoted, self.keys))
-        is_hot = key_hash.isin(_heavy_values(facts if key_profile is None else key_profile, key_hash, 1 / salts))
+        is_hot = key_hash.isin(heavy_values(facts if key_profile is None else key_profile, key_hash, 1 / salts))
         # Salting by input partition keeps a hot key as widely spread as it came in, even if its rows are identical.
         salted = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
         copied = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
         return join_on(salted, copied.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
 
-def _heavy_values(rows: DataFrame, value: Column, share: float) -> list[int]:
+def heavy_values(rows: DataFrame, value: Column, share: float) -> list[int]:
     """The values held by more than `share` of the rows, found in one pass with a fixed-size sketch."""
     sketch = F.expr(f"approx_top_k(value, {_HOT_KEYS_TRACKED})")
     heaviest, total = rows.select(value.alias("value")).agg(sketch, F.count("*")).first()

@@ -5,12 +5,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesweave.functions.columns import quoted, ratio, sum_where, sums
-from salesweave.operators.joins import lookup_join
+from salesweave.functions.columns import as_double, quoted, ratio, sum_where, sums
+from salesweave.operators.joins import Lookup
 from salesweave.schema import DEFAULT_DIMENSIONS
+from salesweave.storage import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +29,11 @@ def market_of(keys: Sequence[str]) -> list[str]:
     return [name for name in keys if name != "brand"]
 
 
+def sum_sales(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Units and sales per combination of `keys`. Nulls form groups."""
+    return rows.groupBy(*map(quoted, keys)).agg(*sums("units", "net_sales"))
+
+
 def with_unit_price(rows: DataFrame) -> DataFrame:
     """Add `avg_price_per_unit`, null unless units are positive. A table without both inputs is left as it is."""
     if "units" not in rows.columns or "net_sales" not in rows.columns:
@@ -35,36 +41,40 @@ def with_unit_price(rows: DataFrame) -> DataFrame:
     return rows.withColumn("avg_price_per_unit", ratio("net_sales", "units"))
 
 
-def bucket_totals(rows: DataFrame, bucket: Sequence[str]) -> DataFrame:
+def bucket_totals(rows: DataFrame, bucket: Sequence[str]) -> Lookup:
     """The sales of each market bucket."""
-    return rows.groupBy(*map(quoted, bucket)).agg(F.sum("net_sales").cast("double").alias("bucket_total_sales"))
+    total = F.sum("net_sales").cast("double").alias("bucket_total_sales")
+    return Lookup.of(rows.groupBy(*map(quoted, bucket)).agg(total), bucket)
 
 
-def with_row_share(rows: DataFrame, bucket: Sequence[str], summary: DataFrame | None = None) -> DataFrame:
-    """Add `bucket_total_sales` and each row's own `market_share` of it. A table without sales is left as it is.
+def with_share_of(rows: DataFrame, totals: Lookup) -> DataFrame:
+    """Add `bucket_total_sales` and each row's own `market_share` of it.
 
-    A bucket can be a whole week, so totals are joined back instead of being computed in a window. Pass a
-    `summary` of the same rows to take the totals from it and save a pass.
+    A bucket can be a whole week, so its total is joined back; a window would gather the bucket in one task.
     """
-    if "net_sales" not in rows.columns:
-        return rows
-    totals = bucket_totals(rows if summary is None else summary, bucket)
-    return lookup_join(rows, totals, bucket).withColumn("market_share", ratio("net_sales", "bucket_total_sales"))
+    return totals.join(rows).withColumn("market_share", ratio("net_sales", "bucket_total_sales"))
+
+
+def with_market_share(rows: DataFrame, bucket: Sequence[str]) -> DataFrame:
+    """Each row's share of the sales that `rows` have in its bucket. A table without sales is left as it is."""
+    return with_share_of(rows, bucket_totals(rows, bucket)) if "net_sales" in rows.columns else rows
 
 
 def with_brand_share(brand_sales: DataFrame, bucket: Sequence[str]) -> DataFrame:
-    """Add `bucket_total_sales` and `market_share` to rows already summed to one per bucket and brand."""
-    total = F.sum("net_sales").over(Window.partitionBy(*map(quoted, bucket)))
-    return brand_sales.withColumn("bucket_total_sales", total.cast("double")).withColumns(
-        {"net_sales": F.col("net_sales").cast("double"), "market_share": ratio("net_sales", "bucket_total_sales")}
-    )
+    """As `with_market_share`, for sums that are too dear to compute twice. Sales come out as doubles."""
+    return with_market_share(checkpoint(brand_sales), bucket).withColumn("net_sales", as_double("net_sales"))
 
 
 def weekly_summary(rows: DataFrame, dimensions: Sequence[str] = DEFAULT_DIMENSIONS) -> DataFrame:
-    """Units, sales, price and brand share per fiscal week and `dimensions`. Nulls form groups."""
+    """Units, sales, price and brand share per fiscal week and `dimensions`."""
     keys = summary_keys(rows.columns, dimensions)
-    summed = rows.groupBy(*map(quoted, keys)).agg(*sums("units", "net_sales"))
-    return with_brand_share(with_unit_price(summed), market_of(keys))
+    return with_brand_share(with_unit_price(sum_sales(rows, keys)), market_of(keys))
+
+
+def summary_shape(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A frame with the schema that `weekly_summary` would have, without running anything."""
+    measures = ("units", "net_sales", "avg_price_per_unit", "bucket_total_sales", "market_share")
+    return rows.selectExpr(*map(quoted, keys), *(f"double(null) AS {name}" for name in measures))
 
 
 def promotion_split(rows: DataFrame, dimensions: Sequence[str] = DEFAULT_DIMENSIONS) -> DataFrame:

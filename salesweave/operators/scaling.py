@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from salesweave.operators.joins import Lookup
 from salesweave.storage import checkpoint
 
+_CELLS_PER_TASK = 20_000
 _PASSES_PER_CHECKPOINT = 5
 
 
@@ -34,7 +35,9 @@ def alternate_factors(
     row_factor = F.try_divide(*(F.sum(F.expr(term)).over(by_row) for term in row_ratio))
     column_factor = F.try_divide(*(F.sum(F.expr(term)) for term in column_ratio)).alias("column_factor")
 
-    arranged = cells.repartition(*row_keys).sortWithinPartitions(*row_keys).persist()
+    # A cached table keeps its partitions, and every pass pays for each of them, so their number follows the size.
+    tasks = min(cells.count() // _CELLS_PER_TASK + 1, int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    arranged = cells.repartition(tasks, *row_keys).sortWithinPartitions(*row_keys).persist()
     try:
         factors = Lookup.of(arranged.groupBy(*column_keys).agg(F.lit(1.0).alias("column_factor")), column_keys)
         for remaining in reversed(range(passes)):

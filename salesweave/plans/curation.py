@@ -7,6 +7,7 @@ Validation comes last, so an invalid row with more units displaces a valid one a
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -22,6 +23,7 @@ from salesweave.plans.settings import DEFAULT_SETTINGS, Settings
 from salesweave.schema import DEDUPE_KEY, PRODUCT, PROVIDERS, REQUIRED_FIELDS
 from salesweave.session import side_by_side
 from salesweave.sources.tables import read_feeds, read_masters
+from salesweave.storage import scratch_table
 
 # What curation under the default settings needs of a row.
 ESSENTIAL_COLUMNS = tuple(dict.fromkeys(("__source", "row_id", *DEDUPE_KEY, *REQUIRED_FIELDS)))
@@ -61,7 +63,8 @@ class Curator:
     @property
     def reading_order(self) -> list[Column | str]:
         """What decides between equal units: the provider, then the position in the feed and in the masters."""
-        return [provider_rank(), "row_id", "__source_file", *self.master_order]
+        order = ("row_id", "__source_file", *self.master_order)
+        return [provider_rank(), *(name for name in order if name not in self.settings.dedupe_key)]
 
     def candidates(self, rows: DataFrame) -> DataFrame:
         """Harmonized rows with their keys completed. A feed row appears at most once per deduplication key."""
@@ -100,6 +103,11 @@ def without_counts(counted_winners: DataFrame) -> DataFrame:
     return counted_winners.drop("_pairings", "_feed_rows")
 
 
+def staged_winners(winners: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Compute the winners once for several writes. Valid and rejected rows lie apart, so each is read alone."""
+    return scratch_table(winners, partition_by=["rejection_reason"])
+
+
 def read_curated(
     spark: SparkSession, data_dir: str, columns: Sequence[str] = (), providers: Sequence[str] = PROVIDERS
 ) -> DataFrame:

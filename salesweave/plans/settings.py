@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from salesweave.functions.parsing import DATE_FORMATS
 from salesweave.schema import DEDUPE_KEY, DEFAULT_DIMENSIONS, REQUIRED_FIELDS
-from salesweave.sinks.partitioned import COMPRESSIONS
+from salesweave.sinks.partitioned import COMPRESSIONS, checked_run_id
 
 
 @dataclass(frozen=True)
@@ -62,3 +62,7 @@ class Outputs:
     @property
     def aggregate(self) -> str:
         return f"{self.curated.rstrip('/')}_agg"
+
+    def report(self, run_id: str) -> str:
+        """Where a run with an id leaves its counts once it has finished."""
+        return f"{self.curated.rstrip('/')}_runs/{checked_run_id(run_id)}.json"

@@ -8,90 +8,28 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from salesweave.functions.columns import column
 from salesweave.operators.enrich import Masters
-from salesweave.operators.metrics import market_of, summary_keys, weekly_summary, with_row_share, with_unit_price
-from salesweave.operators.validate import is_valid, rejected_rows, valid_rows
-from salesweave.plans.curation import Curator, without_counts
+from salesweave.operators.validate import rejected_rows, valid_rows
+from salesweave.plans.curation import Curator, staged_winners, without_counts
+from salesweave.plans.publication import Publication
+from salesweave.plans.report import Counts, count_folders, count_intake, load_report, save_report
 from salesweave.plans.settings import DEFAULT_SETTINGS, Outputs, Settings
-from salesweave.schema import CURATED_COLUMNS, LAYOUTS, PROVIDERS
+from salesweave.schema import LAYOUTS, PROVIDERS
 from salesweave.session import side_by_side
-from salesweave.sinks.dead_letters import DeadLetters
-from salesweave.sinks.partitioned import PartitionedTable
 from salesweave.sources.folders import read_feed_files
-from salesweave.storage import checkpoint, scratch_table
 
 log = logging.getLogger(__name__)
 
-ALL_WRITES = ("curated", "aggregate", "dead_letters")
-
-
-@dataclass(frozen=True)
-class Publication:
-    """The three output tables, and how their rows derive from a run's winners."""
-
-    keys: tuple[str, ...]
-    curated: PartitionedTable
-    aggregate: PartitionedTable
-    dead_letters: DeadLetters
-
-    @classmethod
-    def plan(cls, winners: DataFrame, outputs: Outputs, settings: Settings, run_date: date | None) -> Publication:
-        """Work out the schemas without running anything, so that a bad partition column fails before any write."""
-        valid = valid_rows(winners)
-        keys = tuple(summary_keys(valid.columns, settings.dimensions))
-        shape = with_unit_price(valid).withColumn("market_share", F.lit(None).cast("double")).select(*CURATED_COLUMNS)
-        return cls(
-            keys,
-            PartitionedTable.like(shape, outputs.curated, sort_by=("upc",), **settings.layout),
-            PartitionedTable.like(weekly_summary(valid, keys), outputs.aggregate, **settings.layout),
-            DeadLetters.like(winners, outputs.dead_letters, run_date),
-        )
-
-    def summary_of(self, winners: DataFrame) -> DataFrame:
-        return checkpoint(weekly_summary(valid_rows(winners), self.keys))
-
-    def curated_of(self, winners: DataFrame, summary: DataFrame) -> DataFrame:
-        return with_row_share(with_unit_price(valid_rows(winners)), market_of(self.keys), summary)
+ALL_WRITES = frozenset({"curated", "aggregate", "dead_letters"})
 
 
 @dataclass(frozen=True)
 class RunResult:
-    """Where a run wrote, and its counts by (metric, scope).
-
-    A provider is the scope of rows_loaded and files_loaded. `all` is that of joined (rows after pairing with the
-    masters), which splits into dropped, rejected and curated, and of aggregated. An output folder's value is the
-    scope of curated_written and aggregate_written.
-    """
+    """The tables that a run wrote to, and its counts as `plans.report` describes them."""
 
     tables: Publication
-    counts: Mapping[tuple[str, str | None], int]
-
-
-def _count_intake(counted: DataFrame) -> dict[tuple[str, str], int]:
-    """Counts come from tallies stored with the winners, so they need no second scan and retries cannot skew them."""
-    per_file = counted.groupBy("__source_file").agg(
-        *(F.sum(F.col("_feed_rows")[position]).alias(name) for position, name in enumerate(PROVIDERS)),
-        F.sum("_pairings").alias("joined"),
-        F.sum(F.col("_pairings") - 1).alias("dropped"),
-        F.count_if(~is_valid()).alias("rejected"),
-        F.count_if(is_valid()).alias("curated"),
-    )
-    measures = {("rows_loaded", name): f"sum({name})" for name in PROVIDERS}
-    measures |= {("files_loaded", name): f"count_if({name} > 0)" for name in PROVIDERS}
-    measures |= {(name, "all"): f"sum({name})" for name in ("joined", "dropped", "rejected", "curated")}
-    return {key: value or 0 for key, value in zip(measures, per_file.selectExpr(*measures.values()).first())}
-
-
-def _count_folders(table: PartitionedTable, rows: DataFrame, metric: str) -> dict[tuple[str, str | None], int]:
-    per_folder = rows.groupBy(column(table.folder_column).cast("string")).count()
-    return {(metric, folder): count for folder, count in per_folder.collect()}
-
-
-def _delivers_units(feeds: Mapping[str, DataFrame]) -> bool:
-    return any(name.lower() in ("units", LAYOUTS[source]["units"]) for source in feeds for name in feeds[source].columns)
+    counts: Counts
 
 
 def run_weekly(
@@ -105,49 +43,69 @@ def run_weekly(
     run_id: str | None = None,
     writes: Collection[str] = ALL_WRITES,
 ) -> RunResult:
-    """Harmonize, enrich, deduplicate and validate the feeds, then append all three outputs.
+    """Harmonize, enrich, deduplicate and validate the feeds, then append each output that has rows.
 
     Args:
         feeds: Per provider, a raw feed or a wildcard pattern of files. Any provider may be left out.
         run_date: Names the dead-letter folder; today in UTC by default.
-        run_id: Makes the run restartable: started again under the same id, it adds only what is still missing.
-            Without one, every start appends anew.
+        run_id: Makes the run restartable: started again with the same id and input, it adds only what is still
+            missing, and once finished it only returns its saved report. Without an id, every start appends anew.
         writes: The outputs to write now. A later start under the same `run_id` can add the others.
     """
-    if not set(writes) <= set(ALL_WRITES):
-        raise ValueError(f"Unknown outputs in {writes!r}; choose from {ALL_WRITES}.")
-    given = dict(feeds) or {PROVIDERS[0]: None}
-    raw = given | read_feed_files(spark, {name: feed for name, feed in given.items() if not isinstance(feed, DataFrame)})
+    if not ALL_WRITES.issuperset(writes):
+        raise ValueError(f"Unknown outputs in {writes!r}; choose from {sorted(ALL_WRITES)}.")
+    finished = load_report(spark, outputs.report(run_id)) if run_id else None
+
+    raw = _raw_feeds(spark, feeds)
     curator = Curator.prepare(spark, masters, settings)
     planned = curator.counted_winners(curator.harmonize(raw), by_units=_delivers_units(raw))
     tables = Publication.plan(without_counts(planned), outputs, settings, run_date)
+    if finished:
+        log.info("Run %s has already finished.", run_id)
+        return RunResult(tables, finished)
+
+    with staged_winners(planned) as counted:
+        counts = _append_outputs(counted, tables, settings, run_id, writes)
+    if run_id and counts["joined", "all"] and ALL_WRITES.issubset(writes):
+        save_report(spark, outputs.report(run_id), counts)
+    return RunResult(tables, counts)
+
 
-    def append(name: str, rows: DataFrame, identity: Sequence[str]) -> None:
-        table = getattr(tables, name)
-        if run_id is None:
-            table.append(rows)
+def _raw_feeds(spark: SparkSession, feeds: Mapping[str, DataFrame | str | None]) -> dict[str, DataFrame]:
+    given = dict(feeds) or {PROVIDERS[0]: None}
+    patterns = {provider: feed for provider, feed in given.items() if not isinstance(feed, DataFrame)}
+    return given | read_feed_files(spark, patterns)
+
+
+def _delivers_units(feeds: Mapping[str, DataFrame]) -> bool:
+    columns = ((provider, name.lower()) for provider, feed in feeds.items() for name in feed.columns)
+    return any(name in ("units", LAYOUTS[provider]["units"]) for provider, name in columns)
+
+
+def _append_outputs(
+    counted: DataFrame, tables: Publication, settings: Settings, run_id: str | None, writes: Collection[str]
+) -> Counts:
+    spark, winners = counted.sparkSession, without_counts(counted)
+    counts, (curated, aggregate) = side_by_side(spark, lambda: count_intake(counted), lambda: tables.sales_of(winners))
+    if not counts["joined", "all"]:
+        log.warning("No feed has rows; nothing is written.")
+
+    def append(output: str, rows: DataFrame, identity: Sequence[str], outcome: str) -> None:
+        if output not in writes or not counts[outcome, "all"]:
+            return
+        if run_id:
+            getattr(tables, output).append_once(rows, run_id, identity)
         else:
-            table.append_once(rows, run_id, identity)
-
-    with scratch_table(planned) as counted:
-        winners = without_counts(counted)
-        intake, summary = side_by_side(spark, lambda: _count_intake(counted), lambda: tables.summary_of(winners))
-        if not intake["joined", "all"]:
-            log.warning("No feed has rows; nothing is written.")
-
-        pending = {}
-        if intake["curated", "all"]:
-            pending["curated"] = lambda: append("curated", tables.curated_of(winners, summary), settings.dedupe_key)
-            pending["aggregate"] = lambda: append("aggregate", summary, tables.keys)
-        if intake["rejected", "all"]:
-            pending["dead_letters"] = lambda: append("dead_letters", rejected_rows(winners), settings.dedupe_key)
-        curated_folders, aggregate_folders, *_ = side_by_side(
-            spark,
-            lambda: _count_folders(tables.curated, valid_rows(winners), "curated_written"),
-            lambda: _count_folders(tables.aggregate, summary, "aggregate_written"),
-            *(write for name, write in pending.items() if name in writes),
-        )
-
-    counts = intake | {("aggregated", "all"): sum(aggregate_folders.values())}
-    log.info("Run finished: %s", ", ".join(f"{metric}[{scope}]={n}" for (metric, scope), n in counts.items()))
-    return RunResult(tables, counts | curated_folders | aggregate_folders)
+            getattr(tables, output).append(rows)
+
+    *_, curated_folders, aggregate_folders = side_by_side(
+        spark,
+        lambda: append("curated", curated, settings.dedupe_key, "curated"),
+        lambda: append("aggregate", aggregate, tables.keys, "curated"),
+        lambda: append("dead_letters", rejected_rows(winners), settings.dedupe_key, "rejected"),
+        lambda: count_folders(valid_rows(winners), settings.partition_column, "curated_written"),
+        lambda: count_folders(aggregate, settings.partition_column, "aggregate_written"),
+    )
+    counts["aggregated", "all"] = sum(aggregate_folders.values())
+    log.info("Run counts: %s", ", ".join(f"{metric}[{scope}]={n}" for (metric, scope), n in counts.items()))
+    return counts | curated_folders | aggregate_folders

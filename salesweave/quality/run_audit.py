@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesweave.functions.columns import ratio, sum_where, sums
+from salesweave.functions.leave_one_out import separable_sum, sum_without
 from salesweave.functions.weeks import fiscal_week
 from salesweave.operators.dedupe import keep_most_units
 from salesweave.operators.enrich import Masters
@@ -26,21 +27,24 @@ def _rows_and_curator(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Cu
 
 def losses(rows: DataFrame, curator: Curator) -> DataFrame:
     """Per deduplication key that several harmonized rows reach: its winner, and what the others were worth."""
-    key = curator.settings.dedupe_key
-    judged = checkpoint(with_rejection_reason(curator.candidates(rows), curator.settings.required_fields))
-    winners = keep_most_units(judged, key, curator.reading_order, rivals=F.count("*") - 1).where("rivals > 0")
-    described = {
-        "winner_source": F.col("__source"),
-        "winner_row_id": F.col("row_id"),
-        "winner_units": F.col("units"),
-        "winner_valid": is_valid(),
-    }
-    contested = lookup_join(judged, winners.withColumns(described).select(*key, *described), key, "inner")
-    losers = contested.where("__source != winner_source OR row_id != winner_row_id")
-    return losers.groupBy(*key, *described).agg(
-        F.count("*").alias("lost_rows"),
-        F.count_if(is_valid()).alias("lost_valid_rows"),
-        sum_where(is_valid(), "net_sales").alias("lost_valid_sales"),
+    valid_sales = F.when(is_valid(), F.col("net_sales"))
+    winners = keep_most_units(
+        with_rejection_reason(curator.candidates(rows), curator.settings.required_fields),
+        curator.settings.dedupe_key,
+        curator.reading_order,
+        all_rows=F.count("*"),
+        valid_rows=F.count_if(is_valid()),
+        valid_sales=separable_sum(valid_sales),
+    )
+    return winners.where("all_rows > 1").select(
+        *curator.settings.dedupe_key,
+        F.col("__source").alias("winner_source"),
+        F.col("row_id").alias("winner_row_id"),
+        F.col("units").alias("winner_units"),
+        is_valid().alias("winner_valid"),
+        (F.col("all_rows") - 1).alias("lost_rows"),
+        (F.col("valid_rows") - is_valid().cast("int")).alias("lost_valid_rows"),
+        sum_without(F.col("valid_sales"), valid_sales).alias("lost_valid_sales"),
     )
 
 

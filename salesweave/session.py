@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 partitions Spark averages block sizes, which hides skew unless outliers are kept exact.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A run compiles more than the 100 classes kept by default, and a stream would recompile them for every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every Column costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -12,11 +12,18 @@ from pyspark.sql.types import StructType
 
 from salesweave.functions.columns import column, quoted
 from salesweave.operators.joins import join_on
-from salesweave.storage import empty_table, exists, has_match, literal_path, touch
+from salesweave.storage import empty_table, exists, has_match, literal_path, write_note
 
 COMPRESSIONS = ("snappy", "gzip", "zstd")
 
 
+def checked_run_id(run_id: str) -> str:
+    """Run ids become part of file names and of the patterns that find those files again."""
+    if not re.fullmatch(r"[A-Za-z0-9-]+", run_id):
+        raise ValueError(f"A run id may hold only letters, digits and hyphens, unlike {run_id!r}.")
+    return run_id
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """Parquet at `<path>/<folder_column>=<value>/`. Rows with a null value go to Spark's default folder.
@@ -75,9 +82,7 @@ class PartitionedTable:
         The run's files carry its id in their names, and a marker follows the finished write. Files without a
         marker are left from an interrupted attempt; only the rows they lack, by the `identity` columns, are added.
         """
-        if not re.fullmatch(r"[A-Za-z0-9-]+", run_id):
-            raise ValueError(f"A run id may hold only letters, digits and hyphens, unlike {run_id!r}.")
-        marker = f"{self.path}/_runs/{run_id}"
+        marker = f"{self.path}/_runs/{checked_run_id(run_id)}"
         if exists(self.spark, marker):
             return
         basename = f"run_{run_id}_part"
@@ -86,7 +91,7 @@ class PartitionedTable:
             stored = self._reader().option("basePath", self.path).load(own_files)
             rows = join_on(rows, stored.select(*map(quoted, identity)), identity, "left_anti")
         self._writer(rows).option("mapreduce.output.basename", basename).save(self.path, mode="append")
-        touch(self.spark, marker)
+        write_note(self.spark, marker, {"files": f"{basename}-*"})
 
     def replace_folders(self, rows: DataFrame, covering: Sequence = ()) -> None:
         """Overwrite the folders that `rows` has values for; the others keep their files.

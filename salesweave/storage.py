@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -39,10 +41,24 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file unless it is there already."""
+def write_note(spark: SparkSession, path: str, content: Any) -> None:
+    """Keep a little JSON, such as a run's report, beside the data."""
     file_system, location = _locate(spark, path)
-    file_system.createNewFile(location)
+    with closing(file_system.create(location)) as stream:
+        stream.write(json.dumps(content).encode())
+
+
+def read_note(spark: SparkSession, path: str) -> Any:
+    """What `write_note` kept at `path`; None if there is nothing, or if the write was cut off."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        text = stream.readAllBytes()
+    try:
+        return json.loads(text)
+    except json.JSONDecodeError:
+        return None
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -83,12 +99,12 @@ def checkpoint_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame
 
 
 @contextmanager
-def scratch_table(frame: DataFrame) -> Iterator[DataFrame]:
-    """Hold `frame` as Parquet for the length of the block, for large results whose readers each need few columns."""
+def scratch_table(frame: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """Hold `frame` as Parquet in a new folder for the length of the block, for readers that each need only a part."""
     spark = frame.sparkSession
     folder = fresh_folder(spark, "scratch")
     try:
-        frame.write.parquet(folder)
+        frame.write.parquet(folder, partitionBy=list(partition_by))
         yield spark.read.schema(frame.schema).parquet(literal_path(folder))
     finally:
         file_system, location = _locate(spark, folder)

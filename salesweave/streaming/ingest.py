@@ -13,7 +13,7 @@ from salesweave.operators.enrich import Masters
 from salesweave.operators.harmonize import union_by_name
 from salesweave.operators.metrics import with_unit_price
 from salesweave.operators.validate import rejected_rows, valid_rows
-from salesweave.plans.curation import Curator
+from salesweave.plans.curation import Curator, staged_winners
 from salesweave.plans.settings import DEFAULT_SETTINGS, Settings
 from salesweave.schema import CANONICAL_COLUMNS, CURATED_COLUMNS
 from salesweave.session import side_by_side
@@ -21,7 +21,7 @@ from salesweave.sinks.dead_letters import DeadLetters
 from salesweave.sinks.partitioned import PartitionedTable
 from salesweave.sources.landing import read_landed_feeds
 from salesweave.sources.tables import read_feeds, read_masters, read_table
-from salesweave.storage import empty_table, fresh_folder, scratch_table
+from salesweave.storage import empty_table, fresh_folder
 from salesweave.streaming.job import Playback, StreamingJob
 
 # A share would go stale with the next batch, so streamed rows carry none.
@@ -53,7 +53,7 @@ class LandingIngest(StreamingJob):
 
     def process(self, files: DataFrame, batch_id: int) -> None:
         once = (f"batch-{batch_id}", self.curator.settings.dedupe_key)
-        with scratch_table(self._winners(files)) as winners:
+        with staged_winners(self._winners(files)) as winners:
             side_by_side(
                 self.spark,
                 lambda: self.curated.append_once(self._curated(winners), *once),
@@ -103,7 +103,7 @@ class CuratedRows(StreamingJob):
         touched = self.curated.folders_of(rows)
         entrants = (self.curated.read_folders(touched), self.rejected.read_folders(touched), self.curator.candidates(rows))
         contest = self.curator.settle(union_by_name(entrants), key_profile=rows)
-        with scratch_table(contest.select(*self.stored_columns, "rejection_reason")) as winners:
+        with staged_winners(contest.select(*self.stored_columns, "rejection_reason")) as winners:
             side_by_side(
                 self.spark,
                 lambda: self.curated.replace_folders(with_unit_price(valid_rows(winners)), touched),

@@ -14,20 +14,25 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from salesweave.session import side_by_side
 from salesweave.storage import fresh_folder, literal_path, make_folder
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 @contextmanager
-def _state_sized_to_cluster(spark: SparkSession) -> Iterator[None]:
-    """A stream fixes its state partitions at its first start. Unless a number was chosen, use one per core."""
-    if spark.conf.get(_SHUFFLE_PARTITIONS, None):
-        yield
-        return
-    spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """A stream fixes these at its first start. Unless chosen otherwise, state lies off the heap, a part per core."""
+    defaults = {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    unchosen = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unchosen:
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
-        spark.conf.unset(_SHUFFLE_PARTITIONS)
+        for name in unchosen:
+            spark.conf.unset(name)
 
 
 class StreamingJob(ABC):
@@ -44,7 +49,7 @@ class StreamingJob(ABC):
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume. Without a `trigger`, such as processingTime, it works off what is there and stops."""
         writer = self._writer().option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _state_sized_to_cluster(self.spark):
+        with _state_defaults(self.spark):
             return writer.trigger(**(trigger or {"availableNow": True})).start()
 
     def catch_up(self) -> None:

@@ -2,67 +2,88 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+from math import isqrt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from salesweave.functions.columns import ratio
 from salesweave.functions.weeks import nearest_monday
 from salesweave.operators.harmonize import harmonize
+from salesweave.operators.joins import heavy_values
 from salesweave.schema import OUTLET
 from salesweave.sources.tables import read_feeds
-from salesweave.storage import fresh_folder, literal_path
+from salesweave.storage import fresh_folder, literal_path, read_note, write_note
 from salesweave.streaming.job import Playback, StreamingJob
 
+PANELS = ("circana", "nielsen")
 SALE = ("week", "upc", *OUTLET)
 
 
+def _listing() -> Column:
+    return F.xxhash64("upc", *OUTLET)
+
+
+def find_hot_listings(past_feeds: Mapping[str, DataFrame], share: float = 0.01) -> list[int]:
+    """Hashes of the product and outlet combinations that hold over `share` of the rows of stored feeds."""
+    return heavy_values(harmonize(past_feeds), _listing(), share)
+
+
 class PanelMatch(StreamingJob):
     """Append a pair for every circana and nielsen row of one sale that arrived within `max_days_apart` of each other.
 
     This is a stream-stream join. Its state is dropped once no partner can arrive any more, which presumes that
-    rows are read no more than `disorder` out of their arrival order. If one sale can flood a panel, raise `salts`:
-    its circana rows are then split that many ways, at the price of keeping each nielsen row as many times.
+    rows are read no more than `disorder` out of their arrival order.
+
+    The sales of `hot_listings` are spread over a square grid of state keys: a circana row goes to one row of the
+    grid and a nielsen row to one column, so each pair meets exactly once. The state depends on that choice, so
+    the one made at the first start is kept.
     """
 
     def __init__(
         self,
-        circana: DataFrame,
-        nielsen: DataFrame,
+        panels: Mapping[str, DataFrame],
         folder: str,
         max_days_apart: int = 14,
         disorder: str = "1 day",
-        salts: int = 1,
+        hot_listings: Sequence[int] = (),
     ) -> None:
-        super().__init__(circana.sparkSession, folder)
-        left = self._reports("circana", circana, disorder).withColumn("salt", F.pmod(F.hash("row_id"), F.lit(salts)))
-        right = self._reports("nielsen", nielsen, disorder).withColumn("salt", F.explode(F.lit(list(range(salts)))))
-        same_sale = " AND ".join(f"c.{name} <=> n.{name}" for name in (*SALE, "salt"))
+        super().__init__(panels["circana"].sparkSession, folder)
+        self.salting = read_note(self.spark, f"{folder}/salting.json")
+        if self.salting is None:
+            self.salting = {"hot": list(hot_listings), "side": isqrt(self.spark.sparkContext.defaultParallelism) + 1}
+            write_note(self.spark, f"{folder}/salting.json", self.salting)
+
+        circana, nielsen = (self._reports(name, panels[name]).withWatermark("event_time", disorder) for name in PANELS)
+        same_sale = " AND ".join(f"c.{name} <=> n.{name}" for name in (*SALE, "circana_salt", "nielsen_salt"))
         # Event time bounds the state, with a day to spare for clock changes; the stored arrival times decide.
         reach = f"INTERVAL {max_days_apart + 1} DAYS"
         near = f"n.event_time >= c.event_time - {reach} AND n.event_time <= c.event_time + {reach}"
         self.pairs = (
-            left.alias("c")
-            .join(right.alias("n"), F.expr(f"{same_sale} AND {near}"))
+            circana.alias("c")
+            .join(nielsen.alias("n"), F.expr(f"{same_sale} AND {near}"))
             .where(f"abs(c.arrived_at - n.arrived_at) <= INTERVAL {max_days_apart} DAYS")
-            .select(
-                F.col("c.row_id").alias("circana_row_id"),
-                F.col("n.row_id").alias("nielsen_row_id"),
+            .selectExpr(
+                "c.row_id AS circana_row_id",
+                "n.row_id AS nielsen_row_id",
                 "c.week",
                 "c.upc",
                 "c.retailer",
-                F.col("c.net_sales").alias("circana_sales"),
-                F.col("n.net_sales").alias("nielsen_sales"),
+                "c.net_sales AS circana_sales",
+                "n.net_sales AS nielsen_sales",
             )
             .withColumn("sales_ratio", ratio("nielsen_sales", "circana_sales"))
         )
 
-    @staticmethod
-    def _reports(provider: str, feed: DataFrame, disorder: str) -> DataFrame:
-        rows = harmonize({provider: feed}).withColumn("week", nearest_monday())
+    def _reports(self, panel: str, feed: DataFrame) -> DataFrame:
+        rows = harmonize({panel: feed}).withColumn("week", nearest_monday())
         usable = rows.dropna(subset=["week", "upc", "retailer"]).where("net_sales > 0")
-        timed = usable.selectExpr(*SALE, "row_id", "net_sales", "arrived_at", "timestamp(arrived_at) AS event_time")
-        return timed.withWatermark("event_time", disorder)
+        reports = usable.selectExpr(*SALE, "row_id", "net_sales", "arrived_at", "timestamp(arrived_at) AS event_time")
+        side = F.when(_listing().isin(self.salting["hot"]), self.salting["side"]).otherwise(1)
+        one_salt, all_salts = F.pmod(F.hash("row_id"), side), F.explode(F.sequence(F.lit(0), side - 1))
+        return reports.withColumns({f"{name}_salt": one_salt if name == panel else all_salts for name in PANELS})
 
     def _writer(self) -> DataStreamWriter:
         return self.pairs.writeStream.format("parquet").option("path", f"{self.folder}/pairs")
@@ -74,7 +95,8 @@ class PanelMatch(StreamingJob):
 
 def stream_panel_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both panels in arrival order, and return the matched pairs with the ratio of their sales."""
-    playback = Playback(read_feeds(spark, data_dir, ["circana", "nielsen"]), "arrived_at")
-    job = PanelMatch(playback.streams["circana"], playback.streams["nielsen"], fresh_folder(spark, "panel-match"))
+    feeds = read_feeds(spark, data_dir, PANELS)
+    playback = Playback(feeds, "arrived_at")
+    job = PanelMatch(playback.streams, fresh_folder(spark, "panel-match"), hot_listings=find_hot_listings(feeds))
     playback.run(job)
     return job.matches()

@@ -12,7 +12,14 @@ from salesweave.functions.columns import sum_where, sums
 from salesweave.functions.weeks import monday_of
 from salesweave.operators.dedupe import keep_last
 from salesweave.operators.harmonize import harmonize
-from salesweave.operators.metrics import market_of, summary_keys, weekly_summary, with_brand_share, with_unit_price
+from salesweave.operators.metrics import (
+    market_of,
+    sum_sales,
+    summary_keys,
+    summary_shape,
+    with_brand_share,
+    with_unit_price,
+)
 from salesweave.schema import DEFAULT_DIMENSIONS
 from salesweave.session import side_by_side
 from salesweave.sinks.dead_letters import DeadLetters
@@ -33,8 +40,7 @@ class BrandShare(StreamingJob):
         super().__init__(sales.sparkSession, folder)
         self.sales = sales
         self.keys = summary_keys(sales.columns, dimensions)
-        shape = weekly_summary(empty_table(self.spark, sales.schema), self.keys)
-        self.aggregate = PartitionedTable.like(shape, f"{folder}/aggregate")
+        self.aggregate = PartitionedTable.like(summary_shape(sales, self.keys), f"{folder}/aggregate")
 
     def process(self, changed: DataFrame, batch_id: int) -> None:
         """Changed sums are totals, not increments, so applying a batch twice gives the same table."""
@@ -48,8 +54,7 @@ class BrandShare(StreamingJob):
             changed.unpersist()
 
     def _writer(self) -> DataStreamWriter:
-        running = self.sales.groupBy(*self.keys).agg(*sums("units", "net_sales"))
-        return running.writeStream.outputMode("update").foreachBatch(self.process)
+        return sum_sales(self.sales, self.keys).writeStream.outputMode("update").foreachBatch(self.process)
 
 
 def stream_brand_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from salesweave.operators.dedupe import dedupe, distinct_rows
 from salesweave.operators.enrich import Masters, enrich
 from salesweave.operators.harmonize import harmonize, union_by_name
-from salesweave.operators.metrics import promotion_split, weekly_summary, with_row_share, with_unit_price
+from salesweave.operators.metrics import promotion_split, weekly_summary, with_market_share, with_unit_price
 from salesweave.operators.validate import with_rejection_reason
 from salesweave.plans.curation import Curator
 from tests.support import feed, frame, physical_plan, records, tuples
@@ -121,7 +121,7 @@ def test_rejection_reasons(spark):
 
 def test_metrics_leave_a_table_without_their_inputs_alone(spark):
     rows = frame(spark, "fiscal_week string, units double", [])
-    assert with_unit_price(rows) is rows and with_row_share(rows, ["fiscal_week"]) is rows
+    assert with_unit_price(rows) is rows and with_market_share(rows, ["fiscal_week"]) is rows
 
 
 @pytest.fixture

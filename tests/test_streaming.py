@@ -11,7 +11,7 @@ from salesweave.sources.tables import read_feeds, read_masters
 from salesweave.statements import statement
 from salesweave.streaming.ingest import STREAMED_COLUMNS, CuratedRows, LandingIngest
 from salesweave.streaming.job import Playback
-from salesweave.streaming.panel_match import PanelMatch
+from salesweave.streaming.panel_match import PanelMatch, find_hot_listings
 from salesweave.streaming.totals import BrandShare, WeeklyClose
 from tests.support import assert_matches_sql, feed, frame, sale, settings_of, tuples
 
@@ -87,8 +87,8 @@ def test_the_close_routes_late_and_undated_rows_aside(spark, tmp_path):
     assert (tuples(job.late.read(), "row_id"), tuples(job.undated.read(), "row_id")) == ([(1,)], [(2,)])
 
 
-@pytest.mark.parametrize("salts", [1, 3])
-def test_panels_match_up_to_exactly_fourteen_days_even_across_a_clock_change(spark, tmp_path, salts):
+@pytest.mark.parametrize("salted", [False, True])
+def test_panels_match_up_to_exactly_fourteen_days_even_across_a_clock_change(spark, tmp_path, salted):
     first = datetime(2025, 10, 25)
     limit = first + timedelta(days=14)
     sunday = {"retail_week_start": "2025-01-05"}
@@ -98,7 +98,8 @@ def test_panels_match_up_to_exactly_fourteen_days_even_across_a_clock_change(spa
     }
     with settings_of(spark, {"spark.sql.session.timeZone": "America/New_York", "spark.sql.shuffle.partitions": "2"}):
         playback = Playback(tables, "arrived_at")
-        job = PanelMatch(playback.streams["circana"], playback.streams["nielsen"], str(tmp_path), salts=salts)
+        job = PanelMatch(playback.streams, str(tmp_path), hot_listings=find_hot_listings(tables) if salted else [])
+        assert len(PanelMatch(playback.streams, str(tmp_path), hot_listings=[1, 2]).salting["hot"]) == salted
         playback.run(job)
         process_twice(job)
     assert tuples(job.matches(), "circana_row_id", "nielsen_row_id") == [(1, 1), (2, 1)]

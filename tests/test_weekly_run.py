@@ -211,7 +211,8 @@ def test_a_restart_completes_a_run_and_a_finished_run_stays_as_it_is(spark, feed
 
 def test_a_restart_repairs_a_write_that_was_cut_off_halfway(spark, feeds, outputs, tmp_path):
     run_weekly(spark, feeds, Masters(), outputs, run_id="w2")
-    # What a crash during the commits leaves: no markers, and one week's file not yet in place.
-    for path in [*tmp_path.glob("*/_runs/w2"), *data_files(tmp_path / "curated" / "fiscal_week=202503")]:
+    # What a crash during the commits leaves: no report, no markers, and one week's file not yet in place.
+    unplaced = data_files(tmp_path / "curated" / "fiscal_week=202503")
+    for path in [Path(outputs.report("w2")), *tmp_path.glob("*/_runs/w2"), *unplaced]:
         path.unlink()
     assert stored_counts(run_weekly(spark, feeds, Masters(), outputs, run_id="w2")) == [2, 2, 1]
