@@ -125,7 +125,7 @@ def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_ladder(history: DataFrame, accuracy: int = 2000) -> DataFrame:
-    """Sketched quantiles of the unit price, each within 1 / `accuracy` of its rank, by category, channel and promotion."""
+    """Unit price quantiles by category, channel and promotion, sketched to within 1 / `accuracy` of their rank."""
     promoted = F.col("promo_flag").eqNullSafe(True).alias("promoted")
     ladder = F.percentile_approx(ratio("net_sales", "units"), list(PRICE_LADDER.values()), accuracy)
     return (

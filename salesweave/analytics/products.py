@@ -25,9 +25,8 @@ def best_sellers(history: DataFrame, count: int = 5) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("net_sales"), "upc"))
     best = products.withColumn("sales_rank", rank).where(F.col("sales_rank") <= count)
     totals = history.groupBy(*group).agg(F.sum("net_sales").alias("total"))
-    return join_on(best, totals, group).select(
-        *group, "sales_rank", "upc", "units", as_double("net_sales"), ratio("net_sales", "total").alias("category_share")
-    )
+    share = ratio("net_sales", "total").alias("category_share")
+    return join_on(best, totals, group).select(*group, "sales_rank", "upc", "units", as_double("net_sales"), share)
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +51,7 @@ def abc_classes(history: DataFrame, a_percent: int = 80, b_percent: int = 95) ->
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All products classed by their cumulative share of sales, for range reviews."""
+    """All products classed by their cumulative share of sales, for deciding what to keep in the range."""
     return abc_classes(read_history(spark, data_dir))
 
 
@@ -81,7 +80,8 @@ def launch_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def identity_groups(history: DataFrame, product_master: DataFrame) -> DataFrame:
     """Per product code: the group of codes that shared case codes chain it to, with the group's size and sales."""
-    listed = clean_master(product_master, PRODUCT).select("upc", clean_text("gtin").alias("gtin")).dropna(subset=["upc"])
+    listed = clean_master(product_master, PRODUCT).where("upc IS NOT NULL")
+    listed = listed.select("upc", clean_text("gtin").alias("gtin"))
     mentions = history.select("upc", "gtin", "net_sales").unionByName(listed, allowMissingColumns=True)
     codes = checkpoint(mentions.groupBy("upc", "gtin").agg(*sums("net_sales")))
 

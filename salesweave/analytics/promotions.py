@@ -86,7 +86,8 @@ def cannibalization(history: DataFrame, min_weeks: int = 3, tile_size: int = 256
     drop out, and a shelf is cut into tiles of about `tile_size` by `tile_size` products. A tile is settled by
     matrix products in a task of its own, and yields only the pairs that qualify.
     """
-    weekly = history.dropna(subset=["category"]).groupBy(*SHELF, "upc", "fiscal_week").agg(*sums("units"), _any_promoted())
+    weekly = history.dropna(subset=["category"]).groupBy(*SHELF, "upc", "fiscal_week")
+    weekly = weekly.agg(*sums("units"), _any_promoted())
     plain_weeks = F.count_if(~F.col("promoted"))
     products = weekly.groupBy(*SHELF, "upc").agg(
         F.collect_list(F.struct("fiscal_week", "units", "promoted")).alias("weeks"),

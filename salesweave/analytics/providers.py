@@ -29,10 +29,10 @@ def reconcile(curated: DataFrame) -> DataFrame:
     sold = curated.where(~F.col("flow_type").eqNullSafe("sell_in")).withColumn("week", nearest_monday())
     latest = keep_last(sold.select(*key, "net_sales", "arrived_at", "row_id"), key, ["arrived_at", "row_id"])
     figures = {f"{provider}_sales": _sales_of(provider, "__source") for provider in PROVIDERS}
-    side_by_side = latest.groupBy("week", "retailer", "upc").agg(*(sales.alias(name) for name, sales in figures.items()))
+    compared = latest.groupBy("week", "retailer", "upc").agg(*(sales.alias(name) for name, sales in figures.items()))
     spread = F.when(F.col("provider_count") > 1, ratio(F.greatest(*figures), F.least(*figures)))
     reporting = sum(F.col(name).isNotNull().cast("int") for name in figures)
-    return side_by_side.withColumn("provider_count", reporting).withColumn("max_to_min_ratio", spread)
+    return compared.withColumn("provider_count", reporting).withColumn("max_to_min_ratio", spread)
 
 
 def reconcile_providers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from salesweave.functions.columns import as_double, ratio, sums
 from salesweave.functions.weeks import monday_of, week_number
 from salesweave.operators.joins import join_on, lookup_join
-from salesweave.operators.metrics import with_brand_share, with_unit_price
+from salesweave.operators.metrics import sum_sales, with_brand_share, with_unit_price
 from salesweave.sinks.partitioned import publish
 from salesweave.sources.tables import read_history, read_table
-from salesweave.storage import fresh_folder
+from salesweave.storage import checkpoint, fresh_folder
 
 PERIOD = ("fiscal_year", "fiscal_quarter", "fiscal_period")
 
@@ -29,8 +29,9 @@ def with_fiscal_period(rows: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def period_summary(history: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per accounting period, channel and brand: sales, share of the channel, and sales in the fiscal year so far."""
-    brands = with_fiscal_period(history, calendar).groupBy(*PERIOD, "channel", "brand").agg(*sums("units", "net_sales"))
-    year_so_far = F.sum("net_sales").over(Window.partitionBy("fiscal_year", "channel", "brand").orderBy("fiscal_period"))
+    brands = sum_sales(with_fiscal_period(history, calendar), [*PERIOD, "channel", "brand"])
+    year = Window.partitionBy("fiscal_year", "channel", "brand").orderBy("fiscal_period")
+    year_so_far = F.sum("net_sales").over(year)
     shares = with_brand_share(brands, [*PERIOD, "channel"]).drop("bucket_total_sales")
     return shares.withColumn("year_to_date_sales", F.when(F.col("fiscal_year").isNotNull(), year_so_far))
 
@@ -43,9 +44,8 @@ def fiscal_calendar_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def share_cube(history: DataFrame) -> DataFrame:
     """Each provider's weekly brand share by channel and region, by either, and in total; `level` says which."""
     week = ["provider", "fiscal_week"]
-    measures = sums("units", "net_sales")
     # Summing to the finest level first keeps the four-fold expansion off the raw rows.
-    finest = history.groupBy(*week, "channel", "region", "brand").agg(*measures)
+    finest = sum_sales(history, [*week, "channel", "region", "brand"])
     levels = finest.selectExpr(
         *week,
         """stack(4, 'channel_region', channel, region, 'channel', channel, null, 'region', null, region,
@@ -55,7 +55,7 @@ def share_cube(history: DataFrame) -> DataFrame:
         "net_sales",
     )
     bucket = [*week, "level", "channel", "region"]
-    return with_brand_share(with_unit_price(levels.groupBy(*bucket, "brand").agg(*measures)), bucket)
+    return with_brand_share(with_unit_price(sum_sales(levels, [*bucket, "brand"])), bucket)
 
 
 def brand_share_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +97,8 @@ def brand_share_change(spark: SparkSession, data_dir: str) -> DataFrame:
 def _trailing_sales(keys: Sequence[str], weeks: int) -> Column:
     """A difference of two running totals: exact for decimals, and constant work per row whatever the span."""
     series = Window.partitionBy(*keys).orderBy("week_number")
-    until_now, before = (F.sum("net_sales").over(series.rangeBetween(Window.unboundedPreceding, -n)) for n in (0, weeks))
+    until_now = F.sum("net_sales").over(series)
+    before = F.sum("net_sales").over(series.rangeBetween(Window.unboundedPreceding, -weeks))
     return (until_now - F.coalesce(before, F.lit(0))).cast("double")
 
 

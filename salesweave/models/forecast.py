@@ -20,6 +20,8 @@ from salesweave.storage import checkpoint
 PAIR = ("retailer", "upc")
 
 _SINE, _COSINE = (f"{wave}(2 * pi() * step * 7 / 365.25D)" for wave in ("sin", "cos"))
+# Products of s (the sine), c (the cosine) and y (log units).
+_MOMENTS = ("ss", "cc", "sc", "sy", "cy")
 _HALF_LIFE_WEEKS = 8
 _PROMOTED_WEIGHT = 0.05
 # Pulls a category's wave towards flat until it has more than a few weeks of evidence.
@@ -42,14 +44,14 @@ def _lines(past: DataFrame) -> DataFrame:
     weight = f"pow(2, step / {_HALF_LIFE_WEEKS}) * if(promoted, {_PROMOTED_WEIGHT}, 1) AS weight"
     weeks = weeks.selectExpr("*", f"{_SINE} AS s", f"{_COSINE} AS c", weight)
     means = (F.expr(f"try_divide(sum(weight * {name}), sum(weight)) AS {name}") for name in "ysc")
-    moments = (F.expr(f"regr_sxy({a}, {b}) FILTER (WHERE NOT promoted) AS {a}{b}") for a, b in ("ss", "cc", "sc", "sy", "cy"))
+    moments = (F.expr(f"regr_sxy({a}, {b}) FILTER (WHERE NOT promoted) AS {a}{b}") for a, b in _MOMENTS)
     alive = F.expr(f"max(step) >= -{_ALIVE_WEEKS} AND count_if(step >= -2 * {_ALIVE_WEEKS}) >= 2 AS is_alive")
     return weeks.groupBy(*line).agg(F.max("category").alias("category"), alive, *means, *moments)
 
 
 def _waves(lines: DataFrame) -> DataFrame:
     """Per category, the ridge least-squares amplitudes of a yearly sine and cosine."""
-    pooled = lines.groupBy("category").agg(*sums("ss", "cc", "sc", "sy", "cy")).fillna(0)
+    pooled = lines.groupBy("category").agg(*sums(*_MOMENTS)).fillna(0)
     determinant = f"((ss + {_RIDGE}) * (cc + {_RIDGE}) - sc * sc)"
     return pooled.selectExpr(
         "category",
@@ -84,7 +86,8 @@ def backtest(history: DataFrame, weeks: int = 8, active_weeks: int = 13) -> Data
     last_day = history.agg(F.max(F.unix_date(monday_of()))).first()[0]
     first_week = F.date_from_unix_date(F.lit(last_day).cast("int") - 7 * (weeks - 1))
     step = F.col("step")
-    recent = _with_step(history.where(F.col("retail_week_start") >= F.date_sub(first_week, 7 * active_weeks)), first_week)
+    is_recent = F.col("retail_week_start") >= F.date_sub(first_week, 7 * active_weeks)
+    recent = _with_step(history.where(is_recent), first_week)
     pairs = recent.groupBy(*PAIR).agg(
         F.array(*(sum_where(step == ahead, "units") for ahead in range(weeks))).alias("actuals"),
         sum_where(step == -1, "units").alias("naive_units"),

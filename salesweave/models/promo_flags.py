@@ -56,7 +56,8 @@ def promo_probabilities(history: DataFrame, test_weeks: int = 13) -> DataFrame:
     weeks = weeks.withColumn("is_test", F.unix_date("week") + 7 * test_weeks > F.lit(measured["last_day"]))
     intercept, *slopes = _fit_logistic(weeks.where("NOT is_test"))
     log_odds = sum((F.col(name) * (slope / _STEPS) for name, slope in zip(_FEATURE_REACH, slopes)), F.lit(intercept))
-    return weeks.select(*SERIES, "week", "known_promo", "is_test", (1 / (1 + F.exp(-log_odds))).alias("promo_probability"))
+    probability = 1 / (1 + F.exp(-log_odds))
+    return weeks.select(*SERIES, "week", "known_promo", "is_test", probability.alias("promo_probability"))
 
 
 def infer_promo_flag(spark: SparkSession, data_dir: str) -> DataFrame:

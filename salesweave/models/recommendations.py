@@ -23,14 +23,14 @@ _GROUP_WIDTHS = (1, 1, 1, 1, 1, 1, 2, 2, 2, 2, 3, 3)
 
 
 def _memberships(listings: DataFrame) -> DataFrame:
-    """(retailer, carried, peer_group, width, members) for the groups with at least two members."""
+    """(retailer, peer_group, width, members) for the groups with at least two members."""
     hashes = F.array(*(F.min(F.xxhash64(F.lit(seed), "upc")) for seed in range(sum(_GROUP_WIDTHS))))
     groups = [
         f"struct(xxhash64(slice(hashes, {sum(_GROUP_WIDTHS[:at]) + 1}, {width})) AS peer_group, {width} AS width)"
         for at, width in enumerate(_GROUP_WIDTHS)
     ]
-    signatures = listings.groupBy("retailer").agg(F.count("*").alias("carried"), hashes.alias("hashes"))
-    joined = signatures.selectExpr("retailer", "carried", f"inline(array({', '.join(groups)}))")
+    signatures = listings.groupBy("retailer").agg(hashes.alias("hashes"))
+    joined = signatures.selectExpr("retailer", f"inline(array({', '.join(groups)}))")
     sizes = joined.groupBy("peer_group").agg(F.count("*").alias("members")).where("members > 1")
     return checkpoint(join_on(joined, sizes, ["peer_group"]))
 
@@ -42,17 +42,20 @@ def recommend(history: DataFrame, count: int = 10) -> DataFrame:
     groups and small ones. A product's best group counts.
     """
     listings = history.where("units > 0").groupBy("retailer", "upc")
-    listings = checkpoint(listings.agg(ratio(F.sum("net_sales"), F.count_distinct(monday_of())).alias("weekly_sales")))
+    listings = listings.agg(ratio(F.sum("net_sales"), F.count_distinct(monday_of())).alias("weekly_sales"))
+    listings = with_running_totals(listings, ["upc"], ["retailer"], number=F.lit(1))
     memberships = _memberships(listings)
+    contributions = join_on(listings, memberships, ["retailer"])
 
-    pooled = join_on(listings, memberships, ["retailer"]).groupBy("peer_group", "width", "members", "upc")
+    pooled = contributions.groupBy("peer_group", "width", "members", "upc")
     pooled = pooled.agg(F.count("*").alias("peer_count"), F.round(F.avg("weekly_sales"), 4).alias("peer_weekly_sales"))
     closeness = F.pow(F.col("width") / max(_GROUP_WIDTHS), 2)
     scored = pooled.withColumn("score", closeness * F.expr("peer_weekly_sales * peer_count / (members + 1)"))
     ranked = with_running_totals(scored, [F.desc("score"), "upc"], ["peer_group"], place=F.lit(1))
 
-    # No more than `carried` of a group's products are the retailer's own, so its best new ones lie within this depth.
-    places = memberships.selectExpr("retailer", "peer_group", f"explode(sequence(1, carried + {count})) AS place")
+    # A group's best `count` new products lie within its first `count` places plus one per product already carried.
+    places = memberships.selectExpr("retailer", "peer_group", f"explode(sequence(1L, {count})) AS place")
+    places = places.union(contributions.select("retailer", "peer_group", F.col("number") + count))
     offers = join_on(join_on(places, ranked, ["peer_group", "place"]), listings, ["retailer", "upc"], "left_anti")
     figures = ["score", "peer_count", "peer_weekly_sales"]
     best = keep_last(offers.select("retailer", "upc", *figures), ["retailer", "upc"], figures)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesweave.functions.columns import sums
+from salesweave.operators.joins import lookup_join
 from salesweave.session import side_by_side
 from salesweave.sources.tables import read_history
 from salesweave.storage import checkpoint, checkpoint_measured, empty_table
@@ -39,29 +41,32 @@ def _best_centres(mixes: DataFrame, retailers: int, segments: int, restarts: int
     points = checkpoint(pinned.select(array_to_vector("mix").alias("features")))
 
     def fit(seed: int) -> tuple[float, list[list[float]]]:
-        model: KMeansModel = KMeans(k=segments, seed=seed, initSteps=segments, tol=1e-9, maxIter=200).fit(points)
+        model = KMeans(k=segments, seed=seed, initSteps=segments, tol=1e-6, maxIter=100).fit(points)
         return model.summary.trainingCost, sorted(centre.round(12).tolist() for centre in model.clusterCenters())
 
     fits = side_by_side(mixes.sparkSession, *(partial(fit, seed) for seed in range(restarts)))
     return min(fits, key=lambda found: float(f"{found[0]:.9g}"))[1]
 
 
+def _squared_distance(centre: Column) -> Column:
+    squares = F.zip_with("mix", centre, lambda own, other: (own - other) * (own - other))
+    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+
+
 def segment_retailers(history: DataFrame, segments: int = 5, restarts: int = 8) -> DataFrame:
     """Per retailer: its segment, and the squared distance of its mix from the segment's mean mix."""
     mixes, measured = checkpoint_measured(_mixes(history), retailers=F.count("*"))
     if not measured["retailers"]:
         return empty_table(history.sparkSession, _RESULT)
     centres = F.lit(_best_centres(mixes, measured["retailers"], segments, restarts))
-    distances = F.transform(
-        centres,
-        lambda centre: F.aggregate(F.zip_with("mix", centre, lambda a, b: (a - b) ** 2), F.lit(0.0), lambda a, b: a + b),
-    )
-    return mixes.withColumn("distances", distances).selectExpr(
-        "retailer",
-        "net_sales",
-        "int(array_position(distances, array_min(distances))) AS segment_id",
-        "array_min(distances) AS squared_distance",
+    assigned = mixes.withColumn("distances", F.transform(centres, _squared_distance)).withColumn(
+        "segment_id", F.expr("int(array_position(distances, array_min(distances)))")
     )
+    # A fit may stop just short of convergence, so distances are reported to the segments' actual means.
+    mean = F.transform(vector_to_array(Summarizer.mean(array_to_vector("mix"))), lambda share: F.round(share, 12))
+    means = assigned.groupBy("segment_id").agg(mean.alias("mean"))
+    distance = _squared_distance(F.col("mean")).alias("squared_distance")
+    return lookup_join(assigned, means, ["segment_id"]).select("retailer", "net_sales", "segment_id", distance)
 
 
 def retailer_segments(spark: SparkSession, data_dir: str) -> DataFrame:

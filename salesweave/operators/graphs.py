@@ -35,7 +35,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "explode(array(a, b)) AS node", f"if((xxhash64({seed}, a), a) < (xxhash64({seed}, b), b), a, b) AS lower"
         )
         merges = ends.groupBy("node").agg(F.min_by("lower", F.xxhash64(F.lit(seed), "lower")).alias("target"))
-        moved = join_on(join_on(state, merges.toDF("a", "new_a"), ["a"], "left"), merges.toDF("b", "new_b"), ["b"], "left")
+        moved = join_on(state, merges.toDF("a", "new_a"), ["a"], "left")
+        moved = join_on(moved, merges.toDF("b", "new_b"), ["b"], "left")
         state = moved.where("is_member OR new_a != new_b").selectExpr(
             "if(is_member, a, least(new_a, new_b)) AS a",
             "if(is_member, coalesce(new_b, b), greatest(new_a, new_b)) AS b",

@@ -35,7 +35,8 @@ def _piece_signatures(texts: DataFrame, edits: int, slack: int) -> DataFrame:
         .withColumn("shift", F.expr(f"explode(sequence({-slack}, {slack}))"))
         .withColumn("width", F.expr(f"int(size DIV {edits + 1})"))
     )
-    return pieces.selectExpr("text", "xxhash64(size, piece, substr(text, piece * width + shift + 1, width)) AS signature")
+    content = "substr(text, piece * width + shift + 1, width)"
+    return pieces.selectExpr("text", f"xxhash64(size, piece, {content}) AS signature")
 
 
 def near_spellings(probes: DataFrame, known: DataFrame, max_distance: int) -> DataFrame:
@@ -47,6 +48,8 @@ def near_spellings(probes: DataFrame, known: DataFrame, max_distance: int) -> Da
     offered = _deletion_signatures(known.where(length <= _LONGEST_FOR_DELETIONS + max_distance), max_distance).union(
         _piece_signatures(known.where(length > _LONGEST_FOR_DELETIONS - max_distance), max_distance, slack=0)
     )
-    sharing = join_on(probing.toDF("probe", "signature"), offered.toDF("known", "signature").hint("merge"), ["signature"])
+    # Spark's size estimates ignore the fan-out into signatures and would broadcast far too much.
+    offered = offered.toDF("known", "signature").hint("merge")
+    sharing = join_on(probing.toDF("probe", "signature"), offered, ["signature"])
     distances = sharing.groupBy("probe", "known").agg(F.levenshtein("probe", "known", max_distance).alias("distance"))
     return distances.where("distance >= 0")

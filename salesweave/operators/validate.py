@@ -42,9 +42,9 @@ def is_valid() -> Column:
     return F.col("rejection_reason").isNull()
 
 
-def valid_rows(judged: DataFrame) -> DataFrame:
-    return judged.where(is_valid()).drop("rejection_reason")
+def valid_rows(checked: DataFrame) -> DataFrame:
+    return checked.where(is_valid()).drop("rejection_reason")
 
 
-def rejected_rows(judged: DataFrame) -> DataFrame:
-    return judged.where(~is_valid())
+def rejected_rows(checked: DataFrame) -> DataFrame:
+    return checked.where(~is_valid())

@@ -74,7 +74,7 @@ class Curator:
         return paired
 
     def settle(self, candidates: DataFrame, key_profile: DataFrame, by_units: bool = True) -> DataFrame:
-        """Pick, complete and judge each key's winner, and tally the key's `_pairings` and `_feed_rows` per provider.
+        """Pick, complete and validate each key's winner, and tally its `_pairings` and `_feed_rows` per provider.
 
         Without `by_units`, which is for feeds that deliver no units, a key's last row wins. See Lookup.join for
         `key_profile`.

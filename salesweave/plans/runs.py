@@ -15,7 +15,7 @@ from salesweave.operators.enrich import Masters
 from salesweave.operators.harmonize import union_by_name
 from salesweave.plans.settings import DEFAULT_SETTINGS, Outputs, Settings
 from salesweave.plans.weekly import RunResult, run_weekly
-from salesweave.schema import CANONICAL_COLUMNS, PROVIDERS, REQUIRED_FIELDS
+from salesweave.schema import CANONICAL_COLUMNS, LINEAGE, PROVIDERS, REQUIRED_FIELDS
 from salesweave.session import side_by_side
 from salesweave.sinks.dead_letters import today_utc
 from salesweave.sources.folders import read_master
@@ -57,8 +57,7 @@ def weekly_run_brand_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_run_dead_letters(spark: SparkSession, data_dir: str, run_date: date = date(2021, 10, 20)) -> DataFrame:
     """The rows that the default run quarantines, with their reasons, as read back from JSON Lines."""
     letters = _run(spark, data_dir, run_date=run_date).tables.dead_letters.read()
-    lineage = ("__source", "row_id", "__source_file")
-    return letters.select(*lineage, *CANONICAL_COLUMNS, "flow_type", "remark", "rejection_reason")
+    return letters.select(*LINEAGE, *CANONICAL_COLUMNS, "flow_type", "remark", "rejection_reason")
 
 
 def weekly_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:

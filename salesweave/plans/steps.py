@@ -15,7 +15,7 @@ from salesweave.operators.enrich import enrich
 from salesweave.operators.harmonize import harmonize
 from salesweave.operators.metrics import promotion_split, with_market_share, with_unit_price
 from salesweave.plans.curation import Curator, read_curated
-from salesweave.schema import CANONICAL_COLUMNS, DEDUPE_KEY, LAYOUTS, OUTLET, READER_COLUMNS
+from salesweave.schema import CANONICAL_COLUMNS, DEDUPE_KEY, LAYOUTS, LINEAGE, OUTLET, READER_COLUMNS
 from salesweave.sources.landing import read_landed_feeds
 from salesweave.sources.tables import read_feeds, read_history, read_masters, read_table
 from salesweave.storage import checkpoint_measured
@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 def harmonize_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three feeds as one cleaned, typed table with provider, file lineage and fiscal week."""
     rows = harmonize(read_feeds(spark, data_dir))
-    return rows.select("__source", "row_id", "__source_file", "arrived_at", *CANONICAL_COLUMNS, "flow_type", "remark")
+    return rows.select(*LINEAGE, "arrived_at", *CANONICAL_COLUMNS, "flow_type", "remark")
 
 
 def scan_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def dedupe_best_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     curator = Curator.prepare(spark, read_masters(spark, data_dir))
     winners = curator.counted_winners(harmonize_feeds(spark, data_dir).drop("arrived_at", "flow_type", "remark"))
     beaten = (F.col("_pairings") - 1).alias("pairings_beaten")
-    return winners.select("__source", "row_id", "__source_file", *CANONICAL_COLUMNS, beaten, "rejection_reason")
+    return winners.select(*LINEAGE, *CANONICAL_COLUMNS, beaten, "rejection_reason")
 
 
 def dedupe_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:

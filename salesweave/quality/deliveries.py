@@ -172,8 +172,8 @@ def heavy_keys(rows: DataFrame, share: float = 0.005, tolerance: float = 0.001)
     providers = rows.groupBy("__source").agg(
         F.count("*").alias("total_rows"), F.expr(f"map({', '.join(sketches)})").alias("heaviest")
     )
-    per_column = providers.select("__source", F.explode("heaviest").alias("key_column", "found"), "total_rows")
-    found = per_column.selectExpr("__source", "key_column", "inline(found) AS (key_value, estimated_rows)", "total_rows")
+    columns = providers.select("__source", F.explode("heaviest").alias("key_column", "found"), "total_rows")
+    found = columns.selectExpr("__source", "key_column", "inline(found) AS (key_value, estimated_rows)", "total_rows")
     return found.where(F.col("key_value").isNotNull() & (F.col("estimated_rows") >= threshold * F.col("total_rows")))
 
 

@@ -36,6 +36,8 @@ CANONICAL_COLUMNS = ("retail_week_start", "fiscal_week", *TEXT_COLUMNS, "units",
 
 # Added to a raw feed by whatever read it. row_id grows in reading order; arrived_at is optional.
 READER_COLUMNS = ("row_id", "source_file", "arrived_at")
+# What identifies the feed row behind a harmonized row.
+LINEAGE = ("__source", "row_id", "__source_file")
 
 OUTLET = ("retailer", "banner", "region", "channel")
 DEDUPE_KEY = ("fiscal_week", "upc", *OUTLET, "__source_file")

@@ -31,9 +31,9 @@ def stored_types(path: str) -> str:
     is_local = path.startswith("file:")
     file_system, name = (None, path.removeprefix("file:")) if is_local else arrow_fs.FileSystem.from_uri(path)
     with arrow_parquet.ParquetFile(name, filesystem=file_system, coerce_int96_timestamp_unit="us") as stored:
-        fields = [field for field in stored.schema_arrow if not pa.types.is_null(field.type)]
-    types = {field.name.lower(): from_arrow_type(field.type, prefer_timestamp_ntz=True).simpleString() for field in fields}
-    too_fine = (field.name.lower() for field in fields if pa.types.is_timestamp(field.type) and field.type.unit == "ns")
+        kinds = {field.name.lower(): field.type for field in stored.schema_arrow if not pa.types.is_null(field.type)}
+    types = {name: from_arrow_type(kind, prefer_timestamp_ntz=True).simpleString() for name, kind in kinds.items()}
+    too_fine = (name for name, kind in kinds.items() if pa.types.is_timestamp(kind) and kind.unit == "ns")
     return json.dumps(types | dict.fromkeys(too_fine, NANOSECONDS), sort_keys=True)
 
 

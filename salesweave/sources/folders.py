@@ -87,7 +87,7 @@ def _read_csv(spark: SparkSession, pattern: str, null_tokens: Sequence[str], mul
 
 
 def _mergeable_groups(paths: DataFrame) -> list[tuple[dict[str, str], list[str]]]:
-    """(column types, files) for groups of Parquet files in which no column has two types. Executors read the footers."""
+    """(column types, files) per group of Parquet files in which no column has two types. Executors read the footers."""
     layouts = paths.groupBy(F.udf(stored_types, useArrow=True)("path")).agg(F.collect_list("path")).collect()
     groups = []
     for encoded, files in sorted(layouts):

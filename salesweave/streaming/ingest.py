@@ -15,7 +15,7 @@ from salesweave.operators.metrics import with_unit_price
 from salesweave.operators.validate import rejected_rows, valid_rows
 from salesweave.plans.curation import Curator, staged_winners
 from salesweave.plans.settings import DEFAULT_SETTINGS, Settings
-from salesweave.schema import CANONICAL_COLUMNS, CURATED_COLUMNS
+from salesweave.schema import CANONICAL_COLUMNS, CURATED_COLUMNS, LINEAGE
 from salesweave.session import side_by_side
 from salesweave.sinks.dead_letters import DeadLetters
 from salesweave.sinks.partitioned import PartitionedTable
@@ -90,7 +90,7 @@ class CuratedRows(StreamingJob):
         if settings.partition_column not in settings.dedupe_key:
             raise ValueError("Winners can only be kept up to date if the partition column is in the deduplication key.")
         self.curator = Curator.prepare(self.spark, masters, settings)
-        needed = ("__source", "__source_file", "row_id", *CANONICAL_COLUMNS, *settings.dedupe_key, *settings.required_fields)
+        needed = (*LINEAGE, *CANONICAL_COLUMNS, *settings.dedupe_key, *settings.required_fields)
         self.rows = self.curator.harmonize(feeds).select(*dict.fromkeys(needed))
         # Stored rows keep what ranks them, so that they can defend their place.
         self.stored_columns = [*self.rows.columns, *self.curator.master_order]
@@ -101,8 +101,8 @@ class CuratedRows(StreamingJob):
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         touched = self.curated.folders_of(rows)
-        entrants = (self.curated.read_folders(touched), self.rejected.read_folders(touched), self.curator.candidates(rows))
-        contest = self.curator.settle(union_by_name(entrants), key_profile=rows)
+        stored = (table.read_folders(touched) for table in (self.curated, self.rejected))
+        contest = self.curator.settle(union_by_name([*stored, self.curator.candidates(rows)]), key_profile=rows)
         with staged_winners(contest.select(*self.stored_columns, "rejection_reason")) as winners:
             side_by_side(
                 self.spark,

@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial, reduce
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,25 +15,37 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from salesweave.session import side_by_side
 from salesweave.storage import fresh_folder, literal_path, make_folder
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+# State lies off the heap, in one RocksDB per partition that uploads only its changes and does not count its rows.
+_ROCKSDB_STATE = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
+_starting = Lock()
+
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A stream fixes these at its first start. Unless chosen otherwise, state lies off the heap, a part per core."""
-    defaults = {
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
-    unchosen = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unchosen:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session has not chosen, just for the moment in which a stream copies them."""
+    with _starting:
+        defaults = {
+            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+            # No job here emits anything when only the watermark moves, so old state can wait for the next batch.
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+            **({} if spark.conf.get(_STATE_STORE, None) else _ROCKSDB_STATE),
+        }
+        unchosen = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unchosen:
-            spark.conf.unset(name)
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in unchosen:
+                spark.conf.unset(name)
 
 
 class StreamingJob(ABC):
@@ -49,7 +62,7 @@ class StreamingJob(ABC):
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume. Without a `trigger`, such as processingTime, it works off what is there and stops."""
         writer = self._writer().option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _state_defaults(self.spark):
+        with _stream_defaults(self.spark):
             return writer.trigger(**(trigger or {"availableNow": True})).start()
 
     def catch_up(self) -> None:
@@ -66,8 +79,9 @@ class Playback:
         self.inbox = fresh_folder(self.spark, "inbox")
         self.streams = {}
         for name, table in tables.items():
-            make_folder(self.spark, f"{self.inbox}/{name}")
-            self.streams[name] = self.spark.readStream.schema(table.schema).parquet(literal_path(f"{self.inbox}/{name}"))
+            folder = f"{self.inbox}/{name}"
+            make_folder(self.spark, folder)
+            self.streams[name] = self.spark.readStream.schema(table.schema).parquet(literal_path(folder))
 
     def deliver(self, name: str, rows: DataFrame) -> None:
         rows.write.parquet(f"{self.inbox}/{name}", mode="append")

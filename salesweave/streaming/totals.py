@@ -20,7 +20,7 @@ from salesweave.operators.metrics import (
     with_brand_share,
     with_unit_price,
 )
-from salesweave.schema import DEFAULT_DIMENSIONS
+from salesweave.schema import DEFAULT_DIMENSIONS, LINEAGE
 from salesweave.session import side_by_side
 from salesweave.sinks.dead_letters import DeadLetters
 from salesweave.sinks.partitioned import PartitionedTable
@@ -68,7 +68,7 @@ def stream_brand_share(spark: SparkSession, data_dir: str) -> DataFrame:
 class WeeklyClose(StreamingJob):
     """Close each provider's week `deadline_days` after its Monday. Later rows go to `late`, undated to `undated`.
 
-    Lateness is judged by a row's own arrival time and not by a watermark, so the order of reading cannot change it.
+    Lateness rests on a row's own arrival time and not on a watermark, so the order of reading cannot change it.
     Each batch appends its subtotals to a ledger exactly once, and `totals` adds the ledger up.
     """
 
@@ -102,14 +102,14 @@ class WeeklyClose(StreamingJob):
         return undated.withColumn("rejection_reason", F.lit("missing_required"))
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        batch, feed_row = f"batch-{batch_id}", ["__source", "__source_file", "row_id"]
+        batch = f"batch-{batch_id}"
         rows.persist()
         try:
             side_by_side(
                 self.spark,
                 lambda: self.ledger.append_once(self._subtotals(rows), batch, ["__source", "week"]),
-                lambda: self.late.append_once(rows.where("is_late"), batch, feed_row),
-                lambda: self.undated.append_once(self._undated(rows), batch, feed_row),
+                lambda: self.late.append_once(rows.where("is_late"), batch, LINEAGE),
+                lambda: self.undated.append_once(self._undated(rows), batch, LINEAGE),
             )
         finally:
             rows.unpersist()
@@ -120,7 +120,8 @@ class WeeklyClose(StreamingJob):
     def totals(self) -> DataFrame:
         """Per provider and week: on-time and late rows and sales, and the last arrival."""
         measures = sums("on_time_rows", "late_rows", "on_time_sales", "late_sales")
-        return self.ledger.read().groupBy("__source", "week").agg(*measures, F.max("last_arrival").alias("last_arrival"))
+        weeks = self.ledger.read().groupBy("__source", "week")
+        return weeks.agg(*measures, F.max("last_arrival").alias("last_arrival"))
 
 
 def stream_weekly_close(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A small data folder that is far dirtier than a real one. All of it, corrupted text included, is made up for the tests.
+"""A small data folder, far dirtier than a real one. All of it, corrupted text included, is made up for the tests.
 
 Values come from short lists, so that keys collide, numbers tie and every rule's edge is reached many times.
 """
@@ -73,7 +73,7 @@ def _feed(random: Random, provider: str) -> list[dict]:
         if provider == "internal":
             row["fiscal_week"] = _soil(random, random.choice(["202109", "202153", "0042", "W 9/21", "it's"]), 0.9)
             row["flow_type"] = random.choice(["sell_in", "sell_out", "sell_out", "Sell_In", " sell_in", None])
-            row["remark"] = random.choice([None, "", 'line\n"quoted" é\\'])
+            row["remark"] = random.choice([None, "", 'line\n"quoted"\u2028é\\'])
         rows.append(row)
     original = [_raw_sale(random) for _ in range(3)]
     resends = {"z.csv": original, "y.csv": original[::-1], "x.csv": original + original[:1], "w.csv": original}
@@ -112,7 +112,8 @@ def _history(random: Random) -> list[dict]:
     rows = []
     for _ in range(90):
         line = {name: random.choice(values + [None]) for name, values in TEXTS.items()}
-        line |= {"upc": random.choice(TEXTS["upc"] + ["C7", ""]), "category": random.choice(["Sauces"] * 3 + ["", None])}
+        line |= {"upc": random.choice(TEXTS["upc"] + ["C7", ""])}
+        line |= {"category": random.choice(["Sauces"] * 3 + ["", None])}
         line |= {"retailer": random.choice(["Acme Mart", "Bolt", "R0", "Twig", "Tail"]), "channel": random.choice("GC")}
         line |= {"provider": random.choice(PROVIDERS)}
         start = random.choice([0, 0, 13, 45])
@@ -167,7 +168,8 @@ def _landed_file(random: Random, number: int) -> dict:
     sales = [_raw_sale(random) for _ in range(random.choice([0, 30, 30, 60]))]
     cells = [[row[named[name]] for name in header] for row in sales]
     suffix = [".csv", ".CSV", ".csv.gz", ".Csv.GZ", ".parquet", ".PARQUET", ".csv.bak"][number % 7]
-    content = _parquet_bytes(random, header, cells, layout) if "parq" in suffix.lower() else _csv_bytes(random, header, cells)
+    is_parquet = suffix.lower() == ".parquet"
+    content = _parquet_bytes(random, header, cells, layout) if is_parquet else _csv_bytes(random, header, cells)
     return {
         "file_path": f"{provider}/2021-03/drop {number}+%20é{suffix}",
         "content": gzip.compress(content) if suffix.lower().endswith("gz") else content,
@@ -183,7 +185,9 @@ def _landing(random: Random) -> list[dict]:
 
 def _calendar() -> list[tuple]:
     starts = [date(2020, 2, 2) + timedelta(weeks=4 * period) for period in range(15)]
-    periods = [(day, day + timedelta(days=27), 2020 + n // 12, n % 12 // 3 + 1, n % 12 + 1) for n, day in enumerate(starts)]
+    periods = [
+        (day, day + timedelta(days=27), 2020 + n // 12, n % 12 // 3 + 1, n % 12 + 1) for n, day in enumerate(starts)
+    ]
     return periods[:3] + periods[4:]
 
 

@@ -11,7 +11,14 @@ from tests.awkward_tables import write_awkward_tables, write_empty_tables
 def spark():
     session = build_session(
         "salesweave-tests",
-        {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"},
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "6g",
+            "spark.default.parallelism": "2",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.ui.retainedExecutions": "10",
+            "spark.ui.showConsoleProgress": "false",
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session

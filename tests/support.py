@@ -23,7 +23,8 @@ FIRST_MONDAY = date(2020, 1, 6)
 def arrow_table(schema: str, rows: list) -> pa.Table:
     """Rows are tuples, or dictionaries whose missing columns are null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:

@@ -54,7 +54,8 @@ def test_price_quantiles(spark, data_dir, history):
     groups = defaultdict(list)
     for row in history:
         if row["units"] > 0:
-            groups[row["category"], row["channel"], bool(row["promo_flag"])].append(float(row["net_sales"]) / row["units"])
+            price = float(row["net_sales"]) / row["units"]
+            groups[row["category"], row["channel"], bool(row["promo_flag"])].append(price)
     result = tuples(approx_price_quantiles(spark, data_dir))
     assert Counter(row[:4] for row in result) == Counter((*key, len(prices)) for key, prices in groups.items())
     for row in result:
@@ -95,7 +96,8 @@ def test_the_audit_sample_is_a_weighted_part_of_every_stratum(spark, data_dir, h
         assert (row["stratum_rows"], row["weight"]) == (sizes[stratum], sizes[stratum] / taken[stratum])
 
     variance = """SELECT sum(n * greatest(n - 25, 0) * spread / 25)
-                  FROM (SELECT count(*) n, var_samp(net_sales) spread FROM sales_history GROUP BY provider, fiscal_week)"""
+                  FROM (SELECT count(*) n, var_samp(net_sales) spread
+                        FROM sales_history GROUP BY provider, fiscal_week)"""
     error = sum(row["weight"] * float(row["net_sales"]) for row in sample) - float(sum(r["net_sales"] for r in history))
     assert abs(error) <= 5 * math.sqrt(run_sql(variance, data_dir)[0][0].as_py())
 

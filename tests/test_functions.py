@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesweave.functions.columns import ratio
+from salesweave.functions.leave_one_out import separable_sum, sum_without
 from salesweave.functions.packs import parse_pack
 from salesweave.functions.parsing import DATE_FORMATS, as_text, clean_text, parse_date, parse_flag, parse_number
 from salesweave.functions.weeks import fiscal_week, monday_of, nearest_monday, week_number
-from tests.support import frame, settings_of
+from tests.support import frame, settings_of, tuples
 
 
 def evaluate(spark, expression, values, data_type="string") -> list:
@@ -26,8 +27,8 @@ def assert_maps(spark, expression, cases: dict, data_type="string") -> None:
 
 def test_text_is_trimmed_and_collapsed_but_otherwise_kept(spark):
     cases = dict.fromkeys(["  a \t b\n", "a\x00b", "a\xa0b", "a  b", "a b ", " a b", "a b\n", "a b"], "a b")
-    cases |= {"": None, "   ": None, "　\x7f": None, None: None}
-    cases |= {kept: kept for kept in ("0012", "NA", "é", "a​b", "x" * 100_000)}
+    cases |= {"": None, "   ": None, "\u3000\x7f": None, None: None}
+    cases |= {kept: kept for kept in ("0012", "NA", "e\u0301", "a\u200bb", "x" * 100_000)}
     assert_maps(spark, clean_text("value"), cases)
 
 
@@ -48,18 +49,19 @@ def test_numbers(spark, ansi):
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_dates(spark, ansi):
-    spellings = ["2025-01-06", "2025-1-6 10:00", "2025-01-06Tnoon", " 01/06/2025\n", "1/6/2025", "20250106", "2025/1/06"]
-    junk = ["2025-02-30", "13/1/2025", "1/6/25", "2025", "2025-01", "2025-01-06x", "1/6/2025 10:00", "0000-01-01", "TBD"]
-    cases = dict.fromkeys(spellings, date(2025, 1, 6)) | dict.fromkeys([*junk, "", None])
+    spellings = ["2025-01-06", "2025-1-6 10:00", "2025-01-06Tnoon", " 01/06/2025\n", "1/6/2025"]
+    spellings += ["20250106", "2025/1/06"]
+    junk = ["2025-02-30", "13/1/2025", "1/6/25", "2025", "2025-01", "2025-01-06x", "1/6/2025 10:00", "0000-01-01"]
+    cases = dict.fromkeys(spellings, date(2025, 1, 6)) | dict.fromkeys([*junk, "TBD", "", None])
     cases |= {"2/29/2024": date(2024, 2, 29), "15821010": date(1582, 10, 10), "12/30/2011": date(2011, 12, 30)}
     with settings_of(spark, {"spark.sql.ansi.enabled": ansi, "spark.sql.session.timeZone": "America/Sao_Paulo"}):
         assert_maps(spark, parse_date("value"), cases)
 
 
 def test_further_date_formats_can_be_configured(spark):
-    cases = dict.fromkeys(["1/6/25", "06.01.2025", "6 Jan 2025", "1/6/2025 9:30"], date(2025, 1, 6)) | {"06x01x2025": None}
+    cases = dict.fromkeys(["1/6/25", "06.01.2025", "6 Jan 2025", "1/6/2025 9:30"], date(2025, 1, 6))
     formats = (*DATE_FORMATS, "M/d/yy", "dd.MM.yyyy", "d MMM yyyy", "M/d/yyyy H:mm")
-    assert_maps(spark, parse_date("value", formats), cases)
+    assert_maps(spark, parse_date("value", formats), cases | {"06x01x2025": None})
 
 
 def test_flags(spark):
@@ -120,6 +122,14 @@ def test_a_ratio_is_null_unless_it_is_a_number_over_a_positive_divisor(spark):
     assert evaluate(spark, ratio("value", "value"), [2.0, 0.0, -1.0, None, math.inf], "double") == [1, *[None] * 4]
 
 
+@pytest.mark.parametrize("values", [[0.1, 9e9], [1e300, 0.001], [math.inf, 2.5], [math.inf, math.inf], [None, 0.0]])
+def test_the_sum_of_the_others_is_exact_beside_huge_and_infinite_values(spark, values):
+    rows = frame(spark, "position int, value double", list(enumerate(values))).withColumn("team", F.lit(1))
+    totals = rows.groupBy("team").agg(separable_sum(F.col("value")).alias("total"))
+    found = tuples(rows.join(totals, "team").select("position", sum_without(F.col("total"), F.col("value"))))
+    assert found == [(at, sum(filter(None, values[:at] + values[at + 1 :]))) for at in range(len(values))]
+
+
 def test_pack_sizes(spark):
     readable = {"6 x 12 FL OZ": ("l", 72 * 0.0295735295625), "1.5lb": ("kg", 1.5 * 0.45359237), "0 ct": ("ct", 0)}
     cases = readable | dict.fromkeys(["bulk", ".5l", "2x", "1.5x2g", "8oz\n", "12", "", None], ("unknown", None))

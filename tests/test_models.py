@@ -74,7 +74,8 @@ def test_held_out_flags_change_no_probability(spark, small_dir):
 @pytest.mark.parametrize("flag", [None, True])
 def test_promo_probabilities_exist_with_nothing_to_learn_from(spark, flag):
     rows = [sale(0, 0, 0, promo_flag=flag), sale(1, math.inf), sale(20), sale(0, math.inf, upc="U2")]
-    assert all(0 < row["promo_probability"] < 1 for row in records(promo_probabilities(frame(spark, "sales_history", rows))))
+    result = promo_probabilities(frame(spark, "sales_history", rows))
+    assert all(0 < row["promo_probability"] < 1 for row in records(result))
 
 
 def test_categories_are_predicted_for_products_left_out_of_training(spark, medium_dir):

@@ -81,7 +81,7 @@ def test_an_unset_empty_or_keyless_master_is_skipped(spark, caplog):
 
 
 def test_a_repeated_master_key_is_only_paired_where_it_can_change_the_row(spark):
-    listed = [{"row_id": n, "customer_name": "Acme", "retailer_banner": f"B{n % 2}", "area": f"A{n}"} for n in range(500)]
+    listed = [(n, "Acme", f"B{n % 2}", f"A{n}") for n in range(500)]
     curator = Curator.prepare(spark, Masters(customer=frame(spark, "customer_master", listed)))
     rows = harmonize({"circana": feed(spark, "circana", {"banner": "Own", "region": "East"}, {"region": "East"})})
     assert tuples(curator.candidates(rows), "row_id", "banner", "row_id_cm", "_pairings", "_is_original") == [
@@ -114,8 +114,8 @@ def test_rejection_reasons(spark):
         (None, -1.0, None): "missing_required,negative_values",
     }
     rows = frame(spark, "id int, upc string, units double, net_sales double", [(n, *c) for n, c in enumerate(cases)])
-    judged = with_rejection_reason(rows, ["upc", "units"])
-    assert tuples(judged, "id", "rejection_reason") == list(enumerate(cases.values()))
+    checked = with_rejection_reason(rows, ["upc", "units"])
+    assert tuples(checked, "id", "rejection_reason") == list(enumerate(cases.values()))
     assert all("missing_required" in row["rejection_reason"] for row in records(with_rejection_reason(rows, ["gtin"])))
 
 
@@ -127,7 +127,8 @@ def test_metrics_leave_a_table_without_their_inputs_alone(spark):
 @pytest.fixture
 def sales(spark):
     schema = "fiscal_week string, brand string, `store.size` string, units double, net_sales double, promo_flag boolean"
-    return frame(spark, schema, [("1", "A", None, 1, 1, True), ("1", None, None, 3, 9, None), ("2", "A", "L", 0, 0, False)])
+    rows = [("1", "A", None, 1, 1, True), ("1", None, None, 3, 9, None), ("2", "A", "L", 0, 0, False)]
+    return frame(spark, schema, rows)
 
 
 def test_without_brand_each_group_is_its_own_market(sales, caplog):

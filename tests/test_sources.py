@@ -207,5 +207,6 @@ def test_schema_drift(spark, data_dir):
             "extra_columns": sorted(set(header) - {*layout.values(), *CANONICAL_COLUMNS}),
             "lacks_required": any(name in missing for name in REQUIRED_FIELDS),
         }
-        expected.append({"file_path": path, "format": kind or "skipped"} | (findings if kind else dict.fromkeys(findings)))
+        findings = findings if kind else dict.fromkeys(findings)
+        expected.append({"file_path": path, "format": kind or "skipped"} | findings)
     assert_same_rows(records(landing_schema_drift(spark, data_dir)), expected)

@@ -1,7 +1,8 @@
-"""Every query that SQL can state, against that statement: on typical tables, and on awkward ones."""
+"""Every query that SQL can state, against that statement: on typical, on awkward and on empty tables."""
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -30,8 +31,21 @@ def test_the_statements_are_found():
     assert len(STATED_QUERIES) >= 64
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """All selected cases, run a few at a time: on tables this small, one query leaves most cores idle."""
+
+    def compare(query, data_dir):
+        assert_matches_sql(query(spark, data_dir), statement(query.__name__), data_dir)
+
+    selected = (item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames)
+    cases = [(case["query"], case["tables"]) for case in selected]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(query, tables): pool.submit(compare, query, request.getfixturevalue(tables)) for query, tables in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("query", STATED_QUERIES, ids=lambda query: query.__name__)
-def test_query_equals_its_statement(spark, request, query, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir), statement(query.__name__), data_dir)
+def test_query_equals_its_statement(comparisons, query, tables):
+    comparisons[query, tables].result()

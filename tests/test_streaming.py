@@ -56,7 +56,8 @@ def test_each_landed_file_is_ingested_once(spark, tmp_path):
     job = LandingIngest(playback.streams["files"], Masters(), str(tmp_path))
     paths = [("circana/a.csv",), ("circana/b.csv",)]
     for (path,) in paths:
-        playback.deliver("files", frame(spark, "landing_files", [(path, None, content), (f"{path}.bak", None, content)]))
+        files = [(path, None, content), (f"{path}.bak", None, content)]
+        playback.deliver("files", frame(spark, "landing_files", files))
         process_twice(job)
     assert tuples(job.curated.read(), "__source_file") == tuples(job.dead_letters.read(), "__source_file") == paths
 
@@ -90,11 +91,11 @@ def test_the_close_routes_late_and_undated_rows_aside(spark, tmp_path):
 @pytest.mark.parametrize("salted", [False, True])
 def test_panels_match_up_to_exactly_fourteen_days_even_across_a_clock_change(spark, tmp_path, salted):
     first = datetime(2025, 10, 25)
-    limit = first + timedelta(days=14)
+    arrivals = [first + timedelta(days=14, microseconds=over) for over in (0, 1)]
     sunday = {"retail_week_start": "2025-01-05"}
     tables = {
         "circana": feed(spark, "circana", {"arrived_at": first}, {"arrived_at": first}),
-        "nielsen": feed(spark, "nielsen", *(sunday | {"arrived_at": limit + timedelta(microseconds=n)} for n in (0, 1))),
+        "nielsen": feed(spark, "nielsen", *(sunday | {"arrived_at": arrival} for arrival in arrivals)),
     }
     with settings_of(spark, {"spark.sql.session.timeZone": "America/New_York", "spark.sql.shuffle.partitions": "2"}):
         playback = Playback(tables, "arrived_at")

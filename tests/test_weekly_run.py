@@ -80,14 +80,15 @@ def feeds(spark):
 
 
 def stored_counts(result) -> list[int]:
-    return [table.read().count() for table in (result.tables.curated, result.tables.aggregate, result.tables.dead_letters)]
+    tables = result.tables
+    return [table.read().count() for table in (tables.curated, tables.aggregate, tables.dead_letters)]
 
 
 def test_curated_rows(result):
     curated = result.tables.curated.read()
-    shown = ("fiscal_week", "brand", "retailer", "units", "net_sales", "avg_price_per_unit", "promo_flag", "market_share")
+    shown = ("fiscal_week", "brand", "retailer", "units", "net_sales", "avg_price_per_unit", "promo_flag")
     assert tuple(curated.columns) == CURATED_COLUMNS
-    assert tuples(curated, *shown) == [
+    assert tuples(curated, *shown, "market_share") == [
         ("202501", "Beta", "Bolt", 3, 0, 0, True, None),
         ("202502", None, "Acme Mart", 4, 10, 2.5, None, 0.1),
         ("202502", "Alpha", "Acme Mart", 5, 30, 6, False, 0.3),
