@@ -51,7 +51,7 @@ def _lines(past: DataFrame) -> DataFrame:
 
 def _waves(lines: DataFrame) -> DataFrame:
     """Per category, the ridge least-squares amplitudes of a yearly sine and cosine."""
-    pooled = lines.groupBy("category").agg(*sums(*_MOMENTS)).fillna(0)
+    pooled = lines.groupBy("category").agg(*sums(*_MOMENTS)).fillna(0, _MOMENTS)
     determinant = f"((ss + {_RIDGE}) * (cc + {_RIDGE}) - sc * sc)"
     return pooled.selectExpr(
         "category",
