@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from salesweave.functions.parsing import clean_text
 from salesweave.operators.dedupe import keep_first
-from salesweave.operators.harmonize import with_canonical_names
+from salesweave.operators.harmonize import with_canonical_names, with_row_id
 from salesweave.operators.joins import Lookup
 from salesweave.schema import CUSTOMER, LAYOUTS, PRODUCT, MasterSpec
 
@@ -27,7 +27,7 @@ class RepeatedMasterKeyError(ValueError):
 
 @dataclass(frozen=True)
 class Masters:
-    """The raw master tables. Either may be unset. Each has a `row_id` that gives the order of its rows."""
+    """The raw master tables. Either may be unset. Their rows rank by `row_id`, or without one as they are read."""
 
     product: DataFrame | None = None
     customer: DataFrame | None = None
@@ -48,7 +48,7 @@ class Masters:
 def clean_master(raw: DataFrame, spec: MasterSpec) -> DataFrame:
     """Rename a master's key and attributes and clean them as feed text is cleaned, so that padded keys match."""
     names = (spec.key, *spec.attributes)
-    renamed = with_canonical_names(raw, {name: _MASTER_SPELLINGS[name] for name in names})
+    renamed = with_canonical_names(with_row_id(raw), {name: _MASTER_SPELLINGS[name] for name in names})
     return renamed.withColumns({name: clean_text(name) for name in names})
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesweave.operators.joins import join_on
-from salesweave.storage import checkpoint_measured
+from salesweave.storage import checkpoint_as_table, checkpoint_measured
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,7 +25,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     state, settled = edges.where("a != b").select(start), []
     for seed in count():
-        state, measured = checkpoint_measured(state.distinct(), edges=F.count_if(~F.col("is_member")))
+        edge_count = F.count_if(~F.col("is_member"))
+        state, measured = checkpoint_measured(state.distinct(), checkpoint_as_table, edges=edge_count)
         if not measured["edges"]:
             break
         if seed:
@@ -63,7 +64,7 @@ def resolve_hierarchy(nodes: DataFrame) -> DataFrame:
     )
     open_before = None
     while True:
-        state, measured = checkpoint_measured(state, open=F.count("above"))
+        state, measured = checkpoint_measured(state, checkpoint_as_table, open=F.count("above"))
         # Once a pass resolves nothing, no deeper node can exist, and whatever is still open hangs on a loop.
         if measured["open"] in (0, open_before):
             break

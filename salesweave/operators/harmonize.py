@@ -51,6 +51,11 @@ def with_canonical_names(frame: DataFrame, spellings: Mapping[str, str]) -> Data
     return _with_text(frame, consumed).selectExpr(*canonical, *others)
 
 
+def with_row_id(frame: DataFrame) -> DataFrame:
+    """Number the rows in the order they are read, unless they have a `row_id` already."""
+    return frame if "row_id" in frame.columns else frame.withColumn("row_id", F.monotonically_increasing_id())
+
+
 def rename_feed(feed: DataFrame, provider: str) -> DataFrame:
     """A raw feed under canonical names, values untouched, with `__source` and `__source_file` as its lineage."""
     if provider not in PROVIDERS:

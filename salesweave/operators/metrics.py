@@ -52,7 +52,8 @@ def with_share_of(rows: DataFrame, totals: Lookup) -> DataFrame:
 
     A bucket can be a whole week, so its total is joined back; a window would gather the bucket in one task.
     """
-    return totals.join(rows).withColumn("market_share", ratio("net_sales", "bucket_total_sales"))
+    totalled = totals.join(rows.drop("bucket_total_sales"))
+    return totalled.withColumn("market_share", ratio("net_sales", "bucket_total_sales"))
 
 
 def with_market_share(rows: DataFrame, bucket: Sequence[str]) -> DataFrame:

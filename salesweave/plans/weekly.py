@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from salesweave.operators.enrich import Masters
+from salesweave.operators.harmonize import with_row_id
 from salesweave.operators.validate import rejected_rows, valid_rows
 from salesweave.plans.curation import Curator, staged_winners, without_counts
 from salesweave.plans.publication import Publication
@@ -74,7 +75,7 @@ def run_weekly(
 def _raw_feeds(spark: SparkSession, feeds: Mapping[str, DataFrame | str | None]) -> dict[str, DataFrame]:
     given = dict(feeds) or {PROVIDERS[0]: None}
     patterns = {provider: feed for provider, feed in given.items() if not isinstance(feed, DataFrame)}
-    return given | read_feed_files(spark, patterns)
+    return {provider: with_row_id(feed) for provider, feed in (given | read_feed_files(spark, patterns)).items()}
 
 
 def _delivers_units(feeds: Mapping[str, DataFrame]) -> bool:

@@ -21,12 +21,13 @@ from salesweave.operators.harmonize import union_by_name
 from salesweave.operators.joins import lookup_join
 from salesweave.session import side_by_side
 from salesweave.sources.decode import NANOSECONDS, stored_types
-from salesweave.sources.formats import NULL_TOKENS, format_of, warn_about_skipped
+from salesweave.sources.formats import NULL_TOKENS, format_of, spread, warn_about_skipped, wildcard_regex
 from salesweave.storage import checkpoint, empty_table, has_match, literal_path
 
 # More different header lines than this means that the files have no header at all.
 MAX_LAYOUTS = 10_000
 
+_CSV = ("csv", "csv.gz")
 _LINEAGE = ("source_file", "row_id")
 
 
@@ -41,14 +42,24 @@ def _source_file() -> Column:
     return F.regexp_replace(unescaped, "^file:(//)?", "").alias("source_file")
 
 
-def _reader(spark: SparkSession, *suffixes: str) -> DataFrameReader:
-    """A reader of only the files with one of `suffixes`, in any case."""
-    any_case = ("".join(f"[{letter}{letter.upper()}]" for letter in suffix) for suffix in suffixes)
-    return spark.read.option("pathGlobFilter", "*.{" + ",".join(any_case) + "}")
+def _scan(reader: DataFrameReader, pattern: str, suffixes: Sequence[str] = ()) -> DataFrame:
+    """Load the files that match `pattern`; given `suffixes`, only those that end in one, in any case."""
+    if suffixes:
+        any_case = ("".join(f"[{letter}{letter.upper()}]" for letter in suffix) for suffix in suffixes)
+        reader = reader.option("pathGlobFilter", "*.{" + ",".join(any_case) + "}")
+    if "**" not in pattern:
+        return reader.load(pattern)
+    # Hadoop's patterns cannot cross folders, so everything below is listed and then filtered.
+    below = reader.option("recursiveFileLookup", "true").load(_top_level(pattern))
+    return below.where(_source_file().rlike(wildcard_regex("/" + pattern[pattern.index("**") :])))
+
+
+def _top_level(pattern: str) -> str:
+    return pattern[: pattern.index("**") + 1] if "**" in pattern else pattern
 
 
 def _header_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    lines = _reader(spark, "csv", "csv.gz").text(pattern).where("_metadata.file_block_start = 0 AND value != ''")
+    lines = _scan(spark.read.format("text"), pattern, _CSV).where("_metadata.file_block_start = 0 AND value != ''")
     numbered = lines.select(_source_file(), "value", F.monotonically_increasing_id().alias("line"))
     return checkpoint(numbered.groupBy("source_file").agg(F.min_by("value", "line").alias("header")))
 
@@ -71,9 +82,8 @@ def _read_csv(spark: SparkSession, pattern: str, null_tokens: Sequence[str], mul
     file_positions = headers.join(spark.createDataFrame(positions, "header string, positions array<int>"), "header")
 
     slots = [f"cell_{position}" for position in range(max(map(len, layouts.values())))]
-    scan = _reader(spark, "csv", "csv.gz").csv(
-        pattern, ", ".join(f"{slot} string" for slot in slots), header=True, escape='"', multiLine=multi_line
-    )
+    reader = spark.read.format("csv").schema(", ".join(f"{slot} string" for slot in slots))
+    scan = _scan(reader.options(header=True, escape='"', multiLine=multi_line), pattern, _CSV)
     # A split has fewer records than bytes, so its offset plus the count within the task grows in file order.
     row_id = F.col("_metadata.file_block_start") + F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
     records = scan.select(_source_file(), row_id.alias("row_id"), F.array(*slots).alias("cells"))
@@ -82,7 +92,7 @@ def _read_csv(spark: SparkSession, pattern: str, null_tokens: Sequence[str], mul
         cell = F.get("cells", F.col("positions")[position])
         return F.when(~cell.isin(*null_tokens), cell).alias(name)
 
-    bound = lookup_join(records, file_positions.drop("header"), ["source_file"], "inner")
+    bound = lookup_join(spread(records), file_positions.drop("header"), ["source_file"], "inner")
     return [bound.select(*_LINEAGE, *(named_cell(position, name) for position, name in enumerate(names.values())))]
 
 
@@ -116,7 +126,7 @@ def _read_group(spark: SparkSession, types: dict[str, str], files: list[str]) ->
 def _read_parquet(spark: SparkSession, pattern: str, paths: DataFrame) -> list[DataFrame]:
     """One scan if Spark can merge the files' schemas, else one per group of files whose types agree."""
     try:
-        scans = [_reader(spark, "parquet").parquet(pattern, mergeSchema=True)]
+        scans = [_scan(spark.read.format("parquet").option("mergeSchema", "true"), pattern, ["parquet"])]
     except (AnalysisException, Py4JJavaError) as error:
         if "CANNOT_MERGE" not in str(error) and "PARQUET_TYPE_ILLEGAL" not in str(error):
             raise
@@ -141,12 +151,12 @@ def read_files(
     large CSV files are split among tasks.
     """
     parts = []
-    if pattern and has_match(spark, pattern):
-        listing = spark.read.format("binaryFile").load(pattern).select("path", format_of(F.col("path")).alias("format"))
+    if pattern and has_match(spark, _top_level(pattern)):
+        listing = _scan(spark.read.format("binaryFile"), pattern).withColumn("format", format_of(F.col("path")))
         formats = {row.format for row in listing.select("format").distinct().collect()}
         if None in formats:
             warn_about_skipped(listing.where("format IS NULL").select("path"))
-        if formats & {"csv", "csv.gz"}:
+        if formats.intersection(_CSV):
             parts += _read_csv(spark, pattern, null_tokens, multi_line)
         if "parquet" in formats:
             parts += _read_parquet(spark, pattern, listing.where("format = 'parquet'"))

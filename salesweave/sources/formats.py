@@ -1,4 +1,4 @@
-"""What the readers agree on: file formats, missing-value tokens and the shape of a raw feed."""
+"""What the readers agree on: path patterns, file formats and missing-value tokens."""
 
 from __future__ import annotations
 
@@ -19,6 +19,18 @@ NULL_TOKENS = (
     *("NaN", "-NaN", "nan", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
 )
 
+_WILDCARDS = {"**/": "(?:.*/)?", "**": ".*", "*": "[^/]*", "?": "[^/]"}
+
+
+def wildcard_regex(pattern: str) -> str:
+    """Translate a path pattern in which `*`, `?` and `[...]` stay within a folder and `**` crosses folders."""
+
+    def translate(match: re.Match) -> str:
+        token = match.group()
+        return _WILDCARDS.get(token) or (token.replace("[!", "[^") if len(token) > 1 else re.escape(token))
+
+    return "(?s:" + re.sub(r"(?s)\*\*/?|\[[^]]+]|.", translate, pattern) + r")\z"
+
 
 def format_of(path: Column) -> Column:
     """The one of FORMATS that a path's suffix names, else null."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from salesweave.functions.columns import quoted
 from salesweave.schema import CANONICAL_COLUMNS, LAYOUTS, PROVIDERS
 from salesweave.sources.decode import decode_outlines, decode_records
-from salesweave.sources.formats import NULL_TOKENS, format_of, spread, warn_about_skipped
+from salesweave.sources.formats import NULL_TOKENS, format_of, spread, warn_about_skipped, wildcard_regex
 
 # One top folder per provider.
 PROVIDER_PATTERNS = {provider: f"{provider}/**" for provider in PROVIDERS}
@@ -24,15 +24,12 @@ PROVIDER_PATTERNS = {provider: f"{provider}/**" for provider in PROVIDERS}
 # Columns outside the layouts that are read as columns of their own; the rest go to the `other_columns` map.
 KNOWN_EXTRAS = ("flow_type", "remark")
 
-_WILDCARDS = {"**/": "(?:.*/)?", "**": ".*", "*": "[^/]*", "?": "[^/]"}
-
 
 def path_matches(pattern: str) -> Column:
-    """Match `file_path` against a pattern in which `*` and `?` stay within a folder and `**` crosses folders."""
-    pieces = re.split(r"(\*\*/|\*\*|\*|\?)", pattern)
-    expression = "".join(_WILDCARDS.get(piece) or re.escape(piece) for piece in pieces)
+    """Whether `file_path` matches a wildcard pattern."""
     # The literal prefix is tested apart because that test reaches the scan and skips other providers' row groups.
-    return F.col("file_path").startswith(pieces[0]) & F.col("file_path").rlike(rf"(?s)\A{expression}\z")
+    path, prefix = F.col("file_path"), re.match(r"[^*?[]*", pattern).group()
+    return path.startswith(prefix) & path.rlike(r"\A" + wildcard_regex(pattern))
 
 
 def _with_format(files: DataFrame, patterns: Mapping[str, str]) -> DataFrame:

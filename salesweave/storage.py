@@ -6,7 +6,7 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from typing import Any
 
@@ -91,10 +91,23 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def checkpoint_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+def checkpoint_as_table(frame: DataFrame) -> DataFrame:
+    """Cut lineage through a Parquet table, which unlike a checkpoint also resets the optimizer's size estimate.
+
+    A loop that joins its state with itself needs that: the estimate is raised to a power with every pass, and
+    soon has so many digits that planning takes longer than running.
+    """
+    folder = fresh_folder(frame.sparkSession, "pass")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(literal_path(folder))
+
+
+def checkpoint_measured(
+    frame: DataFrame, save: Callable[[DataFrame], DataFrame] = checkpoint, /, **measures: Column
+) -> tuple[DataFrame, dict]:
     """Checkpoint `frame` and evaluate whole-table aggregates in the same pass."""
     observation = Observation()
-    saved = checkpoint(frame.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
+    saved = save(frame.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
     return saved, observation.get
 
 

@@ -117,6 +117,14 @@ def test_hierarchies_with_long_chains_and_loops(spark, chain):
     assert result == sorted((node, *figures) for node, figures in expected.items())
 
 
+def test_chains_of_thousands_take_few_passes(spark):
+    links = spark.range(1, 5000).selectExpr("id AS a", "id - 1 AS b")
+    assert tuples(connected_components(links).agg(F.count("*"), F.count_distinct("component"))) == [(5000, 1)]
+    nodes = spark.range(20_000).selectExpr("id AS node", "nullif(id - 1, -1) AS parent", "1L AS amount")
+    as_expected = "root = 0 AND depth = node AND subtree_amount = 20000 - node"
+    assert resolve_hierarchy(nodes).where(as_expected).count() == 20_000
+
+
 def _misspell(random: Random, text: str, edits: int) -> str:
     for _ in range(edits):
         at = random.randint(0, len(text))

@@ -1,6 +1,5 @@
 """Sketches, samples and suggestions, against exact figures worked out by brute force."""
 
-import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
@@ -95,11 +94,8 @@ def test_the_audit_sample_is_a_weighted_part_of_every_stratum(spark, data_dir, h
         stratum = row["provider"], row["fiscal_week"]
         assert (row["stratum_rows"], row["weight"]) == (sizes[stratum], sizes[stratum] / taken[stratum])
 
-    variance = """SELECT sum(n * greatest(n - 25, 0) * spread / 25)
-                  FROM (SELECT count(*) n, var_samp(net_sales) spread
-                        FROM sales_history GROUP BY provider, fiscal_week)"""
     error = sum(row["weight"] * float(row["net_sales"]) for row in sample) - float(sum(r["net_sales"] for r in history))
-    assert abs(error) <= 5 * math.sqrt(run_sql(variance, data_dir)[0][0].as_py())
+    assert abs(error) <= 5 * run_sql(statement("sample_standard_error"), data_dir)[0][0].as_py()
 
 
 def test_copies_are_as_likely_to_be_drawn_as_other_rows_however_the_table_is_stored(spark):

@@ -15,21 +15,13 @@ from salesweave.models.promo_flags import infer_promo_flag, promo_probabilities
 from salesweave.models.recommendations import assortment_recommendations, recommend
 from salesweave.models.segments import retailer_segments, segment_retailers
 from salesweave.sources.tables import read_history
+from salesweave.statements import statement
 from tests.support import assert_matches_sql, frame, records, run_sql, sale, tuples
 
-DATED_HISTORY = """
-    SELECT *, (week - max(week) OVER ()) // 7 AS age, max(week) OVER () AS latest
-    FROM (SELECT *, date_trunc('week', retail_week_start)::DATE AS week FROM sales_history)"""
-
 
 def test_the_forecast_beats_repeating_the_last_week(spark, medium_dir):
     result = demand_forecast(spark, medium_dir)
-    grid = f"""
-        SELECT retailer, upc, latest - 7 * back::INT AS week, sum(if(age = -back, units, 0)) AS actual_units,
-               sum(if(age = -8, units, 0)) AS naive_units
-        FROM (SELECT *, unnest(range(8)) AS back FROM ({DATED_HISTORY}))
-        GROUP BY retailer, upc, latest, back HAVING bool_or(age BETWEEN -20 AND -8)"""
-    assert_matches_sql(result.drop("forecast_units"), grid, medium_dir)
+    assert_matches_sql(result.drop("forecast_units"), statement("forecast_actuals"), medium_dir)
     actual, naive, forecast = np.array(tuples(result, "actual_units", "naive_units", "forecast_units")).T
     assert abs(actual - forecast).sum() < 0.85 * abs(actual - naive).sum()
 
@@ -54,9 +46,7 @@ def test_the_forecast_follows_a_season_and_ignores_the_test_weeks(spark):
 
 def test_promotions_are_recognised_in_held_out_weeks(spark, medium_dir):
     result = infer_promo_flag(spark, medium_dir)
-    labels = f"""SELECT provider, retailer, upc, week, bool_or(promo_flag) AS known_promo, age > -13 AS is_test
-                 FROM ({DATED_HISTORY}) GROUP BY ALL"""
-    assert_matches_sql(result.drop("promo_probability"), labels, medium_dir)
+    assert_matches_sql(result.drop("promo_probability"), statement("promo_labels"), medium_dir)
     tested = pd.DataFrame(records(result.where("is_test AND known_promo IS NOT NULL")))
     positives = tested.known_promo.sum()
     wins = tested.promo_probability.rank()[tested.known_promo].sum() - positives * (positives + 1) / 2

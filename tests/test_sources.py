@@ -97,7 +97,10 @@ def test_timestamps_in_nanoseconds_as_data_frame_libraries_store_them(read):
     assert [str(day) for (day,) in tuples(rows, "retail_week_start")] == ["1969-12-31", "2025-01-06"]
 
 
-@pytest.mark.parametrize(("pattern", "found"), [("*/?.csv", ["1"]), ("m/*.csv", ["1", "2"]), ("nowhere/*", [])])
+@pytest.mark.parametrize(
+    ("pattern", "found"),
+    [("*/?.csv", "1"), ("m/*.csv", "12"), ("m/[!a]*.csv", "2"), ("m/**/[a-c].csv", "13"), ("**", "123"), ("no/**", "")],
+)
 def test_patterns_select_files(read, pattern, found):
     feed = read({"m/a.csv": b"upc\n1", "m/bb.csv": b"upc\n2", "m/deep/c.csv": b"upc\n3"}, pattern)
     assert tuples(harmonize({"circana": feed}), "upc") == [(upc,) for upc in found]
@@ -188,12 +191,7 @@ def test_run_from_landed_files(spark, data_dir, over_landed_records):
 
 
 def test_stream_of_landed_files(spark, data_dir, over_landed_records):
-    expected = f"""
-        SELECT __source_file, fiscal_week, coalesce(rejection_reason, 'curated') AS outcome, count(*) AS row_count,
-               sum(units) FILTER (rejection_reason IS NULL) AS units,
-               sum(net_sales) FILTER (rejection_reason IS NULL) AS net_sales
-        FROM ({over_landed_records("default_pairings")}) WHERE place = 1 GROUP BY ALL"""
-    assert_matches_sql(stream_landing_ingest(spark, data_dir), expected, data_dir)
+    assert_matches_sql(stream_landing_ingest(spark, data_dir), over_landed_records("file_outcomes"), data_dir)
 
 
 def test_schema_drift(spark, data_dir):

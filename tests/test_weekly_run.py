@@ -183,6 +183,13 @@ def test_without_a_units_column_the_last_row_is_kept_and_then_rejected(spark, ou
     assert tuples(result.tables.dead_letters.read(), "row_id", "rejection_reason") == [(3, "missing_required")]
 
 
+def test_frames_without_row_ids_rank_in_the_order_they_are_read(spark, outputs):
+    rows = feed(spark, "circana", *({"net_sales": sales} for sales in "213")).drop("row_id")
+    master = frame(spark, "upc string, brand string", [("U1", brand) for brand in "BAC"])
+    result = run_weekly(spark, {"circana": rows}, Masters(master), outputs)
+    assert tuples(result.tables.curated.read(), "net_sales", "brand") == [(2, "B")]
+
+
 def test_a_custom_key_can_span_files_and_include_master_attributes(spark, outputs):
     listed = [{"row_id": n, "upc_code": "U1", "prod_brand": brand} for n, brand in enumerate("AAB")]
     feeds = {provider: feed(spark, provider, {}) for provider in ("nielsen", "circana")}
