@@ -12,39 +12,36 @@ from salesweave.operators.joins import join_on
 from salesweave.storage import checkpoint_as_table, checkpoint_measured
 
 
+def _contract(state: DataFrame, seed: int) -> DataFrame:
+    """Merge every node into the neighbour, or itself, that hashes lowest. A member whose node has no edge is done."""
+    lower = f"if((xxhash64({seed}, a), a) < (xxhash64({seed}, b), b), a, b) AS lower"
+    ends = state.where("kind = 'edge'").selectExpr("explode(array(a, b)) AS node", lower)
+    merges = ends.groupBy("node").agg(F.min_by("lower", F.xxhash64(F.lit(seed), "lower")))
+    moved = join_on(state.where("kind != 'done'"), merges.toDF("a", "new_a"), ["a"], "left")
+    moved = join_on(moved, merges.toDF("b", "new_b"), ["b"], "left")
+    return moved.where("kind = 'member' OR new_a != new_b").selectExpr(
+        "if(new_b IS NULL, 'done', kind) AS kind",
+        "if(kind = 'member', a, least(new_a, new_b)) AS a",
+        "if(kind = 'member', coalesce(new_b, b), greatest(new_a, new_b)) AS b",
+    )
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(a, b) -> (node, component) for every node on an edge. The component is named by one of its nodes.
+    """(a, b) -> (node, component) for every node linked to another. The component is named by one of its nodes.
 
-    In each pass, every node merges into the neighbour, or itself, that hashes lowest. The hash changes from pass
-    to pass, so the graph shrinks by a steady fraction whatever the order of its names (randomised contraction).
-    One table holds the edges that are left and, marked `is_member`, the node `b` that each original `a` is now in.
+    The graph is contracted until no edge is left. The hash that guides this changes from pass to pass, so the
+    graph shrinks by about half each time whatever the order of its names (randomised contraction). One table
+    holds both the edges that are left and the members: the node `b` that each original node `a` is now part of.
     """
-    start = F.expr(
-        "inline(array(struct(a, b, false AS is_member), "
-        "struct(a, a AS b, true AS is_member), struct(b AS a, b, true AS is_member)))"
-    )
-    state, settled = edges.where("a != b").select(start), []
+    state = edges.where("a != b").selectExpr("stack(3, 'edge', a, b, 'member', a, a, 'member', b, b) AS (kind, a, b)")
+    done, edge_count = [], F.count_if(F.col("kind") == "edge")
     for seed in count():
-        edge_count = F.count_if(~F.col("is_member"))
-        state, measured = checkpoint_measured(state.distinct(), checkpoint_as_table, edges=edge_count)
-        if not measured["edges"]:
+        state, left = checkpoint_measured(state.distinct(), checkpoint_as_table, edges=edge_count)
+        if not left["edges"]:
             break
-        if seed:
-            settled.append(state.where("is_settled"))
-            state = state.where("NOT is_settled")
-        ends = state.where("NOT is_member").selectExpr(
-            "explode(array(a, b)) AS node", f"if((xxhash64({seed}, a), a) < (xxhash64({seed}, b), b), a, b) AS lower"
-        )
-        merges = ends.groupBy("node").agg(F.min_by("lower", F.xxhash64(F.lit(seed), "lower")).alias("target"))
-        moved = join_on(state, merges.toDF("a", "new_a"), ["a"], "left")
-        moved = join_on(moved, merges.toDF("b", "new_b"), ["b"], "left")
-        state = moved.where("is_member OR new_a != new_b").selectExpr(
-            "if(is_member, a, least(new_a, new_b)) AS a",
-            "if(is_member, coalesce(new_b, b), greatest(new_a, new_b)) AS b",
-            "is_member",
-            "new_b IS NULL AS is_settled",
-        )
-    return reduce(DataFrame.union, (part.selectExpr("a AS node", "b AS component") for part in (*settled, state)))
+        done.append(state.where("kind = 'done'"))
+        state = _contract(state, seed)
+    return reduce(DataFrame.union, done, state).selectExpr("a AS node", "b AS component")
 
 
 def resolve_hierarchy(nodes: DataFrame) -> DataFrame:

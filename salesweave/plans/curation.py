@@ -20,13 +20,13 @@ from salesweave.operators.enrich import CondensedMaster, Masters, require_unique
 from salesweave.operators.harmonize import harmonize
 from salesweave.operators.validate import valid_rows, with_rejection_reason
 from salesweave.plans.settings import DEFAULT_SETTINGS, Settings
-from salesweave.schema import DEDUPE_KEY, PRODUCT, PROVIDERS, REQUIRED_FIELDS
+from salesweave.schema import DEDUPE_KEY, LINEAGE, PRODUCT, PROVIDERS, REQUIRED_FIELDS
 from salesweave.session import side_by_side
 from salesweave.sources.tables import read_feeds, read_masters
 from salesweave.storage import scratch_table
 
 # What curation under the default settings needs of a row.
-ESSENTIAL_COLUMNS = tuple(dict.fromkeys(("__source", "row_id", *DEDUPE_KEY, *REQUIRED_FIELDS)))
+ESSENTIAL_COLUMNS = tuple(dict.fromkeys((*LINEAGE, *DEDUPE_KEY, *REQUIRED_FIELDS)))
 
 
 @dataclass(frozen=True)
@@ -58,6 +58,7 @@ class Curator:
 
     @property
     def master_order(self) -> list[str]:
+        """The columns that name the master rows a candidate was paired with."""
         return [f"row_id{master.spec.suffix}" for master in self.before_dedupe]
 
     @property
@@ -92,6 +93,7 @@ class Curator:
         return with_rejection_reason(winners.drop("_is_original"), self.settings.required_fields)
 
     def counted_winners(self, rows: DataFrame, by_units: bool = True) -> DataFrame:
+        """As `winners`, with the tallies that a run's report is made from."""
         return self.settle(self.candidates(rows), rows, by_units)
 
     def winners(self, rows: DataFrame) -> DataFrame:

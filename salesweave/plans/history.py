@@ -17,7 +17,7 @@ from salesweave.schema import OUTLET, PRODUCT, MasterSpec
 from salesweave.session import side_by_side
 from salesweave.sinks.partitioned import PartitionedTable, publish
 from salesweave.sources.tables import read_history, read_masters
-from salesweave.storage import checkpoint, fresh_folder, literal_path, scratch_table
+from salesweave.storage import checkpoint, fresh_folder, read_like, scratch_table
 
 CURRENT_KEY = ("provider", "fiscal_week", "upc", *OUTLET)
 CURRENT_VALUES = ("units", "net_sales", "source_file")
@@ -148,4 +148,4 @@ def product_attribute_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the product dimension that shows when a brand, segment, category or pack size changed."""
     versions, path = attribute_versions(read_history(spark, data_dir)), fresh_folder(spark, "product-versions")
     versions.write.parquet(path)
-    return spark.read.schema(versions.schema).parquet(literal_path(path))
+    return read_like(versions, path)

@@ -100,13 +100,18 @@ class PartitionedTable:
         """
         unfilled = list(set(covering) - set(self.folders_of(rows))) if covering else []
         self._writer(rows).option("partitionOverwriteMode", "dynamic").save(self.path, mode="overwrite")
-        for value in self.folders_of(self.read_folders(unfilled)) if unfilled else ():
-            self.spark.sql(
-                f"INSERT OVERWRITE {{table}} PARTITION ({quoted(self.folder_column)} = :value) TABLE {{no_rows}}",
-                args={"value": value},
-                table=self._reader().option("partitionOverwriteMode", "static").load(literal_path(self.path)),
-                no_rows=empty_table(self.spark, self.schema).drop(self.folder_column),
-            )
+        if unfilled:
+            for value in self.folders_of(self.read_folders(unfilled)):
+                self._overwrite_with_no_rows(value)
+
+    def _overwrite_with_no_rows(self, value) -> None:
+        """A dynamic overwrite passes over folders that it has no rows for, so such a folder has to be named."""
+        self.spark.sql(
+            f"INSERT OVERWRITE {{table}} PARTITION ({quoted(self.folder_column)} = :value) TABLE {{no_rows}}",
+            args={"value": value},
+            table=self._reader().option("partitionOverwriteMode", "static").load(literal_path(self.path)),
+            no_rows=empty_table(self.spark, self.schema).drop(self.folder_column),
+        )
 
 
 def publish(rows: DataFrame, path: str, **layout) -> DataFrame:

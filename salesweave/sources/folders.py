@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from salesweave.functions.columns import column, quoted
 from salesweave.operators.harmonize import union_by_name
 from salesweave.operators.joins import lookup_join
+from salesweave.operators.ordering import with_running_totals
 from salesweave.session import side_by_side
 from salesweave.sources.decode import NANOSECONDS, stored_types
 from salesweave.sources.formats import NULL_TOKENS, format_of, spread, warn_about_skipped, wildcard_regex
@@ -73,7 +74,7 @@ def _read_csv(spark: SparkSession, pattern: str, null_tokens: Sequence[str], mul
     if not lines:
         return []
 
-    layouts = {line: [_delivered_name(name) for name in next(csv.reader([line]))] for line in lines}
+    layouts = {line: list(map(_delivered_name, next(csv.reader([line], strict=True)))) for line in lines}
     names = {name.lower(): name for layout in layouts.values() for name in layout if name}
     positions = []
     for line, layout in layouts.items():
@@ -170,7 +171,7 @@ def read_feed_files(spark: SparkSession, patterns: Mapping[str, str | None], **o
 
 
 def read_master(spark: SparkSession, path: str | None) -> DataFrame | None:
-    """Load a master from one CSV or Parquet path. Its rows rank by its own `row_id` if it has one, else as stored.
+    """Load a master from CSV or Parquet at `path`. Its rows rank by its own `row_id` if it has one, else as stored.
 
     An unset path means no master. A path that names nothing is an error, since sales would silently go unfilled.
     """
@@ -178,8 +179,11 @@ def read_master(spark: SparkSession, path: str | None) -> DataFrame | None:
         return None
     if not has_match(spark, path):
         raise FileNotFoundError(f"No master at {path}")
-    master = read_files(spark, path).drop("source_file")
+    master = read_files(spark, path)
     own_order = _delivered_name("row_id")
     if own_order in master.columns:
         master = master.withColumn("row_id", F.coalesce(F.col(own_order).try_cast("bigint"), "row_id")).drop(own_order)
-    return master
+    elif len(master.inputFiles()) > 1:
+        numbered = master.withColumnRenamed("row_id", "_position")
+        master = with_running_totals(numbered, ["source_file", "_position"], row_id=F.lit(1)).drop("_position")
+    return master.drop("source_file")

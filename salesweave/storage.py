@@ -61,6 +61,11 @@ def read_note(spark: SparkSession, path: str) -> Any:
         return None
 
 
+def read_like(frame: DataFrame, folder: str) -> DataFrame:
+    """Read back the Parquet that `frame` was written as."""
+    return frame.sparkSession.read.schema(frame.schema).parquet(literal_path(folder))
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows, as an empty relation that the optimizer can plan away."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -97,9 +102,7 @@ def checkpoint_as_table(frame: DataFrame) -> DataFrame:
     A loop that joins its state with itself needs that: the estimate is raised to a power with every pass, and
     soon has so many digits that planning takes longer than running.
     """
-    folder = fresh_folder(frame.sparkSession, "pass")
-    frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(literal_path(folder))
+    return _Scratch(frame.sparkSession).fill(frame)
 
 
 def checkpoint_measured(
@@ -111,14 +114,47 @@ def checkpoint_measured(
     return saved, observation.get
 
 
+class _Scratch:
+    """A Parquet table in a new folder of its own, and the only kind of folder that this library ever deletes."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self.folder = fresh_folder(spark, "scratch")
+
+    def fill(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        frame.write.parquet(self.folder, partitionBy=list(partition_by))
+        return read_like(frame, self.folder)
+
+    def discard(self) -> None:
+        file_system, location = _locate(self.spark, self.folder)
+        file_system.delete(location, True)
+
+
 @contextmanager
 def scratch_table(frame: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
-    """Hold `frame` as Parquet in a new folder for the length of the block, for readers that each need only a part."""
-    spark = frame.sparkSession
-    folder = fresh_folder(spark, "scratch")
+    """Hold `frame` as Parquet for the length of the block, for several readers that each need only a part of it."""
+    scratch = _Scratch(frame.sparkSession)
     try:
-        frame.write.parquet(folder, partitionBy=list(partition_by))
-        yield spark.read.schema(frame.schema).parquet(literal_path(folder))
+        yield scratch.fill(frame, partition_by)
     finally:
-        file_system, location = _locate(spark, folder)
-        file_system.delete(location, True)
+        scratch.discard()
+
+
+@contextmanager
+def written_ahead(frame: DataFrame, note: str) -> Iterator[DataFrame]:
+    """Hold `frame` for a block that overwrites the very tables it was computed from.
+
+    Until the block has ended well, `note` names the saved rows. A retry after a crash gets those, and does not
+    compute them again from tables that may be half replaced.
+    """
+    spark = frame.sparkSession
+    if unfinished := read_note(spark, note):
+        yield read_like(frame, unfinished)
+        write_note(spark, note, None)
+        return
+    scratch = _Scratch(spark)
+    saved = scratch.fill(frame)
+    write_note(spark, note, scratch.folder)
+    yield saved
+    write_note(spark, note, None)
+    scratch.discard()

@@ -21,7 +21,7 @@ from salesweave.sinks.dead_letters import DeadLetters
 from salesweave.sinks.partitioned import PartitionedTable
 from salesweave.sources.landing import read_landed_feeds
 from salesweave.sources.tables import read_feeds, read_masters, read_table
-from salesweave.storage import empty_table, fresh_folder
+from salesweave.storage import empty_table, fresh_folder, written_ahead
 from salesweave.streaming.job import Playback, StreamingJob
 
 # A share would go stale with the next batch, so streamed rows carry none.
@@ -103,7 +103,8 @@ class CuratedRows(StreamingJob):
         touched = self.curated.folders_of(rows)
         stored = (table.read_folders(touched) for table in (self.curated, self.rejected))
         contest = self.curator.settle(union_by_name([*stored, self.curator.candidates(rows)]), key_profile=rows)
-        with staged_winners(contest.select(*self.stored_columns, "rejection_reason")) as winners:
+        outcome = contest.select(*self.stored_columns, "rejection_reason")
+        with written_ahead(outcome, f"{self.folder}/pending.json") as winners:
             side_by_side(
                 self.spark,
                 lambda: self.curated.replace_folders(with_unit_price(valid_rows(winners)), touched),

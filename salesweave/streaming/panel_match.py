@@ -15,7 +15,7 @@ from salesweave.operators.harmonize import harmonize
 from salesweave.operators.joins import heavy_values
 from salesweave.schema import OUTLET
 from salesweave.sources.tables import read_feeds
-from salesweave.storage import fresh_folder, literal_path, read_note, write_note
+from salesweave.storage import fresh_folder, read_like, read_note, write_note
 from salesweave.streaming.job import Playback, StreamingJob
 
 PANELS = ("circana", "nielsen")
@@ -90,7 +90,7 @@ class PanelMatch(StreamingJob):
 
     def matches(self) -> DataFrame:
         """The pairs committed so far."""
-        return self.spark.read.schema(self.pairs.schema).parquet(literal_path(f"{self.folder}/pairs"))
+        return read_like(self.pairs, f"{self.folder}/pairs")
 
 
 def stream_panel_match(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from salesweave.operators.metrics import (
     sum_sales,
     summary_keys,
     summary_shape,
-    with_brand_share,
+    with_market_share,
     with_unit_price,
 )
 from salesweave.schema import DEFAULT_DIMENSIONS, LINEAGE
@@ -25,7 +25,7 @@ from salesweave.session import side_by_side
 from salesweave.sinks.dead_letters import DeadLetters
 from salesweave.sinks.partitioned import PartitionedTable
 from salesweave.sources.tables import read_feeds, read_history
-from salesweave.storage import empty_table, fresh_folder
+from salesweave.storage import empty_table, fresh_folder, written_ahead
 from salesweave.streaming.job import Playback, StreamingJob
 
 
@@ -48,8 +48,8 @@ class BrandShare(StreamingJob):
         try:
             stored = self.aggregate.read_folders(self.aggregate.folders_of(changed)).select(changed.columns)
             both = stored.withColumn("is_new", F.lit(False)).union(changed.withColumn("is_new", F.lit(True)))
-            current = with_unit_price(keep_last(both, self.keys, ["is_new"]))
-            self.aggregate.replace_folders(with_brand_share(current, market_of(self.keys)))
+            with written_ahead(keep_last(both, self.keys, ["is_new"]), f"{self.folder}/pending.json") as current:
+                self.aggregate.replace_folders(with_market_share(with_unit_price(current), market_of(self.keys)))
         finally:
             changed.unpersist()
 

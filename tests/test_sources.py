@@ -123,8 +123,9 @@ def test_a_split_csv_file_keeps_its_order(spark, tmp_path):
 
 def test_masters_rank_by_their_own_row_id_or_else_as_stored(spark, tmp_path):
     unpack(tmp_path, {"own.parquet": parquet_bytes(row_id=[9, 3], upc=["a", "b"]), "plain.csv": b"upc\nb\na\n"})
-    for name in ("own.parquet", "plain.csv"):
-        assert [upc for _, upc in tuples(read_master(spark, f"{tmp_path}/{name}"))] == ["b", "a"]
+    unpack(tmp_path, {"parts/1.csv": b"upc\nb\n", "parts/2.csv": b"upc\na\n"})
+    for name in ("own.parquet", "plain.csv", "parts"):
+        assert [upc for _, upc in tuples(read_master(spark, f"{tmp_path}/{name}"), "row_id", "upc")] == ["b", "a"]
     assert read_master(spark, "") is None
     with pytest.raises(FileNotFoundError):
         read_master(spark, f"{tmp_path}/typo.csv")

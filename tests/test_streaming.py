@@ -4,16 +4,18 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from salesweave import Masters
+from salesweave.sinks.partitioned import PartitionedTable
 from salesweave.sources.tables import read_feeds, read_masters
 from salesweave.statements import statement
 from salesweave.streaming.ingest import STREAMED_COLUMNS, CuratedRows, LandingIngest
 from salesweave.streaming.job import Playback
 from salesweave.streaming.panel_match import PanelMatch, find_hot_listings
 from salesweave.streaming.totals import BrandShare, WeeklyClose
-from tests.support import assert_matches_sql, feed, frame, sale, settings_of, tuples
+from tests.support import assert_matches_sql, data_files, feed, frame, sale, settings_of, tuples
 
 
 def process_twice(job) -> None:
@@ -40,6 +42,24 @@ def test_a_key_moves_between_curated_and_rejected(spark, tmp_path):
         assert tuples(job.rejected.read(), "row_id", "rejection_reason") == rejected
 
 
+def test_a_crash_in_the_middle_of_replacing_a_week_loses_no_stored_row(spark, tmp_path, monkeypatch):
+    def crash_between_old_and_new_files(table, rows, covering=()):
+        for path in data_files(table.path):
+            path.unlink()
+        raise RuntimeError("power cut")
+
+    playback = Playback({"circana": feed(spark, "circana")}, "arrived_at")
+    job = CuratedRows(playback.streams, Masters(), str(tmp_path))
+    playback.deliver("circana", feed(spark, "circana", {"upc": "earlier"}))
+    job.catch_up()
+    playback.deliver("circana", feed(spark, "circana", {"upc": "later"}))
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="power cut"):
+        patched.setattr(PartitionedTable, "replace_folders", crash_between_old_and_new_files)
+        job.catch_up()
+    job.catch_up()
+    assert tuples(job.curated.read(), "upc") == [("earlier",), ("later",)]
+
+
 def test_files_scattered_over_batches_give_the_batch_result(spark, awkward_dir, tmp_path):
     playback = Playback(read_feeds(spark, awkward_dir), "arrived_at")
     for half in (F.hash("row_id") < 0, F.hash("row_id") >= 0):
