@@ -1,4 +1,4 @@
-"""Turn delivered text into clean, typed values. A value that cannot be read becomes null, never an error."""
+"""Turn a named column of delivered text into clean, typed values. What cannot be read becomes null, never an error."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType
 
-from salesweave.functions.columns import ColumnOrName, column
+from salesweave.functions.columns import column, quoted
 
 # Accepted date spellings, as Spark datetime patterns. Only the ISO one may be followed by a time.
 ISO_DATE = "yyyy-M-d"
@@ -20,45 +20,47 @@ TRUE_WORDS = ("1", "t", "true", "y", "yes")
 
 # ASCII control characters and Unicode white space.
 _BLANK = r"[\x00-\x20\x7F\x85\p{Z}]"
+_ALL_BLANK = rf"\A{_BLANK}*+\z"
 _UNPADDED_ASCII = r"\A(?! )[ -~]++(?<! )\z"
 _NUMBER = r"\A[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|(?i:inf(?:inity)?))\z"
 
 
-def as_text(value: ColumnOrName, data_type: DataType) -> Column:
+def as_text(name: str, data_type: DataType) -> Column:
     """Spell a stored value without loss. A code kept as 12345678905.0 becomes plain digits, and NaN becomes null."""
-    stored = column(value)
+    stored = column(name)
     if not isinstance(data_type, FractionalType):
         return stored.cast("string")
     digits = F.when(stored % 1 == 0, stored.try_cast("decimal(38,0)").cast("string"))
     return F.when(~F.isnan(stored), F.coalesce(digits, stored.cast("string")))
 
 
-def clean_text(value: ColumnOrName) -> Column:
+def clean_text(name: str) -> Column:
     """Collapse each run of blanks into one space and trim; what is left empty becomes null."""
-    text = column(value)
+    text = quoted(name)
     # Most values need no repair, and recognising them is several times cheaper than rebuilding them.
-    already_clean = text.rlike(_UNPADDED_ASCII) & ~text.contains("  ")
-    repaired = F.trim(F.regexp_replace(text, f"{_BLANK}+", " "))
-    return F.when(already_clean, text).when(~text.rlike(rf"\A{_BLANK}*+\z"), repaired)
+    return F.expr(
+        f"""CASE WHEN {text} RLIKE r'{_UNPADDED_ASCII}' AND NOT contains({text}, '  ') THEN {text}
+                 WHEN {text} NOT RLIKE r'{_ALL_BLANK}' THEN trim(regexp_replace({text}, r'{_BLANK}+', ' ')) END"""
+    )
 
 
-def _parse_cleaned(value: ColumnOrName, parse: Callable[[Column], Column]) -> Column:
+def _parse_cleaned(name: str, parse: Callable[[Column], Column]) -> Column:
     """Apply `parse` to the cleaned text.
 
     Binding the text to a lambda variable cleans it once, however many branches read it. It also makes Spark
     compile a row's many parsers as separate methods; fused into one, they outgrow what the JVM will optimise.
     """
-    return F.transform(F.array(clean_text(value)), parse)[0]
+    return F.transform(F.array(clean_text(name)), parse)[0]
 
 
-def parse_number(value: ColumnOrName) -> Column:
+def parse_number(name: str) -> Column:
     """Read a plain decimal, optionally with an exponent, or infinity. `1,200`, `$5`, `5d` and `NaN` are null."""
-    return _parse_cleaned(value, lambda text: F.when(text.rlike(_NUMBER), text.cast("double")))
+    return _parse_cleaned(name, lambda text: F.when(text.rlike(_NUMBER), text.cast("double")))
 
 
-def parse_flag(value: ColumnOrName) -> Column:
+def parse_flag(name: str) -> Column:
     """True for TRUE_WORDS, null for null, and false for anything else."""
-    return column(value).rlike(rf"(?i)\A{_BLANK}*+(?:{'|'.join(TRUE_WORDS)}){_BLANK}*+\z")
+    return column(name).rlike(rf"(?i)\A{_BLANK}*+(?:{'|'.join(TRUE_WORDS)}){_BLANK}*+\z")
 
 
 def _field_shape(match: re.Match) -> str:
@@ -78,6 +80,6 @@ def _date_in_format(text: Column, date_format: str) -> Column:
     return F.when(text.rlike(rf"\A{shape}\z"), F.try_to_date(text, date_format))
 
 
-def parse_date(value: ColumnOrName, formats: Sequence[str] = DATE_FORMATS) -> Column:
+def parse_date(name: str, formats: Sequence[str] = DATE_FORMATS) -> Column:
     """Read a real day in the first of `formats` that fits."""
-    return _parse_cleaned(value, lambda text: F.coalesce(*(_date_in_format(text, form) for form in formats)))
+    return _parse_cleaned(name, lambda text: F.coalesce(*(_date_in_format(text, form) for form in formats)))

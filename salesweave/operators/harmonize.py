@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from salesweave.functions.columns import ColumnOrName, quoted
+from salesweave.functions.columns import quoted
 from salesweave.functions.parsing import DATE_FORMATS, as_text, clean_text, parse_date, parse_flag, parse_number
 from salesweave.functions.weeks import fiscal_week
 from salesweave.schema import CANONICAL_COLUMNS, LAYOUTS, PROVIDERS
@@ -70,8 +70,8 @@ def stack_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
     return union_by_name(rename_feed(feed, provider) for provider, feed in feeds.items())
 
 
-def typed_value(name: str, raw: ColumnOrName, date_formats: Sequence[str] = DATE_FORMATS) -> Column:
-    """Clean or parse `raw` by the rule of the canonical column `name`."""
+def typed_value(name: str, raw: str, date_formats: Sequence[str] = DATE_FORMATS) -> Column:
+    """Clean or parse the column `raw` by the rule of the canonical column `name`."""
     if name == "retail_week_start":
         return parse_date(raw, date_formats)
     if name in ("units", "net_sales"):
