@@ -47,7 +47,7 @@ def lift(history: DataFrame, lookback_weeks: int = 8, min_base_weeks: int = 3) -
         "base_weeks",
         baseline.alias("baseline_units"),
         ratio("units", baseline).alias("lift"),
-        ratio(ratio("net_sales", "units"), ratio("base_sales", base_units)).alias("price_ratio"),
+        F.when(base_units > 0, ratio(ratio("net_sales", "units") * base_units, "base_sales")).alias("price_ratio"),
     )
 
 

@@ -13,7 +13,7 @@ from salesweave.functions.weeks import fiscal_week
 from salesweave.operators.dedupe import distinct_rows, keep_last
 from salesweave.operators.enrich import enrich
 from salesweave.operators.harmonize import harmonize
-from salesweave.operators.metrics import promotion_split, with_market_share, with_unit_price
+from salesweave.operators.metrics import promotion_split, weekly_summary, with_market_share, with_unit_price
 from salesweave.plans.curation import Curator, read_curated
 from salesweave.schema import CANONICAL_COLUMNS, DEDUPE_KEY, LAYOUTS, LINEAGE, OUTLET, READER_COLUMNS
 from salesweave.sources.landing import read_landed_feeds
@@ -92,3 +92,10 @@ def row_share_of_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each history row's unit price and its share of the whole week, the largest market bucket there can be."""
     shown = ("fiscal_week", "provider", "source_file", "upc", *OUTLET, "brand", "units", "net_sales")
     return with_market_share(with_unit_price(read_history(spark, data_dir).select(*shown)), ["fiscal_week"])
+
+
+def reaggregate_history(
+    spark: SparkSession, data_dir: str, dimensions: Sequence[str] = ("category", "promo_flag", "brand")
+) -> DataFrame:
+    """A run's aggregate, rebuilt from the history by other dimensions without going back to the feeds."""
+    return weekly_summary(read_history(spark, data_dir), dimensions)

@@ -6,9 +6,9 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from salesweave.functions.columns import column, quoted
 from salesweave.operators.joins import join_on
@@ -16,6 +16,9 @@ from salesweave.storage import empty_table, exists, has_match, literal_path, wri
 
 COMPRESSIONS = ("snappy", "gzip", "zstd")
 
+# Texts that Spark would read back as null, or not list at all, if they named a folder. They get a trailing tilde.
+_UNSAFE_FOLDER_NAME = r"(?s)\A((?:|__HIVE_DEFAULT_PARTITION__|.*\._COPYING_)~*)"
+
 
 def checked_run_id(run_id: str) -> str:
     """Run ids become part of file names and of the patterns that find those files again."""
@@ -50,19 +53,32 @@ class PartitionedTable:
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("parquet").schema(self.schema)
 
+    def _respell(self, value: Column, pattern: str, replacement: str) -> Column:
+        is_text = self.schema[self.folder_column].dataType == StringType()
+        return F.regexp_replace(value, pattern, replacement) if is_text else value
+
+    def _folder_name(self, value: Column) -> Column:
+        return self._respell(value, rf"{_UNSAFE_FOLDER_NAME}\z", "$1~")
+
+    def _load(self, pattern: str) -> DataFrame:
+        value = self._respell(column(self.folder_column), rf"{_UNSAFE_FOLDER_NAME}~\z", "$1")
+        stored = self._reader().option("basePath", self.path).load(pattern)
+        return stored.withColumn(self.folder_column, value).select(*map(quoted, self.schema.names))
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.select(*map(quoted, self.schema.names))
         if rows.schema.simpleString() != self.schema.simpleString():
             raise TypeError(f"{self.path} holds {self.schema.simpleString()}, not {rows.schema.simpleString()}.")
+        named = rows.withColumn(self.folder_column, self._folder_name(column(self.folder_column)))
         # Rebalancing gives a small folder one file and splits a large one among as many tasks as its size needs.
-        arranged = rows.hint("rebalance", column(self.folder_column))
+        arranged = named.hint("rebalance", column(self.folder_column))
         ordered = arranged.sortWithinPartitions(*map(quoted, (self.folder_column, *self.sort_by)))
         return ordered.write.format("parquet").partitionBy(self.folder_column).option("compression", self.compression)
 
     def read(self) -> DataFrame:
         if not exists(self.spark, self.path):
             return empty_table(self.spark, self.schema)
-        return self._reader().load(literal_path(self.path)).select(*map(quoted, self.schema.names))
+        return self._load(literal_path(self.path))
 
     def folders_of(self, rows: DataFrame) -> list:
         """The folders that `rows` would be written to: no more values than the table has folders."""
@@ -88,8 +104,7 @@ class PartitionedTable:
         basename = f"run_{run_id}_part"
         own_files = f"{literal_path(self.path)}/*=*/{basename}-*"
         if has_match(self.spark, own_files):
-            stored = self._reader().option("basePath", self.path).load(own_files)
-            rows = join_on(rows, stored.select(*map(quoted, identity)), identity, "left_anti")
+            rows = join_on(rows, self._load(own_files).select(*map(quoted, identity)), identity, "left_anti")
         self._writer(rows).option("mapreduce.output.basename", basename).save(self.path, mode="append")
         write_note(self.spark, marker, {"files": f"{basename}-*"})
 
@@ -101,14 +116,15 @@ class PartitionedTable:
         unfilled = list(set(covering) - set(self.folders_of(rows))) if covering else []
         self._writer(rows).option("partitionOverwriteMode", "dynamic").save(self.path, mode="overwrite")
         if unfilled:
-            for value in self.folders_of(self.read_folders(unfilled)):
-                self._overwrite_with_no_rows(value)
+            stale = self.read_folders(unfilled).select(self._folder_name(column(self.folder_column)))
+            for (name,) in stale.distinct().collect():
+                self._overwrite_with_no_rows(name)
 
-    def _overwrite_with_no_rows(self, value) -> None:
+    def _overwrite_with_no_rows(self, folder_name) -> None:
         """A dynamic overwrite passes over folders that it has no rows for, so such a folder has to be named."""
         self.spark.sql(
             f"INSERT OVERWRITE {{table}} PARTITION ({quoted(self.folder_column)} = :value) TABLE {{no_rows}}",
-            args={"value": value},
+            args={"value": folder_name},
             table=self._reader().option("partitionOverwriteMode", "static").load(literal_path(self.path)),
             no_rows=empty_table(self.spark, self.schema).drop(self.folder_column),
         )

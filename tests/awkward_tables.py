@@ -9,6 +9,7 @@ import csv
 import gzip
 import io
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 from pathlib import Path
 from random import Random
 
@@ -128,6 +129,15 @@ def _history(random: Random) -> list[dict]:
                 row["promo_flag"] = random.choice([True, False, False, None])
                 row["source_file"] = random.choice(["a", "B", "😀", "～"])
                 rows += [row | {"loaded_at": random.choice(ARRIVALS)} for _ in range(random.choice([1, 1, 1, 1, 3]))]
+    extremes = {
+        "units": [float("inf"), 1e15, 1e-9],
+        "net_sales": [Decimal("99999999999999.9999"), Decimal("0.0001")],
+        "fiscal_week": ["", "NULL"],
+        "retailer": [""],
+    }
+    for name, values in extremes.items():
+        for value in values * 2:
+            random.choice(rows)[name] = value
     return rows + [sale(200, 0, 0, upc="unsold", fiscal_week="W 9/21")] * 40
 
 

@@ -7,7 +7,8 @@ import pytest
 from salesweave.analytics import distribution, prices, products, promotions, providers, share
 from salesweave.plans import steps
 from salesweave.quality import deliveries, plausibility, run_audit
-from tests.support import physical_plan
+from salesweave.sinks.partitioned import PartitionedTable
+from tests.support import data_files, frame, physical_plan, tuples
 
 REPORTS = [
     steps.promo_split,
@@ -48,3 +49,13 @@ def test_scans_read_only_the_columns_and_rows_that_are_needed(spark, small_dir):
     assert not re.findall("remark|gtin|prod_segment", physical_plan(run_audit.dedupe_losses(spark, small_dir)))
     plan = physical_plan(distribution.distribution_gaps(spark, small_dir))
     assert "GreaterThan(units,0.0)" in plan and "brand" not in plan
+
+
+def test_reading_some_weeks_opens_no_other_folder(spark, tmp_path):
+    rows = frame(spark, "n int, fiscal_week string", [(1, "wanted"), (2, "other")])
+    table = PartitionedTable.like(rows, str(tmp_path))
+    table.append(rows)
+    for path in data_files(tmp_path / "fiscal_week=other"):
+        # Corrupted on purpose, so that opening it would fail.
+        path.write_bytes(b"not Parquet")
+    assert tuples(table.read_folders(["wanted"])) == [(1, "wanted")]
