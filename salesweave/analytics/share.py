@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from salesweave.functions.columns import as_double, ratio, sums
 from salesweave.functions.weeks import monday_of, week_number
@@ -94,22 +95,25 @@ def brand_share_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return share_change(read_history(spark, data_dir))
 
 
-def _trailing_sales(keys: Sequence[str], weeks: int) -> Column:
-    """A difference of two running totals: exact for decimals, and constant work per row whatever the span."""
-    series = Window.partitionBy(*keys).orderBy("week_number")
-    until_now = F.sum("net_sales").over(series)
-    before = F.sum("net_sales").over(series.rangeBetween(Window.unboundedPreceding, -weeks))
-    return (until_now - F.coalesce(before, F.lit(0))).cast("double")
+def _trailing_sales(weekly: DataFrame, keys: Sequence[str], spans: Mapping[str, int]) -> DataFrame:
+    """Per series and week, a column of sales for each of `spans` (name -> number of calendar weeks)."""
+    series, sales = Window.partitionBy(*keys).orderBy("week_number"), F.sum("net_sales")
+
+    def trailing(weeks: int) -> Column:
+        if not isinstance(weekly.schema["net_sales"].dataType, DecimalType):
+            return sales.over(series.rangeBetween(1 - weeks, 0))
+        # Decimals subtract exactly, and two running totals are constant work per row whatever the span.
+        return sales.over(series) - F.zeroifnull(sales.over(series.rangeBetween(Window.unboundedPreceding, -weeks)))
+
+    return weekly.select(*keys, "week", *(trailing(weeks).cast("double").alias(name) for name, weeks in spans.items()))
 
 
 def rolling_share(history: DataFrame, spans: Sequence[int] = (4, 13, 52)) -> DataFrame:
     """Per retailer, brand and week: sales and share over each of the trailing `spans`, in calendar weeks."""
     brands = _weekly_sales(history, ["retailer", "brand"], monday_of())
     retailers = _weekly_sales(brands, ["retailer"], F.col("week"))
-    own = brands.select(
-        "retailer", "brand", "week", *(_trailing_sales(["retailer", "brand"], n).alias(f"sales_{n}w") for n in spans)
-    )
-    totals = retailers.select("retailer", "week", *(_trailing_sales(["retailer"], n).alias(f"all_{n}") for n in spans))
+    own = _trailing_sales(brands, ["retailer", "brand"], {f"sales_{n}w": n for n in spans})
+    totals = _trailing_sales(retailers, ["retailer"], {f"all_{n}": n for n in spans})
     shares = (ratio(f"sales_{n}w", f"all_{n}").alias(f"share_{n}w") for n in spans)
     return join_on(own, totals, ["retailer", "week"]).select(*own.columns, *shares)
 
