@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,9 +55,20 @@ def test_a_shortfall_is_not_carried_forward(history):
 
 
 def test_the_price_index_follows_prices_and_not_the_mix(history):
-    rows = [(0, "cheap", 9, 1), (0, "dear", 1, 2), (1, "cheap", 1, 1), (1, "dear", 9, 2), (2, "dear", 3, 3)]
-    sales = (sale(week, units, units * price, upc=upc, category="Tea") for week, upc, units, price in rows)
-    assert [row[2] for row in tuples(like_for_like_index(history(sales)))] == pytest.approx([1, 1, 1.5])
+    # Weeks by products. Only the mix changes for soup; the dear tea goes up by half in the last week.
+    units = np.array([[9, 1], [1, 9], [0, 3]])
+    sales = {"Soup": units * [1, 2], "Tea": units * [[1, 2], [1, 2], [1, 3]]}
+    levels = np.ones(3)
+    for _ in range(20):
+        base_prices = (sales["Tea"] / levels[:, None]).sum(axis=0) / units.sum(axis=0)
+        levels = sales["Tea"].sum(axis=1) / (units @ base_prices)
+    rows = (
+        sale(week, sold, sales[category][week, product], upc=f"{category}{product}", category=category)
+        for category in sales
+        for (week, product), sold in np.ndenumerate(units)
+    )
+    found = [row[2] for row in tuples(like_for_like_index(history(rows)))]
+    assert found == pytest.approx([1, 1, 1, *levels / levels[0]], rel=1e-12)
 
 
 def test_calibration_carries_a_retailers_factor_over_to_rival_products(history):
