@@ -6,13 +6,13 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesweave.functions.parsing import clean_text
 from salesweave.operators.dedupe import keep_first
 from salesweave.operators.harmonize import with_canonical_names, with_row_id
-from salesweave.operators.joins import Lookup
+from salesweave.operators.joins import KeyProfile, Lookup
 from salesweave.schema import CUSTOMER, LAYOUTS, PRODUCT, MasterSpec
 
 log = logging.getLogger(__name__)
@@ -64,12 +64,12 @@ def require_unique_keys(master: DataFrame, spec: MasterSpec) -> None:
         raise RepeatedMasterKeyError(f"The {spec.name} master repeats keys, such as {[row[0] for row in examples]}.")
 
 
-def _fill_from(rows: DataFrame, lookup: Lookup, spec: MasterSpec, key_profile: DataFrame | None = None) -> DataFrame:
+def _fill_from(rows: DataFrame, lookup: Lookup, spec: MasterSpec, profile: KeyProfile | None = None) -> DataFrame:
     """Left-join master rows. The row's own attributes win; other master columns get a suffix where names clash."""
     taken = {name.lower() for name in rows.columns}
     suffixed = {n: n + spec.suffix for n in lookup.rows.columns if n.lower() in taken and n not in lookup.keys}
     renamed = Lookup(lookup.rows.withColumnsRenamed(suffixed), lookup.keys, lookup.size_bytes)
-    paired = renamed.join(rows.drop(*suffixed.values()), key_profile=key_profile)
+    paired = renamed.join(rows.drop(*suffixed.values()), profile=profile)
     offered = {name: suffixed[name] for name in spec.attributes if name in suffixed}
     return paired.withColumns({own: F.coalesce(own, other) for own, other in offered.items()}).drop(*offered.values())
 
@@ -88,11 +88,11 @@ def enrich(rows: DataFrame, masters: Masters) -> DataFrame:
 
 @dataclass(frozen=True)
 class CondensedMaster:
-    """A master cut down to the pairings that could survive deduplication.
+    """A master cut down to one row per variant of a key: per combination of the attributes that deduplication uses.
 
-    Two master rows lead a sales row to different deduplication keys only if they differ in a key attribute that
-    the sales row lacks. So for each pattern of gaps, only the first master row per distinct filling is kept, and
-    a sales row joins on its own pattern. A complete row then meets one master row however often its key repeats.
+    Two variants lead a sales row to different deduplication keys only if they differ in an attribute that the sales
+    row lacks. So a variant lists, for each pattern of gaps, how many master rows it stands for, or null if an earlier
+    one fills those gaps alike. A complete row then keeps one pairing however often its key repeats.
 
     Two bookkeeping columns keep the run's counts exact: `_pairings` is the number of plain pairings that a row
     stands for, and `_is_original` marks exactly one pairing of each sales row.
@@ -104,24 +104,36 @@ class CondensedMaster:
 
     @classmethod
     def of(cls, master: DataFrame, spec: MasterSpec, dedupe_key: Sequence[str]) -> CondensedMaster:
-        key_attributes = tuple(name for name in spec.attributes if name in dedupe_key)
-        fillings = {
-            f"_fills_{name}": F.expr(f"if(getbit(_gaps, {bit}) = 1, {name}, null)")
-            for bit, name in enumerate(key_attributes)
-        }
-        keys = [spec.key, "_gaps"]
-        patterns = master.withColumn("_gaps", F.explode(F.lit(list(range(2 ** len(key_attributes))))))
-        condensed = keep_first(patterns.withColumns(fillings), [*keys, *fillings], ["row_id"], _copies=F.count("*"))
-        is_first = F.col("row_id") == F.min("row_id").over(Window.partitionBy(*keys)) if fillings else F.lit(True)
-        return cls(spec, key_attributes, Lookup.of(condensed.drop(*fillings).withColumn("_is_first", is_first), keys))
-
-    def fill(self, rows: DataFrame, key_profile: DataFrame) -> DataFrame:
-        """Pair and fill `rows`, and update their bookkeeping columns. See Lookup.join for `key_profile`."""
+        attributes = tuple(name for name in spec.attributes if name in dedupe_key)
+        if attributes:
+            variants = _variants(master, spec.key, attributes)
+        else:
+            variants = keep_first(master, [spec.key], ["row_id"], _copies=F.array(F.count("*")))
+        return cls(spec, attributes, Lookup.of(variants, [spec.key]))
+
+    def fill(self, rows: DataFrame, profile: KeyProfile | None = None) -> DataFrame:
+        """Pair and fill `rows`, and update their bookkeeping columns. See Lookup.join for `profile`."""
         bits = [f"if({name} IS NULL, {1 << bit}, 0)" for bit, name in enumerate(self.key_attributes)]
-        gaps = {"_gaps": F.expr(" + ".join(["0", *bits]))}
-        paired = _fill_from(rows.withColumns(gaps), self.lookup, self.spec, key_profile.withColumns(gaps))
+        paired = _fill_from(rows.withColumn("_gaps", F.expr(" + ".join(["0", *bits]))), self.lookup, self.spec, profile)
         bookkeeping = {
-            "_pairings": F.expr("_pairings * coalesce(_copies, 1)"),
-            "_is_original": F.expr("_is_original AND coalesce(_is_first, true)"),
+            "_pairings": F.expr("_pairings * coalesce(_copies[_gaps], 1)"),
+            "_is_original": F.expr("_is_original AND (_copies IS NULL OR _copies[0] IS NOT NULL)"),
         }
-        return paired.withColumns(bookkeeping).drop("_gaps", "_copies", "_is_first")
+        kept = paired.where("_copies IS NULL OR _copies[_gaps] IS NOT NULL")
+        return kept.withColumns(bookkeeping).drop("_gaps", "_copies")
+
+
+def _variants(master: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
+    """Each variant's first row, with its `_copies` by pattern of gaps. Only one pattern carries the other columns."""
+    patterns = list(range(2 ** len(attributes)))
+    gaps = F.col("_gaps")
+    expanded = master.select("*", F.struct("*").alias("_row"), F.explode(F.lit(patterns)).alias("_gaps"))
+    fillings = (F.expr(f"if(getbit(_gaps, {bit}) = 1, {name}, null)") for bit, name in enumerate(attributes))
+    firsts = expanded.groupBy(key, gaps, *fillings).agg(
+        F.min(F.struct("row_id", *attributes)).alias("_variant"),
+        F.min_by(F.when(gaps == patterns[-1], F.col("_row")), "row_id").alias("_row"),
+        F.count("*").alias("_copies"),
+    )
+    copies = F.array(*(F.max(F.when(gaps == pattern, F.col("_copies"))) for pattern in patterns)).alias("_copies")
+    variants = firsts.groupBy(key, "_variant").agg(F.first("_row", ignorenulls=True).alias("_row"), copies)
+    return variants.select("_row.*", "_copies")

@@ -2,46 +2,40 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesweave.operators.joins import join_on
-from salesweave.storage import checkpoint_as_table, checkpoint_measured
+from salesweave.operators.joins import KeyProfile, Lookup, join_on, lookup_join
+from salesweave.storage import LoopState, checkpoint_measured
+
 
+def _climb(edges: DataFrame) -> DataFrame:
+    """Move the ends of every edge to their parents, a node's parent being its smallest smaller neighbour.
 
-def _contract(state: DataFrame, seed: int) -> DataFrame:
-    """Merge every node into the neighbour, or itself, that hashes lowest. A member whose node has no edge is done."""
-    lower = f"if((xxhash64({seed}, a), a) < (xxhash64({seed}, b), b), a, b) AS lower"
-    ends = state.where("kind = 'edge'").selectExpr("explode(array(a, b)) AS node", lower)
-    merges = ends.groupBy("node").agg(F.min_by("lower", F.xxhash64(F.lit(seed), "lower")))
-    moved = join_on(state.where("kind != 'done'"), merges.toDF("a", "new_a"), ["a"], "left")
-    moved = join_on(moved, merges.toDF("b", "new_b"), ["b"], "left")
-    return moved.where("kind = 'member' OR new_a != new_b").selectExpr(
-        "if(new_b IS NULL, 'done', kind) AS kind",
-        "if(kind = 'member', a, least(new_a, new_b)) AS a",
-        "if(kind = 'member', coalesce(new_b, b), greatest(new_a, new_b)) AS b",
+    The edge that holds a node to its parent keeps that node, and so skips a generation. Any other edge goes to join
+    the two parents. Nothing is ever disconnected, and chains halve with each pass.
+    """
+    parents = Lookup.of(edges.groupBy("a").agg(F.min("b").alias("above_a")), ["a"])
+    by_b, profile = Lookup(parents.rows.toDF("b", "above_b"), ("b",), parents.size_bytes), KeyProfile(edges, ["a"], ["b"])
+    moved = by_b.join(parents.join(edges, "left", profile), "left", profile).selectExpr(
+        "if(b = above_a, a, above_a) AS one",
+        "coalesce(above_b, b) AS other",
+        "b != above_a OR above_b IS NOT NULL AS moved",
     )
+    ends = F.greatest("one", "other").alias("a"), F.least("one", "other").alias("b")
+    return moved.where("one != other").groupBy(*ends).agg(F.bool_or("moved").alias("moved"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(a, b) -> (node, component) for every node linked to another. The component is named by one of its nodes.
+    """(a, b) -> (node, component) for every node linked to another. The component is named by its smallest node.
 
-    The graph is contracted until no edge is left. The hash that guides this changes from pass to pass, so the
-    graph shrinks by about half each time whatever the order of its names (randomised contraction). One table
-    holds both the edges that are left and the members: the node `b` that each original node `a` is now part of.
+    Edges point from the larger node to the smaller and climb until each component is a star around that node.
     """
-    state = edges.where("a != b").selectExpr("stack(3, 'edge', a, b, 'member', a, a, 'member', b, b) AS (kind, a, b)")
-    done, edge_count = [], F.count_if(F.col("kind") == "edge")
-    for seed in count():
-        state, left = checkpoint_measured(state.distinct(), checkpoint_as_table, edges=edge_count)
-        if not left["edges"]:
-            break
-        done.append(state.where("kind = 'done'"))
-        state = _contract(state, seed)
-    return reduce(DataFrame.union, done, state).selectExpr("a AS node", "b AS component")
+    state, save = edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct(), LoopState()
+    state, measured = checkpoint_measured(state, save, moved=F.count("*"))
+    while measured["moved"]:
+        state, measured = checkpoint_measured(_climb(state), save, moved=F.count_if("moved"))
+    return state.select("a", "b").union(state.select("b").distinct().select("b", "b")).toDF("node", "component")
 
 
 def resolve_hierarchy(nodes: DataFrame) -> DataFrame:
@@ -59,24 +53,13 @@ def resolve_hierarchy(nodes: DataFrame) -> DataFrame:
         "if(parent IS NULL, 0L, 1L) AS depth",
         "amount AS subtree_amount",
     )
-    open_before = None
+    open_before, save = None, LoopState()
     while True:
-        state, measured = checkpoint_measured(state, checkpoint_as_table, open=F.count("above"))
+        state, measured = checkpoint_measured(state, save, open=F.count("above"))
         # Once a pass resolves nothing, no deeper node can exist, and whatever is still open hangs on a loop.
         if measured["open"] in (0, open_before):
             break
-        open_before = measured["open"]
-        upper = state.selectExpr("node AS above", "struct(above, root, depth) AS upper")
-        lower = state.dropna(subset=["above"]).groupBy(F.col("above").alias("node"))
-        lower = lower.agg(F.sum("subtree_amount").alias("further_down"))
-        state = join_on(join_on(state, lower, ["node"], "left"), upper, ["above"], "left").selectExpr(
-            "node",
-            "amount",
-            "upper.above",
-            "coalesce(root, upper.root) AS root",
-            "depth + coalesce(upper.depth, 0) AS depth",
-            "subtree_amount + coalesce(further_down, 0) AS subtree_amount",
-        )
+        open_before, state = measured["open"], _double_reach(state)
     return state.selectExpr(
         "node",
         "amount",
@@ -84,3 +67,15 @@ def resolve_hierarchy(nodes: DataFrame) -> DataFrame:
         "if(root IS NULL, null, int(depth)) AS depth",
         "if(root IS NULL, null, subtree_amount) AS subtree_amount",
     )
+
+
+def _double_reach(state: DataFrame) -> DataFrame:
+    """One pass of pointer doubling. Nodes that have found their root skip the join, where they would share a key."""
+    lower = state.dropna(subset=["above"]).groupBy(F.col("above").alias("node"))
+    summed = join_on(state, lower.agg(F.sum("subtree_amount").alias("further_down")), ["node"], "left")
+    summed = summed.withColumn("subtree_amount", F.expr("subtree_amount + coalesce(further_down, 0)"))
+    upper = state.selectExpr("node AS above", "above AS next_above", "root AS next_root", "depth AS next_depth")
+    climbed = lookup_join(summed.where("above IS NOT NULL"), upper, ["above"]).selectExpr(
+        "node", "amount", "next_above", "next_root", "depth + coalesce(next_depth, 0)", "subtree_amount"
+    )
+    return summed.where("above IS NULL").select(state.columns).union(climbed)

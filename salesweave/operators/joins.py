@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
 from salesweave.functions.columns import quoted
+from salesweave.session import shuffle_partitions
 from salesweave.storage import checkpoint_measured
 
 BROADCAST_LIMIT_SETTING = "spark.salesweave.broadcastLimitBytes"
@@ -63,29 +65,55 @@ class Lookup:
         limit = self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
         return self.size_bytes <= int(limit)
 
-    def join(self, facts: DataFrame, how: str = "left", key_profile: DataFrame | None = None) -> DataFrame:
+    def join(self, facts: DataFrame, how: str = "left", profile: KeyProfile | None = None) -> DataFrame:
         """Join onto `facts`: by broadcast within the size limit, and beyond it by a shuffle that salts hot keys.
 
-        `how` is inner, left, left_semi or left_anti. Hot keys are looked for in `key_profile`, if given: a frame
+        `how` is inner, left, left_semi or left_anti. Hot keys are taken from `profile`, if given: that of a frame
         that is cheaper to compute than `facts` and has about the same mix of keys.
         """
         if self.fits_broadcast:
             return join_on(facts, F.broadcast(self.rows), self.keys, how)
+        return salted_join(facts, self.rows, self.keys, how, profile)
 
-        salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        key_hash = F.xxhash64(*map(quoted, self.keys))
-        is_hot = key_hash.isin(heavy_values(facts if key_profile is None else key_profile, key_hash, 1 / salts))
-        # Salting by input partition keeps a hot key as widely spread as it came in, even if its rows are identical.
-        salted = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-        copied = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-        return join_on(salted, copied.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
+class KeyProfile:
+    """The hot values of several keys of one table, found in a single pass with sketches when first asked for.
 
-def heavy_values(rows: DataFrame, value: Column, share: float) -> list[int]:
-    """The values held by more than `share` of the rows, found in one pass with a fixed-size sketch."""
-    sketch = F.expr(f"approx_top_k(value, {_HOT_KEYS_TRACKED})")
-    heaviest, total = rows.select(value.alias("value")).agg(sketch, F.count("*")).first()
-    return [entry["item"] for entry in heaviest if entry["count"] > share * total]
+    A value is hot if it has more than `share` of the rows; by default, more than one shuffle partition should.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: Sequence[str], share: float | None = None) -> None:
+        self._rows, self._keys = rows, [tuple(key) for key in keys]
+        self._share = 1 / shuffle_partitions(rows.sparkSession) if share is None else share
+
+    @cached_property
+    def _hot_hashes(self) -> dict[tuple[str, ...], list[int]]:
+        hashes = self._rows.select(*(_key_hash(key).alias(f"key_{n}") for n, key in enumerate(self._keys)))
+        sketches = (F.expr(f"approx_top_k({name}, {_HOT_KEYS_TRACKED})") for name in hashes.columns)
+        total, *heaviest = hashes.agg(F.count("*"), *sketches).first()
+        hot = ([entry["item"] for entry in entries if entry["count"] > self._share * total] for entries in heaviest)
+        return dict(zip(self._keys, hot))
+
+    def hot_hashes(self, key: Sequence[str]) -> list[int]:
+        return self._hot_hashes[tuple(key)]
+
+    def is_hot(self, key: Sequence[str]) -> Column:
+        return _key_hash(key).isin(self.hot_hashes(key))
+
+
+def _key_hash(key: Sequence[str]) -> Column:
+    return F.xxhash64(*map(quoted, key))
+
+
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", profile: KeyProfile | None = None
+) -> DataFrame:
+    """A shuffle join that spreads each hot key of `facts` over all partitions, and copies its `lookup` rows there."""
+    salts, is_hot = shuffle_partitions(facts.sparkSession), (profile or KeyProfile(facts, keys)).is_hot(keys)
+    # Salting by input partition keeps a hot key as widely spread as it came in, even if its rows are identical.
+    salted = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return join_on(salted, copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

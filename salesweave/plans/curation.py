@@ -18,6 +18,7 @@ from salesweave.functions.columns import provider_rank
 from salesweave.operators.dedupe import keep_last, keep_most_units
 from salesweave.operators.enrich import CondensedMaster, Masters, require_unique_keys
 from salesweave.operators.harmonize import harmonize
+from salesweave.operators.joins import KeyProfile
 from salesweave.operators.validate import valid_rows, with_rejection_reason
 from salesweave.plans.settings import DEFAULT_SETTINGS, Settings
 from salesweave.schema import DEDUPE_KEY, LINEAGE, PRODUCT, PROVIDERS, REQUIRED_FIELDS
@@ -67,18 +68,23 @@ class Curator:
         order = ("row_id", "__source_file", *self.master_order)
         return [provider_rank(), *(name for name in order if name not in self.settings.dedupe_key)]
 
-    def candidates(self, rows: DataFrame) -> DataFrame:
+    def profile(self, rows: DataFrame) -> KeyProfile:
+        """Finds the hot keys of all masters that are too large to broadcast, in one pass over `rows`."""
+        masters = (*self.before_dedupe, *self.after_dedupe)
+        return KeyProfile(rows, *(master.lookup.keys for master in masters if not master.lookup.fits_broadcast))
+
+    def candidates(self, rows: DataFrame, profile: KeyProfile | None = None) -> DataFrame:
         """Harmonized rows with their keys completed. A feed row appears at most once per deduplication key."""
         paired = rows.withColumns({"_pairings": F.lit(1), "_is_original": F.lit(True)})
         for master in self.before_dedupe:
-            paired = master.fill(paired, key_profile=rows)
+            paired = master.fill(paired, profile)
         return paired
 
-    def settle(self, candidates: DataFrame, key_profile: DataFrame, by_units: bool = True) -> DataFrame:
+    def settle(self, candidates: DataFrame, profile: KeyProfile, by_units: bool = True) -> DataFrame:
         """Pick, complete and validate each key's winner, and tally its `_pairings` and `_feed_rows` per provider.
 
         Without `by_units`, which is for feeds that deliver no units, a key's last row wins. See Lookup.join for
-        `key_profile`.
+        `profile`.
         """
         feed_rows = F.array(*(F.count_if(F.col("_is_original") & (F.col("__source") == name)) for name in PROVIDERS))
         winners = (keep_most_units if by_units else keep_last)(
@@ -89,12 +95,13 @@ class Curator:
             _feed_rows=feed_rows,
         )
         for master in self.after_dedupe:
-            winners = master.fill(winners, key_profile)
+            winners = master.fill(winners, profile)
         return with_rejection_reason(winners.drop("_is_original"), self.settings.required_fields)
 
     def counted_winners(self, rows: DataFrame, by_units: bool = True) -> DataFrame:
         """As `winners`, with the tallies that a run's report is made from."""
-        return self.settle(self.candidates(rows), rows, by_units)
+        profile = self.profile(rows)
+        return self.settle(self.candidates(rows, profile), profile, by_units)
 
     def winners(self, rows: DataFrame) -> DataFrame:
         """One enriched row per deduplication key of the harmonized `rows`, with its `rejection_reason`."""

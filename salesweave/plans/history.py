@@ -11,7 +11,7 @@ from salesweave.functions.columns import as_double, nulls_last, sums
 from salesweave.functions.weeks import monday_of
 from salesweave.operators.dedupe import distinct_rows, keep_first, keep_last
 from salesweave.operators.enrich import Masters, first_known
-from salesweave.operators.joins import Lookup, join_on
+from salesweave.operators.joins import KeyProfile, Lookup, join_on
 from salesweave.plans.curation import read_curated
 from salesweave.schema import OUTLET, PRODUCT, MasterSpec
 from salesweave.session import side_by_side
@@ -96,11 +96,13 @@ def backfill(history: DataFrame, masters: Masters) -> DataFrame:
         partial(Lookup.of, _first_known_values(master, spec), [spec.key]) for spec, master in masters.cleaned().items()
     )
     filled = history.withColumn("filled_count", F.lit(0))
-    for lookup in side_by_side(history.sparkSession, *offers):
+    lookups = side_by_side(history.sparkSession, *offers)
+    profile = KeyProfile(history, *(lookup.keys for lookup in lookups))
+    for lookup in lookups:
         names = lookup.rows.schema["offered"].dataType.names
         gains = sum(F.expr(f"int({name} IS NULL AND offered.{name} IS NOT NULL)") for name in names)
         values = {name: F.coalesce(name, f"offered.{name}") for name in names}
-        joined = lookup.join(filled, key_profile=history)
+        joined = lookup.join(filled, profile=profile)
         filled = joined.withColumns(values | {"filled_count": F.col("filled_count") + gains}).drop("offered")
     return filled
 

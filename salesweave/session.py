@@ -31,6 +31,10 @@ def build_session(app_name: str = "salesweave", overrides: dict[str, str] | None
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS | (overrides or {})).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that one's last tasks do not leave the cluster idle.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 import re
 
 from pyspark.sql import Column, DataFrame
@@ -44,11 +45,11 @@ def warn_about_skipped(paths: DataFrame) -> None:
         log.warning("Skipping %d unsupported file(s), such as %s", count, example)
 
 
-def spread(feed: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+def spread(feed: DataFrame, scan: DataFrame | None = None, by: Sequence[str] = ("source_file", "row_id")) -> DataFrame:
     """Share a raw feed among all cores if it, or the `scan` it is decoded from, has too few splits to occupy them.
 
     Cleaning costs more than this shuffle does. A large feed has plenty of splits and is returned as it is.
     """
     cores = feed.sparkSession.sparkContext.defaultParallelism
     splits = (feed if scan is None else scan).rdd.getNumPartitions()
-    return feed.repartition(cores, "source_file", "row_id") if splits < cores else feed
+    return feed.repartition(cores, *by) if splits < cores else feed

@@ -41,11 +41,21 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def write_note(spark: SparkSession, path: str, content: Any) -> None:
-    """Keep a little JSON, such as a run's report, beside the data."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, which means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location)) as stream:
-        stream.write(json.dumps(content).encode())
+        stream.write(content)
+
+
+def write_note(spark: SparkSession, path: str, content: Any) -> None:
+    """Keep a little JSON, such as a run's report, beside the data."""
+    write_bytes(spark, path, json.dumps(content).encode())
 
 
 def read_note(spark: SparkSession, path: str) -> Any:
@@ -130,6 +140,20 @@ class _Scratch:
         file_system.delete(location, True)
 
 
+class LoopState:
+    """Saves each state of a loop like `checkpoint_as_table`, and then deletes the table of the state before it."""
+
+    def __init__(self) -> None:
+        self._current: _Scratch | None = None
+
+    def __call__(self, frame: DataFrame) -> DataFrame:
+        previous, self._current = self._current, _Scratch(frame.sparkSession)
+        saved = self._current.fill(frame)
+        if previous:
+            previous.discard()
+        return saved
+
+
 @contextmanager
 def scratch_table(frame: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Hold `frame` as Parquet for the length of the block, for several readers that each need only a part of it."""

@@ -102,7 +102,8 @@ class CuratedRows(StreamingJob):
     def process(self, rows: DataFrame, batch_id: int) -> None:
         touched = self.curated.folders_of(rows)
         stored = (table.read_folders(touched) for table in (self.curated, self.rejected))
-        contest = self.curator.settle(union_by_name([*stored, self.curator.candidates(rows)]), key_profile=rows)
+        profile = self.curator.profile(rows)
+        contest = self.curator.settle(union_by_name([*stored, self.curator.candidates(rows, profile)]), profile)
         outcome = contest.select(*self.stored_columns, "rejection_reason")
         with written_ahead(outcome, f"{self.folder}/pending.json") as winners:
             side_by_side(

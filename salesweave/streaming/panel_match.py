@@ -12,23 +12,24 @@ from pyspark.sql.streaming import DataStreamWriter
 from salesweave.functions.columns import ratio
 from salesweave.functions.weeks import nearest_monday
 from salesweave.operators.harmonize import harmonize
-from salesweave.operators.joins import heavy_values
+from salesweave.operators.joins import KeyProfile
 from salesweave.schema import OUTLET
 from salesweave.sources.tables import read_feeds
 from salesweave.storage import fresh_folder, read_like, read_note, write_note
 from salesweave.streaming.job import Playback, StreamingJob
 
 PANELS = ("circana", "nielsen")
-SALE = ("week", "upc", *OUTLET)
+LISTING = ("upc", *OUTLET)
+SALE = ("week", *LISTING)
 
 
 def _listing() -> Column:
-    return F.xxhash64("upc", *OUTLET)
+    return F.xxhash64(*LISTING)
 
 
 def find_hot_listings(past_feeds: Mapping[str, DataFrame], share: float = 0.01) -> list[int]:
     """Hashes of the product and outlet combinations that hold over `share` of the rows of stored feeds."""
-    return heavy_values(harmonize(past_feeds), _listing(), share)
+    return KeyProfile(harmonize(past_feeds), LISTING, share=share).hot_hashes(LISTING)
 
 
 class PanelMatch(StreamingJob):
