@@ -47,13 +47,14 @@ class WordVectors:
         return np.array([repeats[a:b] @ self.vectors.take(distinct[a:b], axis=0) for a, b in pairwise(bounds)])
 
     def pool(self, texts: list[bytes]) -> np.ndarray:
-        """Per text, the mean of its words' vectors, and the part of that mean that repeats an earlier pair of words.
+        """Per text, the mean of its words' vectors, and the part of that mean that repeats a word or an earlier pair.
 
         A mean alone cannot tell a text from the same text said ten times. A text without words gives zeros.
         """
         words = Words(texts)
         numbers, in_text = self.vocabulary.number(words), words.hashes + mix(words.owners)
-        again = pd.Index(in_text + mix(np.roll(in_text, 1))).duplicated()
+        before = np.roll(in_text, 1)
+        again = pd.Index(in_text + mix(before)).duplicated() | (in_text == before)
         again[words.bounds[:-1][words.counts > 0]] = False
         sums = [self._sum_by_text(numbers[part], words.owners[part], len(texts)) for part in (slice(None), again)]
         return np.hstack(sums) / words.counts.clip(1)[:, None].astype(np.float32)
