@@ -9,6 +9,7 @@ from dataclasses import fields
 from datetime import date
 
 from salesweave import Masters, Outputs, Settings, build_session, read_feed_files, read_master, run_weekly
+from salesweave.plans.intake import set_aside_malformed
 from salesweave.schema import PROVIDERS
 
 
@@ -24,6 +25,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--run-id", help="lets the run be started again without doubling rows")
     parser.add_argument("--run-date", type=date.fromisoformat, help="names the dead-letter folder (default: today)")
     parser.add_argument("--single-line-csv", action="store_true", help="no cell holds a line break, so files can split")
+    parser.add_argument("--set-aside", metavar="FOLDER", help="copy malformed CSV files there and go on without them")
 
     rules = parser.add_argument_group("settings")
     for field in fields(Settings):
@@ -49,9 +51,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     spark = build_session()
     patterns = {provider: getattr(options, provider) for provider in PROVIDERS}
+    if options.set_aside:
+        feeds, _ = set_aside_malformed(spark, patterns, options.set_aside, multi_line=not options.single_line_csv)
+    else:
+        feeds = read_feed_files(spark, patterns, multi_line=not options.single_line_csv)
     run_weekly(
         spark,
-        read_feed_files(spark, patterns, multi_line=not options.single_line_csv),
+        feeds,
         Masters(read_master(spark, options.product_master), read_master(spark, options.customer_master)),
         Outputs(options.curated, options.dead_letters),
         settings,

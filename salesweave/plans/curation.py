@@ -55,7 +55,12 @@ class Curator:
         return cls(settings, tuple(before), tuple(after))
 
     def harmonize(self, feeds: Mapping[str, DataFrame]) -> DataFrame:
-        return harmonize(feeds, self.settings.week_offset, self.settings.offset_mode, self.settings.date_formats)
+        """Harmonized rows, with the columns that the settings name spelled in the settings' case."""
+        settings = self.settings
+        rows = harmonize(feeds, settings.week_offset, settings.offset_mode, settings.date_formats)
+        named = {name.lower(): name for name in (*settings.dimensions, *settings.required_fields, *settings.dedupe_key)}
+        respelled = {name: named[name.lower()] for name in rows.columns if named.get(name.lower(), name) != name}
+        return rows.withColumnsRenamed(respelled) if respelled else rows
 
     @property
     def master_order(self) -> list[str]:

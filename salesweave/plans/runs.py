@@ -78,6 +78,13 @@ def weekly_run_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_weekly(spark, feeds, Masters(product, customer), fresh_outputs(spark)).tables.curated.read()
 
 
+def weekly_run_delivered_columns(spark: SparkSession, data_dir: str, delivered: str = "store_count") -> DataFrame:
+    """Brand share from the landed files by channel and by a column outside all layouts, which rows must have."""
+    settings = Settings(dimensions=("channel", delivered, "brand"), required_fields=(*REQUIRED_FIELDS, delivered))
+    feeds, masters = read_landed_feeds(read_table(spark, data_dir, "landing_files")), read_masters(spark, data_dir)
+    return run_weekly(spark, feeds, masters, fresh_outputs(spark), settings).tables.aggregate.read()
+
+
 def weekly_run_shifted_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category share from the Sunday-start panel alone, moved one week so that it lines up with Monday weeks.
 

@@ -1,80 +1,110 @@
-"""The part of reading that runs in Python tasks: decoding the bytes of landed files, and looking at footers."""
+"""The part of reading that runs in Python tasks: one strict decoder for landed bytes and for files in folders.
+
+Its input rows are (file_path, format, content, start, stop). Without `content` the path is opened. With `start` and
+`stop`, only the lines or row groups that begin between those bytes are read.
+"""
 
 from __future__ import annotations
 
 import csv
 import io
-import json
+import re
 import sys
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice, zip_longest
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.csv as arrow_csv
 import pyarrow.parquet as arrow_parquet
 from pyarrow import fs as arrow_fs
 from pyspark import cloudpickle
-from pyspark.sql.pandas.types import from_arrow_type
 
 # Tasks receive these functions by value, so executors need PyArrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-NANOSECONDS = "nanoseconds"
+LINEAGE_COLUMNS = ("source_file", "row_id")
 
-_BATCH_ROWS = 50_000
+_BATCH_ROWS = 20_000
+_COPY_BYTES = 16 << 20
 
 
-def stored_types(path: str) -> str:
-    """JSON of a Parquet file's column names, in lower case, and their Spark types or NANOSECONDS."""
-    is_local = path.startswith("file:")
-    file_system, name = (None, path.removeprefix("file:")) if is_local else arrow_fs.FileSystem.from_uri(path)
-    with arrow_parquet.ParquetFile(name, filesystem=file_system, coerce_int96_timestamp_unit="us") as stored:
-        kinds = {field.name.lower(): field.type for field in stored.schema_arrow if not pa.types.is_null(field.type)}
-    types = {name: from_arrow_type(kind, prefer_timestamp_ntz=True).simpleString() for name, kind in kinds.items()}
-    too_fine = (name for name, kind in kinds.items() if pa.types.is_timestamp(kind) and kind.unit == "ns")
-    return json.dumps(types | dict.fromkeys(too_fine, NANOSECONDS), sort_keys=True)
+class MalformedFileError(ValueError):
+    """A CSV file cannot be read without guessing. The message is `bad_encoding`, `open_quote` or `long_record`."""
 
 
-def _open(content: pa.Buffer, file_format: str) -> pa.NativeFile:
-    return pa.input_stream(content, compression="gzip" if file_format == "csv.gz" else None)
+def locate(path: str) -> tuple[arrow_fs.FileSystem, str]:
+    """PyArrow's file system for a path as Hadoop spells it, and the name there."""
+    if path.startswith("/"):
+        return arrow_fs.LocalFileSystem(), path
+    return arrow_fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))
 
 
-def _csv_records(content: pa.Buffer, file_format: str) -> Iterator[list[str]]:
-    csv.field_size_limit(2**31 - 1)
-    text = io.TextIOWrapper(_open(content, file_format), encoding="utf-8-sig", newline="")
-    return (record for record in csv.reader(text) if record)
+def column_names(header: Iterable[str]) -> list[str]:
+    """Names that differ even without case, so that no delivered column is lost or taken for the reader's own."""
+    names = {}
+    for position, name in enumerate(header, 1):
+        name = f"delivered_{name.lower()}" if name.lower() in LINEAGE_COLUMNS else name or f"column_{position}"
+        while name.lower() in names:
+            name = f"{name}_{position}"
+        names[name.lower()] = name
+    return list(names.values())
+
+
+def _bytes(file: dict) -> pa.NativeFile:
+    if file["content"] is not None:
+        return pa.BufferReader(file["content"])
+    store, name = locate(file["file_path"])
+    return store.open_input_file(name)
+
 
+def _text(file: dict) -> io.TextIOBase:
+    stream = pa.input_stream(_bytes(file), compression="gzip" if file["format"] == "csv.gz" else None)
+    return io.TextIOWrapper(stream, encoding="utf-8-sig", newline="")
 
-def _csv_batches(content: pa.Buffer, file_format: str, header: list[str]) -> Iterator[pa.RecordBatch]:
-    """Arrow's parser reads well-formed files. From where it gives up, a slower one goes on and pads short records."""
-    done = 0
+
+def _lines_of_split(file: dict) -> Iterator[str]:
+    with io.BufferedReader(_bytes(file)) as stream:
+        position = stream.seek(file["start"] - 1) + len(stream.readline()) if file["start"] else 0
+        while position < file["stop"] and (line := stream.readline()):
+            yield line.decode("utf-8" if position else "utf-8-sig")
+            position += len(line)
+
+
+def _records(lines: Iterable[str]) -> Iterator[list[str]]:
+    csv.field_size_limit(2**31 - 1)
     try:
-        for batch in arrow_csv.open_csv(
-            _open(content, file_format),
-            arrow_csv.ReadOptions(use_threads=False),
-            arrow_csv.ParseOptions(newlines_in_values=True),
-            arrow_csv.ConvertOptions(column_types=dict.fromkeys(header, pa.string())),
-        ):
-            done += batch.num_rows
-            yield batch
-    except pa.ArrowInvalid:
-        remaining = islice(_csv_records(content, file_format), 1 + done, None)
-        while records := list(islice(remaining, _BATCH_ROWS)):
-            if any(cell for record in records for cell in record[len(header) :]):
-                raise ValueError("a record has more cells than the header") from None
-            cells = [[record[at] if at < len(record) else "" for record in records] for at in range(len(header))]
-            yield pa.record_batch(cells, names=header)
-
-
-def _read(content: pa.Buffer, file_format: str) -> tuple[list[str], Iterable[pa.RecordBatch]]:
-    """A file's column names and its records."""
-    if file_format == "parquet":
-        stored = arrow_parquet.ParquetFile(pa.BufferReader(content))
-        return stored.schema_arrow.names, stored.iter_batches(_BATCH_ROWS, use_threads=False)
-    header = next(_csv_records(content, file_format), [])
-    return header, _csv_batches(content, file_format, header)
+        yield from filter(None, csv.reader(lines, strict=True))
+    except UnicodeDecodeError as error:
+        raise MalformedFileError("bad_encoding") from error
+    except csv.Error as error:
+        raise MalformedFileError("open_quote") from error
+
+
+def _header(file: dict) -> list[str]:
+    """A file's column names, from its first record or its footer."""
+    if file["format"] == "parquet":
+        with _bytes(file) as stored:
+            return arrow_parquet.read_schema(stored).names
+    with _text(file) as text:
+        return next(_records(text), [])
+
+
+def _csv_batches(file: dict, width: int, null_tokens: pa.Array) -> Iterator[list[pa.Array]]:
+    """Short records are padded with nulls. Empty cells beyond the header hold nothing; any other is an error."""
+    with _text(file) as text:
+        records = islice(_records(text if file["stop"] is None else _lines_of_split(file)), not file["start"], None)
+        while batch := list(islice(records, _BATCH_ROWS)):
+            cells = list(zip_longest(*batch))
+            if any(map(any, cells[width:])):
+                # An open quote further on may be what made the record long.
+                deque(records, maxlen=0)
+                raise MalformedFileError("long_record")
+            columns = [pa.array(values, pa.string()) for values in cells[:width]]
+            columns = [pc.if_else(pc.is_in(values, null_tokens), None, values) for values in columns]
+            yield columns + [pa.nulls(len(batch), pa.string())] * (width - len(columns))
 
 
 def _stored_as_text(values: pa.Array) -> pa.Array:
@@ -92,60 +122,104 @@ def _stored_as_text(values: pa.Array) -> pa.Array:
     return pc.coalesce(digits, numbers.cast(pa.string()))
 
 
-def _text_columns(batch: pa.RecordBatch, file_format: str, null_tokens: pa.Array) -> dict[str, pa.Array]:
-    """A batch's columns as text, by name. Of two columns with one name, the first counts."""
-    columns = {}
-    for name, values in zip(batch.schema.names, batch.columns):
-        if file_format == "parquet":
-            columns.setdefault(name, _stored_as_text(values))
-        else:
-            columns.setdefault(name, pc.if_else(pc.is_in(values, null_tokens), None, values))
-    return columns
+def _parquet_batches(file: dict) -> Iterator[tuple[int, list[pa.Array]]]:
+    """A row group belongs to the split in which its first data page lies."""
+    with _bytes(file) as source:
+        stored, number = arrow_parquet.ParquetFile(source), 1
+        for index in range(stored.num_row_groups):
+            group = stored.metadata.row_group(index)
+            if file["stop"] is not None and not file["start"] <= group.column(0).data_page_offset < file["stop"]:
+                number += group.num_rows
+                continue
+            for batch in stored.iter_batches(_BATCH_ROWS, [index], use_threads=False):
+                yield number, list(map(_stored_as_text, batch.columns))
+                number += batch.num_rows
+
+
+def _numbered_batches(file: dict, width: int, null_tokens: Sequence[str]) -> Iterator[tuple[int, list[pa.Array]]]:
+    """Columns of text, with the number of their first record."""
+    if file["format"] == "parquet":
+        yield from _parquet_batches(file)
+        return
+    # A split has fewer records than bytes, so numbers that start at its offset grow in file order.
+    number = (file["start"] or 0) + 1
+    for columns in _csv_batches(file, width, pa.array(null_tokens, pa.string())):
+        yield number, columns
+        number += len(columns[0])
+
+
+def _each_file(files: Iterable[pa.RecordBatch], decode: Callable[[dict], Iterator[dict]]) -> Iterator[pa.RecordBatch]:
+    for batch in files:
+        for position in range(batch.num_rows):
+            file = {"content": None, "start": None, "stop": None} | batch.slice(position, 1).to_pylist()[0]
+            try:
+                yield from map(pa.record_batch, decode(file))
+            except (pa.ArrowException, OSError, ValueError) as error:
+                raise ValueError(f"Cannot read {file['file_path']}: {error}") from error
 
 
-def _as_map(columns: dict[str, pa.Array], rows: int) -> pa.Array:
-    if not columns:
-        return pa.nulls(rows, pa.map_(pa.string(), pa.string()))
-    width = len(columns)
-    names = pa.array(list(columns)).take(np.tile(np.arange(width), rows))
-    values = pa.concat_arrays(list(columns.values())).take(np.arange(width * rows).reshape(width, rows).T.ravel())
-    return pa.MapArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, names, values)
+def decode_headers(files: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(file_path, columns) per file. Nothing beyond its first record is parsed."""
 
+    def decode(file: dict) -> Iterator[dict]:
+        names = pa.array([column_names(_header(file))], pa.list_(pa.string()))
+        yield {"file_path": [file["file_path"]], "columns": names}
 
-def _each_file(files: Iterable[pa.RecordBatch], decode) -> Iterator[pa.RecordBatch]:
-    for batch in files:
-        for path, file_format, content in zip(batch["file_path"], batch["format"], batch["content"]):
-            try:
-                yield from decode(path.as_py(), file_format.as_py(), content.as_buffer())
-            except (pa.ArrowException, OSError, ValueError, csv.Error) as error:
-                raise ValueError(f"Cannot read {path}: {error}") from error
+    return _each_file(files, decode)
 
 
 def decode_records(
     files: Iterable[pa.RecordBatch], wanted: Sequence[str], null_tokens: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
-    """(file_path, format, content) -> (source_file, row_id, each wanted column as text, other_columns)."""
-    tokens = pa.array(null_tokens, pa.string())
-
-    def decode(path: str, file_format: str, content: pa.Buffer) -> Iterator[pa.RecordBatch]:
-        next_number = 1
-        for batch in _read(content, file_format)[1]:
-            rows = batch.num_rows
-            columns = _text_columns(batch, file_format, tokens)
-            lineage = {"source_file": pa.repeat(path, rows), "row_id": np.arange(next_number, next_number + rows)}
-            named = {name: columns.pop(name, pa.nulls(rows, pa.string())) for name in wanted}
-            next_number += rows
-            yield pa.record_batch(lineage | named | {"other_columns": _as_map(columns, rows)})
+    """(source_file, row_id, each wanted column as text) per record. Names match in any case."""
+
+    def decode(file: dict) -> Iterator[dict]:
+        names = [name.lower() for name in column_names(_header(file))]
+        for number, columns in _numbered_batches(file, len(names), null_tokens):
+            rows, delivered = len(columns[0]), dict(zip(names, columns))
+            lineage = {"source_file": pa.repeat(file["file_path"], rows), "row_id": np.arange(number, number + rows)}
+            yield lineage | {name: delivered.get(name.lower(), pa.nulls(rows, pa.string())) for name in wanted}
+
+    return _each_file(files, decode)
+
+
+def _is_utf8(file: dict) -> bool:
+    try:
+        with _text(file) as text:
+            deque(text, maxlen=0)
+    except UnicodeDecodeError:
+        return False
+    return True
+
+
+def decode_outlines(files: Iterable[pa.RecordBatch], tolerant: bool = False) -> Iterator[pa.RecordBatch]:
+    """(file_path, format, record_count, columns, fault) per file. Only if `tolerant` does a malformed one get a row."""
+
+    def decode(file: dict) -> Iterator[dict]:
+        try:
+            header, fault = _header(file), None
+            count = sum(len(columns[0]) for _, columns in _numbered_batches(file, len(header), ()))
+        except MalformedFileError as error:
+            if not tolerant:
+                raise
+            header, count, fault = None, None, str(error) if _is_utf8(file) else "bad_encoding"
+        yield {
+            "file_path": [file["file_path"]],
+            "format": [file["format"]],
+            "record_count": pa.array([count], pa.int64()),
+            "columns": pa.array([header], pa.list_(pa.string())),
+            "fault": pa.array([fault], pa.string()),
+        }
 
     return _each_file(files, decode)
 
 
-def decode_outlines(files: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(file_path, format, content) -> (file_path, format, record_count, columns)."""
+def decode_bytes(files: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(file_path, part, content): each file's bytes as they are, in parts of bounded size."""
 
-    def decode(path: str, file_format: str, content: pa.Buffer) -> Iterator[pa.RecordBatch]:
-        names, batches = _read(content, file_format)
-        outline = {"file_path": [path], "format": [file_format], "record_count": [sum(map(len, batches))]}
-        yield pa.record_batch(outline | {"columns": pa.array([names], pa.list_(pa.string()))})
+    def decode(file: dict) -> Iterator[dict]:
+        with _bytes(file) as stream:
+            for part, content in enumerate(iter(lambda: stream.read(_COPY_BYTES), b"")):
+                yield {"file_path": [file["file_path"]], "part": [part], "content": [content]}
 
     return _each_file(files, decode)

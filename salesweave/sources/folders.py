@@ -1,145 +1,147 @@
-"""Read the CSV, gzipped CSV and Parquet files under a wildcard pattern as one raw table, with Spark's own readers.
+"""Read the CSV, gzipped CSV and Parquet files under a wildcard pattern as one raw table.
 
-Spark binds the columns of a multi-file CSV scan by position and refuses to merge Parquet files whose types differ.
-Providers do reorder columns and change types, so these readers align every file by name instead.
+Spark's CSV reader binds columns by position and reads malformed files as something else, and all its readers pass
+over names that start with `_` or `.`. So the pattern is listed here, once, and tasks decode each file strictly by its
+own header. Parquet files go to Spark's reader whenever it can see them and merge their types.
 """
 
 from __future__ import annotations
 
-import csv
-import json
-from collections.abc import Mapping, Sequence
+import logging
+import re
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
+from pyarrow import fs as arrow_fs
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesweave.functions.columns import column, quoted
+from salesweave.functions.columns import column
 from salesweave.operators.harmonize import union_by_name
-from salesweave.operators.joins import lookup_join
 from salesweave.operators.ordering import with_running_totals
 from salesweave.session import side_by_side
-from salesweave.sources.decode import NANOSECONDS, stored_types
-from salesweave.sources.formats import NULL_TOKENS, format_of, spread, warn_about_skipped, wildcard_regex
-from salesweave.storage import checkpoint, empty_table, has_match, literal_path
+from salesweave.sources.decode import column_names, locate
+from salesweave.sources.file_tables import delivered_columns, file_records
+from salesweave.sources.formats import FORMATS, NULL_TOKENS, format_of, spread, wildcard_regex
+from salesweave.storage import empty_table, list_folder, literal_path, qualified
 
-# More different header lines than this means that the files have no header at all.
-MAX_LAYOUTS = 10_000
+log = logging.getLogger(__name__)
 
-_CSV = ("csv", "csv.gz")
-_LINEAGE = ("source_file", "row_id")
+# The URL schemes that tasks open with PyArrow. Files elsewhere are fetched whole through Spark's connectors.
+DIRECT_SCHEMES_SETTING = "spark.salesweave.directSchemes"
 
+# What Hadoop writers leave beside their output, and the names that Spark's readers hide or cannot parse.
+_BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|\..*\.crc")
+_UNREADABLE_BY_SPARK = re.compile(r"(?s)/(?:[_.][^/]*|[^/]*:[^/]*)\Z")
+_OPEN_COST_BYTES = 1 << 18
 
-def _delivered_name(name: str) -> str:
-    """A file's own column steps aside where it is named like one that the reader adds."""
-    return f"delivered_{name.lower()}" if name.lower() in _LINEAGE else name
+Entry = tuple[str, int | None]
+
+
+def _list_directly(folder: str) -> list[Entry]:
+    store, name = locate(folder)
+    found = store.get_file_info(arrow_fs.FileSelector(name, allow_not_found=True))
+    return [(entry.base_name, entry.size) for entry in found]
+
+
+def _matches(pattern: str, path: str) -> bool:
+    return bool(re.fullmatch(wildcard_regex(pattern), path))
+
+
+def _walk(entries: Callable[[str], list[Entry]], folder: str, pattern: str) -> Iterator[Entry]:
+    """The path and size of each file below `folder` that matches. A folder that matches stands for all it holds."""
+    first, _, rest = pattern.partition("/")
+    if "**" in first:
+        yield from (file for file in _walk(entries, folder, "*") if _matches(pattern, file[0][len(folder) + 1 :]))
+        return
+    for name, size in sorted(entries(f"{folder}/")):
+        if _matches(first, name) and not _BOOKKEEPING.fullmatch(name):
+            if size is None:
+                yield from _walk(entries, f"{folder}/{name}", rest or "*")
+            elif not rest:
+                yield f"{folder}/{name}", size
 
 
 def _source_file() -> Column:
     """The scanned file's path as a person would write it: no URL escapes, and no scheme if it is local."""
     unescaped = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(unescaped, "^file:(//)?", "").alias("source_file")
-
-
-def _scan(reader: DataFrameReader, pattern: str, suffixes: Sequence[str] = ()) -> DataFrame:
-    """Load the files that match `pattern`; given `suffixes`, only those that end in one, in any case."""
-    if suffixes:
-        any_case = ("".join(f"[{letter}{letter.upper()}]" for letter in suffix) for suffix in suffixes)
-        reader = reader.option("pathGlobFilter", "*.{" + ",".join(any_case) + "}")
-    if "**" not in pattern:
-        return reader.load(pattern)
-    # Hadoop's patterns cannot cross folders, so everything below is listed and then filtered.
-    below = reader.option("recursiveFileLookup", "true").load(_top_level(pattern))
-    return below.where(_source_file().rlike(wildcard_regex("/" + pattern[pattern.index("**") :])))
-
-
-def _top_level(pattern: str) -> str:
-    return pattern[: pattern.index("**") + 1] if "**" in pattern else pattern
-
-
-def _header_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    lines = _scan(spark.read.format("text"), pattern, _CSV).where("_metadata.file_block_start = 0 AND value != ''")
-    numbered = lines.select(_source_file(), "value", F.monotonically_increasing_id().alias("line"))
-    return checkpoint(numbered.groupBy("source_file").agg(F.min_by("value", "line").alias("header")))
-
-
-def _read_csv(spark: SparkSession, pattern: str, null_tokens: Sequence[str], multi_line: bool) -> list[DataFrame]:
-    """One scan by position for all files, whatever their layouts; each row then picks its cells by its header."""
-    headers = _header_lines(spark, pattern)
-    lines = sorted(row.header for row in headers.select("header").distinct().take(MAX_LAYOUTS + 1))
-    if len(lines) > MAX_LAYOUTS:
-        raise ValueError(f"The files under {pattern} have over {MAX_LAYOUTS} different header lines.")
-    if not lines:
-        return []
-
-    layouts = {line: list(map(_delivered_name, next(csv.reader([line], strict=True)))) for line in lines}
-    names = {name.lower(): name for layout in layouts.values() for name in layout if name}
-    positions = []
-    for line, layout in layouts.items():
-        folded = [name.lower() for name in layout]
-        positions.append((line, [folded.index(name) if name in folded else None for name in names]))
-    file_positions = headers.join(spark.createDataFrame(positions, "header string, positions array<int>"), "header")
-
-    slots = [f"cell_{position}" for position in range(max(map(len, layouts.values())))]
-    reader = spark.read.format("csv").schema(", ".join(f"{slot} string" for slot in slots))
-    scan = _scan(reader.options(header=True, escape='"', multiLine=multi_line), pattern, _CSV)
-    # A split has fewer records than bytes, so its offset plus the count within the task grows in file order.
-    row_id = F.col("_metadata.file_block_start") + F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-    records = scan.select(_source_file(), row_id.alias("row_id"), F.array(*slots).alias("cells"))
-
-    def named_cell(position: int, name: str) -> Column:
-        cell = F.get("cells", F.col("positions")[position])
-        return F.when(~cell.isin(*null_tokens), cell).alias(name)
-
-    bound = lookup_join(spread(records), file_positions.drop("header"), ["source_file"], "inner")
-    return [bound.select(*_LINEAGE, *(named_cell(position, name) for position, name in enumerate(names.values())))]
-
-
-def _mergeable_groups(paths: DataFrame) -> list[tuple[dict[str, str], list[str]]]:
-    """(column types, files) per group of Parquet files in which no column has two types. Executors read the footers."""
-    layouts = paths.groupBy(F.udf(stored_types, useArrow=True)("path")).agg(F.collect_list("path")).collect()
-    groups = []
-    for encoded, files in sorted(layouts):
-        types = json.loads(encoded)
-        for known, members in groups:
-            if all(known.get(name, kind) == kind for name, kind in types.items()):
-                known.update(types)
-                members.extend(files)
-                break
-        else:
-            groups.append((types, files))
-    return groups
-
-
-def _read_group(spark: SparkSession, types: dict[str, str], files: list[str]) -> DataFrame:
-    """Spark has no nanosecond timestamps, so those are read as the integers they are stored as, and converted."""
-    in_nanoseconds = {
-        name: F.expr(f"timestampadd(MICROSECOND, {quoted(name)} DIV 1000, TIMESTAMP_NTZ '1970-01-01')")
-        for name, kind in types.items()
-        if kind == NANOSECONDS
-    }
-    schema = ", ".join(f"{quoted(name)} {'bigint' if name in in_nanoseconds else kind}" for name, kind in types.items())
-    return spark.read.schema(schema).parquet(*map(literal_path, files)).withColumns(in_nanoseconds)
-
-
-def _read_parquet(spark: SparkSession, pattern: str, paths: DataFrame) -> list[DataFrame]:
-    """One scan if Spark can merge the files' schemas, else one per group of files whose types agree."""
-    try:
-        scans = [_scan(spark.read.format("parquet").option("mergeSchema", "true"), pattern, ["parquet"])]
-    except (AnalysisException, Py4JJavaError) as error:
-        if "CANNOT_MERGE" not in str(error) and "PARQUET_TYPE_ILLEGAL" not in str(error):
+    return F.regexp_replace(unescaped, "^file:(//)?", "")
+
+
+@dataclass(frozen=True)
+class Drop:
+    """The files under one pattern: the `sizes` of those with a supported suffix, and the `skipped` others."""
+
+    spark: SparkSession
+    sizes: Mapping[str, int]
+    skipped: Sequence[str] = ()
+    direct: bool = True
+
+    @classmethod
+    def find(cls, spark: SparkSession, pattern: str | None) -> Drop:
+        """List the pattern, and warn about every file that will be skipped."""
+        if not pattern:
+            return cls(spark, {})
+        top, below = re.fullmatch(r"(?s)((?:[^*?[{]*/)?)(.+?)/*", pattern).groups()
+        scheme, _, location = qualified(spark, top or ".").partition(":")
+        direct = scheme in spark.conf.get(DIRECT_SCHEMES_SETTING, "file").split(",")
+        folder = (location if scheme == "file" else f"{scheme}:{location}").rstrip("/")
+        found = dict(_walk(_list_directly if direct else partial(list_folder, spark), folder, below))
+        skipped = [path for path in found if not path.lower().endswith(tuple(f".{name}" for name in FORMATS))]
+        if skipped:
+            log.warning("Skipping %d unsupported file(s): %s", len(skipped), ", ".join(skipped))
+        return cls(spark, found, skipped, direct).without(set(skipped))
+
+    def without(self, paths: Collection[str]) -> Drop:
+        return replace(self, sizes={path: size for path, size in self.sizes.items() if path not in paths})
+
+    def files(self, splittable: tuple[str, ...] = ()) -> DataFrame:
+        """The table of files that the decoder takes. Large ones with a `splittable` suffix get a row per split."""
+        if self.sizes and not self.direct:
+            return self._fetched_files()
+        split_bytes = self.spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        rows = [
+            (path, start, start + split_bytes) if path.lower().endswith(splittable) else (path, None, None)
+            for path, size in self.sizes.items()
+            for start in range(0, max(size, 1) if path.lower().endswith(splittable) else 1, split_bytes)
+        ]
+        schema = "file_path string, start bigint, stop bigint"
+        listed = pa.table(dict(zip(("file_path", "start", "stop"), zip(*rows))))
+        table = self.spark.createDataFrame(listed, schema) if rows else empty_table(self.spark, schema)
+        cost = sum(self.sizes.values()) + _OPEN_COST_BYTES * len(rows)
+        return table.withColumn("format", format_of(F.col("file_path"))).repartition(cost // split_bytes + 1)
+
+    def _fetched_files(self) -> DataFrame:
+        if unreadable := next(filter(_UNREADABLE_BY_SPARK.search, self.sizes), None):
+            raise ValueError(f"Spark cannot open {unreadable}: rename it, or extend {DIRECT_SCHEMES_SETTING}.")
+        fetched = self.spark.read.format("binaryFile").load(list(map(literal_path, self.sizes)))
+        return fetched.select(_source_file().alias("file_path"), format_of(F.col("path")).alias("format"), "content")
+
+    def _scan_parquet(self, paths: Collection[str]) -> DataFrame | None:
+        try:
+            scan = self.spark.read.option("mergeSchema", "true").parquet(*map(literal_path, sorted(paths)))
+        except (AnalysisException, Py4JJavaError) as error:
+            if "CANNOT_MERGE" in str(error) or "PARQUET_TYPE_ILLEGAL" in str(error):
+                return None
             raise
-        scans = [_read_group(spark, types, files) for types, files in _mergeable_groups(paths)]
-    return [
-        scan.select(
-            _source_file(),
-            F.col("_metadata.row_index").alias("row_id"),
-            *(column(name).alias(_delivered_name(name)) for name in scan.columns),
-        )
-        for scan in scans
-    ]
+        delivered = (column(old).alias(new) for old, new in zip(scan.columns, column_names(scan.columns)))
+        return scan.select(_source_file().alias("source_file"), F.expr("_metadata.row_index + 1 AS row_id"), *delivered)
+
+    def records(self, null_tokens: Sequence[str] = NULL_TOKENS, multi_line: bool = True) -> DataFrame:
+        """See `read_files`."""
+        parts, rest = [empty_table(self.spark, "source_file string, row_id bigint")], self
+        parquet = {p for p in self.sizes if p.lower().endswith(".parquet") and not _UNREADABLE_BY_SPARK.search(p)}
+        if parquet and (scan := self._scan_parquet(parquet)) is not None:
+            parts, rest = [scan], self.without(parquet)
+        if rest.sizes:
+            names = sorted(name for (name,) in delivered_columns(rest.files()).select("name").distinct().collect())
+            files = rest.files((".parquet",) if multi_line else (".parquet", ".csv"))
+            parts.append(spread(file_records(files, names, null_tokens), scan=files))
+        return union_by_name(parts)
 
 
 def read_files(
@@ -147,21 +149,11 @@ def read_files(
 ) -> DataFrame:
     """All records of the supported files that match `pattern`, with `source_file` and a per-file `row_id`.
 
-    CSV cells stay text, so codes keep their leading zeros. Unsupported files are skipped with a warning, and no
-    pattern or no match gives an empty table. If no quoted cell holds a line break, turn `multi_line` off, and
-    large CSV files are split among tasks.
+    CSV cells stay text, so codes keep their leading zeros. A malformed file fails the job by name. Unsupported files
+    are skipped with a warning, and no pattern or no match gives an empty table. If no quoted cell holds a line
+    break, turn `multi_line` off, and large CSV files are split among tasks.
     """
-    parts = []
-    if pattern and has_match(spark, _top_level(pattern)):
-        listing = _scan(spark.read.format("binaryFile"), pattern).withColumn("format", format_of(F.col("path")))
-        formats = {row.format for row in listing.select("format").distinct().collect()}
-        if None in formats:
-            warn_about_skipped(listing.where("format IS NULL").select("path"))
-        if formats.intersection(_CSV):
-            parts += _read_csv(spark, pattern, null_tokens, multi_line)
-        if "parquet" in formats:
-            parts += _read_parquet(spark, pattern, listing.where("format = 'parquet'"))
-    return union_by_name(parts) if parts else empty_table(spark, "source_file string, row_id bigint")
+    return Drop.find(spark, pattern).records(null_tokens, multi_line)
 
 
 def read_feed_files(spark: SparkSession, patterns: Mapping[str, str | None], **options) -> dict[str, DataFrame]:
@@ -177,13 +169,13 @@ def read_master(spark: SparkSession, path: str | None) -> DataFrame | None:
     """
     if not path:
         return None
-    if not has_match(spark, path):
+    drop = Drop.find(spark, path)
+    if not drop.sizes:
         raise FileNotFoundError(f"No master at {path}")
-    master = read_files(spark, path)
-    own_order = _delivered_name("row_id")
+    master, (own_order,) = drop.records(), column_names(["row_id"])
     if own_order in master.columns:
         master = master.withColumn("row_id", F.coalesce(F.col(own_order).try_cast("bigint"), "row_id")).drop(own_order)
-    elif len(master.inputFiles()) > 1:
+    elif len(drop.sizes) > 1:
         numbered = master.withColumnRenamed("row_id", "_position")
         master = with_running_totals(numbered, ["source_file", "_position"], row_id=F.lit(1)).drop("_position")
     return master.drop("source_file")

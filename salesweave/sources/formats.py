@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,13 +24,15 @@ _WILDCARDS = {"**/": "(?:.*/)?", "**": ".*", "*": "[^/]*", "?": "[^/]"}
 
 
 def wildcard_regex(pattern: str) -> str:
-    """Translate a path pattern in which `*`, `?` and `[...]` stay within a folder and `**` crosses folders."""
+    """Translate a path pattern in which `*`, `?`, `[...]` and `{a,b}` stay in a folder and `**` crosses folders."""
 
     def translate(match: re.Match) -> str:
         token = match.group()
+        if len(token) > 1 and token[0] == "{":
+            return f"(?:{'|'.join(map(wildcard_regex, token[1:-1].split(',')))})"
         return _WILDCARDS.get(token) or (token.replace("[!", "[^") if len(token) > 1 else re.escape(token))
 
-    return "(?s:" + re.sub(r"(?s)\*\*/?|\[[^]]+]|.", translate, pattern) + r")\z"
+    return "(?s:" + re.sub(r"(?s)\*\*/?|\[[^]]+]|\{[^}/]+}|.", translate, pattern) + ")"
 
 
 def format_of(path: Column) -> Column:

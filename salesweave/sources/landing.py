@@ -1,35 +1,32 @@
 """Read feeds out of a table of landed files: one row per file, with its `file_path` and its bytes as `content`.
 
-Every file is decoded where it is scanned, with its own header or schema, so any mix of layouts costs one pass.
+Every file is decoded where it is scanned, with its own header or schema, after one pass over the headers.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesweave.functions.columns import quoted
-from salesweave.schema import CANONICAL_COLUMNS, LAYOUTS, PROVIDERS
-from salesweave.sources.decode import decode_outlines, decode_records
+from salesweave.schema import PROVIDERS
+from salesweave.session import side_by_side
+from salesweave.sources.file_tables import delivered_columns, file_outlines, file_records
 from salesweave.sources.formats import NULL_TOKENS, format_of, spread, warn_about_skipped, wildcard_regex
 
 # One top folder per provider.
 PROVIDER_PATTERNS = {provider: f"{provider}/**" for provider in PROVIDERS}
 
-# Columns outside the layouts that are read as columns of their own; the rest go to the `other_columns` map.
-KNOWN_EXTRAS = ("flow_type", "remark")
-
 
 def path_matches(pattern: str) -> Column:
     """Whether `file_path` matches a wildcard pattern."""
     # The literal prefix is tested apart because that test reaches the scan and skips other providers' row groups.
-    path, prefix = F.col("file_path"), re.match(r"[^*?[]*", pattern).group()
-    return path.startswith(prefix) & path.rlike(r"\A" + wildcard_regex(pattern))
+    path, prefix = F.col("file_path"), re.match(r"[^*?[{]*", pattern).group()
+    return path.startswith(prefix) & path.rlike(rf"\A{wildcard_regex(pattern)}\z")
 
 
 def _with_format(files: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
@@ -41,31 +38,30 @@ def _with_format(files: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
 def read_landed_feeds(
     files: DataFrame,
     patterns: Mapping[str, str] = PROVIDER_PATTERNS,
-    extras: Sequence[str] = KNOWN_EXTRAS,
+    extras: Sequence[str] = (),
     null_tokens: Sequence[str] = NULL_TOKENS,
 ) -> dict[str, DataFrame]:
     """Each provider's raw feed, from the files that match its pattern. `row_id` counts a file's records from 1.
 
-    Other files are skipped with a warning. A supported file that cannot be decoded fails the job.
+    It has every column that one of its files delivers, and the `extras` in any case. Other files are skipped with a
+    warning. A supported file that is malformed fails the job by name.
     """
     listed = _with_format(files, patterns)
-    warn_about_skipped(listed.where("format IS NULL").select("file_path"))
-    feeds = {}
-    for provider, pattern in patterns.items():
-        wanted = list(dict.fromkeys((*LAYOUTS[provider].values(), *CANONICAL_COLUMNS, *extras)))
-        cells = ", ".join(f"{quoted(name)} string" for name in wanted)
-        records = listed.where(path_matches(pattern) & F.col("format").isNotNull()).mapInArrow(
-            partial(decode_records, wanted=wanted, null_tokens=list(null_tokens)),
-            f"source_file string, row_id bigint, {cells}, other_columns map<string,string>",
-        )
-        feeds[provider] = spread(records, scan=files)
-    return feeds
+    readable = listed.where("format IS NOT NULL")
+    names = (F.sort_array(F.collect_set(F.when(path_matches(pattern), F.col("name")))) for pattern in patterns.values())
+    delivered, _ = side_by_side(
+        files.sparkSession,
+        delivered_columns(readable).agg(*names).first,
+        lambda: warn_about_skipped(listed.where("format IS NULL").select("file_path")),
+    )
+    return {
+        provider: spread(file_records(readable.where(path_matches(pattern)), [*own, *extras], null_tokens), scan=files)
+        for (provider, pattern), own in zip(patterns.items(), delivered)
+    }
 
 
 def outline_landed_files(files: DataFrame, patterns: Mapping[str, str] = PROVIDER_PATTERNS) -> DataFrame:
     """Per file: its `format`, `record_count` and `columns`. All three are null for a file that would be skipped."""
     listed = _with_format(files, patterns)
-    outlines = listed.where("format IS NOT NULL").mapInArrow(
-        decode_outlines, "file_path string, format string, record_count bigint, columns array<string>"
-    )
+    outlines = file_outlines(listed.where("format IS NOT NULL")).drop("fault")
     return outlines.unionByName(listed.where("format IS NULL").select("file_path"), allowMissingColumns=True)

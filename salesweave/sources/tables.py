@@ -36,6 +36,7 @@ TABLE_SCHEMAS = {
     "landing_files": "file_path string, arrived_at timestamp_ntz, content binary",
     "fiscal_calendar": "start_date date, end_date date, fiscal_year int, fiscal_quarter int, fiscal_period int",
 }
+TABLE_SCHEMAS |= {f"{name}_corrected": TABLE_SCHEMAS[name] for name in ("product_master", "customer_master")}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -56,5 +57,7 @@ def read_feeds(spark: SparkSession, data_dir: str, providers: Sequence[str] = PR
     return {provider: spread(read_table(spark, data_dir, FEED_TABLES[provider])) for provider in providers}
 
 
-def read_masters(spark: SparkSession, data_dir: str) -> Masters:
-    return Masters(read_table(spark, data_dir, "product_master"), read_table(spark, data_dir, "customer_master"))
+def read_masters(spark: SparkSession, data_dir: str, corrected: bool = False) -> Masters:
+    """Both masters, or the later, `corrected` export that replaces them."""
+    suffix = "_corrected" if corrected else ""
+    return Masters(*(read_table(spark, data_dir, f"{name}_master{suffix}") for name in ("product", "customer")))

@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -41,6 +42,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def list_folder(spark: SparkSession, path: str) -> list[tuple[str, int | None]]:
+    """The name and size of everything directly in a folder; the size of a folder is None. Empty if there is none."""
+    file_system, location = _locate(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else ()
+    return [(entry.getPath().getName(), None if entry.isDirectory() else entry.getLen()) for entry in entries]
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and authority, which means the same on every machine."""
     file_system, location = _locate(spark, path)
@@ -82,6 +90,11 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).select(F.inline(F.array(F.lit(None).cast(fields)))).limit(0)
 
 
+def text_table(spark: SparkSession, name: str, values: Sequence[str]) -> DataFrame:
+    """A few texts, such as file names, as a table of one column."""
+    return spark.createDataFrame(pa.table({name: pa.array(values, pa.string())}))
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder named by spark.checkpoint.dir. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
@@ -164,6 +177,13 @@ def scratch_table(frame: DataFrame, partition_by: Sequence[str] = ()) -> Iterato
         scratch.discard()
 
 
+def save_ahead(frame: DataFrame) -> tuple[str, Callable[[], None]]:
+    """Write `frame` to a new scratch folder that outlives a crash. Returns the folder, and a function to delete it."""
+    scratch = _Scratch(frame.sparkSession)
+    scratch.fill(frame)
+    return scratch.folder, scratch.discard
+
+
 @contextmanager
 def written_ahead(frame: DataFrame, note: str) -> Iterator[DataFrame]:
     """Hold `frame` for a block that overwrites the very tables it was computed from.
@@ -176,9 +196,8 @@ def written_ahead(frame: DataFrame, note: str) -> Iterator[DataFrame]:
         yield read_like(frame, unfinished)
         write_note(spark, note, None)
         return
-    scratch = _Scratch(spark)
-    saved = scratch.fill(frame)
-    write_note(spark, note, scratch.folder)
-    yield saved
+    folder, discard = save_ahead(frame)
+    write_note(spark, note, folder)
+    yield read_like(frame, folder)
     write_note(spark, note, None)
-    scratch.discard()
+    discard()

@@ -217,4 +217,8 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
     tables = {FEED_TABLES[provider]: _feed(random, provider) for provider in PROVIDERS}
     tables |= {"product_master": _products(random), "customer_master": _customers(random)}
     tables |= {"sales_history": _history(random), "landing_files": _landing(random), "fiscal_calendar": _calendar()}
+    for name, redrawn in (("product_master", _products(Random(seed))), ("customer_master", _customers(Random(seed)))):
+        # Every fourth row is corrected, and a few are gone.
+        pairs = enumerate(zip(tables[name][:-3], redrawn))
+        tables[f"{name}_corrected"] = [old if at % 4 else new | {"row_id": old["row_id"]} for at, (old, new) in pairs]
     return write_tables(folder, {name: random.sample(rows, len(rows)) for name, rows in tables.items()})

@@ -14,11 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from salesweave.operators.joins import BROADCAST_LIMIT_SETTING
 from salesweave.schema import LAYOUTS
 from salesweave.sources.tables import FEED_TABLES, TABLE_SCHEMAS, table_path
 
 FIRST_MONDAY = date(2020, 1, 6)
 
+# Settings that send small tables down the paths that large ones take.
+AS_IF_LARGE = {
+    BROADCAST_LIMIT_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def arrow_table(schema: str, rows: list) -> pa.Table:
     """Rows are tuples, or dictionaries whose missing columns are null."""

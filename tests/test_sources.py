@@ -16,7 +16,7 @@ from salesweave.plans.runs import weekly_run_from_files
 from salesweave.plans.steps import scan_landing_files
 from salesweave.quality.deliveries import landing_schema_drift
 from salesweave.schema import CANONICAL_COLUMNS, LAYOUTS, PROVIDERS, REQUIRED_FIELDS
-from salesweave.sources.folders import read_files, read_master
+from salesweave.sources.folders import DIRECT_SCHEMES_SETTING, read_files, read_master
 from salesweave.sources.formats import FORMATS, NULL_TOKENS
 from salesweave.sources.landing import read_landed_feeds
 from salesweave.sources.tables import table_path
@@ -37,7 +37,7 @@ def unpack(folder: Path, files: dict[str, bytes]) -> None:
         (folder / name).write_bytes(content)
 
 
-@pytest.fixture(params=["folder", "table"])
+@pytest.fixture(params=["folder", "connector", "table"])
 def read(request, spark, tmp_path):
     """Reads {name: bytes} as the circana feed."""
 
@@ -45,11 +45,15 @@ def read(request, spark, tmp_path):
         unpack(tmp_path, files)
         return read_files(spark, f"{tmp_path}/{pattern}")
 
+    def through_connector(files, pattern="*"):
+        with settings_of(spark, {DIRECT_SCHEMES_SETTING: ""}):
+            return from_folder(files, pattern)
+
     def from_table(files, pattern="*"):
         table = frame(spark, "file_path string, content binary", list(files.items()))
         return read_landed_feeds(table, {"circana": pattern})["circana"]
 
-    return from_folder if request.param == "folder" else from_table
+    return {"folder": from_folder, "connector": through_connector, "table": from_table}[request.param]
 
 
 def test_mixed_formats_and_layouts_are_aligned_by_name(read, caplog):
@@ -99,7 +103,8 @@ def test_timestamps_in_nanoseconds_as_data_frame_libraries_store_them(read):
 
 @pytest.mark.parametrize(
     ("pattern", "found"),
-    [("*/?.csv", "1"), ("m/*.csv", "12"), ("m/[!a]*.csv", "2"), ("m/**/[a-c].csv", "13"), ("**", "123"), ("no/**", "")],
+    [("*/?.csv", "1"), ("m/*.csv", "12"), ("m/[!a]*.csv", "2"), ("m/**/[a-c].csv", "13"), ("**", "123"), ("no/**", "")]
+    + [("m/{a,b?}.csv", "12")],
 )
 def test_patterns_select_files(read, pattern, found):
     feed = read({"m/a.csv": b"upc\n1", "m/bb.csv": b"upc\n2", "m/deep/c.csv": b"upc\n3"}, pattern)
@@ -113,6 +118,54 @@ def test_an_unreadable_file_fails_the_job(read, name):
         read({name: b"not what the suffix says"}).collect()
 
 
+# Malformed files, made up for the test.
+MALFORMED = {
+    "stray comma": (b"upc,units,dollar_sales\n1,1,200,3600\n", "long_record"),
+    "quote in the middle": (b'upc,brand,units\n1,"A,1\n' + b"2,B,1\n" * 1000, "open_quote"),
+    "quote in the last column": (b'upc,brand\n1,"A\n' + b"2,B\n" * 1000, "open_quote"),
+    "quote that a later cell closes": (b'upc,brand\n1,"A\n2,B\n3,"C"\n', "open_quote"),
+    "latin-1": (b"upc\n" + b"1\n" * 10_000 + b"caf\xe9\n", "bad_encoding"),
+}
+
+
+@pytest.mark.parametrize("case", MALFORMED)
+def test_a_malformed_csv_file_fails_the_job_by_name(read, case):
+    content, fault = MALFORMED[case]
+    with pytest.raises(Exception, match=f"bad.csv: {fault}"):
+        read({"bad.csv": content, "wide.csv": b"a,b,c,d,e\n1,2,3,4,5\n"}).collect()
+
+
+def test_headers_in_any_case_with_line_breaks_or_repeats_and_mixed_line_ends(read):
+    files = {"a.csv": b'UPC,"store\nsize",Units,units,brand\n1,big,2,3,NA\r\n', "b.csv": b"upc,row_id,\n4,x,y,,\n"}
+    columns = ("upc", "store\nsize", "units", "units_4", "brand", "delivered_row_id", "column_3")
+    assert tuples(harmonize({"circana": read(files)}), *columns) == [
+        ("1", "big", 2, "3", None, None, None),
+        ("4", None, None, None, None, "x", "y"),
+    ]
+
+
+@pytest.mark.parametrize("read", ["folder", "table"], indirect=True)
+def test_files_of_any_name_and_depth_are_read(read):
+    names = ("_late.csv", ".hidden.csv", "a 10:30.csv", "_x/y/z/deep.csv")
+    files = {name: b"upc\n1\n" for name in names} | {"m/_late.parquet": parquet_bytes(upc=["1"])}
+    assert tuples(read(files, "**"), "upc") == [("1",)] * 5
+
+
+@pytest.mark.parametrize("read", ["connector"], indirect=True)
+def test_a_name_that_spark_would_hide_is_refused_if_only_spark_can_fetch_it(read):
+    with pytest.raises(ValueError, match="_late.csv"):
+        read({"_late.csv": b"upc\n1\n"})
+
+
+def test_large_parquet_files_with_conflicting_types_are_split_by_row_group(spark, tmp_path):
+    pq.write_table(pa.table({"n": range(20_000)}), tmp_path / "a.parquet", row_group_size=1000)
+    unpack(tmp_path, {"b.parquet": parquet_bytes(n=["text"])})
+    with settings_of(spark, {"spark.sql.files.maxPartitionBytes": "50000"}):
+        feed = read_files(spark, f"{tmp_path}/*").selectExpr("row_id", "n", "spark_partition_id() AS task")
+        rows = tuples(feed.where("n != 'text'"))
+    assert [row[:2] for row in rows] == [(n + 1, str(n)) for n in range(20_000)] and len({row[2] for row in rows}) > 1
+
+
 def test_a_split_csv_file_keeps_its_order(spark, tmp_path):
     unpack(tmp_path, {"a.csv": "\n".join(["n", *map(str, range(20_000))]).encode(), "b.csv": b"m,n\n1,-1"})
     with settings_of(spark, {"spark.sql.files.maxPartitionBytes": "9000", "spark.sql.files.openCostInBytes": "1"}):
