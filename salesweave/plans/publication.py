@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesweave.functions.columns import quoted, sums
 from salesweave.operators.metrics import (
     bucket_totals,
     market_of,
-    sum_sales,
     summary_keys,
     summary_shape,
     with_share_of,
@@ -20,10 +22,11 @@ from salesweave.operators.metrics import (
 from salesweave.operators.validate import valid_rows
 from salesweave.plans.settings import Outputs, Settings
 from salesweave.schema import CURATED_COLUMNS
-from salesweave.session import side_by_side
 from salesweave.sinks.dead_letters import DeadLetters
 from salesweave.sinks.partitioned import PartitionedTable
-from salesweave.storage import checkpoint
+from salesweave.storage import checkpoint, scratch_table
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -48,12 +51,31 @@ class Publication:
             DeadLetters.like(winners, outputs.dead_letters, run_date),
         )
 
-    def sales_of(self, winners: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def summed(self, valid: DataFrame) -> DataFrame:
+        """Units, sales and `_rows` per aggregate key. This is the one pass from which all totals and counts follow."""
+        groups = valid.groupBy(*map(quoted, self.keys))
+        return checkpoint(groups.agg(*sums("units", "net_sales"), F.count("*").alias("_rows")))
+
+    def sales_of(self, valid: DataFrame, summed: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The curated and the aggregate rows. Both take their shares from the same bucket totals."""
-        valid = valid_rows(winners)
-        totals, summed = side_by_side(
-            valid.sparkSession,
-            lambda: bucket_totals(valid, market_of(self.keys)),
-            lambda: checkpoint(sum_sales(valid, self.keys)),
-        )
+        totals = bucket_totals(summed, market_of(self.keys))
         return with_share_of(with_unit_price(valid), totals), with_share_of(with_unit_price(summed), totals)
+
+    def recovered(self) -> Publication:
+        """These tables, once any correction that crashed while replacing their files has been finished."""
+        self.curated.recover()
+        self.dead_letters.recover()
+        return self
+
+    def restate(self, valid: DataFrame, weeks: Sequence[str]) -> None:
+        """Make `valid` the whole content of `weeks`, with new shares and totals. It may read the curated table.
+
+        The aggregate goes first: as long as the curated rows are the old ones, a repeat still finds work to do.
+        """
+        if not weeks:
+            return
+        with scratch_table(valid) as rows:
+            curated, aggregate = self.sales_of(rows, self.summed(rows))
+            self.aggregate.replace_folders(aggregate, weeks)
+            self.curated.rewrite_folders(curated, weeks)
+        log.info("Replaced %d week(s): %s", len(weeks), ", ".join(map(str, weeks)))

@@ -33,10 +33,18 @@ def count_intake(counted_winners: DataFrame) -> Counts:
     return {key: value or 0 for key, value in zip(measures, per_file.selectExpr(*measures.values()).first())}
 
 
-def count_folders(rows: DataFrame, folder_column: str, metric: str) -> Counts:
-    """One count per output folder."""
-    per_folder = rows.groupBy(column(folder_column).cast("string")).count()
-    return {(metric, folder): count for folder, count in per_folder.collect()}
+def count_files(rows: DataFrame) -> Counts:
+    """Files per provider among harmonized rows, for when a file may have lost all its rows to other files."""
+    files = dict(rows.select("__source", "__source_file").distinct().groupBy("__source").count().collect())
+    return {("files_loaded", name): files.get(name, 0) for name in PROVIDERS}
+
+
+def count_folders(summed: DataFrame, folder_column: str) -> Counts:
+    """The rows of both outputs per folder, from `Publication.summed`."""
+    folders = summed.groupBy(column(folder_column).cast("string")).agg(F.sum("_rows"), F.count("*")).collect()
+    counts = {("aggregated", "all"): sum(groups for _, _, groups in folders)}
+    counts |= {("curated_written", folder): rows for folder, rows, _ in folders}
+    return counts | {("aggregate_written", folder): groups for folder, _, groups in folders}
 
 
 def save_report(spark: SparkSession, path: str, counts: Counts) -> None:

@@ -14,7 +14,7 @@ from salesweave.operators.harmonize import with_row_id
 from salesweave.operators.validate import rejected_rows, valid_rows
 from salesweave.plans.curation import Curator, staged_winners, without_counts
 from salesweave.plans.publication import Publication
-from salesweave.plans.report import Counts, count_folders, count_intake, load_report, save_report
+from salesweave.plans.report import Counts, count_files, count_folders, count_intake, load_report, save_report
 from salesweave.plans.settings import DEFAULT_SETTINGS, Outputs, Settings
 from salesweave.schema import LAYOUTS, PROVIDERS
 from salesweave.session import side_by_side
@@ -57,9 +57,10 @@ def run_weekly(
         raise ValueError(f"Unknown outputs in {writes!r}; choose from {sorted(ALL_WRITES)}.")
     finished = load_report(spark, outputs.report(run_id)) if run_id else None
 
-    raw = _raw_feeds(spark, feeds)
+    raw = raw_feeds(spark, feeds)
     curator = Curator.prepare(spark, masters, settings)
-    planned = curator.counted_winners(curator.harmonize(raw), by_units=_delivers_units(raw))
+    rows = curator.harmonize(raw)
+    planned = curator.counted_winners(rows, by_units=delivers_units(raw))
     tables = Publication.plan(without_counts(planned), outputs, settings, run_date)
     if finished:
         log.info("Run %s has already finished.", run_id)
@@ -67,18 +68,24 @@ def run_weekly(
 
     with staged_winners(planned) as counted:
         counts = _append_outputs(counted, tables, settings, run_id, writes)
+    if "__source_file" not in settings.dedupe_key:
+        counts |= count_files(rows)
+    if counts["rejected", "all"]:
+        log.warning("Quarantined %d row(s) in %s.", counts["rejected", "all"], outputs.dead_letters)
+    log.info("Run counts: %s", ", ".join(f"{metric}[{scope}]={n}" for (metric, scope), n in counts.items()))
     if run_id and counts["joined", "all"] and ALL_WRITES.issubset(writes):
         save_report(spark, outputs.report(run_id), counts)
     return RunResult(tables, counts)
 
 
-def _raw_feeds(spark: SparkSession, feeds: Mapping[str, DataFrame | str | None]) -> dict[str, DataFrame]:
+def raw_feeds(spark: SparkSession, feeds: Mapping[str, DataFrame | str | None]) -> dict[str, DataFrame]:
+    """Each provider's rows with a `row_id`, whether it was given as a table or as a pattern of files."""
     given = dict(feeds) or {PROVIDERS[0]: None}
     patterns = {provider: feed for provider, feed in given.items() if not isinstance(feed, DataFrame)}
     return {provider: with_row_id(feed) for provider, feed in (given | read_feed_files(spark, patterns)).items()}
 
 
-def _delivers_units(feeds: Mapping[str, DataFrame]) -> bool:
+def delivers_units(feeds: Mapping[str, DataFrame]) -> bool:
     columns = ((provider, name.lower()) for provider, feed in feeds.items() for name in feed.columns)
     return any(name in ("units", LAYOUTS[provider]["units"]) for provider, name in columns)
 
@@ -87,7 +94,8 @@ def _append_outputs(
     counted: DataFrame, tables: Publication, settings: Settings, run_id: str | None, writes: Collection[str]
 ) -> Counts:
     spark, winners = counted.sparkSession, without_counts(counted)
-    counts, (curated, aggregate) = side_by_side(spark, lambda: count_intake(counted), lambda: tables.sales_of(winners))
+    counts, summed = side_by_side(spark, lambda: count_intake(counted), lambda: tables.summed(valid_rows(winners)))
+    curated, aggregate = tables.sales_of(valid_rows(winners), summed)
     if not counts["joined", "all"]:
         log.warning("No feed has rows; nothing is written.")
 
@@ -99,14 +107,11 @@ def _append_outputs(
         else:
             getattr(tables, output).append(rows)
 
-    *_, curated_folders, aggregate_folders = side_by_side(
+    *_, folder_counts = side_by_side(
         spark,
         lambda: append("curated", curated, settings.dedupe_key, "curated"),
         lambda: append("aggregate", aggregate, tables.keys, "curated"),
         lambda: append("dead_letters", rejected_rows(winners), settings.dedupe_key, "rejected"),
-        lambda: count_folders(valid_rows(winners), settings.partition_column, "curated_written"),
-        lambda: count_folders(aggregate, settings.partition_column, "aggregate_written"),
+        lambda: count_folders(summed, settings.partition_column),
     )
-    counts["aggregated", "all"] = sum(aggregate_folders.values())
-    log.info("Run counts: %s", ", ".join(f"{metric}[{scope}]={n}" for (metric, scope), n in counts.items()))
-    return counts | curated_folders | aggregate_folders
+    return counts | folder_counts
