@@ -42,10 +42,11 @@ def merge_current(table: PartitionedTable, changes: DataFrame) -> None:
 
     Stored rows and changes meet in one aggregation. Stored rows have no arrival time, so any change outranks them.
     """
+    table.recover()
     both = table.read_folders(table.folders_of(changes)).unionByName(changes, allowMissingColumns=True)
     merged = keep_last(both, CURRENT_KEY, ["arrived_at", "row_id"], was_stored=F.count("action") > 0)
     action = F.coalesce("action", F.when(F.col("was_stored"), "updated").otherwise("inserted"))
-    table.replace_folders(merged.withColumn("action", action))
+    table.rewrite_folders(merged.withColumn("action", action))
 
 
 def upsert_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from salesweave.operators.joins import Lookup
 from salesweave.sinks.partitioned import PartitionedTable
+from salesweave.storage import empty_table, exists, literal_path
 
 # Nulls are written out, and timestamps keep their microseconds.
 _JSON_OPTIONS = {
@@ -37,6 +40,28 @@ class DeadLetters(PartitionedTable):
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("json").schema(self.schema).options(mode="FAILFAST", **_JSON_OPTIONS)
 
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        today = F.lit(f"{self.run_date or today_utc():%Y%m%d}")
+        return rows if "run_date" in rows.columns else rows.withColumn("run_date", today)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        dated = rows.hint("rebalance").withColumn("run_date", F.lit(f"{self.run_date or today_utc():%Y%m%d}"))
-        return dated.write.format("json").partitionBy("run_date").options(**_JSON_OPTIONS)
+        return self._dated(rows).hint("rebalance").write.format("json").partitionBy("run_date").options(**_JSON_OPTIONS)
+
+    def _with_stored_columns(self, dates: Sequence[str]) -> DeadLetters:
+        """This table with the further columns that other runs wrote on those dates, so that a rewrite keeps them."""
+        folders = [folder for day in dates if exists(self.spark, folder := f"{self.path}/run_date={day}")]
+        found = self.spark.read.json(list(map(literal_path, folders))).schema
+        known = {name.lower() for name in self.schema.names}
+        return replace(self, schema=StructType([*self.schema, *(f for f in found if f.name.lower() not in known)]))
+
+    def exchange(self, outdated: Lookup, new: DataFrame | None = None) -> None:
+        """Take out the letters whose keys `outdated` lists, and add `new` ones. Other dates keep their files."""
+        new = self._dated(empty_table(self.spark, self.schema) if new is None else new)
+        dates = self.folders_of(outdated.join(self.read(), "left_semi"))
+        if not dates:
+            self.append(new)
+            return
+        dates = sorted({*dates, *self.folders_of(new)})
+        table = self._with_stored_columns(dates)
+        staying = outdated.join(table.read_folders(dates), "left_anti")
+        table.rewrite_folders(staying.unionByName(new, allowMissingColumns=True), dates)

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from salesweave.functions.columns import column, quoted
 from salesweave.operators.joins import join_on
-from salesweave.storage import empty_table, exists, has_match, literal_path, write_note
+from salesweave.storage import empty_table, exists, has_match, literal_path, read_note, save_ahead, write_note
 
 COMPRESSIONS = ("snappy", "gzip", "zstd")
 
@@ -50,6 +50,10 @@ class PartitionedTable:
         """A table at `path` with the schema of `rows`. Nothing is written yet."""
         return cls(rows.sparkSession, path, rows.schema, **layout)
 
+    @property
+    def _levels(self) -> tuple[str, ...]:
+        return (self.folder_column,)
+
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("parquet").schema(self.schema)
 
@@ -71,9 +75,9 @@ class PartitionedTable:
             raise TypeError(f"{self.path} holds {self.schema.simpleString()}, not {rows.schema.simpleString()}.")
         named = rows.withColumn(self.folder_column, self._folder_name(column(self.folder_column)))
         # Rebalancing gives a small folder one file and splits a large one among as many tasks as its size needs.
-        arranged = named.hint("rebalance", column(self.folder_column))
-        ordered = arranged.sortWithinPartitions(*map(quoted, (self.folder_column, *self.sort_by)))
-        return ordered.write.format("parquet").partitionBy(self.folder_column).option("compression", self.compression)
+        arranged = named.hint("rebalance", *map(column, self._levels))
+        ordered = arranged.sortWithinPartitions(*map(quoted, (*self._levels, *self.sort_by)))
+        return ordered.write.format("parquet").partitionBy(*self._levels).option("compression", self.compression)
 
     def read(self) -> DataFrame:
         if not exists(self.spark, self.path):
@@ -84,10 +88,13 @@ class PartitionedTable:
         """The folders that `rows` would be written to: no more values than the table has folders."""
         return [row[0] for row in rows.select(quoted(self.folder_column)).distinct().collect()]
 
+    def in_folders(self, values: Sequence) -> Column:
+        folder = column(self.folder_column)
+        return folder.isin(*values) | (folder.isNull() & F.lit(None in values))
+
     def read_folders(self, values: Sequence) -> DataFrame:
         """The stored rows of some folders; the others are not opened."""
-        folder = column(self.folder_column)
-        return self.read().where(folder.isin(*values) | (folder.isNull() & F.lit(None in values)))
+        return self.read().where(self.in_folders(values))
 
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).save(self.path, mode="append")
@@ -116,19 +123,72 @@ class PartitionedTable:
         unfilled = list(set(covering) - set(self.folders_of(rows))) if covering else []
         self._writer(rows).option("partitionOverwriteMode", "dynamic").save(self.path, mode="overwrite")
         if unfilled:
-            stale = self.read_folders(unfilled).select(self._folder_name(column(self.folder_column)))
-            for (name,) in stale.distinct().collect():
-                self._overwrite_with_no_rows(name)
+            stale = self.read_folders(unfilled).select(self._folder_name(column(self.folder_column)), *self._levels[1:])
+            for names in stale.distinct().collect():
+                self._overwrite_with_no_rows(names)
 
-    def _overwrite_with_no_rows(self, folder_name) -> None:
+    def _overwrite_with_no_rows(self, folder_names: Sequence) -> None:
         """A dynamic overwrite passes over folders that it has no rows for, so such a folder has to be named."""
+        folder = ", ".join(f"{quoted(level)} = :name{depth}" for depth, level in enumerate(self._levels))
         self.spark.sql(
-            f"INSERT OVERWRITE {{table}} PARTITION ({quoted(self.folder_column)} = :value) TABLE {{no_rows}}",
-            args={"value": folder_name},
+            f"INSERT OVERWRITE {{table}} PARTITION ({folder}) TABLE {{no_rows}}",
+            args={f"name{depth}": name for depth, name in enumerate(folder_names)},
             table=self._reader().option("partitionOverwriteMode", "static").load(literal_path(self.path)),
-            no_rows=empty_table(self.spark, self.schema).drop(self.folder_column),
+            no_rows=empty_table(self.spark, self.schema).drop(*self._levels),
         )
 
+    def rewrite_folders(self, rows: DataFrame, covering: Sequence = ()) -> None:
+        """As `replace_folders`, for rows that stem from those very folders. Call `recover` before reading them.
+
+        The rows are saved first and named in a note, so a crash between the old and the new files loses nothing.
+        """
+        folder, discard = save_ahead(rows.select(*map(quoted, self.schema.names)))
+        covered = [value if value is None else str(value) for value in covering]
+        write_note(self.spark, f"{self.path}/_pending", {"rows": folder, "covering": covered})
+        self.recover()
+        discard()
+
+    def recover(self) -> None:
+        """Finish a rewrite that was noted but has not ended."""
+        if pending := read_note(self.spark, f"{self.path}/_pending"):
+            saved = self.spark.read.parquet(literal_path(pending["rows"]))
+            filled = {value if value is None else str(value) for value in self.folders_of(saved)}
+            replace(self, schema=saved.schema).replace_folders(saved, list(set(pending["covering"]) - filled))
+            write_note(self.spark, f"{self.path}/_pending", None)
+
+
+@dataclass(frozen=True)
+class BucketedTable(PartitionedTable):
+    """Splits every folder by a hash of `bucket_by`, so that changing a few keys replaces a few buckets and no more.
+
+    The table has the further column `bucket`, and its methods take (folder value, bucket) pairs for folders.
+    """
+
+    bucket_by: tuple[str, ...] = ()
+    buckets: int = 1
+
+    @classmethod
+    def like(cls, rows: DataFrame, path: str, **layout) -> BucketedTable:
+        return cls(rows.sparkSession, path, StructType([*rows.schema, StructField("bucket", IntegerType())]), **layout)
+
+    @property
+    def _levels(self) -> tuple[str, ...]:
+        return self.folder_column, "bucket"
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod(F.xxhash64(*map(quoted, self.bucket_by)), self.buckets).cast("int"))
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return super()._writer(self._with_bucket(rows))
+
+    def folders_of(self, rows: DataFrame) -> list:
+        return list(map(tuple, self._with_bucket(rows).select(*map(quoted, self._levels)).distinct().collect()))
+
+    def in_folders(self, values: Sequence) -> Column:
+        # Pairs are compared as text, in which a null value leaves just the bucket.
+        names = [str(bucket) if value is None else f"{bucket}/{value}" for value, bucket in values]
+        return F.concat_ws("/", "bucket", column(self.folder_column)).isin(names)
+
 
 def publish(rows: DataFrame, path: str, **layout) -> DataFrame:
     """Write `rows` as a new partitioned table and return it as stored. An existing `path` is an error."""
