@@ -18,7 +18,7 @@ from salesweave.plans.settings import DEFAULT_SETTINGS, Settings
 from salesweave.schema import CANONICAL_COLUMNS, CURATED_COLUMNS, LINEAGE
 from salesweave.session import side_by_side
 from salesweave.sinks.dead_letters import DeadLetters
-from salesweave.sinks.partitioned import PartitionedTable
+from salesweave.sinks.partitioned import BucketedTable, PartitionedTable
 from salesweave.sources.landing import read_landed_feeds
 from salesweave.sources.tables import read_feeds, read_masters, read_table
 from salesweave.storage import empty_table, fresh_folder, written_ahead
@@ -39,13 +39,17 @@ class LandingIngest(StreamingJob):
         if "__source_file" not in settings.dedupe_key:
             raise ValueError("Files can only be curated one by one if the deduplication key includes __source_file.")
         self.files = files
+        self._master_columns = [name for master in masters.cleaned().values() for name in master.columns]
         self.curator = Curator.prepare(self.spark, masters, settings)
         shape = self._winners(empty_table(self.spark, files.schema))
         self.curated = PartitionedTable.like(self._curated(shape), f"{folder}/curated", **settings.layout)
         self.dead_letters = DeadLetters.like(shape, f"{folder}/dead_letters")
 
     def _winners(self, files: DataFrame) -> DataFrame:
-        return self.curator.winners(self.curator.harmonize(read_landed_feeds(files)))
+        settings = self.curator.settings
+        # The columns that the settings name must exist in every batch, whatever its files deliver.
+        named = sorted({*settings.dedupe_key, *settings.required_fields} - {*CURATED_COLUMNS, *self._master_columns})
+        return self.curator.winners(self.curator.harmonize(read_landed_feeds(files, extras=named)))
 
     @staticmethod
     def _curated(winners: DataFrame) -> DataFrame:
@@ -79,12 +83,18 @@ def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 class CuratedRows(StreamingJob):
     """Keep each key's best row so far: in `curated` while it is valid, in `rejected` while it is not.
 
-    The two tables are the state. A batch's rows compete with the stored winners of the weeks they touch, and only
-    those weeks are rewritten. The best of a set is the same however often a row enters, so a replay is harmless.
+    The two tables are the state, with each week cut into `buckets` by key; choose enough to keep one near a gigabyte,
+    since the first start fixes their number. A batch's rows compete with the winners of the buckets they touch, and
+    only those are rewritten. The best of a set is the same however often a row enters, so a replay is harmless.
     """
 
     def __init__(
-        self, feeds: Mapping[str, DataFrame], masters: Masters, folder: str, settings: Settings = DEFAULT_SETTINGS
+        self,
+        feeds: Mapping[str, DataFrame],
+        masters: Masters,
+        folder: str,
+        settings: Settings = DEFAULT_SETTINGS,
+        buckets: int = 64,
     ) -> None:
         super().__init__(next(iter(feeds.values())).sparkSession, folder)
         if settings.partition_column not in settings.dedupe_key:
@@ -96,14 +106,16 @@ class CuratedRows(StreamingJob):
         self.stored_columns = [*self.rows.columns, *self.curator.master_order]
         shape = self.curator.winners(empty_table(self.spark, self.rows.schema))
         shape = shape.select(*self.stored_columns, "rejection_reason")
-        self.curated = PartitionedTable.like(with_unit_price(valid_rows(shape)), f"{folder}/curated", **settings.layout)
-        self.rejected = PartitionedTable.like(shape, f"{folder}/rejected", **settings.layout)
+        layout = settings.layout | {"bucket_by": settings.dedupe_key, "buckets": self._first_choice("buckets", buckets)}
+        self.curated = BucketedTable.like(with_unit_price(valid_rows(shape)), f"{folder}/curated", **layout)
+        self.rejected = BucketedTable.like(shape, f"{folder}/rejected", **layout)
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        touched = self.curated.folders_of(rows)
-        stored = (table.read_folders(touched) for table in (self.curated, self.rejected))
         profile = self.curator.profile(rows)
-        contest = self.curator.settle(union_by_name([*stored, self.curator.candidates(rows, profile)]), profile)
+        candidates = self.curator.candidates(rows, profile)
+        touched = self.curated.folders_of(candidates)
+        stored = (table.read_folders(touched) for table in (self.curated, self.rejected))
+        contest = self.curator.settle(union_by_name([*stored, candidates]), profile)
         outcome = contest.select(*self.stored_columns, "rejection_reason")
         with written_ahead(outcome, f"{self.folder}/pending.json") as winners:
             side_by_side(
@@ -119,6 +131,7 @@ class CuratedRows(StreamingJob):
 def stream_curated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the three feeds, and return the table of the best valid row per key as it then stands."""
     playback = Playback(read_feeds(spark, data_dir), "arrived_at")
-    job = CuratedRows(playback.streams, read_masters(spark, data_dir), fresh_folder(spark, "curated-rows"))
+    masters, folder = read_masters(spark, data_dir), fresh_folder(spark, "curated-rows")
+    job = CuratedRows(playback.streams, masters, folder, buckets=playback.buckets_per_week)
     playback.run(job)
     return job.curated.read().select(*STREAMED_COLUMNS)

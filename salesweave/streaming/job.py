@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import logging
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from functools import partial, reduce
-from threading import Lock
+from functools import cached_property, partial, reduce
+from threading import Lock, Thread
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from salesweave.session import side_by_side
-from salesweave.storage import fresh_folder, literal_path, make_folder
+from salesweave.session import shuffle_partitions, side_by_side
+from salesweave.storage import fresh_folder, literal_path, make_folder, read_note, write_note
 
+log = logging.getLogger(__name__)
+
+_WATCH_SECONDS = 2
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 # State lies off the heap, in one RocksDB per partition that uploads only its changes and does not count its rows.
@@ -28,29 +35,43 @@ _ROCKSDB_STATE = {
 _starting = Lock()
 
 
+class DroppedRowsError(RuntimeError):
+    """Rows came after the watermark had passed them, and Spark left them out."""
+
+
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+def _stream_settings(spark: SparkSession, state_partitions: int | None) -> Iterator[None]:
     """Fill in the settings that the session has not chosen, just for the moment in which a stream copies them."""
     with _starting:
         defaults = {
-            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
             # No job here emits anything when only the watermark moves, so old state can wait for the next batch.
             "spark.sql.streaming.noDataMicroBatches.enabled": "false",
             **({} if spark.conf.get(_STATE_STORE, None) else _ROCKSDB_STATE),
         }
-        unchosen = [name for name in defaults if spark.conf.get(name, None) is None]
-        for name in unchosen:
-            spark.conf.set(name, defaults[name])
+        changes = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+        changes |= {_PARTITIONS: str(state_partitions)} if state_partitions else {}
+        before = {name: spark.conf.get(name, None) for name in changes}
+        for name, value in changes.items():
+            spark.conf.set(name, value)
         try:
             yield
         finally:
-            for name in unchosen:
-                spark.conf.unset(name)
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
+
+def _dropped_rows(query: StreamingQuery) -> int:
+    return sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
 
 
 class StreamingJob(ABC):
     """A streaming query that keeps its checkpoint and its outputs under one `folder` of shared storage."""
 
+    has_watermark = False
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
@@ -59,14 +80,42 @@ class StreamingJob(ABC):
     def _writer(self) -> DataStreamWriter:
         """The query with its sink."""
 
-    def start(self, **trigger) -> StreamingQuery:
-        """Start or resume. Without a `trigger`, such as processingTime, it works off what is there and stops."""
+    def _first_choice(self, name: str, value: Any) -> Any:
+        """A choice that stored state depends on: `value` if the job is new, and else what it was given then."""
+        note = f"{self.folder}/{name}.json"
+        if (chosen := read_note(self.spark, note)) is None:
+            write_note(self.spark, note, chosen := value)
+        return chosen
+
+    def _stop_on_dropped_rows(self, query: StreamingQuery) -> None:
+        while query.isActive and not _dropped_rows(query):
+            time.sleep(_WATCH_SECONDS)
+        if query.isActive:
+            log.error("Stopping %s: %d row(s) came too late for its watermark.", self.folder, _dropped_rows(query))
+            query.stop()
+
+    def start(self, state_partitions: int | None = None, **trigger) -> StreamingQuery:
+        """Start or resume. Without a `trigger`, such as processingTime, it works off what is there and stops.
+
+        The first start fixes the number of `state_partitions` for good; unset, it is spark.sql.shuffle.partitions.
+        With a trigger, a job with a watermark logs an error and stops as soon as a row has come too late for it.
+        """
         writer = self._writer().option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _stream_defaults(self.spark):
-            return writer.trigger(**(trigger or {"availableNow": True})).start()
+        with _stream_settings(self.spark, state_partitions):
+            query = writer.trigger(**(trigger or {"availableNow": True})).start()
+        if self.has_watermark and trigger:
+            Thread(target=self._stop_on_dropped_rows, args=[query], daemon=True).start()
+        return query
+
+    def run(self, state_partitions: int | None = None, **trigger) -> None:
+        """Start, wait for the end, and raise DroppedRowsError if rows came too late."""
+        query = self.start(state_partitions, **trigger)
+        query.awaitTermination()
+        if dropped := _dropped_rows(query):
+            raise DroppedRowsError(f"{dropped} row(s) came too late for {self.folder}; load them with more disorder.")
 
-    def catch_up(self) -> None:
-        self.start().awaitTermination()
+    def catch_up(self, state_partitions: int | None = None) -> None:
+        self.run(state_partitions)
 
 
 class Playback:
@@ -83,17 +132,30 @@ class Playback:
             make_folder(self.spark, folder)
             self.streams[name] = self.spark.readStream.schema(table.schema).parquet(literal_path(folder))
 
+    @cached_property
+    def row_count(self) -> int:
+        return sum(table.count() for table in self.tables.values())
+
+    @property
+    def buckets_per_week(self) -> int:
+        """Enough for some five million rows each, if the tables span a year."""
+        return self.row_count // (52 * 5_000_000) + 2
+
     def deliver(self, name: str, rows: DataFrame) -> None:
         rows.write.parquet(f"{self.inbox}/{name}", mode="append")
 
-    def run(self, job: StreamingJob, deliveries: int = 3) -> None:
-        """Deliver all rows in time order, in about equal parts. The job stops after each and resumes for the next."""
+    def run(self, job: StreamingJob, deliveries: int = 3, rows_per_state_partition: int = 100_000) -> None:
+        """Deliver all rows in time order, in about equal parts. The job stops after each and resumes for the next.
+
+        A new job's state is partitioned by the size of the tables, and not by the executors that happen to be up.
+        """
         moment = F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {self.time_column})")
         moments = reduce(DataFrame.union, (table.select(moment.alias("moment")) for table in self.tables.values()))
         fractions = [part / deliveries for part in range(1, deliveries + 1)]
         cuts = sorted(set(moments.agg(F.percentile_approx("moment", fractions, 100)).first()[0] or []))[:-1]
+        state_partitions = min(self.row_count // rows_per_state_partition + 2, shuffle_partitions(self.spark))
         delivery = sum(((moment > cut).cast("int") for cut in cuts), F.lit(0))
         for number in range(len(cuts) + 1):
             parts = {name: table.where(delivery == number) for name, table in self.tables.items()}
             side_by_side(self.spark, *(partial(self.deliver, name, rows) for name, rows in parts.items()))
-            job.catch_up()
+            job.catch_up(state_partitions)

@@ -14,8 +14,9 @@ from salesweave.functions.weeks import nearest_monday
 from salesweave.operators.harmonize import harmonize
 from salesweave.operators.joins import KeyProfile
 from salesweave.schema import OUTLET
+from salesweave.session import shuffle_partitions
 from salesweave.sources.tables import read_feeds
-from salesweave.storage import fresh_folder, read_like, read_note, write_note
+from salesweave.storage import fresh_folder, read_like
 from salesweave.streaming.job import Playback, StreamingJob
 
 PANELS = ("circana", "nielsen")
@@ -36,13 +37,15 @@ class PanelMatch(StreamingJob):
     """Append a pair for every circana and nielsen row of one sale that arrived within `max_days_apart` of each other.
 
     This is a stream-stream join. Its state is dropped once no partner can arrive any more, which presumes that
-    rows are read no more than `disorder` out of their arrival order.
+    rows are read no more than `disorder` out of their arrival order. If one is later than that, the job stops.
 
     The sales of `hot_listings` are spread over a square grid of state keys: a circana row goes to one row of the
     grid and a nielsen row to one column, so each pair meets exactly once. The state depends on that choice, so
     the one made at the first start is kept.
     """
 
+    has_watermark = True
+
     def __init__(
         self,
         panels: Mapping[str, DataFrame],
@@ -52,10 +55,8 @@ class PanelMatch(StreamingJob):
         hot_listings: Sequence[int] = (),
     ) -> None:
         super().__init__(panels["circana"].sparkSession, folder)
-        self.salting = read_note(self.spark, f"{folder}/salting.json")
-        if self.salting is None:
-            self.salting = {"hot": list(hot_listings), "side": isqrt(self.spark.sparkContext.defaultParallelism) + 1}
-            write_note(self.spark, f"{folder}/salting.json", self.salting)
+        side = isqrt(shuffle_partitions(self.spark)) + 1
+        self.salting = self._first_choice("salting", {"hot": list(hot_listings), "side": side})
 
         circana, nielsen = (self._reports(name, panels[name]).withWatermark("event_time", disorder) for name in PANELS)
         same_sale = " AND ".join(f"c.{name} <=> n.{name}" for name in (*SALE, "circana_salt", "nielsen_salt"))

@@ -23,7 +23,7 @@ from salesweave.operators.metrics import (
 from salesweave.schema import DEFAULT_DIMENSIONS, LINEAGE
 from salesweave.session import side_by_side
 from salesweave.sinks.dead_letters import DeadLetters
-from salesweave.sinks.partitioned import PartitionedTable
+from salesweave.sinks.partitioned import BucketedTable, PartitionedTable
 from salesweave.sources.tables import read_feeds, read_history
 from salesweave.storage import empty_table, fresh_folder, written_ahead
 from salesweave.streaming.job import Playback, StreamingJob
@@ -33,14 +33,18 @@ class BrandShare(StreamingJob):
     """Keep `aggregate` at the weekly brand sales and shares of all rows so far.
 
     Spark's state holds the running sums; there is no watermark, because no row is ever too late. Each batch hands
-    over the sums that changed, and their weeks are rewritten so that the other brands' shares follow.
+    over the sums that changed. A week is cut into `buckets` by market, fixed at the first start, and only the
+    buckets with a change are rewritten, so that the other brands' shares follow.
     """
 
-    def __init__(self, sales: DataFrame, folder: str, dimensions: Sequence[str] = DEFAULT_DIMENSIONS) -> None:
+    def __init__(
+        self, sales: DataFrame, folder: str, dimensions: Sequence[str] = DEFAULT_DIMENSIONS, buckets: int = 64
+    ) -> None:
         super().__init__(sales.sparkSession, folder)
         self.sales = sales
         self.keys = summary_keys(sales.columns, dimensions)
-        self.aggregate = PartitionedTable.like(summary_shape(sales, self.keys), f"{folder}/aggregate")
+        layout = {"bucket_by": tuple(market_of(self.keys)), "buckets": self._first_choice("buckets", buckets)}
+        self.aggregate = BucketedTable.like(summary_shape(sales, self.keys), f"{folder}/aggregate", **layout)
 
     def process(self, changed: DataFrame, batch_id: int) -> None:
         """Changed sums are totals, not increments, so applying a batch twice gives the same table."""
@@ -60,9 +64,9 @@ class BrandShare(StreamingJob):
 def stream_brand_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the sales history, and return the weekly brand sales and shares as they then stand."""
     playback = Playback({"history": read_history(spark, data_dir)}, "loaded_at")
-    job = BrandShare(playback.streams["history"], fresh_folder(spark, "brand-share"))
+    job = BrandShare(playback.streams["history"], fresh_folder(spark, "brand-share"), buckets=playback.buckets_per_week)
     playback.run(job)
-    return job.aggregate.read()
+    return job.aggregate.read().drop("bucket")
 
 
 class WeeklyClose(StreamingJob):

@@ -12,7 +12,7 @@ from salesweave.sinks.partitioned import PartitionedTable
 from salesweave.sources.tables import read_feeds, read_masters
 from salesweave.statements import statement
 from salesweave.streaming.ingest import STREAMED_COLUMNS, CuratedRows, LandingIngest
-from salesweave.streaming.job import Playback
+from salesweave.streaming.job import DroppedRowsError, Playback
 from salesweave.streaming.panel_match import PanelMatch, find_hot_listings
 from salesweave.streaming.totals import BrandShare, WeeklyClose
 from tests.support import assert_matches_sql, data_files, feed, frame, sale, settings_of, tuples
@@ -124,3 +124,32 @@ def test_panels_match_up_to_exactly_fourteen_days_even_across_a_clock_change(spa
         playback.run(job)
         process_twice(job)
     assert tuples(job.matches(), "circana_row_id", "nielsen_row_id") == [(1, 1), (2, 1)]
+
+
+def test_a_row_too_late_for_the_watermark_is_not_dropped_unseen(spark, tmp_path):
+    playback = Playback({panel: feed(spark, panel) for panel in ("circana", "nielsen")}, "arrived_at")
+    job = PanelMatch(playback.streams, str(tmp_path))
+    for day in (20, 21):
+        for panel in playback.streams:
+            playback.deliver(panel, feed(spark, panel, {"arrived_at": datetime(2025, 1, day)}))
+        job.catch_up(state_partitions=1)
+    playback.deliver("circana", feed(spark, "circana", {"arrived_at": datetime(2025, 1, 17)}))
+    with pytest.raises(DroppedRowsError, match="1 row"):
+        job.catch_up()
+    assert [path.name for path in (tmp_path / "checkpoint/state/0").glob("[0-9]*")] == ["0"]
+
+
+def test_one_row_replaces_one_bucket_of_its_week(spark, tmp_path):
+    feeds = Playback({"circana": feed(spark, "circana")}, "arrived_at")
+    history = Playback({"history": frame(spark, "sales_history", [])}, "loaded_at")
+    rows = CuratedRows(feeds.streams, Masters(), f"{tmp_path}/rows", buckets=4)
+    shares = BrandShare(history.streams["history"], f"{tmp_path}/shares", buckets=4)
+    files = []
+    for count in (40, 1):
+        feeds.deliver("circana", feed(spark, "circana", *({"upc": f"U{n}"} for n in range(count))))
+        history.deliver("history", frame(spark, "sales_history", [sale(retailer=f"R{n}") for n in range(count)]))
+        rows.catch_up()
+        shares.catch_up(state_partitions=2)
+        files.append([set(data_files(table.path)) for table in (rows.curated, shares.aggregate)])
+    assert [(len(before), len(before & after)) for before, after in zip(*files)] == [(4, 3), (4, 3)]
+    assert rows.curated.read().count() == shares.aggregate.read().count() == 40
