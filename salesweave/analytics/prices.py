@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesweave.functions.columns import as_double, ratio, sum_where, sums
-from salesweave.functions.leave_one_out import separable_sum, sum_without
 from salesweave.functions.packs import parse_pack
 from salesweave.functions.weeks import iso_year, monday_of
 from salesweave.operators.joins import join_on, lookup_join
+from salesweave.operators.leave_one_out import with_sum_of_others
 from salesweave.operators.scaling import alternate_factors
 from salesweave.quality.plausibility import plausibly_priced, priced_rows
 from salesweave.sources.tables import read_history
@@ -22,11 +22,10 @@ def rival_price_index(history: DataFrame) -> DataFrame:
     """Per week and retailer: its sales over what the same units would have cost at the other retailers' prices."""
     product, units = ["fiscal_week", "upc"], F.col("units")
     own = checkpoint(priced_rows(history).groupBy(*product, "retailer").agg(*sums("units", "net_sales")))
-    everyone = own.groupBy(*product).agg(
-        separable_sum(units).alias("all_units"), F.sum("net_sales").alias("all_sales"), F.count("*").alias("sellers")
-    )
+    everyone = own.groupBy(*product).agg(F.sum("net_sales").alias("all_sales"), F.count("*").alias("sellers"))
     # The rivals are everyone less the retailer itself, so no retailer is ever paired with another.
-    rival_price = ratio(F.col("all_sales") - F.col("net_sales"), sum_without(F.col("all_units"), units))
+    own = with_sum_of_others(own, product, "units", "rival_units")
+    rival_price = ratio(F.col("all_sales") - F.col("net_sales"), "rival_units")
     baskets = lookup_join(own, everyone.where("sellers > 1"), product, "inner").groupBy("fiscal_week", "retailer")
     baskets = baskets.agg(
         F.count("*").alias("product_count"),

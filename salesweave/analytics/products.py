@@ -10,7 +10,7 @@ from salesweave.functions.parsing import clean_text
 from salesweave.functions.weeks import monday_of
 from salesweave.operators.enrich import clean_master
 from salesweave.operators.graphs import connected_components
-from salesweave.operators.joins import join_on
+from salesweave.operators.joins import join_on, lookup_join
 from salesweave.operators.ordering import with_running_totals
 from salesweave.schema import PRODUCT
 from salesweave.sources.tables import read_history, read_table
@@ -88,7 +88,8 @@ def identity_groups(history: DataFrame, product_master: DataFrame) -> DataFrame:
     # Linking each product to one hub per case code connects them all without pairing them up.
     coded = codes.dropna(subset=["gtin"])
     hubs = coded.groupBy("gtin").agg(F.min("upc").alias("hub"), F.count("*").alias("products")).where("products > 1")
-    components = connected_components(join_on(coded, hubs, ["gtin"]).selectExpr("hub AS a", "upc AS b"))
+    links = lookup_join(coded, hubs, ["gtin"], "inner").selectExpr("hub AS a", "upc AS b")
+    components = connected_components(links)
 
     products = join_on(codes.groupBy("upc").agg(*sums("net_sales")), components.toDF("upc", "line"), ["upc"], "left")
     products = checkpoint(products.withColumn("line", F.coalesce("line", "upc")))
@@ -97,7 +98,7 @@ def identity_groups(history: DataFrame, product_master: DataFrame) -> DataFrame:
         F.count("*").alias("group_size"),
         F.coalesce(F.sum("net_sales").cast("double"), F.lit(0.0)).alias("group_sales"),
     )
-    return join_on(products, lines, ["line"]).select("upc", "group_upc", "group_size", "group_sales")
+    return lookup_join(products, lines, ["line"]).select("upc", "group_upc", "group_size", "group_sales")
 
 
 def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,17 +7,19 @@ the best of its groups' products. The work grows in step with the number of list
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesweave.functions.columns import ratio
 from salesweave.functions.weeks import monday_of
 from salesweave.operators.dedupe import keep_last
-from salesweave.operators.joins import join_on
+from salesweave.operators.joins import Lookup, join_on, lookup_join
 from salesweave.operators.ordering import with_running_totals
 from salesweave.sources.tables import read_history
 from salesweave.storage import checkpoint
 
+BASES = ("similar_retailers", "co_listing_retailer", "category_best_sellers", "best_sellers")
+
 # The number of hashes that members of a group agree on: the more, the closer the peers. One entry per group.
 _GROUP_WIDTHS = (1, 1, 1, 1, 1, 1, 2, 2, 2, 2, 3, 3)
 
@@ -32,35 +34,69 @@ def _memberships(listings: DataFrame) -> DataFrame:
     signatures = listings.groupBy("retailer").agg(hashes.alias("hashes"))
     joined = signatures.selectExpr("retailer", f"inline(array({', '.join(groups)}))")
     sizes = joined.groupBy("peer_group").agg(F.count("*").alias("members")).where("members > 1")
-    return checkpoint(join_on(joined, sizes, ["peer_group"]))
+    return checkpoint(lookup_join(joined, sizes, ["peer_group"], "inner"))
+
+
+def _pooled(contributions: DataFrame, closeness: Column) -> DataFrame:
+    """Score every product of every group from its members' listings."""
+    pooled = contributions.groupBy("peer_group", closeness.alias("closeness"), "members", "upc")
+    pooled = pooled.agg(F.count("*").alias("peer_count"), F.round(F.avg("weekly_sales"), 4).alias("peer_weekly_sales"))
+    score = F.expr("closeness * peer_weekly_sales * peer_count / (members + 1)").alias("score")
+    return pooled.select("peer_group", "upc", score, "peer_count", "peer_weekly_sales")
+
+
+def _fallbacks(listings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(retailer, peer_group, tier) for the three fallbacks of BASES, and their groups' scored products.
+
+    The co-listing peer is the other carrier with the widest range of the retailer's rarest shared product.
+    """
+    main = F.max_by("category", F.struct("weekly_sales", "upc")).alias("main")
+    ranges = listings.groupBy("retailer").agg(F.count("*").alias("range"), main)
+    carriers = lookup_join(listings, ranges, ["retailer"]).selectExpr("upc", "struct(range, retailer) AS carrier")
+    widest = carriers.groupBy("upc").agg(F.max("carrier").alias("widest"), F.count("*").alias("carriers"))
+    shared = checkpoint(lookup_join(carriers, widest, ["upc"]).where("carrier != widest"))
+    pairs = shared.selectExpr("carriers", "stack(2, carrier, widest, widest, carrier) AS (own, peer)")
+    peers = pairs.groupBy("own.retailer").agg(F.expr("max(struct(-carriers, peer)).peer.retailer AS peer"))
+
+    def groups(peer: str, category: str) -> Column:
+        return F.array(*(F.xxhash64(F.lit(basis), key) for basis, key in zip(BASES[1:], (peer, category, F.lit(0)))))
+
+    joined = join_on(ranges, peers, ["retailer"], "left").select("retailer", F.posexplode(groups("peer", "main")))
+    contributions = listings.withColumn("peer_group", F.explode(groups("retailer", "category")))
+    sizes = contributions.groupBy("peer_group").agg(F.count_distinct("retailer").alias("members"))
+    scored = _pooled(lookup_join(contributions, sizes, ["peer_group"]), F.lit(max(_GROUP_WIDTHS) ** -2))
+    return joined.selectExpr("retailer", "col AS peer_group", "pos + 1 AS tier"), scored
 
 
 def recommend(history: DataFrame, count: int = 10) -> DataFrame:
     """Up to `count` products per retailer, ranked by `score`: the weekly sales to expect from listing the product.
 
     That is what carrying peers sell of it per week, times the share of peers that carry it, discounted for loose
-    groups and small ones. A product's best group counts.
+    groups and small ones. A product's best group counts. `basis` is the first of BASES that has anything to offer,
+    so a retailer goes without only if it carries every product.
     """
+    weekly_sales = ratio(F.sum("net_sales"), F.count_distinct(monday_of())).alias("weekly_sales")
     listings = history.where("units > 0").groupBy("retailer", "upc")
-    listings = listings.agg(ratio(F.sum("net_sales"), F.count_distinct(monday_of())).alias("weekly_sales"))
-    listings = with_running_totals(listings, ["upc"], ["retailer"], number=F.lit(1))
-    memberships = _memberships(listings)
-    contributions = join_on(listings, memberships, ["retailer"])
-
-    pooled = contributions.groupBy("peer_group", "width", "members", "upc")
-    pooled = pooled.agg(F.count("*").alias("peer_count"), F.round(F.avg("weekly_sales"), 4).alias("peer_weekly_sales"))
+    listings = listings.agg(weekly_sales, F.max("category").alias("category"))
+    listings = checkpoint(with_running_totals(listings, ["upc"], ["retailer"], number=F.lit(1)))
+    similar = _memberships(listings)
     closeness = F.pow(F.col("width") / max(_GROUP_WIDTHS), 2)
-    scored = pooled.withColumn("score", closeness * F.expr("peer_weekly_sales * peer_count / (members + 1)"))
+    fallbacks, scored = _fallbacks(listings)
+    scored = scored.union(_pooled(lookup_join(listings, similar, ["retailer"], "inner"), closeness))
     ranked = with_running_totals(scored, [F.desc("score"), "upc"], ["peer_group"], place=F.lit(1))
+    memberships = Lookup.of(fallbacks.union(similar.select("retailer", "peer_group", F.lit(0))), ["retailer"])
 
     # A group's best `count` new products lie within its first `count` places plus one per product already carried.
-    places = memberships.selectExpr("retailer", "peer_group", f"explode(sequence(1L, {count})) AS place")
-    places = places.union(contributions.select("retailer", "peer_group", F.col("number") + count))
-    offers = join_on(join_on(places, ranked, ["peer_group", "place"]), listings, ["retailer", "upc"], "left_anti")
+    places = memberships.rows.withColumn("place", F.expr(f"explode(sequence(1L, {count}))"))
+    places = places.union(memberships.join(listings).select(*memberships.rows.columns, F.col("number") + count))
+    offers = lookup_join(places, ranked, ["peer_group", "place"], "inner")
+    offers = join_on(offers, listings.select("retailer", "upc"), ["retailer", "upc"], "left_anti")
     figures = ["score", "peer_count", "peer_weekly_sales"]
-    best = keep_last(offers.select("retailer", "upc", *figures), ["retailer", "upc"], figures)
-    rank = F.row_number().over(Window.partitionBy("retailer").orderBy(F.desc("score"), "upc"))
-    return best.select("retailer", rank.alias("rank"), "upc", *figures).where(F.col("rank") <= count)
+    best = keep_last(offers.drop("peer_group", "place"), ["retailer", "upc"], [-F.col("tier"), *figures])
+    in_order = Window.partitionBy("retailer").orderBy("tier", F.desc("score"), "upc")
+    top = best.withColumn("rank", F.row_number().over(in_order)).where(F.col("rank") <= count)
+    top = top.withColumn("first_tier", F.first("tier").over(in_order)).where("tier = first_tier")
+    return top.select("retailer", "rank", "upc", *figures, F.lit(list(BASES))[F.col("tier")].alias("basis"))
 
 
 def assortment_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,72 +1,84 @@
-"""Group retailers by the category mix of their sales, with MLlib's k-means."""
+"""Group retailers by the category mix of their sales, with MLlib's k-means on sparse vectors."""
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from salesweave.functions.columns import sums
 from salesweave.operators.joins import lookup_join
+from salesweave.operators.ordering import with_running_totals
 from salesweave.session import side_by_side
 from salesweave.sources.tables import read_history
 from salesweave.storage import checkpoint, checkpoint_measured, empty_table
 
 _RESULT = "retailer string, net_sales double, segment_id int, squared_distance double"
-_RETAILERS_PER_TASK = 100_000
+_ENTRIES_PER_TASK = 1_000_000
+# Sums of this type do not depend on their order, so reruns agree to the last digit.
+_EXACT = "decimal(28,18)"
 
 
-def _mixes(history: DataFrame) -> DataFrame:
-    """Per retailer with sales: `net_sales`, and as `mix` every category's share of it, in category order."""
-    sales = history.dropna(subset=["category"]).groupBy("retailer", "category").agg(*sums("net_sales"))
-    sales, measured = checkpoint_measured(sales.where("net_sales > 0"), categories=F.collect_set("category"))
-    retailers = sales.groupBy("retailer").agg(
-        F.map_from_entries(F.collect_list(F.struct("category", F.col("net_sales").cast("double")))).alias("sold"),
-        F.sum("net_sales").cast("double").alias("net_sales"),
-    )
-    categories = F.lit(sorted(measured["categories"])).cast("array<string>")
+def category_shares(history: DataFrame) -> DataFrame:
+    """(retailer, net_sales, slot, share): each category that a retailer sells, by number, and its part of the sales."""
+    sales = history.dropna(subset=["category"]).groupBy("retailer", "category").agg(F.sum("net_sales").alias("sold"))
+    sales = checkpoint(sales.where("sold > 0"))
+    slots = with_running_totals(sales.select("category").distinct(), ["category"], slot=F.lit(1))
+    totals = sales.groupBy("retailer").agg(F.sum("sold").cast("double").alias("net_sales"))
     # Twelve decimals make equal mixes equal, whatever totals they were divided out of.
-    mix = F.transform(categories, lambda name: F.round(F.zeroifnull(F.col("sold")[name]) / F.col("net_sales"), 12))
-    return retailers.select("retailer", "net_sales", mix.alias("mix"))
+    return lookup_join(lookup_join(sales, slots, ["category"]), totals, ["retailer"]).selectExpr(
+        "retailer", "net_sales", "int(slot - 1) AS slot", "round(double(sold) / net_sales, 12) AS share"
+    )
 
 
-def _best_centres(mixes: DataFrame, retailers: int, segments: int, restarts: int) -> list[list[float]]:
-    """The centres of the best of several seeded fits, since one fit can stop in a poor local optimum."""
-    # The seeded start samples by partition and position, so both are pinned for reruns to agree.
-    pinned = mixes.repartition(retailers // _RETAILERS_PER_TASK + 2, "retailer").sortWithinPartitions("retailer")
-    points = checkpoint(pinned.select(array_to_vector("mix").alias("features")))
+def sparse_mixes(shares: DataFrame, categories: int) -> DataFrame:
+    """(retailer, features). No SQL function builds a sparse vector, but one can be read from its JSON form."""
+    mixes = shares.groupBy("retailer").agg(F.sort_array(F.collect_list(F.struct("slot", "share"))).alias("mix"))
+    vector = F.expr(f"struct(struct(0 AS type, {categories} AS size, mix.slot AS indices, mix.share AS values) AS v)")
+    parsed = F.from_json(F.to_json(vector), StructType().add("v", VectorUDT()))
+    return mixes.select("retailer", parsed["v"].alias("features"))
 
-    def fit(seed: int) -> tuple[float, list[list[float]]]:
-        model = KMeans(k=segments, seed=seed, initSteps=segments, tol=1e-6, maxIter=100).fit(points)
-        return model.summary.trainingCost, sorted(centre.round(12).tolist() for centre in model.clusterCenters())
 
-    fits = side_by_side(mixes.sparkSession, *(partial(fit, seed) for seed in range(restarts)))
-    return min(fits, key=lambda found: float(f"{found[0]:.9g}"))[1]
+def _assign(points: DataFrame, segments: int, restarts: int) -> DataFrame:
+    """(retailer, segment_id) by the best of several seeded fits, since one fit can stop in a poor local optimum."""
 
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed, initSteps=segments, tol=1e-6, maxIter=100).fit(points)
 
-def _squared_distance(centre: Column) -> Column:
-    squares = F.zip_with("mix", centre, lambda own, other: (own - other) * (own - other))
-    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+    fits = side_by_side(points.sparkSession, *(partial(fit, seed) for seed in range(restarts)))
+    best = min(fits, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
+    centres = [centre.round(12).tolist() for centre in best.clusterCenters()]
+    numbers = F.lit([sorted(centres).index(centre) + 1 for centre in centres])
+    return best.transform(points).select("retailer", numbers[F.col("prediction")].alias("segment_id"))
 
 
 def segment_retailers(history: DataFrame, segments: int = 5, restarts: int = 8) -> DataFrame:
     """Per retailer: its segment, and the squared distance of its mix from the segment's mean mix."""
-    mixes, measured = checkpoint_measured(_mixes(history), retailers=F.count("*"))
-    if not measured["retailers"]:
+    shares, measured = checkpoint_measured(category_shares(history), entries=F.count("*"), last_slot=F.max("slot"))
+    if not measured["entries"]:
         return empty_table(history.sparkSession, _RESULT)
-    centres = F.lit(_best_centres(mixes, measured["retailers"], segments, restarts))
-    assigned = mixes.withColumn("distances", F.transform(centres, _squared_distance)).withColumn(
-        "segment_id", F.expr("int(array_position(distances, array_min(distances)))")
-    )
+    # The seeded start samples by partition and position, so both are pinned for reruns to agree.
+    pinned = shares.repartition(measured["entries"] // _ENTRIES_PER_TASK + 2, "retailer")
+    points = checkpoint(sparse_mixes(pinned, measured["last_slot"] + 1).sortWithinPartitions("retailer"))
+    assigned = checkpoint(_assign(points, segments, restarts))
+    shares = lookup_join(shares, assigned, ["retailer"])
+
     # A fit may stop just short of convergence, so distances are reported to the segments' actual means.
-    mean = F.transform(vector_to_array(Summarizer.mean(array_to_vector("mix"))), lambda share: F.round(share, 12))
-    means = assigned.groupBy("segment_id").agg(mean.alias("mean"))
-    distance = _squared_distance(F.col("mean")).alias("squared_distance")
-    return lookup_join(assigned, means, ["segment_id"]).select("retailer", "net_sales", "segment_id", distance)
+    means = shares.withColumn("share", F.col("share").cast(_EXACT)).groupBy("segment_id", "slot").agg(*sums("share"))
+    means = lookup_join(means, assigned.groupBy("segment_id").count(), ["segment_id"])
+    means = checkpoint(means.selectExpr("segment_id", "slot", "double(share) / count AS mean"))
+    # The distance from an empty mix, corrected for the categories that the retailer does sell.
+    unsold, sold = F.pow("mean", 2).cast(_EXACT), F.pow(F.col("share") - F.col("mean"), 2).cast(_EXACT)
+    retailers = lookup_join(shares, means, ["segment_id", "slot"]).groupBy("retailer", "net_sales", "segment_id")
+    corrections = retailers.agg(F.sum(sold - unsold).alias("correction"))
+    from_empty = means.groupBy("segment_id").agg(F.sum(unsold).alias("empty"))
+    return lookup_join(corrections, from_empty, ["segment_id"]).select(
+        "retailer", "net_sales", "segment_id", F.expr("double(empty + correction) AS squared_distance")
+    )
 
 
 def retailer_segments(spark: SparkSession, data_dir: str) -> DataFrame:

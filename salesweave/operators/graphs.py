@@ -16,7 +16,8 @@ def _climb(edges: DataFrame) -> DataFrame:
     the two parents. Nothing is ever disconnected, and chains halve with each pass.
     """
     parents = Lookup.of(edges.groupBy("a").agg(F.min("b").alias("above_a")), ["a"])
-    by_b, profile = Lookup(parents.rows.toDF("b", "above_b"), ("b",), parents.size_bytes), KeyProfile(edges, ["a"], ["b"])
+    by_b = Lookup(parents.rows.toDF("b", "above_b"), ("b",), parents.size_bytes)
+    profile = KeyProfile(edges, ["a"], ["b"])
     moved = by_b.join(parents.join(edges, "left", profile), "left", profile).selectExpr(
         "if(b = above_a, a, above_a) AS one",
         "coalesce(above_b, b) AS other",
@@ -59,7 +60,7 @@ def resolve_hierarchy(nodes: DataFrame) -> DataFrame:
         # Once a pass resolves nothing, no deeper node can exist, and whatever is still open hangs on a loop.
         if measured["open"] in (0, open_before):
             break
-        open_before, state = measured["open"], _double_reach(state)
+        open_before, state = measured["open"], double_reach(state)
     return state.selectExpr(
         "node",
         "amount",
@@ -69,7 +70,7 @@ def resolve_hierarchy(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _double_reach(state: DataFrame) -> DataFrame:
+def double_reach(state: DataFrame) -> DataFrame:
     """One pass of pointer doubling. Nodes that have found their root skip the join, where they would share a key."""
     lower = state.dropna(subset=["above"]).groupBy(F.col("above").alias("node"))
     summed = join_on(state, lower.agg(F.sum("subtree_amount").alias("further_down")), ["node"], "left")

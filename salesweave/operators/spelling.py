@@ -1,55 +1,92 @@
 """Find all pairs of texts within a small edit distance, exactly and without comparing every text with every other.
 
-Both sides emit signatures such that any two near texts share one; only texts that share one are compared.
+Both sides emit signatures such that any two near texts share one; only texts that share one are compared. Rows are
+(text, is_probe, part, scope): the `part` of the text that is still to be told apart among the texts of its `scope`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesweave.operators.joins import join_on
+from salesweave.operators.joins import Lookup, lookup_join, salted_join
+from salesweave.storage import checkpoint_as_table
 
 # Deletion signatures are the more selective, but their number grows with a power of the length.
 _LONGEST_FOR_DELETIONS = 64
+# A signature is refined once it would give each of its texts more than so many partners on average.
+_CROWDED_PARTNERS = 16
 
 
-def _deletion_signatures(texts: DataFrame, edits: int) -> DataFrame:
+def _deletion_signatures(rows: DataFrame, edits: int) -> DataFrame:
     """Near texts become equal once at most `edits` characters are deleted from each."""
-    variants = texts.selectExpr("text", "text AS variant", "0 AS at")
+    short = rows.where(f"length(part) <= {_LONGEST_FOR_DELETIONS} + if(is_probe, 0, {edits})")
+    variants = short.withColumn("at", F.lit(0))
     for _ in range(edits):
         # Positions never go back, and the one past the end deletes nothing.
-        variants = variants.selectExpr("text", "variant", "explode(sequence(at, length(variant))) AS at")
-        variants = variants.withColumn("variant", F.expr("overlay(variant PLACING '' FROM at + 1 FOR 1)"))
-    return variants.selectExpr("text", "xxhash64(variant) AS signature")
+        variants = variants.withColumn("at", F.expr("explode(sequence(at, length(part)))"))
+        variants = variants.withColumn("part", F.expr("overlay(part PLACING '' FROM at + 1 FOR 1)"))
+    return variants.selectExpr("text", "is_probe", "xxhash64(scope, part) AS signature")
 
 
-def _piece_signatures(texts: DataFrame, edits: int, slack: int) -> DataFrame:
-    """Cut into `edits` + 1 pieces, a text keeps one piece intact in any near text.
+def _piece_signatures(rows: DataFrame, edits: int) -> DataFrame:
+    """Cut into `edits` + 1 pieces, a text keeps one piece intact in any near text. `part` is what is left without it.
 
-    The other side looks for it with `slack`: under every length and shift that the edits could have caused.
+    Probes look for the piece under every length and shift that the edits could have caused.
     """
+    slack = f"if(is_probe, {edits}, 0)"
     pieces = (
-        texts.withColumn("size", F.expr(f"explode(sequence(length(text) - {slack}, length(text) + {slack}))"))
+        rows.where(f"length(part) > {_LONGEST_FOR_DELETIONS - edits} + {slack}")
+        .withColumn("size", F.expr(f"explode(sequence(length(part) - {slack}, length(part) + {slack}))"))
         .withColumn("piece", F.expr(f"explode(sequence(0, {edits}))"))
-        .withColumn("shift", F.expr(f"explode(sequence({-slack}, {slack}))"))
+        .withColumn("shift", F.expr(f"explode(sequence(-{slack}, {slack}))"))
         .withColumn("width", F.expr(f"int(size DIV {edits + 1})"))
+        .withColumn("at", F.expr("piece * width + shift + 1"))
+    )
+    return pieces.where("at >= 1").selectExpr(
+        "text",
+        "is_probe",
+        "xxhash64(scope, size, piece, substr(part, at, width)) AS signature",
+        "overlay(part PLACING '' FROM at FOR width) AS part",
     )
-    content = "substr(text, piece * width + shift + 1, width)"
-    return pieces.selectExpr("text", f"xxhash64(size, piece, {content}) AS signature")
+
+
+def _shared_start(text: str) -> Column:
+    """Aggregate: how many leading characters all texts share, which is as many as the first and the last do."""
+    agree = f"zip_with(split(min({text}), ''), split(max({text}), ''), (first, last) -> first <=> last)"
+    return F.least(F.expr(f"int(array_position(array_append({agree}, false), false)) - 1"), F.min(F.length("part")))
+
+
+def _narrowed(crowds: DataFrame) -> DataFrame:
+    """Make each crowded signature a scope, less the start and end that all its parts share: they add no distance."""
+    head = _shared_start("part")
+    tail = F.least(_shared_start("reverse(part)"), F.min(F.length("part")) - head)
+    shared = crowds.groupBy("signature").agg(head.alias("head"), tail.alias("tail"))
+    core = "substr(part, head + 1, length(part) - head - tail) AS part"
+    return lookup_join(crowds, shared, ["signature"]).selectExpr("text", "is_probe", core, "signature AS scope")
+
+
+def signatures(probes: DataFrame, known: DataFrame, edits: int) -> DataFrame:
+    """(text, is_probe, signature). Long texts that share much, such as a legal form, are told apart by the rest."""
+    rows = probes.toDF("text").withColumn("is_probe", F.lit(True)).union(known.withColumn("is_probe", F.lit(False)))
+    rows, found = rows.selectExpr("*", "text AS part", "0L AS scope"), []
+    while True:
+        pieces = _piece_signatures(rows, edits)
+        sides = pieces.groupBy("signature").agg(F.count_if("is_probe").alias("probes"), F.count("*").alias("texts"))
+        crowded = Lookup.of(sides.where(f"probes * (texts - probes) > {_CROWDED_PARTNERS} * texts"), ["signature"])
+        found += [_deletion_signatures(rows, edits), crowded.join(pieces.drop("part"), "left_anti")]
+        if crowded.is_empty:
+            return reduce(DataFrame.union, found)
+        rows = checkpoint_as_table(_narrowed(crowded.join(pieces, "left_semi").distinct()))
 
 
 def near_spellings(probes: DataFrame, known: DataFrame, max_distance: int) -> DataFrame:
     """(probe, known, distance) for all pairs within `max_distance`. Each input is one column of distinct texts."""
-    probes, known, length = probes.toDF("text"), known.toDF("text"), F.length("text")
-    probing = _deletion_signatures(probes.where(length <= _LONGEST_FOR_DELETIONS), max_distance).union(
-        _piece_signatures(probes.where(length > _LONGEST_FOR_DELETIONS), max_distance, slack=max_distance)
-    )
-    offered = _deletion_signatures(known.where(length <= _LONGEST_FOR_DELETIONS + max_distance), max_distance).union(
-        _piece_signatures(known.where(length > _LONGEST_FOR_DELETIONS - max_distance), max_distance, slack=0)
-    )
-    # Spark's size estimates ignore the fan-out into signatures and would broadcast far too much.
-    offered = offered.toDF("known", "signature").hint("merge")
-    sharing = join_on(probing.toDF("probe", "signature"), offered, ["signature"])
+    signed = signatures(probes, known, max_distance)
+    probing = signed.where("is_probe").selectExpr("text AS probe", "signature")
+    offered = signed.where("NOT is_probe").selectExpr("text AS known", "signature")
+    sharing = salted_join(probing, offered, ["signature"], "inner")
     distances = sharing.groupBy("probe", "known").agg(F.levenshtein("probe", "known", max_distance).alias("distance"))
     return distances.where("distance >= 0")

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesweave.functions.columns import ratio, sums
-from salesweave.functions.leave_one_out import separable_sum, sum_without
+from salesweave.functions.columns import ratio, sum_where, sums
 from salesweave.functions.weeks import fiscal_week
 from salesweave.operators.dedupe import keep_most_units
 from salesweave.operators.enrich import Masters
@@ -14,9 +13,9 @@ from salesweave.operators.joins import join_on, lookup_join
 from salesweave.operators.validate import is_valid, with_rejection_reason
 from salesweave.plans.curation import ESSENTIAL_COLUMNS, Curator, read_curated
 from salesweave.plans.steps import harmonize_feeds
-from salesweave.schema import OUTLET
+from salesweave.schema import LINEAGE, OUTLET
 from salesweave.sources.tables import read_table
-from salesweave.storage import checkpoint
+from salesweave.storage import checkpoint, checkpoint_as_table
 
 
 def _rows_and_curator(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Curator]:
@@ -27,24 +26,23 @@ def _rows_and_curator(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Cu
 
 def losses(rows: DataFrame, curator: Curator) -> DataFrame:
     """Per deduplication key that several harmonized rows reach: its winner, and what the others were worth."""
-    valid_sales = F.when(is_valid(), F.col("net_sales"))
-    winners = keep_most_units(
-        with_rejection_reason(curator.candidates(rows), curator.settings.required_fields),
-        curator.settings.dedupe_key,
-        curator.reading_order,
-        all_rows=F.count("*"),
-        valid_rows=F.count_if(is_valid()),
-        valid_sales=separable_sum(valid_sales),
-    )
-    return winners.where("all_rows > 1").select(
-        *curator.settings.dedupe_key,
+    key = curator.settings.dedupe_key
+    candidates = with_rejection_reason(curator.candidates(rows), curator.settings.required_fields)
+    candidates = checkpoint_as_table(candidates)
+    winners = keep_most_units(candidates, key, curator.reading_order, all_rows=F.count("*")).where("all_rows > 1")
+    winners = winners.select(
+        *key,
         F.col("__source").alias("winner_source"),
         F.col("row_id").alias("winner_row_id"),
         F.col("units").alias("winner_units"),
         is_valid().alias("winner_valid"),
-        (F.col("all_rows") - 1).alias("lost_rows"),
-        (F.col("valid_rows") - is_valid().cast("int")).alias("lost_valid_rows"),
-        sum_without(F.col("valid_sales"), valid_sales).alias("lost_valid_sales"),
+        F.struct(*LINEAGE).alias("winner"),
+    )
+    losers = lookup_join(candidates, winners, key, "inner").where(F.struct(*LINEAGE) != F.col("winner"))
+    return losers.groupBy(*winners.drop("winner").columns).agg(
+        F.count("*").alias("lost_rows"),
+        F.count_if(is_valid()).alias("lost_valid_rows"),
+        sum_where(is_valid(), "net_sales").alias("lost_valid_sales"),
     )
 
 

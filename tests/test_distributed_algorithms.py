@@ -8,18 +8,12 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from salesweave.operators.graphs import connected_components, resolve_hierarchy
+from salesweave.operators.graphs import connected_components, double_reach, resolve_hierarchy
 from salesweave.operators.joins import BROADCAST_LIMIT_SETTING, lookup_join
 from salesweave.operators.ordering import exact_medians, with_running_totals
 from salesweave.operators.similarity import similar_sets
-from salesweave.operators.spelling import near_spellings
-from tests.support import edit_distance, frame, physical_plan, settings_of, tuples
-
-AS_IF_LARGE = {
-    BROADCAST_LIMIT_SETTING: "0",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+from salesweave.operators.spelling import near_spellings, signatures
+from tests.support import AS_IF_LARGE, edit_distance, frame, physical_plan, settings_of, tuples
 
 
 @pytest.fixture
@@ -154,3 +148,23 @@ def test_similar_sets_miss_nothing(spark, as_if_large, monkeypatch, threshold):
     ]
     listings = frame(spark, "owner int, item int", [(owner, item) for owner in sets for item in sets[owner]] * 2)
     assert tuples(similar_sets(listings, threshold, 3)) == [pair for pair in expected if pair[3] >= threshold]
+
+
+def test_resolved_accounts_do_not_pile_up_in_one_task(spark, as_if_large):
+    above = "if(id < 12000, null, if(id < 20000, 0L, id - 12000)) AS above"
+    state = spark.range(0, 24_000, numPartitions=8)
+    state = state.selectExpr("id AS node", "1 AS amount", above, "id AS root", "0L AS depth", "1 AS subtree_amount")
+    per_task = [rows for _, rows in tuples(double_reach(state).groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 24_000 and max(per_task) < 24_000 / 5
+
+
+def test_long_names_with_a_common_start_are_not_compared_in_all_pairs(spark):
+    random, start = Random(4), "The Amalgamated Wholesale and Retail Grocery Cooperative Society of "
+    names = [start + "".join(random.choices("abcdefghij", k=9)) for _ in range(200)]
+    typos = [name[:at] + "x" + name[at + 1 :] for name in names for at in [random.randrange(len(name))]]
+    probes, known = (frame(spark, "text string", [(text,) for text in texts]) for texts in (typos, names))
+    sides = signatures(probes, known, 2).distinct().groupBy("signature")
+    pairs = sides.agg(F.expr("count_if(is_probe) * count_if(NOT is_probe) AS pairs"))
+    assert pairs.agg(F.max("pairs")).first()[0] < 200 * 200 / 10
+    compared = probes.toDF("probe").crossJoin(known.toDF("known")).withColumn("d", F.levenshtein("probe", "known"))
+    assert tuples(near_spellings(probes, known, 2)) == tuples(compared.where("d <= 2"))

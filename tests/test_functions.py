@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesweave.functions.columns import ratio
-from salesweave.functions.leave_one_out import separable_sum, sum_without
 from salesweave.functions.packs import parse_pack
 from salesweave.functions.parsing import DATE_FORMATS, as_text, clean_text, parse_date, parse_flag, parse_number
 from salesweave.functions.weeks import fiscal_week, monday_of, nearest_monday, week_number
+from salesweave.operators.leave_one_out import with_sum_of_others
 from tests.support import frame, settings_of, tuples
 
 
@@ -122,11 +122,14 @@ def test_a_ratio_is_null_unless_it_is_a_number_over_a_positive_divisor(spark):
     assert evaluate(spark, ratio("value", "value"), [2.0, 0.0, -1.0, None, math.inf], "double") == [1, *[None] * 4]
 
 
-@pytest.mark.parametrize("values", [[0.1, 9e9], [1e300, 0.001], [math.inf, 2.5], [math.inf, math.inf], [None, 0.0]])
+@pytest.mark.parametrize(
+    "values",
+    [[0.1, 9e9], [1e300, 0.001], [math.inf, 2.5], [math.inf] * 2, [None, 0.0]]
+    + [[1e30, 2e10], [1.0, 1e-16], [2.0, 2.0, 0.5]],
+)
 def test_the_sum_of_the_others_is_exact_beside_huge_and_infinite_values(spark, values):
     rows = frame(spark, "position int, value double", list(enumerate(values))).withColumn("team", F.lit(1))
-    totals = rows.groupBy("team").agg(separable_sum(F.col("value")).alias("total"))
-    found = tuples(rows.join(totals, "team").select("position", sum_without(F.col("total"), F.col("value"))))
+    found = tuples(with_sum_of_others(rows, ["team"], "value", "others"), "position", "others")
     assert found == [(at, sum(filter(None, values[:at] + values[at + 1 :]))) for at in range(len(values))]
 
 

@@ -13,7 +13,7 @@ from salesweave.models.categories import infer_product_category, predict_categor
 from salesweave.models.forecast import backtest, demand_forecast
 from salesweave.models.promo_flags import infer_promo_flag, promo_probabilities
 from salesweave.models.recommendations import assortment_recommendations, recommend
-from salesweave.models.segments import retailer_segments, segment_retailers
+from salesweave.models.segments import category_shares, retailer_segments, segment_retailers, sparse_mixes
 from salesweave.sources.tables import read_history
 from salesweave.statements import statement
 from tests.support import assert_matches_sql, frame, records, run_sql, sale, tuples
@@ -146,3 +146,23 @@ def test_recommendations_are_ranked_and_new_to_the_retailer(spark, awkward_dir):
     for name in {row[0] for row in result}:
         _, ranks, products, scores = zip(*(row for row in result if row[0] == name))
         assert ranks == tuple(range(1, len(set(products)) + 1)) and list(scores) == sorted(scores, reverse=True)
+
+
+def test_every_retailer_that_lacks_a_product_gets_recommendations(spark):
+    rows = [sale(retailer="Giant", upc=f"U{n}", category="Soup", net_sales=n + 1) for n in range(400)]
+    rows += [sale(retailer="Kiosk", upc="U7"), sale(retailer="Loner", upc="own", category="Soup")]
+    rows += [sale(retailer="Odd", upc="rare", category="Tea")]
+    firsts = recommend(frame(spark, "sales_history", rows), count=1)
+    assert tuples(firsts, "retailer", "upc", "basis") == [
+        ("Giant", "own", "category_best_sellers"),
+        ("Kiosk", "U399", "co_listing_retailer"),
+        ("Loner", "U399", "category_best_sellers"),
+        ("Odd", "U399", "best_sellers"),
+    ]
+
+
+def test_a_mix_holds_only_the_categories_that_its_retailer_sells(spark):
+    rows = [sale(retailer=f"R{n}", category=f"C{n}") for n in range(2000)]
+    shares = category_shares(frame(spark, "sales_history", rows))
+    mixes = [row.features for row in sparse_mixes(shares, 2000).collect()]
+    assert sorted((*mix.indices, *mix.values) for mix in mixes) == [(slot, 1) for slot in range(2000)]
