@@ -42,8 +42,9 @@ def _local_minima(hashes: np.ndarray, radius: int) -> np.ndarray:
     while covered < radius:
         step = min(covered, radius - covered)
         lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
-    around = np.minimum(lowest[: -radius - 1], lowest[radius + 1 :])
-    return np.flatnonzero(hashes[radius:-radius] < around) + radius
+    # Of equal hashes the first wins, so that a stretch that repeats itself still gets a cut where it begins.
+    own = hashes[radius:-radius]
+    return np.flatnonzero((own < lowest[: -radius - 1]) & (own <= lowest[radius + 1 :])) + radius
 
 
 def _snapped(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
