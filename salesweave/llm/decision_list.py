@@ -64,7 +64,8 @@ def _best_threshold(rows: DataFrame, steps: Mapping[str, float]) -> tuple[Thresh
         *(F.sum(name).over(whole).alias(f"all_{name}") for name in ("bad", "rows")),
     )
     sides = cuts.where("cut IS NOT NULL").selectExpr(
-        "*", "stack(2, '<', bad_below, rows_below, '>=', all_bad - bad_below, all_rows - rows_below) AS (side, bad, rows)"
+        "*",
+        "stack(2, '<', bad_below, rows_below, '>=', all_bad - bad_below, all_rows - rows_below) AS (side, bad, rows)",
     )
     gains = sides.withColumn("gain", F.expr("bad * (log2(bad / rows) - log2(all_bad / all_rows))")).where("gain > 0")
     best = gains.orderBy(F.desc("gain"), F.desc("margin"), "statistic", "cut", "side").first()

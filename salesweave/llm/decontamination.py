@@ -152,7 +152,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Lookup:
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """Hold documents against (item_id, text) rows. Per row: doc_id, contaminated, leaked_tokens, reparameterised, item_id.
+    """Per row, against (item_id, text) items: doc_id, contaminated, leaked_tokens, reparameterised and item_id.
 
     `reparameterised` says that a leak has other values in some slots. `item_id` is the item behind the longest leak:
     the first leak on a tie, and the smallest id if items read alike. Texts of any length are searched whole; null and

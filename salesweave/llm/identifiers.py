@@ -37,6 +37,10 @@ def _is_card(value: Column) -> Column:
     return F.when(F.length(_digits(value)).between(16, 19), total % 10 == 0).otherwise(False)
 
 
+def _is_phone(value: Column) -> Column:
+    return F.length(_digits(value)).between(8, 15)
+
+
 @dataclass(frozen=True)
 class Identifier:
     """Matches of `pattern` that are `valid`. Two with the same `identity` name the same entity.
@@ -60,7 +64,7 @@ PERSONAL_IDENTIFIERS = (
     Identifier("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@"),
     Identifier("ip", r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++", ".", _is_address),
     Identifier("card", r"[0-9](?:[\x20-]?+[0-9])++", "", _is_card, _digits),
-    Identifier("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+", lambda value: F.length(_digits(value)).between(8, 15), _digits),
+    Identifier("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+", _is_phone, _digits),
 )
 
 

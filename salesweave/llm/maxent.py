@@ -45,7 +45,7 @@ class MaxEnt:
         return self.width**2 - 1
 
     def steps(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Per stretch of tokens: weight rows by feature, outcomes, and probabilities; first of classes, then members."""
+        """Per stretch of tokens: weight rows by feature, outcomes and probabilities; of classes, then members."""
         earlier = [symbols]
         for distance in range(max(map(max, FEATURES))):
             shifted = np.concatenate([[self.end], earlier[-1][:-1]])
@@ -57,7 +57,8 @@ class MaxEnt:
         for start in range(0, len(symbols), _STEP_TOKENS):
             classes, members = np.divmod(symbols[start : start + _STEP_TOKENS], self.width)
             nodes = np.concatenate([np.zeros_like(classes), 1 + classes])
-            rows = first_rows + (np.tile(contexts[:, start : start + _STEP_TOKENS], 2) * len(self.prior) + nodes) % region
+            features = np.tile(contexts[:, start : start + _STEP_TOKENS], 2) * len(self.prior) + nodes
+            rows = first_rows + features % region
             odds = np.exp(self.weights.take(rows, axis=0).sum(axis=0))
             odds *= self.prior.take(nodes, axis=0)
             odds *= (1 / np.einsum("ij->i", odds))[:, None]

@@ -60,7 +60,7 @@ def fit_network(
     """
     random, size = np.random.default_rng(0), inputs.shape[1]
     prior = np.log([(np.sum(labels == 1) + 1) / (np.sum(labels == 0) + 1)])
-    weights = [random.normal(0, size**-0.5, (size, hidden_units)), np.zeros(hidden_units), np.zeros(hidden_units), prior]
+    weights = [random.normal(0, size**-0.5, (size, hidden_units)), *np.zeros((2, hidden_units)), prior]
     if len(np.unique(labels)) < 2:
         return Network(np.zeros(size), np.ones(size), *weights)
 

@@ -26,6 +26,12 @@ RATIOS = {
     "words_per_line": ("n_words", "n_lines", 1),
 }
 
+_SORTED_WINDOWS = """
+    sort_array(transform(
+        slice(words, 3, size(words)),
+        (last, i) -> struct(concat_ws(' ', words[i], words[i + 1], last) AS gram, i AS place)
+    ))
+"""
 # Sorting brings equal windows together. Each one that equals a neighbour gives the places of its three words.
 _REPEAT_WORDS = """
     size(array_distinct(flatten(transform(
@@ -47,10 +53,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         f"regexp_extract_all(text, r'{WORD}', 0) AS words",
         rf"filter(split(text, '\n'), line -> line RLIKE r'{WORD}') AS lines",
     )
-    windows = """transform(
-        slice(words, 3, size(words)), (last, i) -> struct(concat_ws(' ', words[i], words[i + 1], last) AS gram, i AS place)
-    )"""
-    counted = split.selectExpr("*", f"sort_array({windows}) AS windows").selectExpr(
+    counted = split.selectExpr("*", f"{_SORTED_WINDOWS} AS windows").selectExpr(
         "doc_id",
         "size(words) AS n_words",
         "length(concat_ws('', words)) AS word_chars",

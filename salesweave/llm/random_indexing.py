@@ -64,7 +64,8 @@ def context_sums(texts: DataFrame, vocabulary: Vocabulary, dimensions: int, wind
     """Per word number, the sum of the signatures up to `window` words to either side of all its occurrences."""
 
     def accumulate(batches: Batches) -> np.ndarray:
-        sums, (places, signs) = np.zeros(vocabulary.size * dimensions, np.int64), signatures(vocabulary.size, dimensions)
+        sums = np.zeros(vocabulary.size * dimensions, np.int64)
+        places, signs = signatures(vocabulary.size, dimensions)
         for _, content in text_slices(batches):
             words = Words(content)
             numbers = vocabulary.number(words)

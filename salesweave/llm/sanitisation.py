@@ -8,6 +8,7 @@ occurs without the entity. Such a term is treated wherever it occurs, also where
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -106,10 +107,11 @@ def _identifier_spans(text: Column, identifier: Identifier) -> Column:
 
 
 def _term_spans(text: Column, uses: Column, broader: Mapping[str, str]) -> Column:
+    listed = F.create_map(*(F.lit(name) for pair in broader.items() for name in pair)).cast("map<string,string>")
+
     def span(use: Column, term: Column) -> Column:
-        listed = F.try_element_at(F.create_map(*(F.lit(x) for pair in broader.items() for x in pair)), F.lower(term.value))
         by_class = F.when(term.value.rlike(r"\p{N}"), "[number]").when(term.value.rlike(r"^\p{Lu}"), "[name]")
-        general = F.coalesce(*([listed] if broader else []), by_class, F.lit("[word]"))
+        general = F.coalesce(F.try_element_at(listed, F.lower(term.value)), by_class, F.lit("[word]"))
         return _span(term.start, term.end, use.kind, F.when(use.kind == GENERALISED, general).otherwise(""))
 
     def located(value: Column, start: Column, end: Column, *_: Column) -> Column:
@@ -132,10 +134,13 @@ def _rewritten(text: Column, spans: Column) -> Column:
     def assemble(wide: Column) -> Column:
         def cut(start: Column, end: Column) -> Column:
             # Decoding swallows one leading byte order mark, so it is given one that is not the text's own.
-            return F.decode(F.concat(F.lit(b"\0\0\xfe\xff"), F.substring(wide, 4 * start + 1, 4 * (end - start))), "UTF-32")
+            marked = F.concat(F.lit(codecs.BOM_UTF32_BE), F.substring(wide, 4 * start + 1, 4 * (end - start)))
+            return F.decode(marked, "UTF-32")
+
+        def up_to_end(span: Column) -> Column:
+            return F.when(span.end > span.covered, F.concat(cut(span.covered, span.start), span.replacement))
 
-        pieces = F.transform(spans, lambda s: F.when(s.end > s.covered, F.concat(cut(s.covered, s.start), s.replacement)))
-        return F.concat_ws("", pieces, cut(F.array_max(spans["end"]), F.length(text)))
+        return F.concat_ws("", F.transform(spans, up_to_end), cut(F.array_max(spans["end"]), F.length(text)))
 
     # With four bytes to every character, a cut does not have to count from the start of the text.
     return F.when(F.size(spans) > 0, let(F.encode(text, "UTF-32"), assemble)).otherwise(text)

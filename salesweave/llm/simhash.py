@@ -46,7 +46,8 @@ def simhashes(texts: Sequence[bytes], shingle_words: int = 3) -> np.ndarray:
     votes = np.zeros((len(texts), 8, 8))
     for first in range(0, len(owners), _SHINGLES_AT_ONCE):
         part = slice(first, first + _SHINGLES_AT_ONCE)
-        hashes = [xxh64_intdigest(joined[a:b], SHINGLE_SEED) for a, b in zip(starts[part].tolist(), ends[part].tolist())]
+        spans = zip(starts[part].tolist(), ends[part].tolist())
+        hashes = [xxh64_intdigest(joined[start:end], SHINGLE_SEED) for start, end in spans]
         for place, values in enumerate(np.array(hashes, "<u8").view(np.uint8).reshape(-1, 8).T):
             tally = np.bincount(256 * owners[part] + values, minlength=256 * len(texts))
             votes[:, place] += tally.reshape(-1, 256) @ _BITS_OF_BYTE
@@ -73,14 +74,15 @@ def _shard_trees(fingerprints: DataFrame, radius: int, shard_size: int) -> DataF
     crowded = members.groupBy("bucket").agg(F.ceil(F.count("*") / shard_size).alias("shards")).where("shards > 1")
     shard = F.pmod(F.xxhash64("fingerprint"), F.ifnull("shards", F.lit(1))).alias("shard")
     shards = lookup_join(members, crowded, ["bucket"]).groupBy("bucket", "shards", shard)
-    shards = shards.agg(F.sort_array(F.collect_set("fingerprint")).alias("nodes")).where("size(nodes) > 1 OR shards > 1")
+    shards = shards.agg(F.sort_array(F.collect_set("fingerprint")).alias("nodes"))
+    shards = shards.where("size(nodes) > 1 OR shards > 1").drop("shards")
 
     def build(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
             values, sizes = flat(batch["nodes"])
             yield *batch.columns, list_array(offsets_of(sizes), build_trees(values, sizes))
 
-    return map_batches(shards.drop("shards"), build, "bucket long, shard long, nodes array<long>, parents array<int>")
+    return map_batches(shards, build, "bucket long, shard long, nodes array<long>, parents array<int>")
 
 
 def _links(trees: DataFrame, radius: int) -> DataFrame:

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from salesweave.llm.arrays import list_array, mix, offsets_of
+from salesweave.llm.arrays import binary_array, list_array, mix, offsets_of
 from salesweave.llm.bloom import BloomFilter
 from salesweave.llm.words import Words
 
@@ -34,9 +34,10 @@ UNIT_WORDS = """
 LITERAL, NUMBER, NAME, UNIT = range(4)
 
 _GAP, _LETTER, _DIGIT, _DIGIT_JOINER = range(4)
+_KIND_PATTERNS = {_LETTER: "[A-Za-z\x80-\xff]", _DIGIT: "[0-9]", _DIGIT_JOINER: "[.,:/]"}
 _BYTE_KINDS = bytes(
-    _DIGIT if c in "0123456789" else _LETTER if c.isalpha() or not c.isascii() else _DIGIT_JOINER if c in ".,:/" else _GAP
-    for c in map(chr, range(256))
+    next((kind for kind, pattern in _KIND_PATTERNS.items() if re.match(pattern, chr(byte))), _GAP)
+    for byte in range(256)
 )
 # Latin-1 signs, general punctuation, currency signs and CJK stops, in UTF-8.
 _WIDE_PUNCTUATION = re.compile(rb"\xc2[\x80-\xbf]|\xe2[\x80-\x83][\x80-\xbf]|\xe3\x80[\x80-\x83]")
@@ -58,8 +59,7 @@ class Tokens:
         in_token = kinds != _GAP
         changes = kinds[1:] != kinds[:-1]
         starts, ends = np.flatnonzero(changes & in_token[1:]), np.flatnonzero(changes & in_token[:-1])
-        buffers = [None, pa.py_buffer(offsets_of(ends - starts)), pa.py_buffer(np.frombuffer(joined, np.uint8)[in_token])]
-        encoded = pa.Array.from_buffers(pa.large_string(), len(starts), buffers).dictionary_encode()
+        encoded = binary_array(offsets_of(ends - starts), np.frombuffer(joined, np.uint8)[in_token]).dictionary_encode()
 
         self.codes = encoded.indices.to_numpy().astype(np.int64)
         self.bounds = np.searchsorted(starts, offsets_of([len(text) + 1 for text in texts]))

@@ -65,9 +65,9 @@ class Shard:
 
     def to_bytes(self) -> bytes:
         ids, present = self.doc_ids.fill_null(0).to_numpy(), self.doc_ids.is_valid().to_numpy(zero_copy_only=False)
-        grammar = self.grammar
-        arrays = ids, present, self.doc_lengths, grammar.left, grammar.right, grammar.expansion_lengths, grammar.sequence
-        return b"".join([_SHARD_HEADER.pack(_MAGIC, grammar.terminals), *map(_pack, arrays)])
+        rules = self.grammar.left, self.grammar.right, self.grammar.expansion_lengths
+        arrays = ids, present, self.doc_lengths, *rules, self.grammar.sequence
+        return b"".join([_SHARD_HEADER.pack(_MAGIC, self.grammar.terminals), *map(_pack, arrays)])
 
     @classmethod
     def from_bytes(cls, content: bytes) -> Shard:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain, count, groupby
+from itertools import chain, groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,7 +64,7 @@ def write_archives(
 
     def write(batches: Batches) -> Iterator[Columns]:
         records = _encoded(batches)
-        for number, first in zip(count(), records):
+        for number, first in enumerate(records):
             name = files.attempt_name(".warc.gz", number)
             with files.open_to_write(f"{folder}/{name}") as archive:
                 for written, record in enumerate(chain([first], records), 1):
@@ -80,7 +80,8 @@ def write_archives(
 def fetch_payloads(captures: DataFrame, index: DataFrame, folder: str) -> DataFrame:
     """(page_id, url, timestamp, payload) for chosen rows of an index. Each payload is read once, at its offset."""
     folder = qualified(index.sparkSession, folder)
-    needed = index.where(F.col("record_type") == RESPONSE).join(captures.select("payload_digest").distinct(), "payload_digest")
+    digests = captures.select("payload_digest").distinct()
+    needed = lookup_join(index.where(F.col("record_type") == RESPONSE), digests, ["payload_digest"], "left_semi")
     places = needed.groupBy("payload_digest").agg(F.min(F.struct("archive", "offset")).alias("place"))
     places = places.select("payload_digest", "place.*").repartition("archive").sortWithinPartitions("archive", "offset")
 
