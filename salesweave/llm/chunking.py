@@ -54,7 +54,7 @@ def _snapped(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     return cuts - np.where(after_blank.any(axis=1), after_blank.argmax(axis=1), starts_character.argmax(axis=1))
 
 
-def chunk_texts(texts: Sequence[bytes], radius: int = 20, max_bytes: int = 256) -> Chunks:
+def chunk_texts(texts: Sequence[bytes], radius: int = 16, max_bytes: int = 256) -> Chunks:
     """Chunks average `2 * radius + 1` bytes. A stretch that has no minimum is cut about every `max_bytes`."""
     # The gap keeps each text's cuts independent of the texts beside it.
     gap = bytes(HASH_BITS + 2 * radius + 1)

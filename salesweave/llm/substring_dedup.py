@@ -66,7 +66,7 @@ def _without(text: Column, spans: Column) -> Column:
     return F.array_join(let(text.cast("binary"), pieces), "")
 
 
-def remove_repeated_passages(docs: DataFrame, min_bytes: int = 128, radius: int = 20) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, min_bytes: int = 128, radius: int = 16) -> DataFrame:
     """Cut out every run of repeated chunks of at least `min_bytes`, so that only a passage's first occurrence stays.
 
     Per row: doc_id, the remaining `text`, `removed_bytes`, and `removed_spans` as byte offsets into the old text.
