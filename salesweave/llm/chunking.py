@@ -57,13 +57,15 @@ def _snapped(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
 def chunk_texts(texts: Sequence[bytes], radius: int = 16, max_bytes: int = 256) -> Chunks:
     """Chunks average `2 * radius + 1` bytes. A stretch that has no minimum is cut about every `max_bytes`."""
     # The gap keeps each text's cuts independent of the texts beside it.
-    gap = bytes(HASH_BITS + 2 * radius + 1)
+    gap = bytes(2 * (HASH_BITS + radius) + 1)
     joined = gap.join([b"", *texts, b""])
     data, sizes = np.frombuffer(joined, np.uint8), np.array([len(text) for text in texts], np.int64)
     begins = offsets_of(sizes + len(gap))[:-1] + len(gap)
     ends = begins + sizes
 
-    cuts = np.unique(np.concatenate([begins, ends, _snapped(data, _local_minima(gear_hashes(data), radius))]))
+    cuts = _snapped(data, _local_minima(gear_hashes(data), radius))
+    # Snapping can leave a chunk of one word, which would recur by chance, so it joins the next.
+    cuts = np.unique(np.concatenate([begins, ends, cuts[np.diff(cuts, prepend=-radius) >= radius]]))
     forced = (np.diff(cuts) - 1) // max_bytes
     cuts = np.union1d(cuts, _snapped(data, np.repeat(cuts[:-1], forced) + max_bytes * ranges(1, forced)))
 

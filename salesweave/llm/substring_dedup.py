@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow.compute as pc
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,16 +19,21 @@ from salesweave.operators.joins import lookup_join
 _CHUNK = "doc_id long, version long, start int, length int, digest long, seen_nearby boolean"
 
 
+def _documents_by_age(batch: pa.RecordBatch) -> np.ndarray:
+    """The position of one row for each IDENTITY, in the order that `repeated_chunks` ranks them by."""
+    numbered = pa.table(batch.select(IDENTITY)).append_column("row", pa.array(np.arange(len(batch))))
+    firsts = numbered.group_by(list(IDENTITY), use_threads=False).aggregate([("row", "min")])
+    return firsts.sort_by([(name, "ascending") for name in IDENTITY])["row_min"].to_numpy()
+
+
 def document_chunks(texts: DataFrame, radius: int) -> DataFrame:
     """The chunks of (doc_id, text, version) rows. `seen_nearby` marks those that an earlier one in the slice equals."""
 
     def cut(batches: Batches) -> Iterator[Columns]:
         for batch, content in text_slices(batches):
-            identities = batch.select(IDENTITY)
-            order = pc.sort_indices(identities, [(name, "ascending") for name in IDENTITY]).to_pylist()
-            rows = list(dict(zip(zip(*identities.take(order).to_pydict().values()), order)).values())
+            rows = _documents_by_age(batch)
             chunks = chunk_texts([content[row] for row in rows], radius)
-            owners = identities.take(np.array(rows)[chunks.owners])
+            owners = batch.select(IDENTITY).take(rows[chunks.owners])
             yield *owners.columns, chunks.starts, chunks.lengths, chunks.digests, pd.Index(chunks.digests).duplicated()
 
     return map_batches(texts, cut, _CHUNK)
