@@ -40,11 +40,11 @@ class QualityClassifier:
 
 def _labelled_sample(texts: DataFrame, labels: DataFrame, vectors: WordVectors, limit: int) -> pa.Table:
     """The labels and pooled vectors of the `limit` labelled ids that hash lowest, in the order of that hash."""
-    lot = F.xxhash64("doc_id").alias("lot")
+    lot = F.shiftrightunsigned(F.xxhash64("doc_id"), 1).alias("lot")
     present = settled_labels(labels).join(texts.select("doc_id").distinct(), "doc_id")
     # Ids that hash far too high to be chosen are left out first, or every task would send its own best `limit`.
-    share = min(2 * (limit + 100) / max(present.count(), 1), 1)
-    chosen = present.where(lot <= int(share * (2**64 - 2**11)) - 2**63).orderBy(lot).limit(limit)
+    share = 2 * (limit + 100) / max(present.count(), 1)
+    chosen = present.where(lot <= share * 2**63).orderBy(lot).limit(limit)
 
     def pool(batches: Batches) -> Iterator[Columns]:
         for batch, content in text_slices(batches):

@@ -36,7 +36,7 @@ ODD_ROWS: list[Row] = [
     (9001, ""),
     (9002, " \t\r\n\x0b\x0c"),
     (9003, "One"),
-    (9004, "İSTANBUL ΟΔΟΣ naïve é 😀 中文 字 a\x00b \x1c <|endoftext|> it's"),
+    (9004, "İSTANBUL ΟΔΟΣ naïve e\u0301 😀 中文\u00a0字 a\x00b \x1c <|endoftext|> it's"),
     (None, prose(9005)),
     (None, prose(9006)),
     (None, None),

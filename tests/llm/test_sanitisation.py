@@ -44,7 +44,7 @@ TELLING = [
     (1, "Ask the Zorvath clinic: ada@example.org"),
     (2, "ADA@example.org runs the zorvath clinic."),
     (3, "The clinic, Zorvath and ada@example.org"),
-    (4, "﻿😀 Zorvath shut the door."),
+    (4, "\ufeff😀 Zorvath shut the door."),
     (5, "Write to +15550109999@example.org or Mira Quell"),
     *((n, "the clinic is shut") for n in range(6, 401)),
 ]
@@ -83,7 +83,7 @@ def test_a_revealing_term_is_generalised_even_where_the_entity_is_not_named(spar
         (2, "[EMAIL] runs the [word] clinic."),
         (3, "The clinic, [name] and [EMAIL]"),
         (4, ""),
-        (4, "﻿😀 [name] shut the door."),
+        (4, "\ufeff😀 [name] shut the door."),
         *[(5, "  [EMAIL]  [ENTITY]")] * 2,
         *TELLING[5:],
     ]
@@ -92,7 +92,7 @@ def test_a_revealing_term_is_generalised_even_where_the_entity_is_not_named(spar
 def test_a_listed_broader_term_is_used_and_spans_count_code_points(spark):
     policy = Policy(generalise_from=0.9, broader={"zorvath": "a town"})
     (row,) = records(find_personal_data(documents(spark, TELLING), policy).where("doc_id = 4"))
-    assert (row["spans"], row["text"]) == ([{"kind": "generalised", "start": 3, "end": 10}], "﻿😀 a town shut the door.")
+    assert (row["spans"], row["text"]) == ([{"kind": "generalised", "start": 3, "end": 10}], "\ufeff😀 a town shut the door.")
 
 
 def test_an_empty_table(spark):

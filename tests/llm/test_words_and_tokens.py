@@ -14,7 +14,7 @@ from salesweave.llm.vocabulary import count_words, frequent_words
 from salesweave.llm.words import Words
 from tests.llm.corpora import ODD_ROWS, documents, plain_ids, prose, words_of
 
-PIECES = [*"abAB.,'s1 \n\t\x0b\x00\x1c\x85 ́̌JΣİé中😀", "<|endoftext|>", "abcdefgh", "'ll"]
+PIECES = [*"abAB.,'s1 \n\t\x0b\x00\x1c\x85\u00a0\u0301\u030cJΣİé中😀", "<|endoftext|>", "abcdefgh", "'ll"]
 TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=30).map("".join), min_size=1, max_size=5)
 
 
