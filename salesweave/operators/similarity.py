@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesweave.functions.fingerprints import content_fingerprint, row_digest
-from salesweave.operators.joins import join_on
+from salesweave.operators.joins import join_on, lookup_join
 from salesweave.operators.ordering import with_running_totals
 from salesweave.storage import checkpoint
 
@@ -42,7 +42,7 @@ def _candidates(items: DataFrame, threshold: Fraction) -> DataFrame:
     Popular items come last and so are seldom joined on. All bounds are cross-multiplied to stay in integers.
     """
     p, q = threshold.numerator, threshold.denominator
-    popular = join_on(items, items.groupBy("item").agg(F.count("*").alias("holders")), ["item"])
+    popular = lookup_join(items, items.groupBy("item").agg(F.count("*").alias("holders")), ["item"])
     ranked = with_running_totals(popular, ["holders", "item"], ["owner"], position=F.lit(1)).where("holders > 1")
     ranked = ranked.selectExpr("item", "holders", "struct(size, owner) AS set", "size - position + 1 AS rest")
     smaller = ranked.where(f"rest * {p + q} >= set.size * {2 * p}").toDF("item", "holders", "small", "small_rest")
@@ -65,9 +65,9 @@ def similar_sets(listings: DataFrame, threshold: float, min_size: int = 1) -> Da
     listings = checkpoint(listings.toDF("owner", "item").distinct())
     twins = _twins(listings, min_size)
     leaders = twins.where("owner = leader")
-    items = join_on(listings, leaders.select("owner", "size"), ["owner"])
+    items = lookup_join(listings, leaders.select("owner", "size"), ["owner"], "inner")
 
-    offered = join_on(_candidates(items, bound), listings.toDF("first", "item"), ["first"])
+    offered = lookup_join(checkpoint(_candidates(items, bound)), listings.toDF("first", "item"), ["first"], "inner")
     common = join_on(offered, listings.toDF("second", "item"), ["second", "item"], "left_semi")
     overlaps = common.groupBy("first", "second", "sizes").agg(F.count("*").alias("shared"))
     similar = overlaps.where(f"shared * {bound.denominator} >= (sizes - shared) * {bound.numerator}")

@@ -94,7 +94,7 @@ class CuratedRows(StreamingJob):
         masters: Masters,
         folder: str,
         settings: Settings = DEFAULT_SETTINGS,
-        buckets: int = 64,
+        buckets: int = 8,
     ) -> None:
         super().__init__(next(iter(feeds.values())).sparkSession, folder)
         if settings.partition_column not in settings.dedupe_key:

@@ -38,7 +38,7 @@ class BrandShare(StreamingJob):
     """
 
     def __init__(
-        self, sales: DataFrame, folder: str, dimensions: Sequence[str] = DEFAULT_DIMENSIONS, buckets: int = 64
+        self, sales: DataFrame, folder: str, dimensions: Sequence[str] = DEFAULT_DIMENSIONS, buckets: int = 8
     ) -> None:
         super().__init__(sales.sparkSession, folder)
         self.sales = sales

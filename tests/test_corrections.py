@@ -4,7 +4,6 @@ import json
 from datetime import date, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from salesweave import Masters, Outputs, Settings, run_weekly
 from salesweave.plans.corrections import refresh_masters, refresh_weeks, replay, withdraw

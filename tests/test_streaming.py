@@ -65,7 +65,7 @@ def test_files_scattered_over_batches_give_the_batch_result(spark, awkward_dir,
     for half in (F.hash("row_id") < 0, F.hash("row_id") >= 0):
         for provider, rows in playback.tables.items():
             playback.deliver(provider, rows.where(half))
-        job = CuratedRows(playback.streams, read_masters(spark, awkward_dir), str(tmp_path))
+        job = CuratedRows(playback.streams, read_masters(spark, awkward_dir), str(tmp_path), buckets=2)
         job.catch_up()
     assert_matches_sql(job.curated.read().select(*STREAMED_COLUMNS), statement("stream_curated_rows"), awkward_dir)
 
