@@ -13,6 +13,7 @@ from math import log10
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,10 +54,10 @@ def _train_on(texts: DataFrame, vocabulary: Vocabulary, maxent: MaxEnt, learning
     shared = texts.sparkSession.sparkContext.broadcast(maxent)
 
     def changes(batches: Batches) -> np.ndarray:
-        learner = Learner(shared.value, learning_rate)
+        learner = Learner(shared.value, learning_rate, seed=TaskContext.get().partitionId())
         for _, content in text_slices(batches):
             learner.learn(_symbols(Words(content, fold_case=True), vocabulary))
-        steps = np.rint((learner.model.weights - shared.value.weights) / _WEIGHT_STEP)
+        steps = np.rint((learner.weights - shared.value.weights) / _WEIGHT_STEP)
         return np.column_stack([steps.clip(-127, 127).astype(np.int8), learner.visits > 0])
 
     total = sum_over_tasks(texts.select("text"), changes, (len(maxent.weights), maxent.width + 1))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 
@@ -16,6 +17,7 @@ import numpy as np
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
 _STEP_TOKENS = 1024
+_LOG2_E = np.float32(np.log2(np.e))
 # The step size of a row of weights falls with the square root of its visits, counted in units of this many.
 _DECAY_VISITS = 32
 
@@ -33,7 +35,8 @@ class MaxEnt:
         members = masses.reshape(width, width).astype(np.float64)
         prior = np.vstack([members.sum(axis=1), members])
         prior /= prior.sum(axis=1, keepdims=True).clip(1)
-        return cls(prior.astype(np.float32), np.zeros((len(FEATURES) * rows_per_feature, width), np.float32))
+        rows = len(FEATURES) * (rows_per_feature + len(prior))
+        return cls(prior.astype(np.float32), np.zeros((rows, width), np.float32))
 
     @property
     def width(self) -> int:
@@ -44,47 +47,68 @@ class MaxEnt:
         """The last symbol ends a text, and stands for everything before a text's beginning."""
         return self.width**2 - 1
 
-    def steps(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Per stretch of tokens: weight rows by feature, outcomes and probabilities; of classes, then members."""
+    def decisions(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Per stretch of tokens, first for their classes and then as members: nodes, outcomes, and rows by feature."""
         earlier = [symbols]
         for distance in range(max(map(max, FEATURES))):
             shifted = np.concatenate([[self.end], earlier[-1][:-1]])
             earlier.append(np.where(earlier[-1] == self.end, self.end, shifted) if distance else shifted)
         contexts = np.array([sum(earlier[d] * self.width ** (2 * i) for i, d in enumerate(ds)) for ds in FEATURES])
-        region = len(self.weights) // len(FEATURES)
-        first_rows = region * np.arange(len(FEATURES))[:, None]
+        # A context is hashed to a place in its feature's region, and the rows of its nodes follow one another there.
+        region, node_count = len(self.weights) // len(FEATURES), len(self.prior)
+        first_rows = region * np.arange(len(FEATURES))[:, None] + contexts * node_count % (region - node_count)
 
         for start in range(0, len(symbols), _STEP_TOKENS):
             classes, members = np.divmod(symbols[start : start + _STEP_TOKENS], self.width)
             nodes = np.concatenate([np.zeros_like(classes), 1 + classes])
-            features = np.tile(contexts[:, start : start + _STEP_TOKENS], 2) * len(self.prior) + nodes
-            rows = first_rows + features % region
-            odds = np.exp(self.weights.take(rows, axis=0).sum(axis=0))
-            odds *= self.prior.take(nodes, axis=0)
-            odds *= (1 / np.einsum("ij->i", odds))[:, None]
-            yield rows, np.concatenate([classes, members]), odds
+            rows = np.tile(first_rows[:, start : start + _STEP_TOKENS], 2) + nodes
+            yield nodes, np.concatenate([classes, members]), rows
+
+    @cached_property
+    def _factors(self) -> np.ndarray:
+        """Once training is over, a product of these saves exponentiating a sum of weights for every token."""
+        return np.exp(self.weights)
 
     def log10_probabilities(self, symbols: np.ndarray) -> np.ndarray:
         """For each symbol of whole texts in a row, given those before it in its text."""
-        chosen = [odds[np.arange(len(odds)), outcomes].reshape(2, -1) for _, outcomes, odds in self.steps(symbols)]
-        return np.log10(np.hstack(chosen), dtype=np.float64).sum(axis=0)
+        chosen = []
+        for nodes, outcomes, rows in self.decisions(symbols):
+            odds = self.prior.take(nodes, axis=0)
+            for feature_rows in rows:
+                odds *= self._factors.take(feature_rows, axis=0)
+            chosen.append((odds[np.arange(len(odds)), outcomes] / np.einsum("ij->i", odds)).reshape(2, -1))
+        return np.log10(np.hstack(chosen).prod(axis=0, dtype=np.float64))
 
 
 class Learner:
-    """Stochastic gradient ascent on the likelihood, on a private copy of a model."""
+    """Stochastic gradient ascent on the likelihood, on a private copy of a model's `weights`.
+
+    The gradient of a softmax is the observed outcome less the expected one. An outcome drawn from the softmax
+    estimates the latter without bias, so a step changes two weights of a row and not all of them.
+    """
 
-    def __init__(self, start: MaxEnt, learning_rate: float) -> None:
-        self.model = replace(start, weights=start.weights.copy())
+    def __init__(self, start: MaxEnt, learning_rate: float, seed: int = 0) -> None:
+        self.weights = start.weights.copy()
         self.visits = np.zeros(len(start.weights), np.int64)
-        self._learning_rate = learning_rate
+        self._start, self._learning_rate, self._random = start, learning_rate, np.random.default_rng(seed)
+
+    @property
+    def model(self) -> MaxEnt:
+        return replace(self._start, weights=self.weights.copy())
+
+    def _draw(self, nodes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        logits = self.weights.take(rows[0], axis=0)
+        for feature_rows in rows[1:]:
+            logits += self.weights.take(feature_rows, axis=0)
+        odds = np.exp2(logits * _LOG2_E) * self._start.prior.take(nodes, axis=0)
+        running = np.tri(self._start.width, dtype=np.float32) @ odds.T
+        return (running < running[-1] * self._random.random(len(nodes), np.float32)).sum(axis=0, dtype=np.int16)
 
     def learn(self, symbols: np.ndarray) -> None:
-        # Two neighbouring weights are updated as one complex number, which halves the cost of scattering.
-        cells, columns = self.model.weights.view(np.complex64).ravel(), np.arange(self.model.width // 2)
-        for rows, outcomes, errors in self.model.steps(symbols):
-            errors[np.arange(len(errors)), outcomes] -= 1
+        cells = self.weights.ravel()
+        for nodes, outcomes, rows in self._start.decisions(symbols):
+            drawn, first_cells = self._draw(nodes, rows), rows * self._start.width
             np.add.at(self.visits, rows.ravel(), 1)
-            rates = (-self._learning_rate / np.sqrt(1 + self.visits[rows] / _DECAY_VISITS)).astype(np.float32)
-            for feature_rows, rate in zip(rows * len(columns), rates):
-                changes = (errors * rate[:, None]).view(np.complex64)
-                np.add.at(cells, (feature_rows[:, None] + columns).ravel(), changes.ravel())
+            rates = self._learning_rate / np.sqrt(1 + self.visits[rows.ravel()].astype(np.float32) / _DECAY_VISITS)
+            np.add.at(cells, (first_cells + outcomes).ravel(), rates)
+            np.subtract.at(cells, (first_cells + drawn).ravel(), rates)
