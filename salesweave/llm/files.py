@@ -6,28 +6,21 @@ one attempt only, and readers open nothing but what the manifest lists, so a los
 
 from __future__ import annotations
 
-import re
-from urllib.parse import quote
-
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
+from salesweave.sources.decode import locate
 from salesweave.storage import exists, literal_path, make_folder, qualified
 
 
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="/:@"))
-
-
 def open_to_read(uri: str) -> pa.NativeFile:
-    store, path = _locate(uri)
+    store, path = locate(uri)
     return store.open_input_file(path)
 
 
 def open_to_write(uri: str) -> pa.NativeFile:
-    store, path = _locate(uri)
+    store, path = locate(uri)
     return store.open_output_stream(path, compression=None)
 
 
