@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from salesweave.operators.harmonize import harmonize
-from salesweave.plans.runs import weekly_run_from_files
+from salesweave.plans.runs import weekly_run_delivered_columns, weekly_run_from_files
 from salesweave.plans.steps import scan_landing_files
 from salesweave.quality.deliveries import landing_schema_drift
 from salesweave.schema import CANONICAL_COLUMNS, LAYOUTS, PROVIDERS, REQUIRED_FIELDS
@@ -219,6 +219,8 @@ def over_landed_records(data_dir, tmp_path):
         for number, record in enumerate(found, 1):
             known = {name: value for name, value in record.items() if value is not None}
             values = {name: known.get(name, known.get(LAYOUTS[provider].get(name))) for name in CANONICAL_COLUMNS}
+            # The one further column that a test needs travels as the remark, which is not cleaned either.
+            values["remark"] = known.get("store_count")
             rows.append(values | {"__source": provider, "__source_file": path, "row_id": number})
     names = (*CANONICAL_COLUMNS, "__source", "__source_file", "arrived_at", "flow_type", "remark")
     pq.write_table(arrow_table(f"row_id bigint, {' string, '.join(names)} string", rows), tmp_path / "raw.parquet")
@@ -244,6 +246,17 @@ def test_run_from_landed_files(spark, data_dir, over_landed_records):
     assert_matches_sql(weekly_run_from_files(spark, data_dir), over_landed_records("weekly_run_curated"), data_dir)
 
 
+@pytest.mark.parametrize("data_dir", ["medium_dir"], indirect=True)
+def test_run_by_a_delivered_column(spark, data_dir, over_landed_records):
+    totalled = f"""
+        SELECT fiscal_week, channel, remark AS store_count, brand, sum(units) AS units, sum(net_sales) AS net_sales,
+               sum(sum(net_sales)) OVER (PARTITION BY fiscal_week, channel, remark) AS bucket_total_sales
+        FROM ({over_landed_records("valid_winners")}) WHERE remark != '' GROUP BY fiscal_week, channel, remark, brand"""
+    result = weekly_run_delivered_columns(spark, data_dir)
+    assert not result.isEmpty()
+    assert_matches_sql(result, f"WITH totalled AS ({totalled}) {statement('price_and_share')}", data_dir)
+
+
 def test_stream_of_landed_files(spark, data_dir, over_landed_records):
     assert_matches_sql(stream_landing_ingest(spark, data_dir), over_landed_records("file_outcomes"), data_dir)
 
