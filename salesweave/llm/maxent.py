@@ -88,7 +88,8 @@ class Learner:
     """
 
     def __init__(self, start: MaxEnt, learning_rate: float, seed: int = 0) -> None:
-        self.weights = start.weights.copy()
+        # An unpickled array has a dtype object of its own, which sends `np.add.at` down a path ten times slower.
+        self.weights = start.weights.copy().view(np.float32)
         self.visits = np.zeros(len(start.weights), np.int64)
         self._start, self._learning_rate, self._random = start, learning_rate, np.random.default_rng(seed)
 
