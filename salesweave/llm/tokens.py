@@ -37,15 +37,15 @@ def share_tokenizer(spark: SparkSession, path: str | Path) -> Broadcast:
 class Encoder:
     """Gives exactly the ids of `Tokenizer.encode(text, add_special_tokens=False)`.
 
-    A tokenizer that drops white space encodes each word on its own, so its answers are kept in a direct-mapped
-    cache of `capacity` words, which starts afresh when full. Any other tokenizer is given whole texts.
+    A tokenizer that drops white space encodes each word on its own, so its answers are kept in a cache of
+    `capacity` words, with two possible slots for each, which starts afresh when full. Any other gets whole texts.
     """
 
     def __init__(self, definition: str, capacity: int = 1 << 21) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._model = self._tokenizer.model
+        self._model, self._marks = self._tokenizer.model, {mark: self._encode_text(mark) for mark in ("", ".", ",")}
         self._wordwise = self._encode_text(_PROBE) == self._encode_words(_PROBE.split())[0].tolist()
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._takes_plain_words = not any(re.fullmatch("[A-Za-z.,]+", token) for token in added) and all(
@@ -76,7 +76,7 @@ class Encoder:
         return np.array(ids, TOKEN_ID), counts
 
     def _encode_plain(self, word: re.Match) -> list[int]:
-        return [token.id for token in self._model.tokenize(word[1].lower()) + self._model.tokenize(word[2])]
+        return [token.id for token in self._model.tokenize(word[1].lower())] + self._marks[word[2]]
 
     def _encode_new(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """Plain words go straight to the model if the steps before it only fold their case and split off a mark."""
@@ -93,19 +93,27 @@ class Encoder:
     def _reset(self, words: int, ids: int) -> None:
         """Empty the cache, with room for at least so many words and ids. Entry 0 matches no word."""
         entries = max(self._capacity, words) + 1
-        self._slots = np.zeros(4 * self._capacity, np.int32)
+        self._slots = np.zeros(2 << self._capacity.bit_length(), np.int32)
         self._low, self._high = np.zeros((2, entries), np.uint64)
         self._offsets = np.zeros(entries + 1, np.int32)
         self._ids = np.zeros(max(5 * entries, ids), np.min_scalar_type(max(self._tokenizer.get_vocab().values())))
         self._used = 1
 
+    def _look_up(self, words: Words, chosen: np.ndarray | slice, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The entries in the chosen words' slots, and which of them hold some other word."""
+        entries, (low, high) = self._slots[slots].astype(np.int64), words.packed
+        differs = (self._low[entries] != low[chosen]) | (self._high[entries] != high[chosen])
+        # A word that fills the packed bytes could be the beginning of a longer one, so it is never taken as known.
+        return entries, np.flatnonzero(differs | (words.lengths[chosen] >= PACKED_BYTES))
+
     def _encode_cached(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         low, high = words.packed
-        slots = (words.hashes % len(self._slots)).view(np.int64)
-        entries = self._slots[slots].astype(np.int64)
-        # A word that fills the packed bytes could be the beginning of a longer one, so it is never taken as known.
-        known = (self._low[entries] == low) & (self._high[entries] == high) & (words.lengths < PACKED_BYTES)
-        missed = np.flatnonzero(~known)
+        first_slots = (words.hashes & len(self._slots) - 1).view(np.int64)
+        entries, missed = self._look_up(words, slice(None), first_slots)
+        second_slots = (words.hashes[missed] >> 32 & len(self._slots) - 1).view(np.int64)
+        entries[missed], missed_again = self._look_up(words, missed, second_slots)
+        missed = missed[missed_again]
+        slots = np.where(self._slots[first_slots[missed]] == 0, first_slots[missed], second_slots[missed_again])
         codes, distinct = pd.factorize(np.array(words.spell(missed), object))
         new_ids, new_counts = self._encode_new([word.decode(errors="replace") for word in distinct])
 
@@ -116,7 +124,7 @@ class Encoder:
         self._used += len(distinct)
         self._offsets[first : self._used + 1] = filled + offsets_of(new_counts)
         self._ids[filled : filled + len(new_ids)] = new_ids
-        self._slots[slots[missed]] = entries[missed] = first + codes
+        self._slots[slots] = entries[missed] = first + codes
         self._low[first + codes], self._high[first + codes] = low[missed], high[missed]
 
         starts = self._offsets[entries]
