@@ -16,7 +16,7 @@ from salesweave.operators.harmonize import harmonize
 from salesweave.operators.metrics import promotion_split, weekly_summary, with_market_share, with_unit_price
 from salesweave.plans.curation import Curator, read_curated
 from salesweave.schema import CANONICAL_COLUMNS, DEDUPE_KEY, LAYOUTS, LINEAGE, OUTLET, READER_COLUMNS
-from salesweave.sources.landing import read_landed_feeds
+from salesweave.sources.landing import read_landed_layouts
 from salesweave.sources.tables import read_feeds, read_history, read_masters, read_table
 from salesweave.storage import checkpoint_measured
 
@@ -31,7 +31,7 @@ def harmonize_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the landed files, harmonized and numbered within its file. Logs how much was loaded."""
-    rows = harmonize(read_landed_feeds(read_table(spark, data_dir, "landing_files")))
+    rows = harmonize(read_landed_layouts(read_table(spark, data_dir, "landing_files")))
     records = rows.select("__source", "__source_file", F.col("row_id").alias("record_no"), *CANONICAL_COLUMNS)
     loaded, counts = checkpoint_measured(records, rows=F.count("*"), files=F.count_if(F.col("record_no") == 1))
     log.info("Read %(rows)d records out of %(files)d landed files.", counts)

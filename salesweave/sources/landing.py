@@ -1,6 +1,7 @@
 """Read feeds out of a table of landed files: one row per file, with its `file_path` and its bytes as `content`.
 
-Every file is decoded where it is scanned, with its own header or schema, after one pass over the headers.
+Every file is decoded where it is scanned, with its own header or schema. Finding columns that no layout lists takes
+one more pass, over the headers.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesweave.schema import PROVIDERS
+from salesweave.schema import CANONICAL_COLUMNS, LAYOUTS, PROVIDERS
 from salesweave.session import side_by_side
 from salesweave.sources.file_tables import delivered_columns, file_outlines, file_records
 from salesweave.sources.formats import NULL_TOKENS, format_of, spread, warn_about_skipped, wildcard_regex
@@ -35,6 +36,14 @@ def _with_format(files: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
     return files.select("file_path", F.when(claimed, format_of(F.col("file_path"))).alias("format"), "content")
 
 
+def _warn_about_unsupported(listed: DataFrame) -> None:
+    warn_about_skipped(listed.where("format IS NULL").select("file_path"))
+
+
+def _feed(listed: DataFrame, pattern: str, names: Sequence[str], null_tokens: Sequence[str]) -> DataFrame:
+    return file_records(listed.where("format IS NOT NULL").where(path_matches(pattern)), names, null_tokens)
+
+
 def read_landed_feeds(
     files: DataFrame,
     patterns: Mapping[str, str] = PROVIDER_PATTERNS,
@@ -47,19 +56,34 @@ def read_landed_feeds(
     warning. A supported file that is malformed fails the job by name.
     """
     listed = _with_format(files, patterns)
-    readable = listed.where("format IS NOT NULL")
     names = (F.sort_array(F.collect_set(F.when(path_matches(pattern), F.col("name")))) for pattern in patterns.values())
     delivered, _ = side_by_side(
         files.sparkSession,
-        delivered_columns(readable).agg(*names).first,
-        lambda: warn_about_skipped(listed.where("format IS NULL").select("file_path")),
+        delivered_columns(listed.where("format IS NOT NULL")).agg(*names).first,
+        lambda: _warn_about_unsupported(listed),
     )
     return {
-        provider: spread(file_records(readable.where(path_matches(pattern)), [*own, *extras], null_tokens), scan=files)
+        provider: spread(_feed(listed, pattern, [*own, *extras], null_tokens), scan=files)
         for (provider, pattern), own in zip(patterns.items(), delivered)
     }
 
 
+def read_landed_layouts(
+    files: DataFrame, patterns: Mapping[str, str] = PROVIDER_PATTERNS, null_tokens: Sequence[str] = NULL_TOKENS
+) -> dict[str, DataFrame]:
+    """As `read_landed_feeds` for a job that needs only canonical columns, in a single pass over the files' bytes.
+
+    A feed has each of those columns under the provider's and the canonical name, null where no file delivers it.
+    """
+    listed = _with_format(files, patterns)
+    _warn_about_unsupported(listed)
+    names = {provider: [*LAYOUTS[provider].values(), *CANONICAL_COLUMNS] for provider in patterns}
+    return {
+        provider: spread(_feed(listed, pattern, names[provider], null_tokens), scan=files)
+        for provider, pattern in patterns.items()
+    }
+
+
 def outline_landed_files(files: DataFrame, patterns: Mapping[str, str] = PROVIDER_PATTERNS) -> DataFrame:
     """Per file: its `format`, `record_count` and `columns`. All three are null for a file that would be skipped."""
     listed = _with_format(files, patterns)
