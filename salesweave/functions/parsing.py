@@ -45,11 +45,7 @@ def clean_text(name: str) -> Column:
 
 
 def _parse_cleaned(name: str, parse: Callable[[Column], Column]) -> Column:
-    """Apply `parse` to the cleaned text.
-
-    Binding the text to a lambda variable cleans it once, however many branches read it. It also makes Spark
-    compile a row's many parsers as separate methods; fused into one, they outgrow what the JVM will optimise.
-    """
+    """Apply `parse` to the cleaned text. Bound to a lambda variable, it is cleaned once for all branches."""
     return F.transform(F.array(clean_text(name)), parse)[0]
 
 
