@@ -96,20 +96,33 @@ class CondensedMaster:
 
     Two bookkeeping columns keep the run's counts exact: `_pairings` is the number of plain pairings that a row
     stands for, and `_is_original` marks exactly one pairing of each sales row.
+
+    `details` are columns that `fill` leaves out, such as long descriptions, to be joined to a few rows later.
     """
 
     spec: MasterSpec
     key_attributes: tuple[str, ...]
     lookup: Lookup
+    details: Lookup | None = None
 
     @classmethod
-    def of(cls, master: DataFrame, spec: MasterSpec, dedupe_key: Sequence[str]) -> CondensedMaster:
+    def of(
+        cls, master: DataFrame, spec: MasterSpec, dedupe_key: Sequence[str], needed: Sequence[str] | None = None
+    ) -> CondensedMaster:
+        """Given the `needed` columns, a master that cannot change who wins keeps its other extras as `details`."""
         attributes = tuple(name for name in spec.attributes if name in dedupe_key)
         if attributes:
-            variants = _variants(master, spec.key, attributes)
-        else:
-            variants = keep_first(master, [spec.key], ["row_id"], _copies=F.array(F.count("*")))
-        return cls(spec, attributes, Lookup.of(variants, [spec.key]))
+            return cls(spec, attributes, Lookup.of(_variants(master, spec.key, attributes), [spec.key]))
+        firsts = keep_first(master, [spec.key], ["row_id"], _copies=F.array(F.count("*")))
+        if needed is None or spec.key not in dedupe_key:
+            return cls(spec, attributes, Lookup.of(firsts, [spec.key]))
+        kept = {name.lower() for name in (spec.key, *spec.attributes, *needed)}
+        others = [name for name in master.columns if kept.isdisjoint({name.lower(), name.lower() + spec.suffix})]
+        return cls(spec, attributes, *Lookup.split(firsts, [spec.key], others))
+
+    def with_details(self, rows: DataFrame) -> DataFrame:
+        """Add to filled rows the columns that `fill` left out."""
+        return rows if self.details is None else _fill_from(rows, self.details, self.spec)
 
     def fill(self, rows: DataFrame, profile: KeyProfile | None = None) -> DataFrame:
         """Pair and fill `rows`, and update their bookkeeping columns. See Lookup.join for `profile`."""

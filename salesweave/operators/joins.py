@@ -56,6 +56,14 @@ class Lookup:
         saved, measured = checkpoint_measured(rows, size=F.sum(_row_bytes(rows.schema)))
         return cls(saved, tuple(keys), measured["size"] or 0)
 
+    @classmethod
+    def split(cls, rows: DataFrame, keys: Sequence[str], apart: Sequence[str]) -> tuple[Lookup, Lookup]:
+        """Two lookups from one pass, each with its own size: `rows` without the columns `apart`, and only those."""
+        parts = [quoted(name) for name in rows.columns if name not in apart], [*map(quoted, [*keys, *apart])]
+        sizes = {f"size_{n}": F.sum(_row_bytes(rows.select(names).schema)) for n, names in enumerate(parts)}
+        saved, measured = checkpoint_measured(rows, **sizes)
+        return tuple(cls(saved.select(names), tuple(keys), measured[size] or 0) for names, size in zip(parts, sizes))
+
     @property
     def is_empty(self) -> bool:
         return self.size_bytes == 0

@@ -39,13 +39,20 @@ class Curator:
     after_dedupe: tuple[CondensedMaster, ...]
 
     @classmethod
-    def prepare(cls, spark: SparkSession, masters: Masters, settings: Settings = DEFAULT_SETTINGS) -> Curator:
-        """Condense and measure the masters. Those that are unset, empty or without their key are left out."""
+    def prepare(
+        cls, spark: SparkSession, masters: Masters, settings: Settings = DEFAULT_SETTINGS, *, lean: bool = False
+    ) -> Curator:
+        """Condense and measure the masters. Those that are unset, empty or without their key are left out.
+
+        A `lean` curator leaves to `with_details` the master columns that only dead letters show, so that a far larger
+        master still fits a broadcast.
+        """
         cleaned = masters.cleaned()
         if settings.fail_on_repeated_master_keys:
             for spec, master in cleaned.items():
                 require_unique_keys(master, spec)
-        jobs = (partial(CondensedMaster.of, master, spec, settings.dedupe_key) for spec, master in cleaned.items())
+        needed = (*settings.dimensions, *settings.required_fields) if lean else None
+        jobs = (partial(CondensedMaster.of, rows, spec, settings.dedupe_key, needed) for spec, rows in cleaned.items())
         before, after = [], []
         for master in side_by_side(spark, *jobs):
             if not master.lookup.is_empty:
@@ -112,6 +119,12 @@ class Curator:
         """One enriched row per deduplication key of the harmonized `rows`, with its `rejection_reason`."""
         return without_counts(self.counted_winners(rows))
 
+    def with_details(self, winners: DataFrame) -> DataFrame:
+        """Winners with every master column, as a curator that is not lean gives them."""
+        for master in self.after_dedupe:
+            winners = master.with_details(winners)
+        return winners
+
 
 def without_counts(counted_winners: DataFrame) -> DataFrame:
     return counted_winners.drop("_pairings", "_feed_rows")
@@ -133,4 +146,4 @@ def read_curated(
     if set(columns).isdisjoint(PRODUCT.attributes):
         masters = replace(masters, product=None)
     rows = harmonize(read_feeds(spark, data_dir, providers)).select(*ESSENTIAL_COLUMNS, *columns)
-    return valid_rows(Curator.prepare(spark, masters).winners(rows))
+    return valid_rows(Curator.prepare(spark, masters, lean=True).winners(rows))

@@ -58,16 +58,16 @@ def run_weekly(
     finished = load_report(spark, outputs.report(run_id)) if run_id else None
 
     raw = raw_feeds(spark, feeds)
-    curator = Curator.prepare(spark, masters, settings)
+    curator = Curator.prepare(spark, masters, settings, lean=True)
     rows = curator.harmonize(raw)
     planned = curator.counted_winners(rows, by_units=delivers_units(raw))
-    tables = Publication.plan(without_counts(planned), outputs, settings, run_date)
+    tables = Publication.plan(curator.with_details(without_counts(planned).limit(0)), outputs, settings, run_date)
     if finished:
         log.info("Run %s has already finished.", run_id)
         return RunResult(tables, finished)
 
     with staged_winners(planned) as counted:
-        counts = _append_outputs(counted, tables, settings, run_id, writes)
+        counts = _append_outputs(counted, tables, curator, run_id, writes)
     if "__source_file" not in settings.dedupe_key:
         counts |= count_files(rows)
     if counts["rejected", "all"]:
@@ -91,9 +91,9 @@ def delivers_units(feeds: Mapping[str, DataFrame]) -> bool:
 
 
 def _append_outputs(
-    counted: DataFrame, tables: Publication, settings: Settings, run_id: str | None, writes: Collection[str]
+    counted: DataFrame, tables: Publication, curator: Curator, run_id: str | None, writes: Collection[str]
 ) -> Counts:
-    spark, winners = counted.sparkSession, without_counts(counted)
+    spark, settings, winners = counted.sparkSession, curator.settings, without_counts(counted)
     counts, summed = side_by_side(spark, lambda: count_intake(counted), lambda: tables.summed(valid_rows(winners)))
     curated, aggregate = tables.sales_of(valid_rows(winners), summed)
     if not counts["joined", "all"]:
@@ -111,7 +111,7 @@ def _append_outputs(
         spark,
         lambda: append("curated", curated, settings.dedupe_key, "curated"),
         lambda: append("aggregate", aggregate, tables.keys, "curated"),
-        lambda: append("dead_letters", rejected_rows(winners), settings.dedupe_key, "rejected"),
+        lambda: append("dead_letters", curator.with_details(rejected_rows(winners)), settings.dedupe_key, "rejected"),
         lambda: count_folders(summed, settings.partition_column),
     )
     return counts | folder_counts
