@@ -33,6 +33,8 @@ from salesweave.storage import fresh_folder, qualified, scratch_table
 _MAGIC = b"RPG1"
 _SHARD_HEADER = struct.Struct("<4sI")
 _ARRAY_HEADER = struct.Struct("<QB")
+# Spark samples the range keys, so they have to be short. The rows themselves are sorted and written whole.
+_RANGE_KEY_CHARACTERS = 64
 _SHARD_ROW = "file string, offset long, bytes long, n_docs long, n_tokens long, first_doc_id long, last_doc_id long"
 
 
@@ -120,7 +122,9 @@ def write_token_shards(
                 rows.append((name, offset, size, len(ids), int(shard.doc_lengths.sum()), ids[0], ids[-1]))
         yield list(zip(*rows))
 
-    ordered = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    # Ranges also end between texts, so that many rows under one id, such as null, are shared among tasks.
+    ranges = texts_of(docs).repartitionByRange("doc_id", F.substring("text", 1, _RANGE_KEY_CHARACTERS))
+    ordered = ranges.sortWithinPartitions("doc_id", "text")
     with scratch_table(map_batches(ordered, write, _SHARD_ROW)) as written:
         totals = with_running_totals(written, ["file", "offset"], stop=F.col("n_tokens"))
         return files.write_manifest(totals.withColumn("start", F.col("stop") - F.col("n_tokens")), folder)

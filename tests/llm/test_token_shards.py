@@ -62,6 +62,16 @@ def test_a_range_is_read_across_shards_from_files_smaller_than_the_ids(spark, fo
     assert sum(path.stat().st_size for path in Path(folder).glob("*.rpg")) < len(ids)
 
 
+def test_many_rows_under_one_id_are_shared_among_files_and_stay_in_order(spark, tmp_path):
+    texts = [prose(seed, words=20) for seed in range(200)]
+    docs = documents(spark, [(None, text) for text in texts])
+    with settings_of(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        manifest = records(write_token_shards(docs, str(tmp_path), default_tokenizer()))
+    assert max(shard["n_docs"] for shard in manifest) < len(texts) / 3
+    stored = sorted(records(read_token_documents(spark, str(tmp_path))), key=lambda row: row["start"])
+    assert [tuple(np.frombuffer(row["ids"], "<u4")) for row in stored] == [plain_ids(text) for text in sorted(texts)]
+
+
 def test_finished_files_are_not_written_over(spark, folder):
     with pytest.raises(FileExistsError):
         write_token_shards(documents(spark, ROWS[:1]), folder, default_tokenizer())
