@@ -83,6 +83,22 @@ class Lookup:
             return join_on(facts, F.broadcast(self.rows), self.keys, how)
         return salted_join(facts, self.rows, self.keys, how, profile)
 
+    def screen(self, facts: DataFrame, cell_bits: int = 20) -> DataFrame:
+        """All `facts` that have a partner here and few others, without a shuffle, however large this side is.
+
+        The test is a Bloom filter, broadcast as at most 2 ** `cell_bits` rows of one 64-bit cell each. By default it
+        lets one stranger in sixteen pass at ten million keys. The keys must have the same types on both sides.
+        """
+        keys = [quoted(key) for key in self.keys]
+        if facts.select(keys).dtypes != self.rows.select(keys).dtypes:
+            raise TypeError(f"The types of {self.keys} differ, so equal keys would not hash alike.")
+        key = f"xxhash64({', '.join(keys)})"
+        cell = F.expr(f"shiftrightunsigned({key}, {64 - cell_bits})")
+        marks = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({key}, {shift}) & 63))" for shift in (0, 6, 12)))
+        cells = self.rows.groupBy(cell.alias("_cell")).agg(F.bit_or(marks).alias("_marks"))
+        is_marked = (cell == F.col("_cell")) & (marks.bitwiseAND(F.bitwise_not("_marks")) == 0)
+        return facts.join(F.broadcast(cells), is_marked, "left_semi")
+
 
 class KeyProfile:
     """The hot values of several keys of one table, found in a single pass with sketches when first asked for.
