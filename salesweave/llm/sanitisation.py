@@ -75,8 +75,8 @@ def term_disclosure(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     uses = texts.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
     candidates = Lookup.of(pairs.select("term").distinct(), ["term"])
-    # If the candidates are too many to filter by, counting all terms shuffles less than joining their uses would.
-    uses = candidates.join(uses, "left_semi") if candidates.fits_broadcast else uses
+    # If the candidates are too many to broadcast, counting a few other terms shuffles less than joining all uses would.
+    uses = candidates.join(uses, "left_semi") if candidates.fits_broadcast else candidates.screen(uses)
     terms = uses.groupBy("term").agg(F.count("*").alias("with_term"))
 
     information = F.log(F.lit(texts.count()) / F.col("with_entity"))
@@ -90,7 +90,9 @@ def _revealing_uses(docs: DataFrame, policy: Policy) -> DataFrame:
     fate = F.when(F.col("disclosure") >= policy.remove_from, REMOVED).otherwise(GENERALISED).alias("kind")
     revealing = term_disclosure(docs, policy).where(F.col("disclosure") >= policy.generalise_from).select("term", fate)
     uses = texts_of(docs, version()).select(*IDENTITY, F.posexplode(_terms(F.col("text"))).alias("place", "term"))
-    found = lookup_join(uses, revealing, ["term"], "inner")
+    revealing = Lookup.of(revealing, ["term"])
+    # Revealing terms are rare. Unscreened, a list too long to broadcast would have every word of the corpus shuffled.
+    found = revealing.join(uses if revealing.fits_broadcast else revealing.screen(uses), "inner")
     return found.groupBy(*IDENTITY).agg(F.collect_set(F.struct("place", "kind")).alias("uses"))
 
 

@@ -72,10 +72,12 @@ def test_disclosure_is_mutual_information_over_the_entitys_information(spark):
     assert found == pytest.approx({term: log(400 / count) / log(400 / 3) for term, count in with_term.items()})
 
 
-def test_a_revealing_term_is_generalised_even_where_the_entity_is_not_named(spark):
+@pytest.mark.parametrize("changes", [{}, AS_IF_LARGE], ids=["broadcast", "screened"])
+def test_a_revealing_term_is_generalised_even_where_the_entity_is_not_named(spark, changes):
     policy = Policy([*PERSONAL_IDENTIFIERS, listed_names(["mira quell", "Mira"])], generalise_from=0.9)
     docs = documents(spark, [*TELLING, (None, None), (4, ""), TELLING[4]])
-    sanitised = sanitise_documents(docs, policy)
+    with settings_of(spark, changes):
+        sanitised = sanitise_documents(docs, policy)
     assert sanitised.columns == docs.columns
     assert tuples(sanitised, "doc_id", "text") == [
         (None, None),
