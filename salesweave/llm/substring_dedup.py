@@ -14,9 +14,13 @@ from salesweave.llm.chunking import chunk_texts
 from salesweave.llm.corpus import IDENTITY, read_documents, texts_of, version
 from salesweave.llm.expressions import let
 from salesweave.llm.tasks import Batches, Columns, map_batches, text_slices
+from salesweave.llm.vocabulary import most_frequent
 from salesweave.operators.joins import lookup_join
+from salesweave.storage import checkpoint_as_table
 
 _CHUNK = "doc_id long, version long, start int, length int, digest long, seen_nearby boolean"
+_WITNESS_SHARE = 1 / 256
+_MAX_WITNESSES = 1 << 18
 
 
 def _documents_by_age(batch: pa.RecordBatch) -> np.ndarray:
@@ -39,16 +43,40 @@ def document_chunks(texts: DataFrame, radius: int) -> DataFrame:
     return map_batches(texts, cut, _CHUNK)
 
 
-def repeated_chunks(chunks: DataFrame) -> DataFrame:
-    """Every chunk but the first with its digest, first meaning by id and then by position.
+def _age() -> Column:
+    """The order of a digest's places: by id with null last, then by text and position."""
+    return F.struct(F.isnull("doc_id").alias("without_id"), *IDENTITY, "start")
+
+
+def _witnesses(texts: DataFrame, radius: int) -> DataFrame:
+    """For at most _MAX_WITNESSES common digests, the earliest place that a sample of the texts has."""
+    sampled = document_chunks(texts.sample(_WITNESS_SHARE, seed=0), radius).groupBy("digest", "length")
+    counted = sampled.agg(F.min(_age()).alias("witness"), F.count("*").alias("count")).where("count > 1")
+    return most_frequent(checkpoint_as_table(counted), _MAX_WITNESSES).drop("count")
+
 
-    A chunk already known to be a repeat need not meet the others, and is salted. However common a digest is, its
-    group therefore holds one row per megabyte of text at most.
+def salted_chunks(texts: DataFrame, radius: int) -> DataFrame:
+    """The chunks of all texts. One that is known to be a repeat need not meet the others, and has a `salt`.
+
+    That is known if its slice has the digest earlier, or if it comes after its digest's witness. Only some hundred
+    texts come before the earliest of a sample, however large the corpus is, and a digest too rare for a witness has
+    a negligible share of the chunks. So no group is large. The sample affects this balance and never a result.
     """
-    salt = F.when(F.col("seen_nearby"), F.hash(*IDENTITY, "start"))
-    by_age = Window.partitionBy("digest", "length", salt).orderBy(F.asc_nulls_last("doc_id"), "version", "start")
+    witnesses = _witnesses(texts, radius)
+    compared = document_chunks(texts, radius).join(F.broadcast(witnesses), ["digest", "length"], "left")
+    is_repeat = F.col("seen_nearby") | (_age() > F.col("witness"))
+    salt = F.when(is_repeat, F.hash(*IDENTITY, "start", F.spark_partition_id())).alias("salt")
+    # A witness stands in for its own place, which repeated rows could hold any number of times.
+    others = compared.where(~_age().eqNullSafe(F.col("witness"))).select(*IDENTITY, "start", "length", "digest", salt)
+    themselves = witnesses.select("witness.*", "length", "digest").drop("without_id")
+    return others.unionByName(themselves, allowMissingColumns=True)
+
+
+def repeated_chunks(chunks: DataFrame) -> DataFrame:
+    """Every one of the salted `chunks` but the first with its digest, first meaning by id and then by position."""
+    by_age = Window.partitionBy("digest", "length", "salt").orderBy(F.asc_nulls_last("doc_id"), "version", "start")
     ranked = chunks.withColumn("rank", F.rank().over(by_age))
-    return ranked.where("seen_nearby OR rank > 1").select(*IDENTITY, "start", F.expr("start + length AS end"))
+    return ranked.where("salt IS NOT NULL OR rank > 1").select(*IDENTITY, "start", F.expr("start + length AS end"))
 
 
 def _long_runs(chunks: DataFrame, min_bytes: int) -> DataFrame:
@@ -83,7 +111,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 128, radius: int
     columns are ignored.
     """
     texts = texts_of(docs, version())
-    cuts = _long_runs(repeated_chunks(document_chunks(texts, radius)), min_bytes)
+    cuts = _long_runs(repeated_chunks(salted_chunks(texts, radius)), min_bytes)
     spans = F.col("removed_spans")
     return (
         lookup_join(texts, cuts, IDENTITY)

@@ -30,14 +30,19 @@ def count_words(texts: DataFrame, fold_case: bool) -> DataFrame:
     return partial.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("count").alias("count"))
 
 
-def frequent_words(counts: DataFrame, limit: int) -> pd.DataFrame:
-    """At most `limit` rows of `counts`, the most frequent first. The cut is at a power of two, which needs no sort."""
+def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """At most `limit` rows, those with the highest `count`. The cut is at a power of two, which needs no sort."""
     magnitude = F.length(F.bin("count"))
     lowest, taken = 65, 0
     for bits, words in sorted(counts.groupBy(magnitude).count().collect(), reverse=True):
         if (taken := taken + words) <= limit:
             lowest = bits
-    frequent = counts.where(magnitude >= lowest).toArrow().to_pandas()
+    return counts.where(magnitude >= lowest)
+
+
+def frequent_words(counts: DataFrame, limit: int) -> pd.DataFrame:
+    """At most `limit` rows of `counts`, the most frequent first."""
+    frequent = most_frequent(counts, limit).toArrow().to_pandas()
     return frequent.sort_values(["count", "word"], ascending=[False, True], ignore_index=True)
 
 
