@@ -108,7 +108,8 @@ def _links(trees: DataFrame, radius: int) -> DataFrame:
 def with_components(fingerprinted: DataFrame, radius: int = 3, shard_size: int = 2048) -> DataFrame:
     """Add `component_id`: the smallest doc_id that steps of at most `radius` bits lead to. The input is read twice.
 
-    Equal fingerprints are one node from the start, so a great many copies cost no more than one.
+    Also add `component`, the smallest fingerprint they lead to, which tells groups apart even if ids repeat or are
+    null. Equal fingerprints are one node from the start, so a great many copies cost no more than one.
     """
     with scratch_table(fingerprinted.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))) as distinct:
         with scratch_table(_shard_trees(distinct, radius, shard_size)) as trees:
@@ -116,7 +117,7 @@ def with_components(fingerprinted: DataFrame, radius: int = 3, shard_size: int =
         members = join_on(distinct, components, ["fingerprint"], "left")
         members = members.withColumn("component", F.ifnull("component", "fingerprint"))
         names = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-        named = checkpoint_as_table(salted_join(members, names, ["component"]).select("fingerprint", "component_id"))
+        named = checkpoint_as_table(salted_join(members, names, ["component"]).drop("first_id"))
     return salted_join(fingerprinted, named, ["fingerprint"])
 
 
@@ -134,19 +135,19 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """Of each group, the row with the smallest id, with all its columns.
 
-    If that id has several rows, one stays for each of their fingerprints: the one whose columns sort first.
+    If the group has several rows with that id, or nothing but null ids, the one whose columns sort first stays.
     """
     grouped = with_components(checkpoint_as_table(fingerprint_documents(docs, shingle_words)), radius)
     leads = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("leads")
-    texts = checkpoint_as_table(grouped.groupBy(*IDENTITY, "fingerprint", leads).count())
-    shared = texts.where("leads").groupBy("doc_id", "fingerprint").agg(F.sum("count").alias("rows")).where("rows > 1")
-    shared = Lookup.of(shared, ["doc_id", "fingerprint"])
-    contested = shared.join(texts, "left_semi").select(*IDENTITY, "fingerprint")
+    texts = checkpoint_as_table(grouped.groupBy(*IDENTITY, "component", leads).count())
+    shared = texts.where("leads").groupBy("component").agg(F.sum("count").alias("rows")).where("rows > 1")
+    shared = Lookup.of(shared, ["component"])
+    contested = shared.join(texts.where("leads"), "left_semi").select(*IDENTITY, "component")
 
     unsettled = texts.where("NOT leads").select(*IDENTITY).union(contested.select(*IDENTITY))
     kept = lookup_join(wrapped(docs), unsettled, IDENTITY, "left_anti").select("row")
     if not shared.is_empty:
-        rivals = lookup_join(wrapped(docs), contested, IDENTITY, "inner").groupBy("doc_id", "fingerprint")
+        rivals = lookup_join(wrapped(docs), contested, IDENTITY, "inner").groupBy("component")
         kept = kept.union(rivals.agg(F.min_by("row", F.to_json("row")).alias("row")).select("row"))
     return kept.select("row.*")
 

@@ -77,5 +77,13 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert kept.columns == docs.columns and Counter(tuples(kept, "doc_id", "text")) == Counter(set(ROWS) - gone)
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_one_row_of_each_group_stays_even_if_ids_do_not_tell_them_apart(spark, doc_id):
+    variants = (f"{LONG} {prose(seed, 6)}" for seed in range(50))
+    near = next(text for text in variants if 1 <= (fingerprint(text) ^ fingerprint(LONG)).bit_count() <= 3)
+    kept = drop_near_duplicates(documents(spark, [(doc_id, text) for text in (LONG, near, "a b c", "a b c")]))
+    assert sorted(text[: len(LONG)] for (text,) in tuples(kept, "text")) == sorted([LONG, "a b c"])
+
+
 def test_an_empty_table(spark):
     assert not records(find_near_duplicates(documents(spark, [])))
