@@ -35,7 +35,7 @@ def read_quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def settled_labels(labels: DataFrame) -> DataFrame:
     """One label per document. Null ids and labels other than 0 and 1 are ignored, and 0 wins a contradiction."""
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
-    return usable.groupBy("doc_id").agg(F.min("label").alias("label"))
+    return usable.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.min("label").alias("label"))
 
 
 def texts_of(docs: DataFrame, *more: Column) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salesweave.llm.corpus import read_documents, read_quality_labels, settled_labels, texts_of
 from salesweave.llm.decision_list import DecisionList, learn_decision_list
+from salesweave.operators.joins import salted_join
 from salesweave.storage import checkpoint_as_table, scratch_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -79,7 +80,7 @@ def learn_quality_rules(statistics: DataFrame, labels: DataFrame) -> DecisionLis
     Null labels and labels without a document are ignored, and 0 wins if an id has both. Unless both labels occur,
     no rule is learned.
     """
-    labelled = statistics.where("NOT base_failed").join(settled_labels(labels), "doc_id")
+    labelled = salted_join(statistics.where("NOT base_failed"), settled_labels(labels), ["doc_id"], "inner")
     examples = labelled.selectExpr(*RATIOS, "label = 0 AS bad", "pmod(xxhash64(doc_id), 3) = 0 AS pruning")
     with scratch_table(examples) as stored:
         return learn_decision_list(stored, {name: step for name, (_, _, step) in RATIOS.items()})
