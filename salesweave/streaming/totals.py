@@ -8,33 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from salesweave.functions.columns import sum_where, sums
+from salesweave.functions.columns import quoted, sum_where, sums
 from salesweave.functions.weeks import monday_of
 from salesweave.operators.dedupe import keep_last
 from salesweave.operators.harmonize import harmonize
-from salesweave.operators.metrics import (
-    market_of,
-    sum_sales,
-    summary_keys,
-    summary_shape,
-    with_market_share,
-    with_unit_price,
-)
+from salesweave.operators.metrics import market_of, summary_keys, summary_shape, with_market_share, with_unit_price
 from salesweave.schema import DEFAULT_DIMENSIONS, LINEAGE
 from salesweave.session import side_by_side
 from salesweave.sinks.dead_letters import DeadLetters
 from salesweave.sinks.partitioned import BucketedTable, PartitionedTable
 from salesweave.sources.tables import read_feeds, read_history
-from salesweave.storage import empty_table, fresh_folder, written_ahead
+from salesweave.storage import empty_table, fresh_folder, read_note, write_note, written_ahead
 from salesweave.streaming.job import Playback, StreamingJob
 
 
 class BrandShare(StreamingJob):
     """Keep `aggregate` at the weekly brand sales and shares of all rows so far.
 
-    Spark's state holds the running sums; there is no watermark, because no row is ever too late. Each batch hands
-    over the sums that changed. A week is cut into `buckets` by market, fixed at the first start, and only the
-    buckets with a change are rewritten, so that the other brands' shares follow.
+    No row is ever too late, so running sums in Spark's state could never be let go. The table alone holds them, with
+    `exact_sales` in the type of the input's sum, and each batch adds its own. A week is cut into `buckets` by market,
+    fixed at the first start, and only the buckets with a change are rewritten, so that the other brands' shares follow.
     """
 
     def __init__(
@@ -44,21 +37,31 @@ class BrandShare(StreamingJob):
         self.sales = sales
         self.keys = summary_keys(sales.columns, dimensions)
         layout = {"bucket_by": tuple(market_of(self.keys)), "buckets": self._first_choice("buckets", buckets)}
-        self.aggregate = BucketedTable.like(summary_shape(sales, self.keys), f"{folder}/aggregate", **layout)
+        self.exact_type = empty_table(self.spark, sales.schema).agg(F.sum("net_sales")).schema[0].dataType
+        shape = summary_shape(sales, self.keys).withColumn("exact_sales", F.lit(None).cast(self.exact_type))
+        self.aggregate = BucketedTable.like(shape, f"{folder}/aggregate", **layout)
 
-    def process(self, changed: DataFrame, batch_id: int) -> None:
-        """Changed sums are totals, not increments, so applying a batch twice gives the same table."""
-        changed.persist()
+    def _summed(self, rows: DataFrame, sales: str) -> DataFrame:
+        exact_sales = F.sum(sales).cast(self.exact_type).alias("exact_sales")
+        return rows.groupBy(*map(quoted, self.keys)).agg(*sums("units"), exact_sales)
+
+    def process(self, rows: DataFrame, batch_id: int) -> None:
+        """A batch counts once: its retry writes the totals that were saved ahead, or does nothing if it had ended."""
+        pending, applied = f"{self.folder}/pending.json", f"{self.folder}/applied.json"
+        if read_note(self.spark, applied) == batch_id and not read_note(self.spark, pending):
+            return
+        added = self._summed(rows, "net_sales").persist()
         try:
-            stored = self.aggregate.read_folders(self.aggregate.folders_of(changed)).select(changed.columns)
-            both = stored.withColumn("is_new", F.lit(False)).union(changed.withColumn("is_new", F.lit(True)))
-            with written_ahead(keep_last(both, self.keys, ["is_new"]), f"{self.folder}/pending.json") as current:
-                self.aggregate.replace_folders(with_market_share(with_unit_price(current), market_of(self.keys)))
+            stored = self.aggregate.read_folders(self.aggregate.folders_of(added)).select(*map(quoted, added.columns))
+            with written_ahead(self._summed(stored.union(added), "exact_sales"), pending) as totals:
+                priced = with_unit_price(totals.withColumn("net_sales", F.col("exact_sales").cast("double")))
+                self.aggregate.replace_folders(with_market_share(priced, market_of(self.keys)))
+                write_note(self.spark, applied, batch_id)
         finally:
-            changed.unpersist()
+            added.unpersist()
 
     def _writer(self) -> DataStreamWriter:
-        return sum_sales(self.sales, self.keys).writeStream.outputMode("update").foreachBatch(self.process)
+        return self.sales.writeStream.foreachBatch(self.process)
 
 
 def stream_brand_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +69,7 @@ def stream_brand_share(spark: SparkSession, data_dir: str) -> DataFrame:
     playback = Playback({"history": read_history(spark, data_dir)}, "loaded_at")
     job = BrandShare(playback.streams["history"], fresh_folder(spark, "brand-share"), buckets=playback.buckets_per_week)
     playback.run(job)
-    return job.aggregate.read().drop("bucket")
+    return job.aggregate.read().drop("bucket", "exact_sales")
 
 
 class WeeklyClose(StreamingJob):

@@ -11,6 +11,8 @@ from salesweave import Masters
 from salesweave.sinks.partitioned import PartitionedTable
 from salesweave.sources.tables import read_feeds, read_masters
 from salesweave.statements import statement
+from salesweave.storage import write_note
+from salesweave.streaming import totals
 from salesweave.streaming.ingest import STREAMED_COLUMNS, CuratedRows, LandingIngest
 from salesweave.streaming.job import DroppedRowsError, Playback
 from salesweave.streaming.panel_match import PanelMatch, find_hot_listings
@@ -94,6 +96,26 @@ def test_a_late_row_corrects_the_other_brands_shares(spark, tmp_path):
         assert tuples(job.aggregate.read(), "brand", "net_sales", "market_share") == shares
 
 
+@pytest.mark.parametrize("noted", [False, True])
+def test_sales_count_once_after_a_crash_behind_the_new_files_and_need_no_state(spark, tmp_path, monkeypatch, noted):
+    def crash_around_the_note(*note):
+        if noted:
+            write_note(*note)
+        raise RuntimeError("power cut")
+
+    playback = Playback({"history": frame(spark, "sales_history", [])}, "loaded_at")
+    job = BrandShare(playback.streams["history"], str(tmp_path))
+    playback.deliver("history", frame(spark, "sales_history", [sale(net_sales=0.1)]))
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="power cut"):
+        patched.setattr(totals, "write_note", crash_around_the_note)
+        job.catch_up()
+    job.catch_up()
+    playback.deliver("history", frame(spark, "sales_history", [sale(net_sales=0.2)]))
+    job.catch_up()
+    assert tuples(job.aggregate.read(), "units", "net_sales") == [(2, 0.3)]
+    assert not (tmp_path / "checkpoint" / "state").exists()
+
+
 def test_the_close_routes_late_and_undated_rows_aside(spark, tmp_path):
     deadline = datetime(2025, 2, 3)
     playback = Playback({"nielsen": feed(spark, "nielsen")}, "arrived_at")
