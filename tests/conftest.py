@@ -12,7 +12,8 @@ def spark():
     session = build_session(
         "salesweave-tests",
         {
-            "spark.master": "local[*]",
+            # Two attempts for each task, so that tests can make the first one fail.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "8",
