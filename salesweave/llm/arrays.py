@@ -36,6 +36,11 @@ def portions(sizes: ArrayLike, limit: int) -> Iterator[slice]:
         yield slice(int(start), int(start + length))
 
 
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """Whole numbers from zero up, in the smallest type that holds them."""
+    return values.astype(np.min_scalar_type(values.max(initial=0)))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, with the finalizer of SplitMix64."""
     mixed = values.astype(np.uint64)

@@ -119,13 +119,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def checkpoint_as_table(frame: DataFrame) -> DataFrame:
+def checkpoint_as_table(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Cut lineage through a Parquet table, which unlike a checkpoint also resets the optimizer's size estimate.
 
     A loop that joins its state with itself needs that: the estimate is raised to a power with every pass, and
     soon has so many digits that planning takes longer than running.
     """
-    return _Scratch(frame.sparkSession).fill(frame)
+    return _Scratch(frame.sparkSession).fill(frame, partition_by)
 
 
 def checkpoint_measured(
