@@ -1,15 +1,15 @@
 """Score texts by how probable a language model trained on the corpus finds them.
 
-Tokens are the words with A-Z lowered, then one end. The commonest words are symbols of a maximum-entropy model.
-Any other word counts as the symbol of its ending, and takes the part of that symbol's probability that its exact
-corpus count, plus one, gives it. Each ending keeps one count for unseen words, so probabilities add up to one.
+Tokens are the words with A-Z lowered, then one end. Every training word is a symbol of its own in a maximum-entropy
+model, as a target and in every feature, and starts from its exact corpus count plus one. Each group of endings has one
+more symbol for unseen words, so probabilities add up to one. All but the commonest words are classed by that group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from math import log10
+from math import isqrt, log10
 
 import numpy as np
 import pandas as pd
@@ -21,19 +21,21 @@ from salesweave.llm.arrays import list_array
 from salesweave.llm.corpus import in_fold, read_documents, texts_of
 from salesweave.llm.maxent import Learner, MaxEnt
 from salesweave.llm.tasks import Batches, Columns, map_batches, sum_over_tasks, text_slices
-from salesweave.llm.vocabulary import Vocabulary, count_words, frequent_words
+from salesweave.llm.vocabulary import Vocabulary, count_words
 from salesweave.llm.words import Words
 from salesweave.operators.joins import salted_join
 from salesweave.storage import checkpoint_as_table
 
 # Tasks report their weight changes as whole multiples of this, in one byte each.
 _WEIGHT_STEP = 1 / 48
+_MIN_ROWS = 40_009
+_ROWS_PER_ROOT_TOKEN = 8
 _PARTLY_SCORED = "doc_id long, n_tokens long, n_known long, log_counts double, log_symbols double, rare array<long>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`counts` has every training word and stays distributed; all other parts are bounded by the settings."""
+    """`counts` stays distributed. `vocabulary`, `masses` and `maxent` hold a few numbers for every training word."""
 
     counts: DataFrame
     frequent: pd.Series
@@ -62,52 +64,49 @@ def _train_on(texts: DataFrame, vocabulary: Vocabulary, maxent: MaxEnt, learning
 
     total = sum_over_tasks(texts.select("text"), changes, (len(maxent.weights), maxent.width + 1))
     shared.destroy()
-    mean_change = total[:, :-1] * (_WEIGHT_STEP / total[:, -1:].clip(1))
-    return replace(maxent, weights=(maxent.weights + mean_change).clip(-8, 8).astype(np.float32))
+    weights = np.multiply(total[:, :-1], _WEIGHT_STEP / total[:, -1:].clip(1), dtype=np.float32)
+    weights += maxent.weights
+    return replace(maxent, weights=weights.clip(-8, 8, out=weights))
 
 
 def train_language_model(
     docs: DataFrame,
     width: int = 32,
-    rows_per_feature: int = 40_009,
+    rows_per_feature: int | None = None,
     updates: int = 3,
     learning_rate: float = 0.1,
     broadcast_words: int = 1 << 20,
 ) -> LanguageModel:
     """Count all words of all texts, then learn from every text once, in `updates` steps of the shared weights.
 
-    The model has `width` classes of `width` symbols, and `width` must be even. Each feature is hashed into
-    `rows_per_feature` rows, best a prime. The counts of up to `broadcast_words` words are broadcast when scoring and
-    the others are joined, which changes no score. A repeated row counts as often as it occurs. Without any
-    text, the model knows no word.
+    Classes have `width` members, and there are as many as the words need. Each feature is hashed into
+    `rows_per_feature` rows, which by default grow with the square root of the tokens. The counts of up to
+    `broadcast_words` words are broadcast when scoring and the others are joined, which changes no score. A repeated
+    row counts as often as it occurs. Without any text, the model knows no word.
     """
     texts = texts_of(docs)
     counts = checkpoint_as_table(count_words(texts, fold_case=True))
-    frequent = frequent_words(counts, max(broadcast_words, 1 << 20))
-    vocabulary = Vocabulary.of(frequent, width**2 - 1)
-    endings = counts.groupBy("ending").agg(F.sum("count").alias("tokens"), F.count("*").alias("words"))
-    endings, text_count = endings.toArrow().to_pandas(), texts.count()
-
-    listed, masses = frequent.head(len(vocabulary.listed)), np.zeros(width**2, np.int64)
-    masses[: len(listed)] = listed["count"] + 1
-    masses[-1 - vocabulary.ending_groups :] = 1
-    masses[-1] += text_count
-    np.add.at(masses, vocabulary.group_of(endings["ending"].values), (endings["tokens"] + endings["words"]).values)
-    np.subtract.at(masses, vocabulary.group_of(listed["ending"].values), listed["count"].values + 1)
-
-    maxent = MaxEnt.untrained(masses, width, rows_per_feature)
+    words = counts.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    hashes, word_counts, text_count = words["word"].to_numpy(), words["count"].to_numpy(), texts.count()
+    groups, tokens = width**2 // 4, int(word_counts.sum()) + text_count
+    vocabulary = Vocabulary(pd.Index(hashes), len(hashes) + groups, groups)
+    masses, kinds = np.append(word_counts, [*[0] * groups, text_count]) + 1, np.arange(vocabulary.size + 1)
+    kinds[3 * groups : len(hashes)] = vocabulary.group_of(words["ending"].to_numpy()[3 * groups :])
+
+    rows_per_feature = rows_per_feature or _MIN_ROWS + _ROWS_PER_ROOT_TOKEN * isqrt(tokens)
+    maxent = MaxEnt.untrained(masses, width, rows_per_feature, pd.factorize(kinds)[0])
     for update in range(updates):
         share = texts.where(F.pmod(F.xxhash64("doc_id"), updates) == update)
         maxent = _train_on(share, vocabulary, maxent, learning_rate / (1 + update))
     return LanguageModel(
         counts,
-        frequent.head(broadcast_words).set_index("word")["count"],
+        pd.Series(word_counts[:broadcast_words], hashes[:broadcast_words]),
         vocabulary,
         masses,
         maxent,
         text_count,
-        tokens=int(endings["tokens"].sum()) + text_count,
-        distinct=int(endings["words"].sum()) + bool(text_count),
+        tokens,
+        distinct=len(hashes) + bool(text_count),
     )
 
 

@@ -1,8 +1,8 @@
 """A maximum-entropy model of the next symbol, with hashed context features and a softmax factored by class.
 
-Symbols are numbered below `width ** 2`, and symbol s is member `s % width` of class `s // width`. Its probability
-is that of its class times that of the member, so a token costs two softmaxes of `width` terms each. A softmax has
-a node number: 0 for the choice of class, and 1 + c for the choice within class c.
+Symbols are the leaves of a Huffman tree of classes, each with `width` members. A symbol's probability is the product
+of one softmax for every class on its path, so a common symbol costs few and the tree grows with the vocabulary.
+Symbols of one kind share a subtree, and features see kinds as well, so a rare symbol also gains from those like it.
 """
 
 from __future__ import annotations
@@ -13,8 +13,12 @@ from functools import cached_property
 
 import numpy as np
 
+from salesweave.llm.arrays import mix, narrowed, runs
+
 # A feature joins the symbols at these distances before the token: a bigram, a trigram and two skips.
 FEATURES = ((1,), (1, 2), (2,), (3,))
+# These join the kinds of the symbols instead.
+KIND_FEATURES = ((1,), (1, 2), (2,), (3,))
 
 _STEP_TOKENS = 1024
 _LOG2_E = np.float32(np.log2(np.e))
@@ -22,21 +26,67 @@ _LOG2_E = np.float32(np.log2(np.e))
 _DECAY_VISITS = 32
 
 
+def _class_tree(masses: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The `prior` and the `slots` of a MaxEnt. The lightest items are joined into classes until one is left."""
+    class_count = -(-(len(masses) - 1) // (width - 1))
+    prior, slots = np.zeros((class_count, width), np.float32), np.zeros(len(masses) + class_count, np.int64)
+    vacant = np.full(class_count * (width - 1) + 1 - len(masses), -1)
+    items, weights, made = np.append(vacant, np.arange(len(masses))), np.append(0 * vacant, masses), 0
+    while made < class_count:
+        order = np.argsort(weights, kind="stable")
+        items, weights = items[order], weights[order]
+        # Items no heavier than the first new class are all joined before it is, so their classes are made at once.
+        classes = made + np.arange(np.searchsorted(weights, weights[:width].sum(), "right") // width)
+        members = weights[: len(classes) * width].reshape(-1, width)
+        prior[classes] = members / members.sum(axis=1, keepdims=True).clip(1)
+        slots[items[: members.size]] = made * width + np.arange(members.size)
+        items = np.append(items[members.size :], len(masses) + classes)
+        weights, made = np.append(weights[members.size :], members.sum(axis=1)), made + len(classes)
+    slots[-1] = -1
+    return prior, slots
+
+
+def _tree_of_kinds(masses: np.ndarray, kinds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """A `_class_tree` for each kind, and one more that joins their roots."""
+    priors, placed, made = [], [], 0
+
+    def join(items: np.ndarray, weights: np.ndarray) -> int:
+        nonlocal made
+        prior, slots = _class_tree(weights, width)
+        items = np.append(items, len(masses) + made + np.arange(len(prior)))
+        priors.append(prior)
+        placed.append((items[:-1], slots[:-1] + made * width))
+        made += len(prior)
+        return items[-1]
+
+    order = np.argsort(kinds, kind="stable")
+    starts = runs(kinds[order])[0]
+    roots = [join(members, masses[members]) for members in np.split(order, starts[1:])]
+    join(np.array(roots), np.add.reduceat(masses[order], starts))
+    slots = np.full(len(masses) + made, -1, np.min_scalar_type(-made * width))
+    for items, cells in placed:
+        slots[items] = cells
+    return np.vstack(priors), slots
+
+
 @dataclass(frozen=True)
 class MaxEnt:
-    """`prior` holds each node's probabilities without context; the `weights` of the active features tilt them."""
+    """`prior` holds each class's probabilities without context; the `weights` of the active features tilt them.
+
+    `slots` says for every symbol, and then for every class, which cell of `prior` it is. The root has -1.
+    """
 
     prior: np.ndarray
+    slots: np.ndarray
+    kinds: np.ndarray
     weights: np.ndarray
 
     @classmethod
-    def untrained(cls, masses: np.ndarray, width: int, rows_per_feature: int) -> MaxEnt:
-        """The model that gives each symbol its share of `masses`, whatever the context."""
-        members = masses.reshape(width, width).astype(np.float64)
-        prior = np.vstack([members.sum(axis=1), members])
-        prior /= prior.sum(axis=1, keepdims=True).clip(1)
-        rows = len(FEATURES) * (rows_per_feature + len(prior))
-        return cls(prior.astype(np.float32), np.zeros((rows, width), np.float32))
+    def untrained(cls, masses: np.ndarray, width: int, rows_per_feature: int, kinds: np.ndarray | None = None) -> MaxEnt:
+        """The model that gives each of two or more symbols its share of `masses`, whatever the context."""
+        kinds = narrowed(np.arange(len(masses)) if kinds is None else kinds)
+        weights = np.zeros((len(FEATURES + KIND_FEATURES) * rows_per_feature, width), np.float32)
+        return cls(*_tree_of_kinds(masses, kinds, width), kinds, weights)
 
     @property
     def width(self) -> int:
@@ -45,24 +95,33 @@ class MaxEnt:
     @property
     def end(self) -> int:
         """The last symbol ends a text, and stands for everything before a text's beginning."""
-        return self.width**2 - 1
-
-    def decisions(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Per stretch of tokens, first for their classes and then as members: nodes, outcomes, and rows by feature."""
+        return len(self.slots) - len(self.prior) - 1
+
+    def _paths(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every slot between the symbols and the root, and the position of the symbol that it leads to."""
+        slots, owners, levels = self.slots[symbols].astype(np.int64), np.arange(len(symbols)), []
+        while len(slots):
+            levels.append((slots, owners))
+            above = self.slots[self.end + 1 + slots // self.width].astype(np.int64)
+            slots, owners = above[above >= 0], owners[above >= 0]
+        return tuple(map(np.concatenate, zip(*levels)))
+
+    def decisions(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Per stretch of tokens, all choices on their paths: tokens, classes, members chosen, and rows by feature."""
         earlier = [symbols]
         for distance in range(max(map(max, FEATURES))):
             shifted = np.concatenate([[self.end], earlier[-1][:-1]])
             earlier.append(np.where(earlier[-1] == self.end, self.end, shifted) if distance else shifted)
-        contexts = np.array([sum(earlier[d] * self.width ** (2 * i) for i, d in enumerate(ds)) for ds in FEATURES])
-        # A context is hashed to a place in its feature's region, and the rows of its nodes follow one another there.
-        region, node_count = len(self.weights) // len(FEATURES), len(self.prior)
-        first_rows = region * np.arange(len(FEATURES))[:, None] + contexts * node_count % (region - node_count)
+        views = (earlier, FEATURES), (self.kinds[np.array(earlier)].astype(np.int64), KIND_FEATURES)
+        contexts = np.array([sum(mix(seen[d] << 8 | d) for d in ds) for seen, features in views for ds in features])
+        # A context is hashed to a place in its feature's region, and the rows of its classes follow one another there.
+        region = len(self.weights) // len(contexts)
+        places, regions = (contexts % region).view(np.int64), region * np.arange(len(contexts))[:, None]
 
         for start in range(0, len(symbols), _STEP_TOKENS):
-            classes, members = np.divmod(symbols[start : start + _STEP_TOKENS], self.width)
-            nodes = np.concatenate([np.zeros_like(classes), 1 + classes])
-            rows = np.tile(first_rows[:, start : start + _STEP_TOKENS], 2) + nodes
-            yield nodes, np.concatenate([classes, members]), rows
+            slots, owners = self._paths(symbols[start : start + _STEP_TOKENS])
+            nodes, members = np.divmod(slots, self.width)
+            yield owners, nodes, members, regions + (places.take(start + owners, axis=1) + nodes) % region
 
     @cached_property
     def _factors(self) -> np.ndarray:
@@ -72,12 +131,13 @@ class MaxEnt:
     def log10_probabilities(self, symbols: np.ndarray) -> np.ndarray:
         """For each symbol of whole texts in a row, given those before it in its text."""
         chosen = []
-        for nodes, outcomes, rows in self.decisions(symbols):
+        for owners, nodes, outcomes, rows in self.decisions(symbols):
             odds = self.prior.take(nodes, axis=0)
             for feature_rows in rows:
                 odds *= self._factors.take(feature_rows, axis=0)
-            chosen.append((odds[np.arange(len(odds)), outcomes] / np.einsum("ij->i", odds)).reshape(2, -1))
-        return np.log10(np.hstack(chosen).prod(axis=0, dtype=np.float64))
+            shares = odds[np.arange(len(odds)), outcomes] / np.einsum("ij->i", odds)
+            chosen.append(np.bincount(owners, np.log10(shares, dtype=np.float64)))
+        return np.concatenate(chosen)
 
 
 class Learner:
@@ -107,7 +167,7 @@ class Learner:
 
     def learn(self, symbols: np.ndarray) -> None:
         cells = self.weights.ravel()
-        for nodes, outcomes, rows in self._start.decisions(symbols):
+        for _, nodes, outcomes, rows in self._start.decisions(symbols):
             drawn, first_cells = self._draw(nodes, rows), rows * self._start.width
             np.add.at(self.visits, rows.ravel(), 1)
             rates = self._learning_rate / np.sqrt(1 + self.visits[rows.ravel()].astype(np.float32) / _DECAY_VISITS)

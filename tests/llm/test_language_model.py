@@ -54,6 +54,22 @@ def test_context_helps_on_held_out_texts_and_word_order_matters(scores):
     assert by_id[9000]["score"] == by_id[9001]["score"] == by_id[9002]["score"]
 
 
+def test_pairs_of_rarer_words_with_one_ending_are_learned(spark):
+    common = " ".join(f"common{n}" for n in range(1100))
+    # All pairs stand between the same words, so that none gains from opening or closing a text.
+    pairs = " ".join(f"a b first{n}ing second{n}ing c" for n in range(20))
+    trained = train_language_model(documents(spark, list(enumerate([common] * 45 + [pairs] * 30))))
+    probes = [(2 * n + k, f"a b first{n}ing second{(n + k) % 20}ing c a b") for n in range(20) for k in (0, 1)]
+    found = dict(tuples(score_documents(documents(spark, probes), trained), "doc_id", "score"))
+    assert min(found[2 * n] - found[2 * n + 1] for n in range(20)) > 0.05
+
+
+def test_a_deep_tree_gives_every_symbol_its_share():
+    masses = 100_000 // np.arange(1, 5001)
+    untrained = MaxEnt.untrained(masses, 4, 101)
+    assert 10 ** untrained.log10_probabilities(np.arange(5000)) == pytest.approx(masses / masses.sum(), rel=1e-5)
+
+
 def test_the_masses_cover_every_word_once_and_one_unseen_word_per_ending(model):
     assert model.masses.sum() == model.tokens + model.distinct + model.vocabulary.ending_groups
 
