@@ -27,14 +27,14 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
 
 def find_all(text: Column, pattern: str, describe: Callable[..., Column]) -> Column:
-    """`describe(value, start, end, before, after)` for each leftmost non-overlapping match of `pattern`.
+    """`describe(value, start, end)` for each leftmost non-overlapping match of `pattern`.
 
-    Offsets count code points and `end` is exclusive. `before` and `after` are the text up to the next matches.
+    Offsets count code points and `end` is exclusive.
     """
 
     def located(found: Column, gaps: Column) -> Column:
         ends = running(F.transform(found, lambda value, i: F.length(gaps[i]) + F.length(value)), lambda a, b: a + b)
-        return F.transform(ends, lambda end, i: describe(found[i], end - F.length(found[i]), end, gaps[i], gaps[i + 1]))
+        return F.transform(ends, lambda end, i: describe(found[i], end - F.length(found[i]), end))
 
     def described(found: Column) -> Column:
         matches = let(F.split(text, pattern), lambda gaps: located(found, gaps))

@@ -55,7 +55,7 @@ class Identifier:
     identity: Callable[[Column], Column] = F.lower
 
     def find(self, text: Column, describe: Callable[..., Column]) -> Column:
-        """`describe(value, start, end, before, after)` per valid match. A match that fails is not tried shorter."""
+        """`describe(value, start, end)` per valid match. A match that fails is not tried shorter."""
         found = find_all(text, self.pattern, lambda value, *more: F.when(self.valid(value), describe(value, *more)))
         return F.when(text.contains(self.clue), F.filter(found, lambda match: match.isNotNull())).otherwise(F.array())
 

@@ -2,7 +2,7 @@
 
 An entity e carries log(N / n(e)) of information, where n counts documents and N is all of them. A term t tells
 log(N n(e, t) / (n(e) n(t))) about it, their pointwise mutual information, where n(e, t) counts the documents that
-have t near e. The term's disclosure is the largest share of any entity's information that it tells: 1 if it never
+have both. The term's disclosure is the largest share of any entity's information that it tells: 1 if it never
 occurs without the entity. Such a term is treated wherever it occurs, also where the entity is not named.
 """
 
@@ -19,7 +19,7 @@ from salesweave.llm.corpus import IDENTITY, read_documents, texts_of, version, w
 from salesweave.llm.expressions import find_all, let, running
 from salesweave.llm.identifiers import PERSONAL_IDENTIFIERS, TERM_CHARACTER, Identifier
 from salesweave.operators.joins import Lookup, lookup_join
-from salesweave.storage import checkpoint_as_table
+from salesweave.storage import checkpoint_as_table, scratch_table
 
 TERM = f"{TERM_CHARACTER}+"
 GENERALISED, REMOVED = "generalised", "removed"
@@ -29,13 +29,12 @@ GENERALISED, REMOVED = "generalised", "removed"
 class Policy:
     """What is protected, and how much a term may disclose.
 
-    A term is near an entity within `window` terms, and the two must meet in `min_documents` to count, because every
-    word that occurs once would else look revealing. From `generalise_from`, a term gives way to its entry in
-    `broader`, or else to its class: `[number]`, `[name]` or `[word]`. From `remove_from` it is removed.
+    A term and an entity must share `min_documents` documents to count, because every word that occurs once would else
+    look revealing. From `generalise_from`, a term gives way to its entry in `broader`, or else to its class:
+    `[number]`, `[name]` or `[word]`. From `remove_from` it is removed.
     """
 
     identifiers: Sequence[Identifier] = PERSONAL_IDENTIFIERS
-    window: int = 8
     min_documents: int = 2
     generalise_from: float = 0.95
     remove_from: float = 0.99
@@ -46,32 +45,48 @@ def _terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TERM), 0)
 
 
-def _co_occurrences(texts: DataFrame, policy: Policy) -> DataFrame:
-    """(entity, term, documents), where the empty term stands for the entity alone. Entities are hashes."""
+def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
+    """(row, mentions, terms) per document that names an entity. A mention is the entity's hash and its own terms."""
 
-    def pairs_of(identifier: Identifier) -> Column:
-        def around(value: Column, start: Column, end: Column, before: Column, after: Column) -> Column:
-            near = [F.slice(terms, 1, policy.window) for terms in (F.reverse(_terms(before)), _terms(after))]
+    def mentions_of(identifier: Identifier) -> Column:
+        def mention(value: Column, *_: Column) -> Column:
             entity = F.xxhash64(F.lit(identifier.kind), identifier.identity(value))
-            return F.transform(F.concat(F.array(F.lit("")), *near), lambda term: F.concat_ws(" ", entity, term))
+            return F.struct(entity.alias("entity"), _terms(value).alias("own"))
 
-        return F.flatten(identifier.find(F.col("text"), around))
+        return identifier.find(F.col("text"), mention)
 
-    # Pairs are strings because Spark makes an array of structs distinct in quadratic time.
-    pairs = texts.select(F.explode(F.array_distinct(F.concat(*map(pairs_of, policy.identifiers)))).alias("pair"))
-    counted = pairs.groupBy("pair").count().where(F.col("count") >= policy.min_documents)
-    return counted.selectExpr("split(pair, ' ')[0] AS entity", "split(pair, ' ')[1] AS term", "count AS documents")
+    mentions = F.concat(*map(mentions_of, policy.identifiers))
+    # Behind a generator the filter cannot be pushed down, where it would search every text a second time.
+    named = texts.select(F.explode(F.array(mentions)).alias("mentions"), "text").where(F.size("mentions") > 0)
+    return named.select(F.monotonically_increasing_id().alias("row"), "mentions", _terms(F.col("text")).alias("terms"))
+
+
+def _co_occurrences(named: DataFrame, policy: Policy) -> DataFrame:
+    """(entity, term, both, with_entity) in documents. A term that only spells the entity there does not count."""
+    entity, term = F.explode(F.array_distinct("mentions.entity")).alias("entity"), F.explode("terms").alias("term")
+    entities = named.select(entity).groupBy("entity").agg(F.count("*").alias("with_entity"))
+    entities = Lookup.of(entities.where(F.col("with_entity") >= policy.min_documents), ["entity"])
+    met = entities.join(named.withColumn("terms", F.array_distinct("terms")).select(entity, "terms"), "left_semi")
+    met = met.select("entity", term, F.lit(1).alias("documents"))
+
+    own = entities.join(named.select("row", F.inline("mentions")), "left_semi")
+    own = own.select("row", "entity", F.explode("own").alias("term"))
+    own = own.groupBy("row", "entity", "term").agg(F.count("*").alias("inside"))
+    uses = named.select("row", term).groupBy("row", "term").count()
+    spelling = own.join(uses, ["row", "term"]).where("inside >= count").selectExpr("entity", "term", "-1 AS documents")
+
+    pairs = met.union(spelling).groupBy("entity", "term").agg(F.sum("documents").alias("both"))
+    return entities.join(checkpoint_as_table(pairs.where(F.col("both") >= policy.min_documents)), "inner")
 
 
 def term_disclosure(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """(term, disclosure) for every lower-cased term that is near one entity in enough documents.
+    """(term, disclosure) for every lower-cased term that shares enough documents with one entity, at any distance.
 
     An entity that all documents name carries no information, and nothing discloses it.
     """
     texts = texts_of(docs)
-    counted = checkpoint_as_table(_co_occurrences(texts, policy))
-    pairs = counted.where("term != ''").withColumnRenamed("documents", "both")
-    entities = counted.where("term = ''").selectExpr("entity", "documents AS with_entity")
+    with scratch_table(_mentions(texts, policy)) as named:
+        pairs = _co_occurrences(named, policy)
 
     uses = texts.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
     candidates = Lookup.of(pairs.select("term").distinct(), ["term"])
@@ -81,7 +96,7 @@ def term_disclosure(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     information = F.log(F.lit(texts.count()) / F.col("with_entity"))
     disclosure = F.try_divide(information + F.log(F.col("both") / F.col("with_term")), information)
-    joined = lookup_join(lookup_join(pairs, entities, ["entity"], "inner"), terms, ["term"], "inner")
+    joined = lookup_join(pairs, terms, ["term"], "inner")
     return joined.groupBy("term").agg(F.max(disclosure).alias("disclosure")).dropna()
 
 
@@ -105,7 +120,7 @@ def _span(start: Column, end: Column, kind: Column, replacement: Column) -> Colu
 
 def _identifier_spans(text: Column, identifier: Identifier) -> Column:
     kind, mask = F.lit(identifier.kind), F.lit(f"[{identifier.kind.upper()}]")
-    return identifier.find(text, lambda value, start, end, *_: _span(start, end, kind, mask))
+    return identifier.find(text, lambda value, start, end: _span(start, end, kind, mask))
 
 
 def _term_spans(text: Column, uses: Column, broader: Mapping[str, str]) -> Column:
@@ -116,7 +131,7 @@ def _term_spans(text: Column, uses: Column, broader: Mapping[str, str]) -> Colum
         general = F.coalesce(F.try_element_at(listed, F.lower(term.value)), by_class, F.lit("[word]"))
         return _span(term.start, term.end, use.kind, F.when(use.kind == GENERALISED, general).otherwise(""))
 
-    def located(value: Column, start: Column, end: Column, *_: Column) -> Column:
+    def located(value: Column, start: Column, end: Column) -> Column:
         return F.struct(value.alias("value"), start.alias("start"), end.alias("end"))
 
     spans = let(find_all(text, TERM, located), lambda terms: F.transform(uses, lambda use: span(use, terms[use.place])))

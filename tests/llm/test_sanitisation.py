@@ -72,6 +72,17 @@ def test_disclosure_is_mutual_information_over_the_entitys_information(spark):
     assert found == pytest.approx({term: log(400 / count) / log(400 / 3) for term, count in with_term.items()})
 
 
+@pytest.mark.parametrize("between", ["exp 12/27 holder", "the clinic is shut " * 20], ids=["other digits", "far"])
+def test_a_term_anywhere_in_the_entitys_documents_discloses_it(spark, between):
+    rows = [*((n, f"4111 1111 1111 1111 {between} Zorvath") for n in range(2)), *TELLING[5:20]]
+    assert dict(tuples(term_disclosure(documents(spark, rows)))).get("zorvath") == pytest.approx(1)
+
+
+def test_a_part_of_an_identifier_counts_where_it_also_stands_alone(spark):
+    rows = [*((n, "Ada: ada@example.org, ada@example.org") for n in range(2)), *TELLING[5:20]]
+    assert dict(tuples(term_disclosure(documents(spark, rows)))) == pytest.approx({"ada": 1})
+
+
 @pytest.mark.parametrize("changes", [{}, AS_IF_LARGE], ids=["broadcast", "screened"])
 def test_a_revealing_term_is_generalised_even_where_the_entity_is_not_named(spark, changes):
     policy = Policy([*PERSONAL_IDENTIFIERS, listed_names(["mira quell", "Mira"])], generalise_from=0.9)
