@@ -23,6 +23,8 @@ from salesweave.operators.joins import Lookup
 from salesweave.storage import scratch_table
 
 _WINDOW = "id long, version long, tokens int, start int, end int, key long, verbatim boolean, inner long, outer long"
+# A window's slot pattern takes four bits a token of one long.
+_MAX_WIDTH = 15
 
 # (templates, width, verbatim, keys) -> the starts of the windows that are wanted
 Choice = Callable[[Templates, int, bool, np.ndarray], np.ndarray]
@@ -34,7 +36,8 @@ class Matching:
 
     A passage leaks if its windows cover `min_covered` tokens, or a whole shorter item, and either so many stand word
     for word or `min_consistency` of the windows are consistent. An item shorter than `window` is matched as a whole.
-    One under `min_item` tokens cannot be told from everyday wording, and is not looked for.
+    One under `min_item` tokens cannot be told from everyday wording, and is not looked for. Where most tokens are
+    slots, a template must match a leak's whole length in one piece, and have half of `min_item` in fixed words.
     """
 
     window: int = 8
@@ -43,8 +46,8 @@ class Matching:
     min_consistency: float = 0.8
 
     def __post_init__(self) -> None:
-        if not 1 <= self.min_item <= self.window <= 15:
-            raise ValueError("min_item and window must rise from 1 to at most 15")
+        if not 1 <= self.min_item <= self.window <= _MAX_WIDTH:
+            raise ValueError(f"min_item and window must rise from 1 to at most {_MAX_WIDTH}")
 
 
 def _lexicon(items: DataFrame) -> Lexicon:
@@ -79,14 +82,20 @@ def _readable(rows: DataFrame, id_column: str) -> DataFrame:
 
 def _benchmark_index(items: DataFrame, lexicon: Broadcast, matching: Matching) -> Lookup:
     """One row per window hash however many items share it, so that joining it never multiplies a document's rows."""
+    widest = min(max(matching.min_covered, matching.window), _MAX_WIDTH)
 
     def telling(templates: Templates, width: int, verbatim: bool, keys: np.ndarray) -> np.ndarray:
-        whole_items = templates.bounds[:-1][np.diff(templates.bounds) == width]
-        starts = np.arange(len(keys)) if width == matching.window else whole_items
-        # A template that is mostly slots would match any table of figures or list of names.
-        return starts if verbatim else starts[2 * templates.slot_counts(starts, width) <= width]
-
-    windows = _windows(items, lexicon, range(matching.min_item, matching.window + 1), telling)
+        whole_items, everywhere = templates.bounds[:-1][np.diff(templates.bounds) == width], np.arange(len(keys))
+        starts = everywhere if width == matching.window else whole_items if width < matching.window else everywhere[:0]
+        if verbatim:
+            return starts
+        # Short templates that are mostly slots would chain over any table of figures, so they count only in long ones.
+        long, short = everywhere if width == widest else whole_items, min(width, matching.window)
+        dense = (2 * templates.slot_counts(long[:, None] + np.arange(width - short + 1), short) > short).any(axis=1)
+        worded = 2 * (width - templates.slot_counts(long, width)) >= matching.min_item
+        return np.union1d(starts[2 * templates.slot_counts(starts, width) <= width], long[dense & worded])
+
+    windows = _windows(items, lexicon, range(matching.min_item, widest + 1), telling)
     index = windows.groupBy("key").agg(
         F.min("id").alias("item_id"),
         F.min("tokens").alias("item_tokens"),

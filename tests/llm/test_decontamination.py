@@ -62,6 +62,19 @@ def test_verdict(findings, case):
     assert [row[1:] for row in findings if row[0] == list(CASES).index(case)] == [expected]
 
 
+def test_items_that_are_mostly_slots_are_found_with_other_values(spark):
+    # Questions, made up for the test: an item, the same with other values, and another question.
+    cases = [
+        ("What is 12 kg plus 5 kg minus 3 kg?", "What is 7 g plus 9 g minus 4 g?", "What is 7 g plus 9 g times 4 g?"),
+        ("Add 3 km 40 m to it", "Add 8 ft 2 inches to it", "Add 8 ft 2 inches to that"),
+        ("the mean of 1 2 3 4 5 6 and 7 8 9 10 11", "the mean of 2 3 4 5 6 7 and 8 9 10 11 12", "the mean of 2 3 4 5 6"),
+    ]
+    dense = frame(spark, "item_id bigint, text string", [(n, case[0]) for n, case in enumerate(cases)])
+    texts = [f"{prose(1)} {text} {prose(2)}" for case in cases for text in case[1:]]
+    found = tuples(find_contamination(documents(spark, list(enumerate(texts))), dense), "doc_id", "item_id")
+    assert found == [(0, 0), (1, None), (2, 1), (3, None), (4, 2), (5, None)]
+
+
 def test_odd_rows_each_get_a_clean_verdict(findings):
     assert Counter(row[0] for row in findings) == Counter(doc_id for doc_id, _ in ROWS)
     assert sum(row[1] for row in findings) == len(LEAKS)
