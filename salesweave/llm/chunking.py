@@ -54,8 +54,8 @@ def _snapped(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     return cuts - np.where(after_blank.any(axis=1), after_blank.argmax(axis=1), starts_character.argmax(axis=1))
 
 
-def chunk_texts(texts: Sequence[bytes], radius: int = 16, max_bytes: int = 256) -> Chunks:
-    """Chunks average `2 * radius + 1` bytes. A stretch that has no minimum is cut about every `max_bytes`."""
+def chunk_texts(texts: Sequence[bytes], radius: int = 16) -> Chunks:
+    """Chunks average `2 * radius + 1` bytes. A stretch of three such without a minimum is cut every `radius` or so."""
     # The gap keeps each text's cuts independent of the texts beside it.
     gap = bytes(2 * (HASH_BITS + radius) + 1)
     joined = gap.join([b"", *texts, b""])
@@ -66,8 +66,10 @@ def chunk_texts(texts: Sequence[bytes], radius: int = 16, max_bytes: int = 256)
     cuts = _snapped(data, _local_minima(gear_hashes(data), radius))
     # Snapping can leave a chunk of one word, which would recur by chance, so it joins the next.
     cuts = np.unique(np.concatenate([begins, ends, cuts[np.diff(cuts, prepend=-radius) >= radius]]))
-    forced = (np.diff(cuts) - 1) // max_bytes
-    cuts = np.union1d(cuts, _snapped(data, np.repeat(cuts[:-1], forced) + max_bytes * ranges(1, forced)))
+    # Such a stretch mostly repeats itself. In short chunks it matches an earlier one of any length, but for its ends.
+    stretches = np.diff(cuts)
+    forced = np.where(stretches > 3 * (2 * radius + 1), (stretches - 1) // radius, 0)
+    cuts = np.union1d(cuts, _snapped(data, np.repeat(cuts[:-1], forced) + radius * ranges(1, forced)))
 
     owners = np.searchsorted(begins, cuts[:-1], "right") - 1
     inside = np.flatnonzero((owners >= 0) & (cuts[:-1] < ends[owners]))
