@@ -1,8 +1,9 @@
 """Score texts by how probable a language model trained on the corpus finds them.
 
 Tokens are the words with A-Z lowered, then one end. Every training word is a symbol of its own in a maximum-entropy
-model, as a target and in every feature, and starts from its exact corpus count plus one. Each group of endings has one
-more symbol for unseen words, so probabilities add up to one. All but the commonest words are classed by that group.
+model, as a target and in every feature, and starts from its exact corpus count plus one. All but the commonest words
+are classed by their ending. Those that do not fit a broadcast stay distributed, on shelves, and each shelf has one more
+symbol for unseen words, so probabilities add up to one.
 """
 
 from __future__ import annotations
@@ -13,33 +14,32 @@ from math import isqrt, log10
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
+import pyarrow as pa
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesweave.llm.arrays import list_array
 from salesweave.llm.corpus import in_fold, read_documents, texts_of
 from salesweave.llm.maxent import Learner, MaxEnt
-from salesweave.llm.tasks import Batches, Columns, map_batches, sum_over_tasks, text_slices
-from salesweave.llm.vocabulary import Vocabulary, count_words
+from salesweave.llm.shelves import PARCEL, TOKEN, ShelvedVocabulary, deliver, parcels, read_shelves
+from salesweave.llm.tasks import Batches, Columns, map_batches, text_slices
+from salesweave.llm.vocabulary import count_words, frequent_words
+from salesweave.llm.weights import REPORT
 from salesweave.llm.words import Words
-from salesweave.operators.joins import salted_join
 from salesweave.storage import checkpoint_as_table
 
-# Tasks report their weight changes as whole multiples of this, in one byte each.
-_WEIGHT_STEP = 1 / 48
 _MIN_ROWS = 40_009
 _ROWS_PER_ROOT_TOKEN = 8
-_PARTLY_SCORED = "doc_id long, n_tokens long, n_known long, log_counts double, log_symbols double, rare array<long>"
+_MAX_WIDTH = 255
+_PARTLY_SCORED = f"{PARCEL}, doc_id long, n_tokens long, n_known long, log_counts double, score double"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`counts` stays distributed. `vocabulary`, `masses` and `maxent` hold a few numbers for every training word."""
+    """`vocabulary`, `masses` and `maxent` know the listed words and the shelves. `shelved` has the others, if any."""
 
-    counts: DataFrame
-    frequent: pd.Series
-    vocabulary: Vocabulary
+    shelved: DataFrame | None
+    vocabulary: ShelvedVocabulary
     masses: np.ndarray
     maxent: MaxEnt
     texts: int
@@ -47,26 +47,89 @@ class LanguageModel:
     distinct: int
 
 
-def _symbols(words: Words, vocabulary: Vocabulary) -> np.ndarray:
-    return np.insert(vocabulary.number(words), words.bounds[1:], vocabulary.size)
+def _share(spark: SparkSession, model: LanguageModel) -> Broadcast:
+    return spark.sparkContext.broadcast(replace(model, shelved=None))
 
 
-def _train_on(texts: DataFrame, vocabulary: Vocabulary, maxent: MaxEnt, learning_rate: float) -> MaxEnt:
-    """Every task follows the gradient over its texts; each row of weights then moves by its visitors' mean change."""
-    shared = texts.sparkSession.sparkContext.broadcast(maxent)
+class _Tokens:
+    """A slice of texts as the model's symbols. The texts are numbered from `first_row`."""
 
-    def changes(batches: Batches) -> np.ndarray:
-        learner = Learner(shared.value, learning_rate, seed=TaskContext.get().partitionId())
-        for _, content in text_slices(batches):
-            learner.learn(_symbols(Words(content, fold_case=True), vocabulary))
-        steps = np.rint((learner.weights - shared.value.weights) / _WEIGHT_STEP)
-        return np.column_stack([steps.clip(-127, 127).astype(np.int8), learner.visits > 0])
+    def __init__(self, content: list[bytes], model: LanguageModel, first_row: int) -> None:
+        self.words, self.first_row, end = Words(content, fold_case=True), first_row, model.maxent.end
+        self.numbers = model.vocabulary.number(self.words)
+        self.is_listed = self.numbers < len(model.vocabulary.listed)
+        self._shelved = np.flatnonzero(~self.is_listed & (model.masses[self.numbers] > 1))
+        names = self.numbers.copy()
+        names[self._shelved] = end + 1 + (self.words.hashes[self._shelved] >> 33).view(np.int64)
+        self.symbols, names = (np.insert(values, self.words.bounds[1:], end) for values in (self.numbers, names))
+        self.history = model.maxent.history(self.symbols, names)
 
-    total = sum_over_tasks(texts.select("text"), changes, (len(maxent.weights), maxent.width + 1))
+    def parcels(self) -> Columns:
+        """The tokens whose path goes on at a shelf, with their contexts."""
+        tokens, owners = np.empty(len(self._shelved), TOKEN), self.words.owners[self._shelved]
+        tokens["word"], tokens["text"] = self.words.hashes[self._shelved].view(np.int64), owners
+        tokens["earlier"], tokens["kinds"] = (seen[:, self._shelved + owners].T for seen in self.history)
+        return parcels(self.numbers[self._shelved], tokens, self.first_row)
+
+
+def _read(batches: Batches, model: LanguageModel) -> Iterator[tuple[pa.RecordBatch, _Tokens]]:
+    first_row = TaskContext.get().partitionId() << 33
+    for batch, content in text_slices(batches):
+        yield batch, _Tokens(content, model, first_row)
+        first_row += len(content)
+
+
+def _train_on(texts: DataFrame, model: LanguageModel, learning_rate: float) -> LanguageModel:
+    """Every task follows the gradient over its texts or shelves; each row of weights then moves by the mean change."""
+    shared = _share(texts.sparkSession, model)
+
+    def start() -> Learner:
+        return Learner(shared.value.maxent, learning_rate, seed=TaskContext.get().partitionId())
+
+    def on_texts(batches: Batches) -> Iterator[Columns]:
+        learner = start()
+        for _, tokens in _read(batches, shared.value):
+            learner.learn(tokens.symbols, tokens.history)
+        yield from shared.value.maxent.weights.report(learner.weights, learner.visits, team=0)
+
+    def on_shelves(batches: Batches) -> Iterator[Columns]:
+        learner = start()
+        for visit in read_shelves(batches, shared.value.maxent.width):
+            learner.learn(visit.leaves, visit.history, visit.tree)
+        yield from shared.value.maxent.weights.report(learner.weights, learner.visits, team=1)
+
+    reports = map_batches(texts, on_texts, REPORT)
+    if model.shelved is not None:
+        sent = map_batches(texts, lambda batches: (part.parcels() for _, part in _read(batches, shared.value)), PARCEL)
+        reports = reports.union(map_batches(deliver(sent, model.shelved), on_shelves, REPORT))
+    weights = model.maxent.weights.updated(reports)
     shared.destroy()
-    weights = np.multiply(total[:, :-1], _WEIGHT_STEP / total[:, -1:].clip(1), dtype=np.float32)
-    weights += maxent.weights
-    return replace(maxent, weights=weights.clip(-8, 8, out=weights))
+    return replace(model, maxent=replace(model.maxent, weights=weights))
+
+
+def _untrained(texts: DataFrame, width: int, rows_per_feature: int | None, broadcast_words: int) -> LanguageModel:
+    counts, text_count = checkpoint_as_table(count_words(texts, fold_case=True)), texts.count()
+    listed = frequent_words(counts, broadcast_words)
+    others = counts.where(F.col("count") < int(listed["count"].min())) if len(listed) else counts
+    by_ending = others.groupBy("ending").agg(F.count("*").alias("words"), F.sum("count").alias("uses")).toArrow()
+    endings, words, uses = (values.to_numpy() for values in by_ending.columns)
+    groups, tokens = width**2 // 4, int(listed["count"].sum() + uses.sum()) + text_count
+    vocabulary = ShelvedVocabulary.around(listed["word"].to_numpy(), groups, endings, words + uses)
+
+    masses, shelved = np.ones(vocabulary.size + 1, np.int64), None
+    masses[: len(listed)], masses[-1] = listed["count"].to_numpy() + 1, text_count + 1
+    if len(endings):
+        shelved = vocabulary.shelve(others, endings)
+        for shelf, mass in shelved.groupBy("shelf").agg(F.sum(F.col("count") + 1)).collect():
+            masses[shelf] += mass
+    kinds = np.arange(len(masses))
+    kinds[3 * groups : len(listed)] = vocabulary.group_of(listed["ending"].to_numpy()[3 * groups :])
+    kinds[len(listed) : -1] = np.repeat(vocabulary.bounds[:-1], np.diff(vocabulary.bounds))
+
+    rows_per_feature = rows_per_feature or _MIN_ROWS + _ROWS_PER_ROOT_TOKEN * isqrt(tokens)
+    maxent = MaxEnt.untrained(masses, width, rows_per_feature, pd.factorize(kinds)[0])
+    distinct = len(listed) + int(words.sum()) + bool(text_count)
+    return LanguageModel(shelved, vocabulary, masses, maxent, text_count, tokens, distinct)
 
 
 def train_language_model(
@@ -80,62 +143,59 @@ def train_language_model(
     """Count all words of all texts, then learn from every text once, in `updates` steps of the shared weights.
 
     Classes have `width` members, and there are as many as the words need. Each feature is hashed into
-    `rows_per_feature` rows, which by default grow with the square root of the tokens. The counts of up to
-    `broadcast_words` words are broadcast when scoring and the others are joined, which changes no score. A repeated
+    `rows_per_feature` rows, which by default grow with the square root of the tokens. Up to `broadcast_words` words
+    are broadcast and the others are shelved, which changes the classes that they fall into, but no count. A repeated
     row counts as often as it occurs. Without any text, the model knows no word.
     """
-    texts = texts_of(docs)
-    counts = checkpoint_as_table(count_words(texts, fold_case=True))
-    words = counts.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-    hashes, word_counts, text_count = words["word"].to_numpy(), words["count"].to_numpy(), texts.count()
-    groups, tokens = width**2 // 4, int(word_counts.sum()) + text_count
-    vocabulary = Vocabulary(pd.Index(hashes), len(hashes) + groups, groups)
-    masses, kinds = np.append(word_counts, [*[0] * groups, text_count]) + 1, np.arange(vocabulary.size + 1)
-    kinds[3 * groups : len(hashes)] = vocabulary.group_of(words["ending"].to_numpy()[3 * groups :])
-
-    rows_per_feature = rows_per_feature or _MIN_ROWS + _ROWS_PER_ROOT_TOKEN * isqrt(tokens)
-    maxent = MaxEnt.untrained(masses, width, rows_per_feature, pd.factorize(kinds)[0])
+    if width > _MAX_WIDTH:
+        raise ValueError(f"A class can have at most {_MAX_WIDTH} members")
+    texts, cores = texts_of(docs), docs.sparkSession.sparkContext.defaultParallelism
+    model = _untrained(texts, width, rows_per_feature, broadcast_words)
+    # Every learner reports on the whole table of weights, so their number follows the cores and not the input.
+    texts = texts.coalesce(cores) if texts.rdd.getNumPartitions() > cores else texts
     for update in range(updates):
         share = texts.where(F.pmod(F.xxhash64("doc_id"), updates) == update)
-        maxent = _train_on(share, vocabulary, maxent, learning_rate / (1 + update))
-    return LanguageModel(
-        counts,
-        pd.Series(word_counts[:broadcast_words], hashes[:broadcast_words]),
-        vocabulary,
-        masses,
-        maxent,
-        text_count,
-        tokens,
-        distinct=len(hashes) + bool(text_count),
-    )
+        model = _train_on(share.select("text"), model, learning_rate / (1 + update))
+    return model
 
 
-def _score_without_rare_counts(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per text, the sums of log10(count + 1) and log10(symbol's probability / its mass), and the words to look up."""
-    shared = texts.sparkSession.sparkContext.broadcast(replace(model, counts=None))
+def _score_down_to_shelves(texts: DataFrame, shared: Broadcast) -> DataFrame:
+    """A row per text with what the shared model knows of it, and among those rows the parcels for the shelves."""
 
     def score(batches: Batches) -> Iterator[Columns]:
         local = shared.value
-        log_counts, log_masses = np.append(np.log10(local.frequent.values + 1), 0), np.log10(local.masses.clip(1))
-        for batch, content in text_slices(batches):
-            words = Words(content, fold_case=True)
-            hashes, symbols = words.hashes.view(np.int64), _symbols(words, local.vocabulary)
-            ranks = local.frequent.index.get_indexer(hashes)
-            rare = np.flatnonzero(ranks < 0)
-            rare_bounds = np.searchsorted(rare, words.bounds)
-            log_symbols = local.maxent.log10_probabilities(symbols) - log_masses[symbols]
+        log_masses = np.log10(local.masses)
+        for batch, tokens in _read(batches, local):
+            words, rows, sent = tokens.words, np.arange(len(batch)), tokens.parcels()
+            log_counts = np.bincount(words.owners, log_masses[tokens.numbers] * tokens.is_listed, len(rows))
+            log_symbols = local.maxent.log10_probabilities(tokens.symbols, tokens.history)
             yield (
+                pa.nulls(len(rows)),
+                tokens.first_row + rows,
+                pa.nulls(len(rows)),
                 batch["doc_id"],
                 words.counts + 1,
-                words.counts - np.diff(rare_bounds) + bool(local.texts),
-                np.bincount(words.owners, log_counts[ranks], len(content)) + log10(local.texts + 1),
-                np.add.reduceat(log_symbols, words.bounds[:-1] + np.arange(len(content))),
-                list_array(rare_bounds, hashes[rare]),
+                np.bincount(words.owners[tokens.is_listed], minlength=len(rows)) + bool(local.texts),
+                log_counts + log10(local.texts + 1),
+                np.add.reduceat(log_symbols, words.bounds[:-1] + rows),
             )
+            yield *sent, *[pa.nulls(len(sent[0]))] * 5
 
     return map_batches(texts, score, _PARTLY_SCORED)
 
 
+def _score_on_shelves(delivered: DataFrame, shared: Broadcast) -> DataFrame:
+    """What each token adds at its shelf to the figures of its text."""
+
+    def score(batches: Batches) -> Iterator[Columns]:
+        maxent = shared.value.maxent
+        for visit in read_shelves(batches, maxent.width):
+            log_words = maxent.log10_probabilities(visit.leaves, visit.history, visit.tree)
+            yield visit.rows, visit.counts.clip(max=1), np.log10(visit.counts + 1), log_words
+
+    return map_batches(delivered, score, "row long, n_known long, log_counts double, score double")
+
+
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per row: doc_id, n_tokens, n_known, train_tokens, base_score, score and perplexity.
 
@@ -143,21 +203,22 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     unigram model. A null or empty text is the end token alone. Every row is scored by its text only, so null and
     repeated ids pass through. An empty table gives no rows, and other columns are ignored.
     """
-    partly = _score_without_rare_counts(texts_of(docs), model).withColumn("row", F.monotonically_increasing_id())
-    partly = checkpoint_as_table(partly)
-    rare = salted_join(partly.select("row", F.explode("rare").alias("word")), model.counts, ["word"], "inner")
-    rare = rare.groupBy("row").agg(F.count("*").alias("found"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))
-
-    log_counts = F.col("log_counts") + F.ifnull("log_rare", F.lit(0.0))
-    score = log_counts + F.col("log_symbols")
-    return partly.join(rare, "row", "left").select(
+    shared = _share(docs.sparkSession, model)
+    partly = checkpoint_as_table(_score_down_to_shelves(texts_of(docs), shared))
+    scored = partly.where("shelf IS NULL").drop("shelf", "tokens")
+    if model.shelved is not None:
+        delivered = deliver(partly.where("shelf IS NOT NULL").select("shelf", "row", "tokens"), model.shelved)
+        parts = scored.unionByName(_score_on_shelves(delivered, shared), allowMissingColumns=True)
+        sums = (F.sum(name).alias(name) for name in ("n_tokens", "n_known", "log_counts", "score"))
+        scored = parts.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *sums)
+    return scored.select(
         "doc_id",
         "n_tokens",
-        (F.col("n_known") + F.ifnull("found", F.lit(0))).alias("n_known"),
+        "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (log_counts - F.col("n_tokens") * log10(model.tokens + model.distinct + 1)).alias("base_score"),
-        score.alias("score"),
-        F.pow(10, -score / F.col("n_tokens")).alias("perplexity"),
+        (F.col("log_counts") - F.col("n_tokens") * log10(model.tokens + model.distinct + 1)).alias("base_score"),
+        "score",
+        F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
     )
 
 

@@ -14,11 +14,16 @@ from functools import cached_property
 import numpy as np
 
 from salesweave.llm.arrays import mix, narrowed, runs
+from salesweave.llm.weights import PackedWeights
 
 # A feature joins the symbols at these distances before the token: a bigram, a trigram and two skips.
 FEATURES = ((1,), (1, 2), (2,), (3,))
 # These join the kinds of the symbols instead.
 KIND_FEATURES = ((1,), (1, 2), (2,), (3,))
+REACH = max(map(max, FEATURES + KIND_FEATURES))
+
+# What stands before each token, and the kinds of that: a row for every distance from 1 to REACH.
+History = tuple[np.ndarray, np.ndarray]
 
 _STEP_TOKENS = 1024
 _LOG2_E = np.float32(np.log2(np.e))
@@ -27,7 +32,7 @@ _DECAY_VISITS = 32
 
 
 def _class_tree(masses: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The `prior` and the `slots` of a MaxEnt. The lightest items are joined into classes until one is left."""
+    """The `prior` and the `slots` of a ClassTree. The lightest items are joined into classes until one is left."""
     class_count = -(-(len(masses) - 1) // (width - 1))
     prior, slots = np.zeros((class_count, width), np.float32), np.zeros(len(masses) + class_count, np.int64)
     vacant = np.full(class_count * (width - 1) + 1 - len(masses), -1)
@@ -70,69 +75,100 @@ def _tree_of_kinds(masses: np.ndarray, kinds: np.ndarray, width: int) -> tuple[n
 
 
 @dataclass(frozen=True)
-class MaxEnt:
-    """`prior` holds each class's probabilities without context; the `weights` of the active features tilt them.
+class ClassTree:
+    """`prior` holds each class's probabilities without context. The classes' rows of weights begin at `first_row`.
 
     `slots` says for every symbol, and then for every class, which cell of `prior` it is. The root has -1.
     """
 
     prior: np.ndarray
     slots: np.ndarray
+    first_row: int = 0
+
+    @classmethod
+    def of(cls, masses: np.ndarray, width: int, first_row: int) -> ClassTree:
+        return cls(*_class_tree(masses, width), first_row)
+
+    @property
+    def symbol_count(self) -> int:
+        return len(self.slots) - len(self.prior)
+
+    def paths(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every slot between the symbols and the root, and the position of the symbol that it leads to."""
+        slots, owners, levels = self.slots[symbols].astype(np.int64), np.arange(len(symbols)), []
+        while len(slots):
+            levels.append((slots, owners))
+            above = self.slots[self.symbol_count + slots // self.prior.shape[1]].astype(np.int64)
+            slots, owners = above[above >= 0], owners[above >= 0]
+        return tuple(map(np.concatenate, zip(*levels)))
+
+
+@dataclass(frozen=True)
+class MaxEnt:
+    """The `weights` of the active features tilt the probabilities of `tree`, or of a subtree below one of its symbols.
+
+    Methods take the symbols of whole texts in a row, or else any symbols together with their `history`.
+    """
+
+    tree: ClassTree
     kinds: np.ndarray
-    weights: np.ndarray
+    weights: np.ndarray | PackedWeights
 
     @classmethod
     def untrained(cls, masses: np.ndarray, width: int, rows_per_feature: int, kinds: np.ndarray | None = None) -> MaxEnt:
         """The model that gives each of two or more symbols its share of `masses`, whatever the context."""
         kinds = narrowed(np.arange(len(masses)) if kinds is None else kinds)
-        weights = np.zeros((len(FEATURES + KIND_FEATURES) * rows_per_feature, width), np.float32)
-        return cls(*_tree_of_kinds(masses, kinds, width), kinds, weights)
+        weights = PackedWeights(len(FEATURES + KIND_FEATURES) * rows_per_feature, width)
+        return cls(ClassTree(*_tree_of_kinds(masses, kinds, width)), kinds, weights)
 
     @property
     def width(self) -> int:
-        return self.prior.shape[1]
+        return self.tree.prior.shape[1]
 
     @property
     def end(self) -> int:
         """The last symbol ends a text, and stands for everything before a text's beginning."""
-        return len(self.slots) - len(self.prior) - 1
-
-    def _paths(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every slot between the symbols and the root, and the position of the symbol that it leads to."""
-        slots, owners, levels = self.slots[symbols].astype(np.int64), np.arange(len(symbols)), []
-        while len(slots):
-            levels.append((slots, owners))
-            above = self.slots[self.end + 1 + slots // self.width].astype(np.int64)
-            slots, owners = above[above >= 0], owners[above >= 0]
-        return tuple(map(np.concatenate, zip(*levels)))
+        return self.tree.symbol_count - 1
 
-    def decisions(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """Per stretch of tokens, all choices on their paths: tokens, classes, members chosen, and rows by feature."""
-        earlier = [symbols]
-        for distance in range(max(map(max, FEATURES))):
-            shifted = np.concatenate([[self.end], earlier[-1][:-1]])
+    def history(self, symbols: np.ndarray, names: np.ndarray | None = None) -> History:
+        """`names` tell apart the words that share a symbol; a text's end keeps its own number there."""
+        earlier = [np.array([symbols if names is None else names, symbols])]
+        for distance in range(REACH):
+            shifted = np.insert(earlier[-1][:, :-1], 0, self.end, axis=1)
             earlier.append(np.where(earlier[-1] == self.end, self.end, shifted) if distance else shifted)
-        views = (earlier, FEATURES), (self.kinds[np.array(earlier)].astype(np.int64), KIND_FEATURES)
-        contexts = np.array([sum(mix(seen[d] << 8 | d) for d in ds) for seen, features in views for ds in features])
+        names, symbols = np.stack(earlier[1:], axis=1)
+        return names, self.kinds[symbols]
+
+    def decisions(
+        self, symbols: np.ndarray, history: History | None = None, subtree: ClassTree | None = None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Per stretch of tokens, all choices on their paths: tokens, priors, members chosen, and rows by feature."""
+        tree, contexts = subtree or self.tree, []
+        for seen, features in zip(history or self.history(symbols), (FEATURES, KIND_FEATURES)):
+            mixed = {d: mix(seen[d - 1].astype(np.int64) << 8 | d) for d in range(1, REACH + 1)}
+            contexts += [sum(mixed[d] for d in distances) for distances in features]
         # A context is hashed to a place in its feature's region, and the rows of its classes follow one another there.
         region = len(self.weights) // len(contexts)
-        places, regions = (contexts % region).view(np.int64), region * np.arange(len(contexts))[:, None]
+        places, regions = (np.array(contexts) % region).view(np.int64), region * np.arange(len(contexts))[:, None]
 
         for start in range(0, len(symbols), _STEP_TOKENS):
-            slots, owners = self._paths(symbols[start : start + _STEP_TOKENS])
+            slots, owners = tree.paths(symbols[start : start + _STEP_TOKENS])
             nodes, members = np.divmod(slots, self.width)
-            yield owners, nodes, members, regions + (places.take(start + owners, axis=1) + nodes) % region
+            rows = places.take(start + owners, axis=1) + (tree.first_row + nodes) % region
+            yield owners, tree.prior.take(nodes, axis=0), members, regions + rows - region * (rows >= region)
 
     @cached_property
     def _factors(self) -> np.ndarray:
         """Once training is over, a product of these saves exponentiating a sum of weights for every token."""
-        return np.exp(self.weights)
+        weights = np.array(self.weights)
+        return np.exp(weights, out=weights)
 
-    def log10_probabilities(self, symbols: np.ndarray) -> np.ndarray:
-        """For each symbol of whole texts in a row, given those before it in its text."""
+    def log10_probabilities(
+        self, symbols: np.ndarray, history: History | None = None, subtree: ClassTree | None = None
+    ) -> np.ndarray:
+        """For each symbol, given those before it in its text."""
         chosen = []
-        for owners, nodes, outcomes, rows in self.decisions(symbols):
-            odds = self.prior.take(nodes, axis=0)
+        for owners, odds, outcomes, rows in self.decisions(symbols, history, subtree):
             for feature_rows in rows:
                 odds *= self._factors.take(feature_rows, axis=0)
             shares = odds[np.arange(len(odds)), outcomes] / np.einsum("ij->i", odds)
@@ -149,7 +185,7 @@ class Learner:
 
     def __init__(self, start: MaxEnt, learning_rate: float, seed: int = 0) -> None:
         # An unpickled array has a dtype object of its own, which sends `np.add.at` down a path ten times slower.
-        self.weights = start.weights.copy().view(np.float32)
+        self.weights = np.array(start.weights).view(np.float32)
         self.visits = np.zeros(len(start.weights), np.int64)
         self._start, self._learning_rate, self._random = start, learning_rate, np.random.default_rng(seed)
 
@@ -157,18 +193,18 @@ class Learner:
     def model(self) -> MaxEnt:
         return replace(self._start, weights=self.weights.copy())
 
-    def _draw(self, nodes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    def _draw(self, priors: np.ndarray, rows: np.ndarray) -> np.ndarray:
         logits = self.weights.take(rows[0], axis=0)
         for feature_rows in rows[1:]:
             logits += self.weights.take(feature_rows, axis=0)
-        odds = np.exp2(logits * _LOG2_E) * self._start.prior.take(nodes, axis=0)
+        odds = np.exp2(logits * _LOG2_E) * priors
         running = np.tri(self._start.width, dtype=np.float32) @ odds.T
-        return (running < running[-1] * self._random.random(len(nodes), np.float32)).sum(axis=0, dtype=np.int16)
+        return (running < running[-1] * self._random.random(len(priors), np.float32)).sum(axis=0, dtype=np.int16)
 
-    def learn(self, symbols: np.ndarray) -> None:
+    def learn(self, symbols: np.ndarray, history: History | None = None, subtree: ClassTree | None = None) -> None:
         cells = self.weights.ravel()
-        for _, nodes, outcomes, rows in self._start.decisions(symbols):
-            drawn, first_cells = self._draw(nodes, rows), rows * self._start.width
+        for _, priors, outcomes, rows in self._start.decisions(symbols, history, subtree):
+            drawn, first_cells = self._draw(priors, rows), rows * self._start.width
             np.add.at(self.visits, rows.ravel(), 1)
             rates = self._learning_rate / np.sqrt(1 + self.visits[rows.ravel()].astype(np.float32) / _DECAY_VISITS)
             np.add.at(cells, (first_cells + outcomes).ravel(), rates)

@@ -1,3 +1,4 @@
+import pickle
 from collections import Counter
 from math import log10
 from random import Random
@@ -99,3 +100,21 @@ def test_empty_tables(spark):
     assert not records(score_documents(documents(spark, []), blank))
     unknown = score_documents(documents(spark, [(1, "a b")]), blank)
     assert tuples(unknown, "n_tokens", "n_known", "base_score") == [(3, 0, 0)]
+
+
+def test_the_shared_part_of_a_model_stays_small_however_many_words_there_are(spark):
+    rows = [(n, " ".join(f"word{n}x{k}" for k in range(1000))) for n in range(60)]
+    trained = train_language_model(documents(spark, rows), rows_per_feature=101, updates=1, broadcast_words=100)
+    assert trained.distinct == 60_001
+    assert len(pickle.dumps((trained.vocabulary, trained.masses, trained.maxent))) < 100_000
+
+
+def test_shelved_words_are_learned_one_by_one_and_each_has_its_mass(spark, monkeypatch):
+    monkeypatch.setattr("salesweave.llm.shelves._SHELF_MASS", 500)
+    pairs = " ".join(f"a b first{n}ing second{n}ing c" for n in range(20))
+    trained = train_language_model(documents(spark, list(enumerate([f"{pairs} a b"] * 30))), broadcast_words=3)
+    assert len(trained.vocabulary.listed) == 3 and trained.shelved.select("shelf").distinct().count() > 1
+    assert trained.masses.sum() == trained.tokens + trained.distinct + trained.vocabulary.size - 3
+    probes = [(2 * n + k, f"a b first{n}ing second{(n + k) % 20}ing c a b") for n in range(20) for k in (0, 1)]
+    found = dict(tuples(score_documents(documents(spark, probes), trained), "doc_id", "score"))
+    assert min(found[2 * n] - found[2 * n + 1] for n in range(20)) > 0.05
