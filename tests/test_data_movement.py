@@ -115,3 +115,10 @@ def test_a_run_and_a_refresh_of_masters_each_shuffle_the_sales_once(spark, panel
     with shuffling_fewer_than(spark, 2.5 * ROWS):
         tables, _ = corrections.refresh_masters(spark, feeds, products(spark, "New"), outputs)
     assert tuples(tables.curated.read().groupBy("brand", "market_share").count()) == [("New", 0.02, ROWS)]
+
+
+def test_a_restart_does_not_shuffle_the_sales_that_are_already_written(spark, panel, tight_broadcasts, tmp_path):
+    arguments = spark, {"circana": panel}, products(spark, "Old"), Outputs.under(str(tmp_path))
+    run_weekly(*arguments, run_id="once", writes=["curated"])
+    with shuffling_fewer_than(spark, 1.5 * ROWS):
+        assert run_weekly(*arguments, run_id="once").counts["curated", "all"] == ROWS
