@@ -122,3 +122,11 @@ def test_a_restart_does_not_shuffle_the_sales_that_are_already_written(spark, pa
     run_weekly(*arguments, run_id="once", writes=["curated"])
     with shuffling_fewer_than(spark, 1.5 * ROWS):
         assert run_weekly(*arguments, run_id="once").counts["curated", "all"] == ROWS
+
+
+def test_a_withdrawal_shuffles_the_remaining_sales_once(spark, panel, tight_broadcasts, tmp_path):
+    outputs = Outputs.under(str(tmp_path))
+    run_weekly(spark, {"circana": panel}, Masters(), outputs)
+    with shuffling_fewer_than(spark, ROWS):
+        tables, _ = corrections.withdraw(spark, ["file3"], outputs)
+    assert tables.curated.read().count() == ROWS * 3 // 4
