@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from salesweave.operators.dedupe import keep_last, reduce_repeated, split_repeated
 from salesweave.operators.enrich import Masters
+from salesweave.operators.harmonize import harmonize
 from salesweave.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, join_on
 from salesweave.operators.metrics import totals_by_folder, with_market_share, with_share_of
 from salesweave.plans import corrections
@@ -130,3 +131,10 @@ def test_a_withdrawal_shuffles_the_remaining_sales_once(spark, panel, tight_broa
     with shuffling_fewer_than(spark, ROWS):
         tables, _ = corrections.withdraw(spark, ["file3"], outputs)
     assert tables.curated.read().count() == ROWS * 3 // 4
+
+
+def test_a_replay_into_new_outputs_shuffles_the_recovered_sales_once(spark, panel, tmp_path):
+    with shuffling_fewer_than(spark, 3.5 * ROWS):
+        # The keys' hashes are shuffled twice: among the letters, and against the published rows.
+        tables, _ = corrections.replay(harmonize({"circana": panel}), Masters(), Outputs.under(str(tmp_path)))
+    assert tables.curated.read().count() == ROWS
