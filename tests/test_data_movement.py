@@ -138,3 +138,10 @@ def test_a_replay_into_new_outputs_shuffles_the_recovered_sales_once(spark, pane
         # The keys' hashes are shuffled twice: among the letters, and against the published rows.
         tables, _ = corrections.replay(harmonize({"circana": panel}), Masters(), Outputs.under(str(tmp_path)))
     assert tables.curated.read().count() == ROWS
+
+
+def test_late_files_are_shuffled_once(spark, panel, tight_broadcasts, tmp_path):
+    feeds, outputs = {"circana": panel}, Outputs.under(str(tmp_path))
+    with shuffling_fewer_than(spark, 2.5 * ROWS):
+        tables, _ = corrections.refresh_weeks(spark, feeds, feeds, products(spark, "Old"), outputs)
+    assert tuples(tables.curated.read().groupBy("brand").count()) == [("Old", ROWS)]
