@@ -18,10 +18,10 @@ from salesweave.plans.settings import DEFAULT_SETTINGS, Settings
 from salesweave.schema import CANONICAL_COLUMNS, CURATED_COLUMNS, LINEAGE
 from salesweave.session import side_by_side
 from salesweave.sinks.dead_letters import DeadLetters
-from salesweave.sinks.partitioned import BucketedTable, PartitionedTable
+from salesweave.sinks.partitioned import BucketedTable, PartitionedTable, in_place
 from salesweave.sources.landing import read_landed_feeds
 from salesweave.sources.tables import read_feeds, read_masters, read_table
-from salesweave.storage import empty_table, fresh_folder, written_ahead
+from salesweave.storage import empty_table, fresh_folder, scratch_table, written_ahead
 from salesweave.streaming.job import Playback, StreamingJob
 
 # A share would go stale with the next batch, so streamed rows carry none.
@@ -99,7 +99,7 @@ class CuratedRows(StreamingJob):
         super().__init__(next(iter(feeds.values())).sparkSession, folder)
         if settings.partition_column not in settings.dedupe_key:
             raise ValueError("Winners can only be kept up to date if the partition column is in the deduplication key.")
-        self.curator = Curator.prepare(self.spark, masters, settings)
+        self.curator = Curator.prepare(self.spark, masters, settings, lean=True)
         needed = (*LINEAGE, *CANONICAL_COLUMNS, *settings.dedupe_key, *settings.required_fields)
         self.rows = self.curator.harmonize(feeds).select(*dict.fromkeys(needed))
         # Stored rows keep what ranks them, so that they can defend their place.
@@ -111,18 +111,18 @@ class CuratedRows(StreamingJob):
         self.rejected = BucketedTable.like(shape, f"{folder}/rejected", **layout)
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        profile = self.curator.profile(rows)
-        candidates = self.curator.candidates(rows, profile)
-        touched = self.curated.folders_of(candidates)
-        stored = (table.read_folders(touched) for table in (self.curated, self.rejected))
-        contest = self.curator.settle(union_by_name([*stored, candidates]), profile)
-        outcome = contest.select(*self.stored_columns, "rejection_reason")
-        with written_ahead(outcome, f"{self.folder}/pending.json") as winners:
-            side_by_side(
-                self.spark,
-                lambda: self.curated.replace_folders(with_unit_price(valid_rows(winners)), touched),
-                lambda: self.rejected.replace_folders(rejected_rows(winners), touched),
-            )
+        with scratch_table(self.curator.candidates(rows, self.curator.profile(rows))) as candidates:
+            touched = self.curated.folders_of(candidates)
+            stored = (table.read_folders(touched) for table in (self.curated, self.rejected))
+            contest = self.curator.settle_stored(union_by_name([*stored, candidates]))
+            outcome = contest.select(*self.stored_columns, "rejection_reason")
+            with written_ahead(outcome, f"{self.folder}/pending.json") as saved:
+                winners = in_place(saved)
+                side_by_side(
+                    self.spark,
+                    lambda: self.curated.replace_folders(with_unit_price(valid_rows(winners)), touched),
+                    lambda: self.rejected.replace_folders(rejected_rows(winners), touched),
+                )
 
     def _writer(self) -> DataStreamWriter:
         return self.rows.writeStream.foreachBatch(self.process)

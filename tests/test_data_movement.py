@@ -19,6 +19,7 @@ from salesweave.plans.settings import Outputs
 from salesweave.plans.weekly import run_weekly
 from salesweave.sinks.partitioned import PartitionedTable, in_place
 from salesweave.storage import checkpoint_as_table
+from salesweave.streaming.ingest import CuratedRows
 from tests.support import AS_IF_LARGE, data_files, frame, physical_plan, settings_of, tuples
 
 ROWS = 40_000
@@ -145,3 +146,10 @@ def test_late_files_are_shuffled_once(spark, panel, tight_broadcasts, tmp_path):
     with shuffling_fewer_than(spark, 2.5 * ROWS):
         tables, _ = corrections.refresh_weeks(spark, feeds, feeds, products(spark, "Old"), outputs)
     assert tuples(tables.curated.read().groupBy("brand").count()) == [("Old", ROWS)]
+
+
+def test_streamed_rows_without_a_rival_are_not_shuffled(spark, panel, tight_broadcasts, tmp_path):
+    job = CuratedRows({"circana": panel}, products(spark, "Old"), str(tmp_path), buckets=1)
+    with shuffling_fewer_than(spark, 1.5 * ROWS):
+        job.process(job.rows, 0)
+    assert tuples(job.curated.read().groupBy("brand").count()) == [("Old", ROWS)]
