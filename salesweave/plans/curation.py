@@ -174,12 +174,12 @@ def staged_winners(winners: DataFrame) -> AbstractContextManager[DataFrame]:
 def read_curated(
     spark: SparkSession, data_dir: str, columns: Sequence[str] = (), providers: Sequence[str] = PROVIDERS
 ) -> DataFrame:
-    """The rows that a default run over a data folder would publish, for reports that write nothing.
+    """The rows that a default run over a data folder would publish, for reports that publish nothing.
 
-    Only ESSENTIAL_COLUMNS and `columns` are read, cleaned and shuffled.
+    Only ESSENTIAL_COLUMNS and `columns` are read, cleaned and stored.
     """
     masters = read_masters(spark, data_dir)
     if set(columns).isdisjoint(PRODUCT.attributes):
         masters = replace(masters, product=None)
     rows = harmonize(read_feeds(spark, data_dir, providers)).select(*ESSENTIAL_COLUMNS, *columns)
-    return valid_rows(Curator.prepare(spark, masters, lean=True).winners(rows))
+    return valid_rows(without_counts(Curator.prepare(spark, masters, lean=True).stored_winners(rows)))

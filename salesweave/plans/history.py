@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 from salesweave.functions.columns import as_double, nulls_last, sums
 from salesweave.functions.weeks import monday_of
-from salesweave.operators.dedupe import distinct_rows, keep_first, keep_last
+from salesweave.operators.dedupe import distinct_rows, keep_first, keep_last, reduce_repeated
 from salesweave.operators.enrich import Masters, first_known
 from salesweave.operators.joins import KeyProfile, Lookup, join_on
 from salesweave.plans.curation import read_curated
 from salesweave.schema import OUTLET, PRODUCT, MasterSpec
 from salesweave.session import side_by_side
-from salesweave.sinks.partitioned import PartitionedTable, publish
+from salesweave.sinks.partitioned import PartitionedTable, in_place, publish
 from salesweave.sources.tables import read_history, read_masters
-from salesweave.storage import checkpoint, fresh_folder, read_like, scratch_table
+from salesweave.storage import checkpoint, checkpoint_as_table, fresh_folder, read_like, scratch_table
 
 CURRENT_KEY = ("provider", "fiscal_week", "upc", *OUTLET)
 CURRENT_VALUES = ("units", "net_sales", "source_file")
@@ -26,7 +26,8 @@ CURRENT_VALUES = ("units", "net_sales", "source_file")
 def current_values(history: DataFrame) -> DataFrame:
     """The latest load of each key in the history, with `action` kept until a merge changes the row."""
     rows = history.select(*CURRENT_KEY, *CURRENT_VALUES, "loaded_at")
-    latest = keep_last(rows, CURRENT_KEY, ["loaded_at", "source_file", "units", "net_sales"])
+    recency = ["loaded_at", "source_file", "units", "net_sales"]
+    latest = reduce_repeated(rows, CURRENT_KEY, partial(keep_last, keys=CURRENT_KEY, order=recency))
     return latest.select(*CURRENT_KEY, "units", as_double("net_sales"), "source_file", F.lit("kept").alias("action"))
 
 
@@ -44,20 +45,25 @@ def merge_current(table: PartitionedTable, changes: DataFrame) -> None:
     """
     table.recover()
     both = table.read_folders(table.folders_of(changes)).unionByName(changes, allowMissingColumns=True)
-    merged = keep_last(both, CURRENT_KEY, ["arrived_at", "row_id"], was_stored=F.count("action") > 0)
+    latest = partial(keep_last, keys=CURRENT_KEY, order=["arrived_at", "row_id"], was_stored=F.count("action") > 0)
+    merged = reduce_repeated(both, CURRENT_KEY, latest, was_stored=F.col("action").isNotNull())
     action = F.coalesce("action", F.when(F.col("was_stored"), "updated").otherwise("inserted"))
     table.rewrite_folders(merged.withColumn("action", action))
 
 
 def upsert_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table of current values from the history, then merge the newly curated rows into it."""
-    seed = current_values(read_history(spark, data_dir))
-    table = PartitionedTable.like(seed, fresh_folder(spark, "current-values"))
-    _, changes = side_by_side(
-        spark,
-        lambda: table.append(seed),
-        lambda: checkpoint(sell_out_changes(read_curated(spark, data_dir, ["arrived_at", "flow_type"]))),
-    )
+
+    def build() -> PartitionedTable:
+        with scratch_table(current_values(read_history(spark, data_dir))) as seed:
+            built = PartitionedTable.like(seed, fresh_folder(spark, "current-values"))
+            built.append(in_place(seed))
+        return built
+
+    def curate() -> DataFrame:
+        return checkpoint_as_table(sell_out_changes(read_curated(spark, data_dir, ["arrived_at", "flow_type"])))
+
+    table, changes = side_by_side(spark, build, curate)
     merge_current(table, changes)
     return table.read()
 

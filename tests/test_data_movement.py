@@ -14,7 +14,7 @@ from salesweave.operators.enrich import Masters
 from salesweave.operators.harmonize import harmonize
 from salesweave.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, join_on
 from salesweave.operators.metrics import totals_by_folder, with_market_share, with_share_of
-from salesweave.plans import corrections
+from salesweave.plans import corrections, history
 from salesweave.plans.settings import Outputs
 from salesweave.plans.weekly import run_weekly
 from salesweave.sinks.partitioned import PartitionedTable, in_place
@@ -153,3 +153,20 @@ def test_streamed_rows_without_a_rival_are_not_shuffled(spark, panel, tight_broa
     with shuffling_fewer_than(spark, 1.5 * ROWS):
         job.process(job.rows, 0)
     assert tuples(job.curated.read().groupBy("brand").count()) == [("Old", ROWS)]
+
+
+@pytest.fixture(scope="module")
+def loads(panel) -> DataFrame:
+    rows = harmonize({"circana": panel}).withColumnsRenamed({"__source": "provider", "__source_file": "source_file"})
+    return checkpoint_as_table(rows.withColumn("loaded_at", F.timestamp_seconds("row_id")).drop("row_id"))
+
+
+def test_a_merge_does_not_shuffle_the_rows_that_it_leaves_alone(spark, loads, tmp_path):
+    seed = history.current_values(loads)
+    table = PartitionedTable.like(seed, str(tmp_path))
+    table.append(seed)
+    columns = (*history.CURRENT_KEY, *history.CURRENT_VALUES, "loaded_at AS arrived_at", "1 AS row_id")
+    changes = loads.where("retailer = '7'").selectExpr(*columns)
+    with shuffling_fewer_than(spark, 1.5 * ROWS):
+        history.merge_current(table, changes)
+    assert dict(tuples(table.read().groupBy("action").count())) == {"kept": ROWS - 50, "updated": 50}
