@@ -15,7 +15,7 @@ from salesweave.operators.joins import KeyProfile, Lookup, join_on
 from salesweave.plans.curation import read_curated
 from salesweave.schema import OUTLET, PRODUCT, MasterSpec
 from salesweave.session import side_by_side
-from salesweave.sinks.partitioned import PartitionedTable, in_place, publish
+from salesweave.sinks.partitioned import ORIGIN, PartitionedTable, in_place, publish
 from salesweave.sources.tables import read_history, read_masters
 from salesweave.storage import checkpoint, checkpoint_as_table, fresh_folder, read_like, scratch_table
 
@@ -73,15 +73,16 @@ def compact(history: DataFrame, target: str) -> DataFrame:
 
     Copies are equal in everything but `loaded_at`, and the earliest stays. The figures after come from the new table.
     """
-    with scratch_table(distinct_rows(history, ["loaded_at"], loaded_at=F.min("loaded_at"))) as distinct:
+    earliest = partial(distinct_rows, ignoring=["loaded_at"], loaded_at=F.min("loaded_at"))
+    reduced = reduce_repeated(history, history.drop("loaded_at").columns, earliest, copies=F.lit(1))
+    with scratch_table(reduced) as distinct:
+        kept = in_place(distinct).select(*history.columns, ORIGIN)
         before = distinct.groupBy("fiscal_week").agg(
             F.sum("copies").alias("rows_before"),
             F.sum(F.col("net_sales") * F.col("copies")).cast("double").alias("sales_before"),
             F.count_distinct(F.when(F.col("copies") > 1, F.col("source_file"))).alias("files_affected"),
         )
-        before, written = side_by_side(
-            history.sparkSession, lambda: checkpoint(before), lambda: publish(distinct.select(history.columns), target)
-        )
+        before, written = side_by_side(history.sparkSession, lambda: checkpoint(before), lambda: publish(kept, target))
     after = written.groupBy("fiscal_week").agg(
         F.count("*").alias("rows_after"), F.sum("net_sales").cast("double").alias("sales_after")
     )

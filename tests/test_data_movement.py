@@ -170,3 +170,9 @@ def test_a_merge_does_not_shuffle_the_rows_that_it_leaves_alone(spark, loads, tm
     with shuffling_fewer_than(spark, 1.5 * ROWS):
         history.merge_current(table, changes)
     assert dict(tuples(table.read().groupBy("action").count())) == {"kept": ROWS - 50, "updated": 50}
+
+
+def test_compaction_shuffles_only_hashes_and_copies(spark, loads, tmp_path):
+    with shuffling_fewer_than(spark, 1.5 * ROWS):
+        report = history.compact(loads.union(loads.where("retailer = '7'")), str(tmp_path / "compacted"))
+    assert tuples(report, "rows_before", "rows_after") == [(ROWS + 150, ROWS + 100)]
