@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesweave.functions.columns import provider_rank, ratio, sum_where, sums
 from salesweave.functions.weeks import nearest_monday
-from salesweave.operators.dedupe import keep_last
-from salesweave.operators.joins import join_on
+from salesweave.operators.dedupe import keep_last, reduce_repeated
+from salesweave.operators.joins import KeyProfile, join_on
 from salesweave.operators.metrics import with_brand_share
 from salesweave.operators.scaling import alternate_factors
 from salesweave.plans.curation import read_curated
@@ -45,9 +47,11 @@ def blend(history: DataFrame) -> DataFrame:
     listing = ["fiscal_week", "retailer", "upc"]
     key = ["provider", "fiscal_week", "upc", *OUTLET]
     recency = ["loaded_at", "source_file", "net_sales", "units", "category", "brand"]
-    latest = keep_last(history.select(*key, *recency), key, recency).withColumn("rank", provider_rank("provider"))
-    # Outlets are summed first, so the window below sees a few rows per listing however many outlets there are.
-    reports = latest.groupBy(*listing, "provider", "rank", "category", "brand").agg(*sums("units", "net_sales"))
+    latest = reduce_repeated(history.select(*key, *recency), key, partial(keep_last, keys=key, order=recency))
+    # The outlets of a hot listing are summed first, so that the window below never gathers many rows in one task.
+    report, is_hot = [*listing, "provider", "category", "brand"], KeyProfile(history, listing).is_hot(listing)
+    summed = latest.where(is_hot).groupBy(*report).agg(*sums("units", "net_sales"))
+    reports = latest.where(~is_hot).select(summed.columns).union(summed).withColumn("rank", provider_rank("provider"))
     chosen = reports.withColumn("best", F.min("rank").over(Window.partitionBy(*listing))).where("rank = best")
     brands = chosen.groupBy("fiscal_week", "category", "brand").agg(
         *sums("units", "net_sales"),

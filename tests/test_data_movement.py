@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesweave.analytics.providers import blend
 from salesweave.operators.dedupe import keep_last, reduce_repeated, split_repeated
 from salesweave.operators.enrich import Masters
 from salesweave.operators.harmonize import harmonize
@@ -176,3 +177,10 @@ def test_compaction_shuffles_only_hashes_and_copies(spark, loads, tmp_path):
     with shuffling_fewer_than(spark, 1.5 * ROWS):
         report = history.compact(loads.union(loads.where("retailer = '7'")), str(tmp_path / "compacted"))
     assert tuples(report, "rows_before", "rows_after") == [(ROWS + 150, ROWS + 100)]
+
+
+def test_blending_shuffles_the_sales_once_and_sums_a_hot_listing_first(spark, loads):
+    hot = loads.withColumns({"region": F.concat_ws("/", "upc", "retailer"), "upc": F.lit("1"), "retailer": F.lit("1")})
+    for rows, limit in ((loads, 2.5 * ROWS), (hot, 1.5 * ROWS)):
+        with shuffling_fewer_than(spark, limit):
+            assert tuples(blend(rows), "net_sales", "market_share") == [(2.5 * ROWS, 1.0)]
