@@ -51,7 +51,7 @@ def enrich_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_best_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: the row that wins each key, how many pairings it beat, and whether it would be rejected."""
     curator = Curator.prepare(spark, read_masters(spark, data_dir))
-    winners = curator.counted_winners(harmonize_feeds(spark, data_dir).drop("arrived_at", "flow_type", "remark"))
+    winners = curator.stored_winners(harmonize_feeds(spark, data_dir).drop("arrived_at", "flow_type", "remark"))
     beaten = (F.col("_pairings") - 1).alias("pairings_beaten")
     return winners.select(*LINEAGE, *CANONICAL_COLUMNS, beaten, "rejection_reason")
 

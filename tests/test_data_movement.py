@@ -16,6 +16,7 @@ from salesweave.operators.harmonize import harmonize
 from salesweave.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, join_on
 from salesweave.operators.metrics import totals_by_folder, with_market_share, with_share_of
 from salesweave.plans import corrections, history
+from salesweave.plans.curation import Curator
 from salesweave.plans.settings import Outputs
 from salesweave.plans.weekly import run_weekly
 from salesweave.sinks.partitioned import PartitionedTable, in_place
@@ -184,3 +185,10 @@ def test_blending_shuffles_the_sales_once_and_sums_a_hot_listing_first(spark, lo
     for rows, limit in ((loads, 2.5 * ROWS), (hot, 1.5 * ROWS)):
         with shuffling_fewer_than(spark, limit):
             assert tuples(blend(rows), "net_sales", "market_share") == [(2.5 * ROWS, 1.0)]
+
+
+def test_stored_winners_equal_the_counted_ones_and_only_hashes_are_shuffled(spark, panel, tight_broadcasts):
+    curator, rows = Curator.prepare(spark, products(spark, "Old")), harmonize({"circana": panel})
+    with shuffling_fewer_than(spark, 1.5 * ROWS):
+        winners = checkpoint_as_table(curator.stored_winners(rows))
+    assert winners.count() == ROWS and curator.counted_winners(rows).exceptAll(winners).isEmpty()
