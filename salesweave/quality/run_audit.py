@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salesweave.functions.columns import ratio, sum_where, sums
 from salesweave.functions.weeks import fiscal_week
-from salesweave.operators.dedupe import keep_most_units
+from salesweave.operators.dedupe import keep_most_units, split_repeated
 from salesweave.operators.enrich import Masters
 from salesweave.operators.joins import join_on, lookup_join
 from salesweave.operators.validate import is_valid, with_rejection_reason
@@ -28,7 +28,7 @@ def losses(rows: DataFrame, curator: Curator) -> DataFrame:
     """Per deduplication key that several harmonized rows reach: its winner, and what the others were worth."""
     key = curator.settings.dedupe_key
     candidates = with_rejection_reason(curator.candidates(rows), curator.settings.required_fields)
-    candidates = checkpoint_as_table(candidates)
+    _, candidates = split_repeated(checkpoint_as_table(candidates), key)
     winners = keep_most_units(candidates, key, curator.reading_order, all_rows=F.count("*")).where("all_rows > 1")
     winners = winners.select(
         *key,

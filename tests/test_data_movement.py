@@ -19,6 +19,7 @@ from salesweave.plans import corrections, history
 from salesweave.plans.curation import Curator
 from salesweave.plans.settings import Outputs
 from salesweave.plans.weekly import run_weekly
+from salesweave.quality.run_audit import losses
 from salesweave.sinks.partitioned import PartitionedTable, in_place
 from salesweave.storage import checkpoint_as_table
 from salesweave.streaming.ingest import CuratedRows
@@ -192,3 +193,9 @@ def test_stored_winners_equal_the_counted_ones_and_only_hashes_are_shuffled(spar
     with shuffling_fewer_than(spark, 1.5 * ROWS):
         winners = checkpoint_as_table(curator.stored_winners(rows))
     assert winners.count() == ROWS and curator.counted_winners(rows).exceptAll(winners).isEmpty()
+
+
+def test_losses_are_worked_out_from_the_repeated_keys_alone(spark, panel, tight_broadcasts):
+    with shuffling_fewer_than(spark, 1.5 * ROWS):
+        lost = tuples(losses(harmonize({"circana": panel}), Curator.prepare(spark, Masters())), "lost_rows")
+    assert lost == [(1,)] * 100
