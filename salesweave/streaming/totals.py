@@ -12,7 +12,14 @@ from salesweave.functions.columns import quoted, sum_where, sums
 from salesweave.functions.weeks import monday_of
 from salesweave.operators.dedupe import keep_last
 from salesweave.operators.harmonize import harmonize
-from salesweave.operators.metrics import market_of, summary_keys, summary_shape, with_market_share, with_unit_price
+from salesweave.operators.metrics import (
+    market_of,
+    summary_keys,
+    summary_shape,
+    totals_by_folder,
+    with_share_of,
+    with_unit_price,
+)
 from salesweave.schema import DEFAULT_DIMENSIONS, LINEAGE
 from salesweave.session import side_by_side
 from salesweave.sinks.dead_letters import DeadLetters
@@ -54,8 +61,9 @@ class BrandShare(StreamingJob):
         try:
             stored = self.aggregate.read_folders(self.aggregate.folders_of(added)).select(*map(quoted, added.columns))
             with written_ahead(self._summed(stored.union(added), "exact_sales"), pending) as totals:
-                priced = with_unit_price(totals.withColumn("net_sales", F.col("exact_sales").cast("double")))
-                self.aggregate.replace_folders(with_market_share(priced, market_of(self.keys)))
+                sold = totals.withColumn("net_sales", F.col("exact_sales").cast("double"))
+                markets = totals_by_folder(sold, market_of(self.keys), self.aggregate.folder_column)
+                self.aggregate.replace_folders(with_unit_price(with_share_of(sold, markets)))
                 write_note(self.spark, applied, batch_id)
         finally:
             added.unpersist()

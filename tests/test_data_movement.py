@@ -23,6 +23,7 @@ from salesweave.quality.run_audit import losses
 from salesweave.sinks.partitioned import PartitionedTable, in_place
 from salesweave.storage import checkpoint_as_table
 from salesweave.streaming.ingest import CuratedRows
+from salesweave.streaming.totals import BrandShare
 from tests.support import AS_IF_LARGE, data_files, frame, physical_plan, settings_of, tuples
 
 ROWS = 40_000
@@ -199,3 +200,11 @@ def test_losses_are_worked_out_from_the_repeated_keys_alone(spark, panel, tight_
     with shuffling_fewer_than(spark, 1.5 * ROWS):
         lost = tuples(losses(harmonize({"circana": panel}), Curator.prepare(spark, Masters())), "lost_rows")
     assert lost == [(1,)] * 100
+
+
+def test_streamed_totals_get_their_shares_and_their_folders_in_one_shuffle(spark, loads, tight_broadcasts, tmp_path):
+    sales = loads.withColumn("brand", F.col("upc"))
+    job = BrandShare(sales, str(tmp_path), buckets=2)
+    with shuffling_fewer_than(spark, 3.5 * ROWS):
+        job.process(sales, 0)
+    assert tuples(job.aggregate.read().agg(F.count("*"), F.round(F.sum("market_share"), 6))) == [(ROWS, 800)]
