@@ -110,7 +110,7 @@ def backfill(history: DataFrame, masters: Masters) -> DataFrame:
         names = lookup.rows.schema["offered"].dataType.names
         gains = sum(F.expr(f"int({name} IS NULL AND offered.{name} IS NOT NULL)") for name in names)
         values = {name: F.coalesce(name, f"offered.{name}") for name in names}
-        joined = lookup.join(filled, profile=profile)
+        joined = lookup.favouring(history).join(filled, profile=profile)
         filled = joined.withColumns(values | {"filled_count": F.col("filled_count") + gains}).drop("offered")
     return filled
 

@@ -208,3 +208,9 @@ def test_streamed_totals_get_their_shares_and_their_folders_in_one_shuffle(spark
     with shuffling_fewer_than(spark, 3.5 * ROWS):
         job.process(sales, 0)
     assert tuples(job.aggregate.read().agg(F.count("*"), F.round(F.sum("market_share"), 6))) == [(ROWS, 800)]
+
+
+def test_a_backfill_from_a_large_master_leaves_rows_with_common_keys_in_place(spark, loads, tight_broadcasts):
+    with shuffling_fewer_than(spark, ROWS / 4):
+        filled = tuples(history.backfill(loads, products(spark, "Old")).groupBy("brand", "filled_count").count())
+    assert filled == [("Old", 1, ROWS + 100)]
