@@ -29,6 +29,9 @@ from salesweave.storage import checkpoint_as_table, scratch_table
 # What curation under the default settings needs of a row.
 ESSENTIAL_COLUMNS = tuple(dict.fromkeys((*LINEAGE, *DEDUPE_KEY, *REQUIRED_FIELDS)))
 
+# Shuffling fewer rows than this costs less than keeping them in pieces does.
+_PIECEWISE_ROWS = 20_000
+
 
 @dataclass(frozen=True)
 class Curator:
@@ -130,11 +133,16 @@ class Curator:
         return self.settle_stored(checkpoint_as_table(self.candidates(rows, self.profile(rows))), by_units)
 
     @contextmanager
-    def staged(self, rows: DataFrame, by_units: bool = True) -> Iterator[DataFrame]:
-        """The `counted_winners` as `staged_winners`. Their candidates are stored only until the winners are."""
+    def staged(self, rows: DataFrame, by_units: bool = True, *, in_pieces: bool = False) -> Iterator[DataFrame]:
+        """The `counted_winners` as `staged_winners`. Their candidates are stored only until the winners are.
+
+        If they are asked for `in_pieces` and are many, they have the further column ORIGIN. See `scratch_table`.
+        """
+        favoured = replace(self, before_dedupe=tuple(master.favouring(rows) for master in self.before_dedupe))
         with ExitStack() as stack:
-            with scratch_table(self.candidates(rows, self.profile(rows))) as candidates:
-                winners = stack.enter_context(staged_winners(self.settle_stored(candidates, by_units)))
+            with scratch_table(favoured.candidates(rows, self.profile(rows))) as candidates:
+                pieces = candidates.rdd.getNumPartitions() if in_pieces and candidates.count() >= _PIECEWISE_ROWS else 0
+                winners = stack.enter_context(staged_winners(self.settle_stored(candidates, by_units), pieces))
             yield winners
 
     def shape(self, rows: DataFrame) -> DataFrame:
@@ -165,10 +173,10 @@ def without_counts(counted_winners: DataFrame) -> DataFrame:
     return counted_winners.drop("_pairings", "_feed_rows")
 
 
-def staged_winners(winners: DataFrame) -> AbstractContextManager[DataFrame]:
+def staged_winners(winners: DataFrame, pieces: int = 0) -> AbstractContextManager[DataFrame]:
     """Compute the winners once for several writes. Valid and rejected rows lie apart, so each is read alone."""
     allow_open_writers(winners.sparkSession)
-    return scratch_table(winners, partition_by=["rejection_reason"])
+    return scratch_table(winners, ["rejection_reason"], pieces)
 
 
 def read_curated(

@@ -19,12 +19,13 @@ from salesweave.operators.metrics import (
     with_share_of,
     with_unit_price,
 )
+from salesweave.operators.pieces import can_serve, summary_of_pieces
 from salesweave.operators.validate import valid_rows
 from salesweave.plans.settings import Outputs, Settings
 from salesweave.schema import CURATED_COLUMNS
 from salesweave.sinks.dead_letters import DeadLetters
 from salesweave.sinks.partitioned import PartitionedTable
-from salesweave.storage import checkpoint
+from salesweave.storage import ORIGIN, checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -61,6 +62,15 @@ class Publication:
         totals = totals_by_folder(summed, market_of(self.keys), self.curated.folder_column, "_rows")
         return with_unit_price(with_share_of(valid, totals)), with_unit_price(with_share_of(summed, totals))
 
+    def derive(self, valid: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """`summed` and then `sales_of`. Stored pieces that mostly lie by folder already are left where they are."""
+        market, folder_column = market_of(self.keys), self.curated.folder_column
+        if folder_column in market and self.curated.lie_together(valid) and can_serve(valid, market):
+            summed, totals = summary_of_pieces(valid, self.keys, market, folder_column)
+            return summed, with_unit_price(with_share_of(valid, totals)), with_unit_price(summed)
+        summed = self.summed(valid)
+        return summed, *self.sales_of(valid.drop(ORIGIN), summed)
+
     def recovered(self) -> Publication:
         """These tables, once any correction that crashed while replacing their files has been finished."""
         self.curated.recover()

@@ -20,6 +20,7 @@ from salesweave.schema import LAYOUTS, PROVIDERS
 from salesweave.session import side_by_side
 from salesweave.sinks.partitioned import in_place
 from salesweave.sources.folders import read_feed_files
+from salesweave.storage import ORIGIN
 
 log = logging.getLogger(__name__)
 
@@ -66,7 +67,7 @@ def run_weekly(
         log.info("Run %s has already finished.", run_id)
         return RunResult(tables, finished)
 
-    with curator.staged(rows, by_units=delivers_units(raw)) as counted:
+    with curator.staged(rows, delivers_units(raw), in_pieces=True) as counted:
         counts = _append_outputs(counted, tables, curator, run_id, writes)
     if "__source_file" not in settings.dedupe_key:
         counts |= count_files(rows)
@@ -94,9 +95,9 @@ def _append_outputs(
     counted: DataFrame, tables: Publication, curator: Curator, run_id: str | None, writes: Collection[str]
 ) -> Counts:
     spark, settings, winners = counted.sparkSession, curator.settings, without_counts(counted)
-    counts, summed = side_by_side(spark, lambda: count_intake(counted), lambda: tables.summed(valid_rows(winners)))
-    curated, aggregate = tables.sales_of(valid_rows(winners), summed)
-    rejected = rejected_rows(without_counts(in_place(counted)))
+    counts, derived = side_by_side(spark, lambda: count_intake(counted), lambda: tables.derive(valid_rows(winners)))
+    summed, curated, aggregate = derived
+    rejected = rejected_rows(winners if ORIGIN in winners.columns else without_counts(in_place(counted)))
     if not counts["joined", "all"]:
         log.warning("No feed has rows; nothing is written.")
 

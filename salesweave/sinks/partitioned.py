@@ -14,14 +14,13 @@ from salesweave.functions.columns import column, quoted
 from salesweave.operators.joins import Lookup, join_on
 from salesweave.operators.slices import SLICE
 from salesweave.session import allow_open_writers
-from salesweave.storage import empty_table, exists, has_match, literal_path, read_note, save_ahead, write_note
+from salesweave.storage import ORIGIN, empty_table, exists, has_match, literal_path, read_note, save_ahead, write_note
 
 COMPRESSIONS = ("snappy", "gzip", "zstd")
 
 # Texts that Spark would read back as null, or not list at all, if they named a folder. They get a trailing tilde.
 _UNSAFE_FOLDER_NAME = r"(?s)\A((?:|__HIVE_DEFAULT_PARTITION__|.*\._COPYING_)~*)"
 
-ORIGIN = "_origin"
 # A stored file's rows for one folder are worth a file of their own from this number on, and from this share of it.
 _PIECE_ROWS = 10_000
 _PIECE_SHARE = 1 / 32
@@ -84,11 +83,19 @@ class PartitionedTable:
     def _sorted(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(*map(quoted, (*self._levels, *self.sort_by)))
 
+    def _pieces(self, rows: DataFrame) -> DataFrame:
+        sizes = rows.groupBy(ORIGIN, *map(quoted, self._levels)).agg(F.count("*").alias("_rows"))
+        least = F.greatest(F.sum("_rows").over(Window.partitionBy(ORIGIN)) * _PIECE_SHARE, F.lit(_PIECE_ROWS))
+        return sizes.withColumn("_is_large", F.col("_rows") >= least)
+
     def _large_pieces(self, rows: DataFrame) -> Lookup:
-        piece, size = (ORIGIN, *self._levels), F.col("_rows")
-        sizes = rows.groupBy(*map(quoted, piece)).agg(F.count("*").alias("_rows"))
-        least = F.greatest(F.sum(size).over(Window.partitionBy(ORIGIN)) * _PIECE_SHARE, F.lit(_PIECE_ROWS))
-        return Lookup.of(sizes.withColumn("_least", least).where("_rows >= _least").drop("_rows", "_least"), piece)
+        return Lookup.of(self._pieces(rows).where("_is_large").drop("_rows", "_is_large"), (ORIGIN, *self._levels))
+
+    def lie_together(self, rows: DataFrame) -> bool:
+        """Whether most of these stored rows would be written without a shuffle."""
+        if ORIGIN not in rows.columns:
+            return False
+        return bool(self._pieces(rows).selectExpr("sum(if(_is_large, _rows, -_rows)) > 0").first()[0])
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Bring each folder's rows together, as far as they are not yet."""
@@ -129,21 +136,27 @@ class PartitionedTable:
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).save(self.path, mode="append")
 
+    def _marker(self, run_id: str) -> str:
+        return f"{self.path}/_runs/{checked_run_id(run_id)}"
+
+    def has_run(self, run_id: str) -> bool:
+        """Whether `append_once` has written all rows of this run."""
+        return exists(self.spark, self._marker(run_id))
+
     def append_once(self, rows: DataFrame, run_id: str, identity: Sequence[str]) -> None:
         """Append a run's rows so that repeating the call, at whatever point it was interrupted, doubles nothing.
 
         The run's files carry its id in their names, and a marker follows the finished write. Files without a
         marker are left from an interrupted attempt; only the rows they lack, by the `identity` columns, are added.
         """
-        marker = f"{self.path}/_runs/{checked_run_id(run_id)}"
-        if exists(self.spark, marker):
+        if self.has_run(run_id):
             return
         basename = f"run_{run_id}_part"
         own_files = f"{literal_path(self.path)}/*=*/{basename}-*"
         if has_match(self.spark, own_files):
             rows = join_on(rows, self._load(own_files).select(*map(quoted, identity)), identity, "left_anti")
         self._writer(rows).option("mapreduce.output.basename", basename).save(self.path, mode="append")
-        write_note(self.spark, marker, {"files": f"{basename}-*"})
+        write_note(self.spark, self._marker(run_id), {"files": f"{basename}-*"})
 
     def replace_folders(self, rows: DataFrame, covering: Sequence = ()) -> None:
         """Overwrite the folders that `rows` has values for; the others keep their files.

@@ -50,8 +50,9 @@ def warn_about_skipped(paths: DataFrame) -> None:
 def spread(feed: DataFrame, scan: DataFrame | None = None, by: Sequence[str] = ("source_file", "row_id")) -> DataFrame:
     """Share a raw feed among all cores if it, or the `scan` it is decoded from, has too few splits to occupy them.
 
-    Cleaning costs more than this shuffle does. A large feed has plenty of splits and is returned as it is.
+    Cleaning costs more than this shuffle does. A large feed is returned as it is, also if its files happen to pack
+    into slightly fewer splits than there are cores.
     """
     cores = feed.sparkSession.sparkContext.defaultParallelism
     splits = (feed if scan is None else scan).rdd.getNumPartitions()
-    return feed.repartition(cores, *by) if splits < cores else feed
+    return feed.repartition(cores, *by) if 4 * splits <= 3 * cores else feed

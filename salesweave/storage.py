@@ -7,7 +7,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, nullcontext
 from typing import Any
 
 import pyarrow as pa
@@ -15,6 +15,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from salesweave.session import joins_within_partitions
+
+# Stored rows with the same value in this column were written together, and are read together.
+ORIGIN = "_origin"
+_MAX_BUCKETS = 100_000
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -145,9 +151,22 @@ class _Scratch:
         self.folder = fresh_folder(spark, "scratch")
 
     def fill(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        frame.write.parquet(self.folder, partitionBy=list(partition_by))
+        frame.write.parquet(self.folder, partitionBy=list(partition_by), compression="zstd")
         return read_like(frame, self.folder)
 
+    @contextmanager
+    def in_pieces(self, frame: DataFrame, partition_by: Sequence[str], pieces: int) -> Iterator[DataFrame]:
+        """Fill the folder as a bucketed table, which the catalog knows for the length of the block."""
+        name, marked = f"scratch_{uuid.uuid4().hex}", frame.withColumn(ORIGIN, F.spark_partition_id())
+        # With several buckets for each piece, few pieces have to share one.
+        writer = marked.write.partitionBy(*partition_by).bucketBy(min(8 * pieces, _MAX_BUCKETS), ORIGIN)
+        try:
+            writer.saveAsTable(name, "parquet", path=qualified(self.spark, self.folder), compression="zstd")
+            with joins_within_partitions(self.spark):
+                yield self.spark.table(name)
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
     def discard(self) -> None:
         file_system, location = _locate(self.spark, self.folder)
         file_system.delete(location, True)
@@ -168,11 +187,18 @@ class LoopState:
 
 
 @contextmanager
-def scratch_table(frame: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
-    """Hold `frame` as Parquet for the length of the block, for several readers that each need only a part of it."""
+def scratch_table(frame: DataFrame, partition_by: Sequence[str] = (), pieces: int = 0) -> Iterator[DataFrame]:
+    """Hold `frame` as Parquet for the length of the block, for several readers that each need only a part of it.
+
+    Given about how many `pieces` there are, one for each writing task, the table is bucketed by the further column
+    ORIGIN. Grouping or joining by keys that include it then does not shuffle the rows.
+    """
     scratch = _Scratch(frame.sparkSession)
     try:
-        yield scratch.fill(frame, partition_by)
+        with (
+            scratch.in_pieces(frame, partition_by, pieces) if pieces else nullcontext(scratch.fill(frame, partition_by))
+        ) as table:
+            yield table
     finally:
         scratch.discard()
 
