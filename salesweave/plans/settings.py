@@ -66,3 +66,7 @@ class Outputs:
     def report(self, run_id: str) -> str:
         """Where a run with an id leaves its counts once it has finished."""
         return f"{self.curated.rstrip('/')}_runs/{checked_run_id(run_id)}.json"
+
+    def remainder(self, run_id: str) -> str:
+        """Where a run with an id notes what a restart needs once the curated rows are written."""
+        return f"{self.curated.rstrip('/')}_runs/_{checked_run_id(run_id)}.remainder.json"

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from salesweave.operators.harmonize import with_row_id
 from salesweave.operators.validate import rejected_rows, valid_rows
 from salesweave.plans.curation import Curator, without_counts
 from salesweave.plans.publication import Publication
+from salesweave.plans.remainder import Remainder
 from salesweave.plans.report import Counts, count_files, count_folders, count_intake, load_report, save_report
 from salesweave.plans.settings import DEFAULT_SETTINGS, Outputs, Settings
 from salesweave.schema import LAYOUTS, PROVIDERS
@@ -53,6 +55,8 @@ def run_weekly(
         run_date: Names the dead-letter folder; today in UTC by default.
         run_id: Makes the run restartable: started again with the same id and input, it adds only what is still
             missing, and once finished it only returns its saved report. Without an id, every start appends anew.
+            A start that stops after the curated write leaves the other outputs' rows in the shared folder, and the
+            next one curates again only if those are gone.
         writes: The outputs to write now. A later start under the same `run_id` can add the others.
     """
     if not ALL_WRITES.issuperset(writes):
@@ -67,15 +71,25 @@ def run_weekly(
         log.info("Run %s has already finished.", run_id)
         return RunResult(tables, finished)
 
-    with curator.staged(rows, delivers_units(raw), in_pieces=True) as counted:
-        counts = _append_outputs(counted, tables, curator, run_id, writes)
-    if "__source_file" not in settings.dedupe_key:
-        counts |= count_files(rows)
+    append, discards = partial(_append, tables, settings, run_id, writes), ()
+    if run_id and tables.curated.has_run(run_id) and (remainder := Remainder.load(spark, outputs.remainder(run_id))):
+        append(remainder.rows, remainder.counts)
+    else:
+        with curator.staged(rows, delivers_units(raw), in_pieces=True) as counted:
+            curated, remainder = _derive_outputs(rows, counted, tables, curator)
+            discards = remainder.save(spark, outputs.remainder(run_id)) if run_id else ()
+            append({"curated": curated, **remainder.rows}, remainder.counts)
+    counts = remainder.counts
+    if not counts["joined", "all"]:
+        log.warning("No feed has rows; nothing is written.")
     if counts["rejected", "all"]:
         log.warning("Quarantined %d row(s) in %s.", counts["rejected", "all"], outputs.dead_letters)
     log.info("Run counts: %s", ", ".join(f"{metric}[{scope}]={n}" for (metric, scope), n in counts.items()))
     if run_id and counts["joined", "all"] and ALL_WRITES.issubset(writes):
         save_report(spark, outputs.report(run_id), counts)
+    if ALL_WRITES.issubset(writes):
+        for discard in discards:
+            discard()
     return RunResult(tables, counts)
 
 
@@ -91,29 +105,34 @@ def delivers_units(feeds: Mapping[str, DataFrame]) -> bool:
     return any(name in ("units", LAYOUTS[provider]["units"]) for provider, name in columns)
 
 
-def _append_outputs(
-    counted: DataFrame, tables: Publication, curator: Curator, run_id: str | None, writes: Collection[str]
-) -> Counts:
+def _derive_outputs(
+    rows: DataFrame, counted: DataFrame, tables: Publication, curator: Curator
+) -> tuple[DataFrame, Remainder]:
     spark, settings, winners = counted.sparkSession, curator.settings, without_counts(counted)
     counts, derived = side_by_side(spark, lambda: count_intake(counted), lambda: tables.derive(valid_rows(winners)))
     summed, curated, aggregate = derived
     rejected = rejected_rows(winners if ORIGIN in winners.columns else without_counts(in_place(counted)))
-    if not counts["joined", "all"]:
-        log.warning("No feed has rows; nothing is written.")
-
-    def append(output: str, rows: DataFrame, identity: Sequence[str], outcome: str) -> None:
-        if output not in writes or not counts[outcome, "all"]:
+    counts |= count_folders(summed, settings.partition_column)
+    if "__source_file" not in settings.dedupe_key:
+        counts |= count_files(rows)
+    return curated, Remainder(counts, {"aggregate": aggregate, "dead_letters": curator.with_details(rejected)})
+
+
+def _append(
+    tables: Publication,
+    settings: Settings,
+    run_id: str | None,
+    writes: Collection[str],
+    rows: Mapping[str, DataFrame],
+    counts: Counts,
+) -> None:
+    def append(output: str) -> None:
+        if output not in writes or not counts["rejected" if output == "dead_letters" else "curated", "all"]:
             return
         if run_id:
-            getattr(tables, output).append_once(rows, run_id, identity)
+            identity = tables.keys if output == "aggregate" else settings.dedupe_key
+            getattr(tables, output).append_once(rows[output], run_id, identity)
         else:
-            getattr(tables, output).append(rows)
-
-    *_, folder_counts = side_by_side(
-        spark,
-        lambda: append("curated", curated, settings.dedupe_key, "curated"),
-        lambda: append("aggregate", aggregate, tables.keys, "curated"),
-        lambda: append("dead_letters", curator.with_details(rejected), settings.dedupe_key, "rejected"),
-        lambda: count_folders(summed, settings.partition_column),
-    )
-    return counts | folder_counts
+            getattr(tables, output).append(rows[output])
+
+    side_by_side(tables.curated.spark, *(partial(append, output) for output in rows))
