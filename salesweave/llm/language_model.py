@@ -55,19 +55,21 @@ class _Tokens:
     """A slice of texts as the model's symbols. The texts are numbered from `first_row`."""
 
     def __init__(self, content: list[bytes], model: LanguageModel, first_row: int) -> None:
-        self.words, self.first_row, end = Words(content, fold_case=True), first_row, model.maxent.end
-        self.numbers = model.vocabulary.number(self.words)
+        words, end = Words(content, fold_case=True), model.maxent.end
+        self.first_row, self.bounds, self.numbers = first_row, words.bounds, model.vocabulary.number(words)
         self.is_listed = self.numbers < len(model.vocabulary.listed)
-        self._shelved = np.flatnonzero(~self.is_listed & (model.masses[self.numbers] > 1))
-        names = self.numbers.copy()
-        names[self._shelved] = end + 1 + (self.words.hashes[self._shelved] >> 33).view(np.int64)
-        self.symbols, names = (np.insert(values, self.words.bounds[1:], end) for values in (self.numbers, names))
+        unlisted = np.flatnonzero(~self.is_listed)
+        self._shelved = unlisted[model.masses[self.numbers[unlisted]] > 1]
+        self._hashes, names = words.hashes[self._shelved], self.numbers.astype(np.uint32)
+        del words
+        names[self._shelved] = end + 1 + (self._hashes >> 33)
+        self.symbols, names = (np.insert(values, self.bounds[1:], end) for values in (self.numbers, names))
         self.history = model.maxent.history(self.symbols, names)
 
     def parcels(self) -> Columns:
         """The tokens whose path goes on at a shelf, with their contexts."""
-        tokens, owners = np.empty(len(self._shelved), TOKEN), self.words.owners[self._shelved]
-        tokens["word"], tokens["text"] = self.words.hashes[self._shelved].view(np.int64), owners
+        tokens, owners = np.empty(len(self._shelved), TOKEN), np.searchsorted(self.bounds, self._shelved, "right") - 1
+        tokens["word"], tokens["text"] = self._hashes.view(np.int64), owners
         tokens["earlier"], tokens["kinds"] = (seen[:, self._shelved + owners].T for seen in self.history)
         return parcels(self.numbers[self._shelved], tokens, self.first_row)
 
@@ -164,20 +166,20 @@ def _score_down_to_shelves(texts: DataFrame, shared: Broadcast) -> DataFrame:
 
     def score(batches: Batches) -> Iterator[Columns]:
         local = shared.value
-        log_masses = np.log10(local.masses)
         for batch, tokens in _read(batches, local):
-            words, rows, sent = tokens.words, np.arange(len(batch)), tokens.parcels()
-            log_counts = np.bincount(words.owners, log_masses[tokens.numbers] * tokens.is_listed, len(rows))
+            counts, rows, sent = np.diff(tokens.bounds), np.arange(len(batch)), tokens.parcels()
+            owners = np.repeat(rows, counts)[tokens.is_listed]
+            log_counts = np.bincount(owners, np.log10(local.masses[tokens.numbers[tokens.is_listed]]), len(rows))
             log_symbols = local.maxent.log10_probabilities(tokens.symbols, tokens.history)
             yield (
                 pa.nulls(len(rows)),
                 tokens.first_row + rows,
                 pa.nulls(len(rows)),
                 batch["doc_id"],
-                words.counts + 1,
-                np.bincount(words.owners[tokens.is_listed], minlength=len(rows)) + bool(local.texts),
+                counts + 1,
+                np.bincount(owners, minlength=len(rows)) + bool(local.texts),
                 log_counts + log10(local.texts + 1),
-                np.add.reduceat(log_symbols, words.bounds[:-1] + rows),
+                np.add.reduceat(log_symbols, tokens.bounds[:-1] + rows),
             )
             yield *sent, *[pa.nulls(len(sent[0]))] * 5
 

@@ -10,10 +10,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 
-from salesweave.llm.arrays import mix, narrowed, runs
+from salesweave.llm.arrays import mix, narrowed, remainder, runs
 from salesweave.llm.weights import PackedWeights
 
 # A feature joins the symbols at these distances before the token: a bigram, a trigram and two skips.
@@ -26,6 +27,8 @@ REACH = max(map(max, FEATURES + KIND_FEATURES))
 History = tuple[np.ndarray, np.ndarray]
 
 _STEP_TOKENS = 1024
+# Contexts and paths are worked out for so many tokens at a time.
+_STRETCH_TOKENS = 16 * _STEP_TOKENS
 _LOG2_E = np.float32(np.log2(np.e))
 # The step size of a row of weights falls with the square root of its visits, counted in units of this many.
 _DECAY_VISITS = 32
@@ -95,11 +98,12 @@ class ClassTree:
 
     def paths(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every slot between the symbols and the root, and the position of the symbol that it leads to."""
-        slots, owners, levels = self.slots[symbols].astype(np.int64), np.arange(len(symbols)), []
+        slots, owners, levels = self.slots.take(symbols).astype(np.int64), np.arange(len(symbols)), []
         while len(slots):
             levels.append((slots, owners))
-            above = self.slots[self.symbol_count + slots // self.prior.shape[1]].astype(np.int64)
-            slots, owners = above[above >= 0], owners[above >= 0]
+            above = self.slots[self.symbol_count :].take(slots // self.prior.shape[1])
+            going_on = np.flatnonzero(above >= 0)
+            slots, owners = above.take(going_on).astype(np.int64), owners.take(going_on)
         return tuple(map(np.concatenate, zip(*levels)))
 
 
@@ -132,30 +136,45 @@ class MaxEnt:
 
     def history(self, symbols: np.ndarray, names: np.ndarray | None = None) -> History:
         """`names` tell apart the words that share a symbol; a text's end keeps its own number there."""
-        earlier = [np.array([symbols if names is None else names, symbols])]
-        for distance in range(REACH):
-            shifted = np.insert(earlier[-1][:, :-1], 0, self.end, axis=1)
-            earlier.append(np.where(earlier[-1] == self.end, self.end, shifted) if distance else shifted)
-        names, symbols = np.stack(earlier[1:], axis=1)
-        return names, self.kinds[symbols]
+        earlier = np.full((2, REACH, len(symbols)), self.end, np.uint32)
+        for seen, own in zip(earlier, (symbols if names is None else names, symbols)):
+            seen[0, 1:] = own[:-1]
+            for nearer, farther in pairwise(seen):
+                np.copyto(farther[1:], nearer[:-1], where=nearer[1:] != self.end)
+        return earlier[0], np.array([self.kinds.take(seen) for seen in earlier[1]])
+
+    def _places(self, history: History, region: int) -> np.ndarray:
+        """Where each context is hashed to in its feature's region. The rows of its classes follow one another there."""
+        contexts = []
+        for seen, features in zip(history, (FEATURES, KIND_FEATURES)):
+            mixed = {d: mix(seen[d - 1].astype(np.int64) << 8 | d) for d in range(1, REACH + 1)}
+            contexts += [remainder(sum(mixed[d] for d in distances), region) for distances in features]
+        return np.array(contexts, np.uint32)
 
     def decisions(
         self, symbols: np.ndarray, history: History | None = None, subtree: ClassTree | None = None
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """Per stretch of tokens, all choices on their paths: tokens, priors, members chosen, and rows by feature."""
-        tree, contexts = subtree or self.tree, []
-        for seen, features in zip(history or self.history(symbols), (FEATURES, KIND_FEATURES)):
-            mixed = {d: mix(seen[d - 1].astype(np.int64) << 8 | d) for d in range(1, REACH + 1)}
-            contexts += [sum(mixed[d] for d in distances) for distances in features]
-        # A context is hashed to a place in its feature's region, and the rows of its classes follow one another there.
-        region = len(self.weights) // len(contexts)
-        places, regions = (np.array(contexts) % region).view(np.int64), region * np.arange(len(contexts))[:, None]
-
-        for start in range(0, len(symbols), _STEP_TOKENS):
-            slots, owners = tree.paths(symbols[start : start + _STEP_TOKENS])
-            nodes, members = np.divmod(slots, self.width)
-            rows = places.take(start + owners, axis=1) + (tree.first_row + nodes) % region
-            yield owners, tree.prior.take(nodes, axis=0), members, regions + rows - region * (rows >= region)
+        """Per step of tokens, all choices on their paths: tokens, priors, members chosen, and rows by feature."""
+        tree, history = subtree or self.tree, history or self.history(symbols)
+        region = len(self.weights) // len(FEATURES + KIND_FEATURES)
+        regions = region * np.arange(len(FEATURES + KIND_FEATURES))[:, None]
+        for start in range(0, len(symbols), _STRETCH_TOKENS):
+            stretch = slice(start, start + _STRETCH_TOKENS)
+            places = self._places(tuple(seen[:, stretch] for seen in history), region)
+            slots, owners = tree.paths(symbols[stretch])
+            steps = (owners // _STEP_TOKENS).astype(np.uint8)
+            order = np.argsort(steps, kind="stable")
+            slots, owners = slots.take(order), owners.take(order)
+            nodes, members = slots // self.width, remainder(slots, self.width)
+            shifts = remainder(tree.first_row + nodes, region).astype(np.uint32)
+            for step, (first, length) in enumerate(zip(*runs(steps.take(order)))):
+                part = slice(first, first + length)
+                rows = places.take(owners[part], axis=1)
+                rows += shifts[part]
+                # Unsigned numbers wrap around, so the difference is the smaller one only beyond the region's end.
+                np.minimum(rows, rows - region, out=rows)
+                priors = tree.prior.take(nodes[part], axis=0)
+                yield owners[part] - step * _STEP_TOKENS, priors, members[part], regions + rows
 
     @cached_property
     def _factors(self) -> np.ndarray:
@@ -197,15 +216,20 @@ class Learner:
         logits = self.weights.take(rows[0], axis=0)
         for feature_rows in rows[1:]:
             logits += self.weights.take(feature_rows, axis=0)
-        odds = np.exp2(logits * _LOG2_E) * priors
+        logits *= _LOG2_E
+        odds = np.exp2(logits, out=logits)
+        odds *= priors
         running = np.tri(self._start.width, dtype=np.float32) @ odds.T
         return (running < running[-1] * self._random.random(len(priors), np.float32)).sum(axis=0, dtype=np.int16)
 
     def learn(self, symbols: np.ndarray, history: History | None = None, subtree: ClassTree | None = None) -> None:
         cells = self.weights.ravel()
         for _, priors, outcomes, rows in self._start.decisions(symbols, history, subtree):
-            drawn, first_cells = self._draw(priors, rows), rows * self._start.width
-            np.add.at(self.visits, rows.ravel(), 1)
-            rates = self._learning_rate / np.sqrt(1 + self.visits[rows.ravel()].astype(np.float32) / _DECAY_VISITS)
-            np.add.at(cells, (first_cells + outcomes).ravel(), rates)
-            np.subtract.at(cells, (first_cells + drawn).ravel(), rates)
+            drawn = self._draw(priors, rows)
+            # Features share no rows, and those read last are still in the processor's cache.
+            for feature_rows in rows[::-1]:
+                np.add.at(self.visits, feature_rows, 1)
+                visits, first_cells = self.visits.take(feature_rows), feature_rows * self._start.width
+                rates = self._learning_rate / np.sqrt(1 + visits.astype(np.float32) / _DECAY_VISITS)
+                np.add.at(cells, first_cells + outcomes, rates)
+                np.subtract.at(cells, first_cells + drawn, rates)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from salesweave.llm.arrays import binary_array, mix, offsets_of, runs
 from salesweave.llm.maxent import REACH, ClassTree, History
 from salesweave.llm.tasks import Batches, Columns
-from salesweave.llm.vocabulary import Vocabulary
+from salesweave.llm.vocabulary import Vocabulary, WordIndex
 from salesweave.llm.words import Words
 
 # A parcel holds the tokens that one slice of texts has for one shelf. `row` numbers the slice's first text.
@@ -46,7 +46,7 @@ class ShelvedVocabulary(Vocabulary):
         """With enough shelves for the unlisted words, which have these `masses` by ending."""
         shelves = np.ceil(np.bincount(_groups(endings, groups), masses, groups) / _SHELF_MASS).astype(np.int64)
         bounds = len(listed) + offsets_of(shelves.clip(1))
-        return cls(pd.Index(listed), int(bounds[-1]), groups, bounds)
+        return cls(WordIndex(listed), int(bounds[-1]), groups, bounds)
 
     def group_of(self, endings: np.ndarray) -> np.ndarray:
         """The first shelf for each ending."""

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesweave.llm.arrays import mix
+from salesweave.llm.arrays import mix, narrowed, offsets_of
 from salesweave.llm.tasks import Batches, Columns, map_batches, text_slices
 from salesweave.llm.words import Words
 
@@ -46,11 +46,38 @@ def frequent_words(counts: DataFrame, limit: int) -> pd.DataFrame:
     return frequent.sort_values(["count", "word"], ascending=[False, True], ignore_index=True)
 
 
+class WordIndex:
+    """Finds words by their hashes as a pandas Index does, without the hash table that every task would build for it."""
+
+    def __init__(self, hashes: np.ndarray) -> None:
+        self._shift = 64 - max(len(hashes).bit_length(), 1)
+        self._numbers = narrowed(np.argsort(hashes.view(np.uint64)))
+        self._sorted = hashes.view(np.uint64)[self._numbers]
+        sizes = np.bincount((self._sorted >> self._shift).view(np.int64), minlength=1 << 64 - self._shift)
+        self._starts = narrowed(offsets_of(sizes))
+
+    def __len__(self) -> int:
+        return len(self._sorted)
+
+    def get_indexer(self, hashes: np.ndarray) -> np.ndarray:
+        """Each hash's position among the indexed ones, or -1."""
+        if not len(self):
+            return np.full(len(hashes), -1)
+        wanted = hashes.view(np.uint64)
+        capped = np.minimum(wanted, self._sorted[-1])
+        places = self._starts.take((capped >> self._shift).view(np.int64)).astype(np.int64)
+        behind = np.flatnonzero(self._sorted.take(places) < capped)
+        while len(behind):
+            places[behind] += 1
+            behind = behind[self._sorted.take(places.take(behind)) < capped.take(behind)]
+        return np.where(self._sorted.take(places) == wanted, self._numbers.take(places), np.int64(-1))
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """Numbers every word below `size`. Listed words have a number each; all others share the last by their ending."""
 
-    listed: pd.Index
+    listed: pd.Index | WordIndex
     size: int
     ending_groups: int
 

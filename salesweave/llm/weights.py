@@ -1,4 +1,7 @@
-"""A large table of weights that travels as its compressed updates, and is spelled out only inside tasks."""
+"""A large table of weights that is stored as its compressed updates, and is spelled out only inside tasks.
+
+Tasks write and read the updates block by block in the shared folder, which must therefore be one that PyArrow reaches.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +12,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from salesweave.llm.files import attempt_name, claim_folder, open_to_read, open_to_write
 from salesweave.llm.tasks import Columns, map_groups
+from salesweave.storage import fresh_folder
 
 REPORT = "block int, cells binary"
 
@@ -18,6 +23,13 @@ _WEIGHT_STEP = 1 / 48
 _BLOCK_ROWS = 2048
 # Tasks that learn different parts of a model belong to different teams, and do not dilute one another's changes.
 _TEAMS = 2
+_ALIGNMENT = 128
+
+
+def _aligned(size: int, dtype: np.dtype) -> np.ndarray:
+    """An empty array that begins with a cache line, so that reading a row touches as few lines as it can."""
+    space = np.empty(size * dtype.itemsize + _ALIGNMENT, np.uint8)
+    return space[-space.ctypes.data % _ALIGNMENT :][: size * dtype.itemsize].view(dtype)
 
 
 def _pack(cells: np.ndarray) -> bytes:
@@ -34,17 +46,17 @@ def _unpack(packed: bytes, rows: int, columns: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class PackedWeights:
-    """Zeros, changed by `updates`. Each holds, by block of rows, the tasks' summed steps and each row's visitors."""
+    """Zeros, changed by `updates`. Each names, by block of rows, a file of the summed steps and the rows' visitors."""
 
     rows: int
     width: int
-    updates: tuple[dict[int, bytes], ...] = ()
+    updates: tuple[dict[int, str], ...] = ()
 
     def __len__(self) -> int:
         return self.rows
 
     def __array__(self, dtype=None, copy=None) -> np.ndarray:
-        weights = np.empty((self.rows, self.width), dtype or np.float32)
+        weights = _aligned(self.rows * self.width, np.dtype(dtype or np.float32)).reshape(self.rows, self.width)
         for block, rows in self._blocks():
             weights[rows] = self._weights_of(block)
         return weights
@@ -57,7 +69,9 @@ class PackedWeights:
 
     def _weights_of(self, block: int) -> np.ndarray:
         weights = np.zeros((1, self.width), np.float32)
-        for total in (self._cells(block, update[block]) for update in self.updates if block in update):
+        for name in (update[block] for update in self.updates if block in update):
+            with open_to_read(name) as file:
+                total = self._cells(block, file.read())
             visitors = total[:, self.width :].max(axis=1, keepdims=True, initial=1)
             moves = np.multiply(total[:, : self.width], _WEIGHT_STEP / visitors, dtype=np.float32)
             weights = (moves + weights).clip(-8, 8)
@@ -74,11 +88,16 @@ class PackedWeights:
 
     def updated(self, reports: DataFrame) -> PackedWeights:
         """Move each row by its visitors' mean change. Executors add the reports up, as integers and so in any order."""
-        shape = replace(self, updates=())
+        shape, spark = replace(self, updates=()), reports.sparkSession
+        folder = claim_folder(spark, fresh_folder(spark, "weights"))
 
         def add(group: pa.RecordBatch) -> Columns:
             block = group["block"][0].as_py()
             total = sum(shape._cells(block, cells.as_py()).astype(np.int32) for cells in group["cells"])
-            return [block], [_pack(total)]
+            name = f"{folder}/{attempt_name('.steps', block)}"
+            with open_to_write(name) as file:
+                file.write(_pack(total))
+            return [block], [name]
 
-        return replace(self, updates=(*self.updates, dict(map_groups(reports, ["block"], add, REPORT).collect())))
+        files = dict(map_groups(reports, ["block"], add, "block int, file string").collect())
+        return replace(self, updates=(*self.updates, files))

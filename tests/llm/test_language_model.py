@@ -8,6 +8,7 @@ import pytest
 
 from salesweave.llm.language_model import score_documents, train_language_model
 from salesweave.llm.maxent import Learner, MaxEnt
+from salesweave.llm.vocabulary import WordIndex
 from tests.llm.corpora import ODD_ROWS, documents, lexicon, words_of
 from tests.support import assert_same_rows, records, tuples
 
@@ -118,3 +119,16 @@ def test_shelved_words_are_learned_one_by_one_and_each_has_its_mass(spark, monke
     probes = [(2 * n + k, f"a b first{n}ing second{(n + k) % 20}ing c a b") for n in range(20) for k in (0, 1)]
     found = dict(tuples(score_documents(documents(spark, probes), trained), "doc_id", "score"))
     assert min(found[2 * n] - found[2 * n + 1] for n in range(20)) > 0.05
+
+
+def test_the_shared_part_of_a_model_does_not_carry_its_learned_weights(spark):
+    random = Random(0)
+    rows = [(n, " ".join(f"w{random.randrange(500)}" for _ in range(1000))) for n in range(60)]
+    weights = train_language_model(documents(spark, rows), rows_per_feature=5003, updates=2).maxent.weights
+    assert np.count_nonzero(np.array(weights)) > 100_000 and len(pickle.dumps(weights)) < 20_000
+
+
+@pytest.mark.parametrize("count", [0, 1, 256, 70_000])
+def test_a_word_index_finds_every_word_and_no_stranger(count):
+    hashes = np.append(np.random.default_rng(0).integers(-(2**63), 2**63, count + 1000), [0, -1])
+    assert WordIndex(hashes[:count]).get_indexer(hashes).tolist() == [*range(count), *[-1] * 1002]
