@@ -28,6 +28,19 @@ def _listing() -> Column:
     return F.xxhash64(*LISTING)
 
 
+def _same_sale(by_hash: bool) -> str:
+    """The rows `c` and `n` report one sale, and lie in the same cell of its grid.
+
+    Spark keeps whatever is compared for equality as the state's key, twice for every row. `by_hash` leaves only the
+    week and a hash there, and compares the values by their order, which is just as exact.
+    """
+    names = (*SALE, "circana_salt", "nielsen_salt")
+    if not by_hash:
+        return " AND ".join(f"c.{name} <=> n.{name}" for name in names)
+    left, right = (f"struct({', '.join(f'{side}.{name}' for name in names)})" for side in "cn")
+    return f"c.week = n.week AND xxhash64({left}) = xxhash64({right}) AND {left} <= {right} AND {left} >= {right}"
+
+
 def find_hot_listings(past_feeds: Mapping[str, DataFrame], share: float = 0.01) -> list[int]:
     """Hashes of the product and outlet combinations that hold over `share` of the rows of stored feeds."""
     return KeyProfile(harmonize(past_feeds), LISTING, share=share).hot_hashes(LISTING)
@@ -56,10 +69,10 @@ class PanelMatch(StreamingJob):
     ) -> None:
         super().__init__(panels["circana"].sparkSession, folder)
         side = isqrt(shuffle_partitions(self.spark)) + 1
-        self.salting = self._first_choice("salting", {"hot": list(hot_listings), "side": side})
+        self.salting = self._first_choice("salting", {"hot": list(hot_listings), "side": side, "by_hash": True})
 
         circana, nielsen = (self._reports(name, panels[name]).withWatermark("event_time", disorder) for name in PANELS)
-        same_sale = " AND ".join(f"c.{name} <=> n.{name}" for name in (*SALE, "circana_salt", "nielsen_salt"))
+        same_sale = _same_sale(self.salting.get("by_hash", False))
         # Event time bounds the state, with a day to spare for clock changes; the stored arrival times decide.
         reach = f"INTERVAL {max_days_apart + 1} DAYS"
         near = f"n.event_time >= c.event_time - {reach} AND n.event_time <= c.event_time + {reach}"

@@ -175,3 +175,18 @@ def test_one_row_replaces_one_bucket_of_its_week(spark, tmp_path):
         files.append([set(data_files(table.path)) for table in (rows.curated, shares.aggregate)])
     assert [(len(before), len(before & after)) for before, after in zip(*files)] == [(4, 3), (4, 3)]
     assert rows.curated.read().count() == shares.aggregate.read().count() == 40
+
+
+def test_the_state_of_matches_is_keyed_by_a_hash_and_equal_hashes_alone_make_no_pair(spark, tmp_path):
+    # A hash passes over nulls, so these two outlets have the same.
+    outlets = {"banner": "North"}, {"region": "North"}
+    playback = Playback({panel: feed(spark, panel, *outlets) for panel in ("circana", "nielsen")}, "arrived_at")
+    job = PanelMatch(playback.streams, str(tmp_path / "hashed"))
+    playback.run(job)
+    write_note(spark, f"{tmp_path}/spelled/salting.json", {"hot": [], "side": 2})
+    older = PanelMatch(playback.streams, str(tmp_path / "spelled"))
+    older.catch_up(state_partitions=2)
+    for matched in (job, older):
+        assert tuples(matched.matches(), "circana_row_id", "nielsen_row_id") == [(1, 1), (2, 2)]
+    hashed, spelled = (sum(f.stat().st_size for f in Path(each.folder).rglob("*.changelog")) for each in (job, older))
+    assert 0 < hashed < spelled
