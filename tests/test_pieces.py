@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from salesweave.operators.enrich import Masters
 from salesweave.operators.harmonize import harmonize
 from salesweave.operators.joins import BROADCAST_LIMIT_SETTING
+from salesweave.plans.corrections import withdraw
 from salesweave.plans.curation import Curator
 from salesweave.plans.settings import Outputs, Settings
 from salesweave.plans.weekly import run_weekly
@@ -65,3 +66,14 @@ def test_a_feed_with_almost_a_split_for_every_core_is_not_shuffled(spark, monkey
     for splits, tasks in ((11, 11), (8, 12)):
         feed = spread(spark.range(0, 1000, numPartitions=splits), by=["id"])
         assert feed.select(F.spark_partition_id()).distinct().count() == tasks
+
+
+def test_a_withdrawal_restates_the_remaining_sales_where_they_lie(spark, tmp_path):
+    sales = two_weeks(spark).withColumn("source_file", F.expr("if(row_id % 11 = 0, 'recalled', source_file)"))
+    outputs, others = Outputs.under(str(tmp_path / "all")), Outputs.under(str(tmp_path / "others"))
+    run_weekly(spark, {"circana": sales}, Masters(), outputs)
+    with settings_of(spark, TIGHT_BROADCASTS), shuffling_fewer_than(spark, ROWS / 10):
+        tables, _ = withdraw(spark, ["recalled"], outputs)
+    expected = run_weekly(spark, {"circana": sales.where("source_file != 'recalled'")}, Masters(), others).tables
+    for output in ("curated", "aggregate"):
+        assert tuples(getattr(tables, output).read()) == tuples(getattr(expected, output).read())
