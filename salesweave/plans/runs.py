@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from salesweave.functions.columns import sum_where
 from salesweave.operators.enrich import Masters
 from salesweave.operators.harmonize import union_by_name
+from salesweave.plans.curation import Curator
 from salesweave.plans.settings import DEFAULT_SETTINGS, Outputs, Settings
 from salesweave.plans.weekly import RunResult, run_weekly
 from salesweave.schema import CANONICAL_COLUMNS, LINEAGE, PROVIDERS, REQUIRED_FIELDS
@@ -115,7 +116,8 @@ def weekly_run_provider_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_run_append(spark: SparkSession, data_dir: str, cutoff: str = "2021-06-01") -> DataFrame:
     """The aggregate after two runs, on the rows before and from `cutoff`: late files add rows of their own."""
-    masters, outputs, run_date = read_masters(spark, data_dir), fresh_outputs(spark), today_utc()
+    masters = Curator.prepare(spark, read_masters(spark, data_dir), lean=True)
+    outputs, run_date = fresh_outputs(spark), today_utc()
     early, late = split_at(read_feeds(spark, data_dir), cutoff)
     run_weekly(spark, early, masters, outputs, run_date=run_date)
     return run_weekly(spark, late, masters, outputs, run_date=run_date).tables.aggregate.read()

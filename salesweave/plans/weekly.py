@@ -40,7 +40,7 @@ class RunResult:
 def run_weekly(
     spark: SparkSession,
     feeds: Mapping[str, DataFrame | str | None],
-    masters: Masters,
+    masters: Masters | Curator,
     outputs: Outputs,
     settings: Settings = DEFAULT_SETTINGS,
     *,
@@ -52,6 +52,7 @@ def run_weekly(
 
     Args:
         feeds: Per provider, a raw feed or a wildcard pattern of files. Any provider may be left out.
+        masters: The raw masters, or a curator that was prepared from them for these `settings` and serves many runs.
         run_date: Names the dead-letter folder; today in UTC by default.
         run_id: Makes the run restartable: started again with the same id and input, it adds only what is still
             missing, and once finished it only returns its saved report. Without an id, every start appends anew.
@@ -64,7 +65,9 @@ def run_weekly(
     finished = load_report(spark, outputs.report(run_id)) if run_id else None
 
     raw = raw_feeds(spark, feeds)
-    curator = Curator.prepare(spark, masters, settings, lean=True)
+    curator = masters if isinstance(masters, Curator) else Curator.prepare(spark, masters, settings, lean=True)
+    if curator.settings != settings:
+        raise ValueError("The curator was prepared for other settings than those of this run.")
     rows = curator.harmonize(raw)
     tables = Publication.plan(curator.shape(rows), outputs, settings, run_date)
     if finished:
