@@ -13,7 +13,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from salesweave.functions.columns import column, quoted
 from salesweave.operators.joins import Lookup, join_on
 from salesweave.operators.slices import SLICE
-from salesweave.session import allow_open_writers
+from salesweave.session import allow_open_writers, folders_at_once
 from salesweave.storage import ORIGIN, empty_table, exists, has_match, literal_path, read_note, save_ahead, write_note
 
 COMPRESSIONS = ("snappy", "gzip", "zstd")
@@ -21,9 +21,8 @@ COMPRESSIONS = ("snappy", "gzip", "zstd")
 # Texts that Spark would read back as null, or not list at all, if they named a folder. They get a trailing tilde.
 _UNSAFE_FOLDER_NAME = r"(?s)\A((?:|__HIVE_DEFAULT_PARTITION__|.*\._COPYING_)~*)"
 
-# A stored file's rows for one folder are worth a file of their own from this number on, and from this share of it.
+# A stored file's rows for one folder are worth a file of their own from this number on.
 _PIECE_ROWS = 10_000
-_PIECE_SHARE = 1 / 32
 
 
 def in_place(stored: DataFrame) -> DataFrame:
@@ -85,8 +84,8 @@ class PartitionedTable:
 
     def _pieces(self, rows: DataFrame) -> DataFrame:
         sizes = rows.groupBy(ORIGIN, *map(quoted, self._levels)).agg(F.count("*").alias("_rows"))
-        least = F.greatest(F.sum("_rows").over(Window.partitionBy(ORIGIN)) * _PIECE_SHARE, F.lit(_PIECE_ROWS))
-        return sizes.withColumn("_is_large", F.col("_rows") >= least)
+        rank = F.row_number().over(Window.partitionBy(ORIGIN).orderBy(F.desc("_rows"), *map(quoted, self._levels)))
+        return sizes.withColumn("_is_large", (F.col("_rows") >= _PIECE_ROWS) & (rank <= folders_at_once(self.spark)))
 
     def _large_pieces(self, rows: DataFrame) -> Lookup:
         return Lookup.of(self._pieces(rows).where("_is_large").drop("_rows", "_is_large"), (ORIGIN, *self._levels))

@@ -12,8 +12,10 @@ from salesweave.plans.curation import Curator
 from salesweave.plans.settings import Outputs, Settings
 from salesweave.plans.weekly import run_weekly
 from salesweave.schema import DEFAULT_DIMENSIONS
+from salesweave.sinks.partitioned import PartitionedTable
 from salesweave.sources.formats import spread
-from tests.support import frame, settings_of, tuples
+from salesweave.storage import ORIGIN, scratch_table
+from tests.support import data_files, frame, settings_of, tuples
 from tests.test_data_movement import shuffling_fewer_than
 
 ROWS = 60_000
@@ -77,3 +79,12 @@ def test_a_withdrawal_restates_the_remaining_sales_where_they_lie(spark, tmp_pat
     expected = run_weekly(spark, {"circana": sales.where("source_file != 'recalled'")}, Masters(), others).tables
     for output in ("curated", "aggregate"):
         assert tuples(getattr(tables, output).read()) == tuples(getattr(expected, output).read())
+
+
+def test_a_piece_that_mixes_the_weeks_of_a_year_is_written_without_a_shuffle(spark, tmp_path):
+    sales = spark.range(0, 520_000, numPartitions=1).selectExpr("id", "nullif(string(id % 52), '0') AS fiscal_week")
+    with scratch_table(sales, pieces=1) as stored, shuffling_fewer_than(spark, 1000):
+        table = PartitionedTable.like(stored.drop(ORIGIN), str(tmp_path))
+        table.append(stored)
+    written, given = (rows.groupBy("fiscal_week").agg(F.sum("id"), F.count("*")) for rows in (table.read(), sales))
+    assert tuples(written) == tuples(given) and len(data_files(tmp_path)) == 52
