@@ -214,3 +214,15 @@ def test_a_backfill_from_a_large_master_leaves_rows_with_common_keys_in_place(sp
     with shuffling_fewer_than(spark, ROWS / 4):
         filled = tuples(history.backfill(loads, products(spark, "Old")).groupBy("brand", "filled_count").count())
     assert filled == [("Old", 1, ROWS + 100)]
+
+
+def test_facts_whose_key_a_large_lookup_lacks_are_not_shuffled(spark, tight_broadcasts):
+    key = "CASE WHEN id % 40 = 0 THEN id DIV 10 WHEN id % 4 = 1 THEN id % 10 ELSE -id END"
+    facts = spark.range(ROWS).selectExpr("id", f"nullif({key}, 1) AS key")
+    rows = spark.range(4000).selectExpr("nullif(id % 3000, 1) AS key", "id AS value")
+    lookup = Lookup.of(rows, ["key"]).favouring(facts)
+    with shuffling_fewer_than(spark, ROWS / 4):
+        joined = tuples(lookup.join(facts))
+    assert joined == tuples(join_on(facts, rows, ["key"], "left"))
+    for unseen in (facts.withColumn("key", -F.col("key")), facts.withColumn("key", F.col("key").cast("int"))):
+        assert tuples(lookup.join(unseen)) == tuples(join_on(unseen, rows, ["key"], "left"))
