@@ -8,14 +8,12 @@ Of a stored table, `reduce_repeated` shuffles only the rows that have a rival.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesweave.functions.columns import ColumnOrName, column, quoted
 from salesweave.operators.joins import HashFilter, key_hash
-from salesweave.storage import checkpoint
 
 
 def _keep_one(
@@ -58,14 +56,14 @@ def distinct_rows(rows: DataFrame, ignoring: Sequence[str] = (), **tallies: Colu
     return rows.groupBy(*compared).agg(F.count("*").alias("copies"), *(t.alias(name) for name, t in tallies.items()))
 
 
-def split_repeated(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def split_repeated(rows: DataFrame, keys: Sequence[str], cell_bits: int = 20) -> tuple[DataFrame, DataFrame]:
     """Rows that are certainly alone with their key, and the rest: all rows of repeated keys and a few others.
 
     Only the keys' hashes are shuffled. `rows` is read once for that and once for each part, so it should be stored.
+    The repeated hashes are broadcast as a HashFilter of at most 2 ** `cell_bits` rows.
     """
     repeated = rows.groupBy(key_hash(keys).alias("_hash")).count().where("count > 1")
-    marked = HashFilter.of(repeated, F.col("_hash"))
-    marked = replace(marked, cells=checkpoint(marked.cells))
+    marked = HashFilter.sized_for(repeated, F.col("_hash"), cell_bits)
     return marked.join(rows, key_hash(keys), "left_anti"), marked.join(rows, key_hash(keys), "left_semi")
 
 

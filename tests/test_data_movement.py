@@ -226,3 +226,11 @@ def test_facts_whose_key_a_large_lookup_lacks_are_not_shuffled(spark, tight_broa
     assert joined == tuples(join_on(facts, rows, ["key"], "left"))
     for unseen in (facts.withColumn("key", -F.col("key")), facts.withColumn("key", F.col("key").cast("int"))):
         assert tuples(lookup.join(unseen)) == tuples(join_on(unseen, rows, ["key"], "left"))
+
+
+@pytest.mark.parametrize("repeats", [0, 500, 5000])
+def test_few_single_rows_are_taken_for_rivals_also_when_many_keys_repeat(spark, repeats):
+    rows = spark.range(ROWS + repeats).selectExpr(f"id % {ROWS} AS key")
+    single, rivals = split_repeated(rows, ["key"], cell_bits=8)
+    assert single.where(F.col("key") < repeats).isEmpty() and tuples(single.union(rivals)) == tuples(rows)
+    assert rivals.count() - 2 * repeats < ROWS / 100
