@@ -47,6 +47,12 @@ def warn_about_skipped(paths: DataFrame) -> None:
         log.warning("Skipping %d unsupported file(s), such as %s", count, example)
 
 
+def occupy_cores(*scans: DataFrame) -> bool:
+    """Whether these scans together have a split for about every core."""
+    splits = sum(scan.rdd.getNumPartitions() for scan in scans)
+    return bool(splits) and 4 * splits > 3 * scans[0].sparkSession.sparkContext.defaultParallelism
+
+
 def spread(feed: DataFrame, scan: DataFrame | None = None, by: Sequence[str] = ("source_file", "row_id")) -> DataFrame:
     """Share a raw feed among all cores if it, or the `scan` it is decoded from, has too few splits to occupy them.
 
@@ -54,5 +60,4 @@ def spread(feed: DataFrame, scan: DataFrame | None = None, by: Sequence[str] = (
     into slightly fewer splits than there are cores.
     """
     cores = feed.sparkSession.sparkContext.defaultParallelism
-    splits = (feed if scan is None else scan).rdd.getNumPartitions()
-    return feed.repartition(cores, *by) if 4 * splits <= 3 * cores else feed
+    return feed if occupy_cores(feed if scan is None else scan) else feed.repartition(cores, *by)

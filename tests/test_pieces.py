@@ -14,8 +14,9 @@ from salesweave.plans.weekly import run_weekly
 from salesweave.schema import DEFAULT_DIMENSIONS
 from salesweave.sinks.partitioned import PartitionedTable
 from salesweave.sources.formats import spread
+from salesweave.sources.tables import FEED_TABLES, read_feeds, table_path
 from salesweave.storage import ORIGIN, scratch_table
-from tests.support import data_files, frame, settings_of, tuples
+from tests.support import data_files, frame, physical_plan, settings_of, tuples
 from tests.test_data_movement import shuffling_fewer_than
 
 ROWS = 60_000
@@ -88,3 +89,12 @@ def test_a_piece_that_mixes_the_weeks_of_a_year_is_written_without_a_shuffle(spa
         table.append(stored)
     written, given = (rows.groupBy("fiscal_week").agg(F.sum("id"), F.count("*")) for rows in (table.read(), sales))
     assert tuples(written) == tuples(given) and len(data_files(tmp_path)) == 52
+
+
+def test_feeds_that_together_have_a_split_for_every_core_are_not_shuffled(spark, tmp_path, monkeypatch):
+    for name in FEED_TABLES.values():
+        spark.range(0, 100, numPartitions=4).selectExpr("id AS row_id").write.parquet(table_path(tmp_path, name))
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 12)
+    with settings_of(spark, {"spark.sql.files.minPartitionNum": "12"}):
+        assert "Exchange" not in physical_plan(harmonize(read_feeds(spark, tmp_path)))
+        assert "Exchange" in physical_plan(harmonize(read_feeds(spark, tmp_path, ["circana"])))
